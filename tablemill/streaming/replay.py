@@ -1,0 +1,37 @@
+"""Backfilling: feeding a stored table to a streaming job in several batches."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from tablemill.sources.batches import SnapshotTable
+from tablemill.sources.schemas import SCHEMAS
+from tablemill.sources.tables import read_table, table_path
+
+DEFAULT_BATCHES = 3
+
+
+def replay(
+    spark: SparkSession, data_dir: str, name: str, output_dir: str, batches: int, where: str = "true"
+) -> DataFrame:
+    """The rows of a table that satisfy ``where``, as a stream of about ``batches`` batches.
+
+    A batch is made of whole files. A table with enough files is read in place. One with fewer is cut into
+    pieces under ``output_dir``, once, so that a resumed job sees the same files again.
+    """
+    path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
+    if len(table.inputFiles()) < max(batches, 2):
+        pieces = SnapshotTable(spark, f"{output_dir}/replayed_{name}", SCHEMAS[name])
+        if not pieces.batches():
+            wanted = table.where(where)
+            pieces.write(0, wanted, maxRecordsPerFile=math.ceil(wanted.count() / batches))
+        path, table = pieces.folder(0), pieces.read()
+    files_per_batch = max(1, len(table.inputFiles()) // batches)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).where(where)
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Run a streaming job until it has processed all input that exists now."""
+    writer.trigger(availableNow=True).start().awaitTermination()
