@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import ColumnOrName, column, quoted
-from tablemill.operators.relational import lookup, union_all
+from tablemill.operators.relational import union_all
 from tablemill.sources.tables import from_rows
 from tablemill.workspace import materialize
 
@@ -47,11 +47,12 @@ def bottom_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, place: str
 
 
 def drop_last(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
-    """Every row but the last ``k`` of each non-null key, or of the table if there are no keys."""
-    identity = [*keys, order]
-    narrow = rows.select(*map(quoted, identity))
+    """Every row but the last ``k`` of each key, or of the table if there are no keys."""
+    identity = list(map(quoted, [*keys, order]))
+    narrow = rows.select(*identity)
     last = top_k_per_group(narrow, keys, [column(order).desc()], k) if keys else bottom_k(narrow, [order], k)
-    return lookup(rows, last, identity, "left_anti")
+    dropped = last.select(F.struct(*identity).alias("_dropped"))
+    return rows.join(dropped, F.struct(*identity) == F.col("_dropped"), "left_anti")
 
 
 def row_index(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> DataFrame:

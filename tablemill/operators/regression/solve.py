@@ -70,6 +70,8 @@ def solve(moments: Moments, intercept: bool) -> Solution:
     if intercept:
         to_raw = np.vstack([-means[:-1], np.eye(len(coefficients))])
         coefficients, null_space = to_raw @ coefficients, to_raw @ null_space
+        # A dependency among features alone has no intercept part, and noise there would shift every slope.
+        null_space[0, np.abs(null_space[0]) < CONSTANT_TOLERANCE * np.abs(means[:-1]) @ np.abs(null_space[1:])] = 0
         inverse = to_raw @ inverse @ to_raw.T
         coefficients[0] += means[-1]
         inverse[0, 0] += 1 / n if n else 0

@@ -20,7 +20,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     types = dict(rows.dtypes)
     spread = "hash(" + ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys) + ") AS _spread"
     joined = rows.selectExpr("*", spread).join(table.selectExpr("*", spread), [*keys, "_spread"], how)
-    return joined.drop("_spread")
+    added = [name for name in joined.columns if name not in types and name != "_spread"]
+    return joined.selectExpr(*map(quoted, [*types, *added]))
 
 
 def flag_known(rows: DataFrame, key: str, known: DataFrame, flag: str) -> DataFrame:
