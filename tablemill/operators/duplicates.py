@@ -1,17 +1,28 @@
 """Names that several rows hold. Two names are the same if they differ only in case and trailing spaces."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablemill.functions.columns import column
 from tablemill.functions.text import folded
 from tablemill.operators.maintenance import update_where
 from tablemill.operators.ordering import number_rows
-from tablemill.operators.relational import lookup, union_all
+from tablemill.operators.relational import union_all
+from tablemill.operators.skew import KeySet, hot_keys, key_hash
 from tablemill.workspace import materialize, measure
 
+MAX_FAMILY_ROWS = 100_000
+
+_REPAIRED = pa.schema({"id": pa.int64(), "name": pa.string(), "renames": pa.int32()})
+_ROWS_PER_BATCH = 10_000
+
 
 def repeated_names(rows: DataFrame, names: Sequence[str], count: str, at_least: int = 2) -> DataFrame:
     """The combinations of ``names`` that ``at_least`` rows hold, each name in its lowest spelling."""
@@ -26,40 +37,74 @@ def suffix_duplicates(rows: DataFrame, name: str, order: str) -> DataFrame:
 
     ``order`` is a unique integer column. Null names stay null. A new name may collide with another one.
     """
-    return _numbered(rows, name, order).drop("_number")
+    numbered = number_rows(rows.withColumn("_name", folded(name)), ["_name"], order, "_number")
+    renamed = update_where(numbered, F.col("_number") > 1, {name: F.concat(column(name), "_number")})
+    return renamed.drop("_name", "_number")
 
 
-def suffix_until_unique(rows: DataFrame, name: str, order: str) -> DataFrame:
+def suffix_until_unique(rows: DataFrame, name: str, order: str, max_family: int = MAX_FAMILY_ROWS) -> DataFrame:
     """Repeat ``suffix_duplicates`` until no name collides. Returns ``(order, name, renames)``.
 
-    After the first pass, only the rows that were just renamed and the holders of their new names can
-    collide. Later passes number and store just those rows, and a row's most renamed version is its last.
+    Renaming only appends digits, so names can collide only within a family: those that are the same apart
+    from trailing digits and spaces. A family of up to ``max_family`` rows goes through all its passes inside
+    a task. Larger ones are numbered by Spark, one job per pass.
     """
-    latest = rows.select(column(order), column(name), F.lit(0).alias("renames"))
-    passes = []
+    names = rows.select(column(order).cast("bigint").alias("id"), column(name).alias("name"), F.lit(0).alias("renames"))
+    parts = [names.where("name IS NULL")]
+    named = names.where("name IS NOT NULL").selectExpr("*", "trim(TRAILING ' 0123456789' FROM lower(name)) AS stem")
+    if crowded := hot_keys(named, ["stem"], max_family):
+        hot, named = crowded.split(named, ["stem"])
+        parts.append(_repair_in_passes(hot.drop("stem")))
+    families = named.repartition("stem").sortWithinPartitions("stem", "id")
+    members = families.selectExpr("stem", "id", "name", "substring(lower(name), length(stem) + 1) AS ending")
+    parts.append(members.mapInArrow(_repair_families, from_arrow_schema(_REPAIRED)))
+    return union_all(parts).toDF(order, name, "renames")
+
+
+def _repair_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    members = (member for batch in batches for member in zip(*(values.to_pylist() for values in batch.columns)))
+    repaired = (member for _, family in groupby(members, itemgetter(0)) for member in _repair_family(family))
+    while chunk := list(islice(repaired, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk)), schema=_REPAIRED)
+
+
+def _repair_family(family: Iterable[tuple]) -> Iterator[tuple]:
+    _, ids, names, endings = zip(*family)
+    suffixes, renames, holders = [""] * len(ids), [0] * len(ids), {}
+    unsettled = range(len(ids))
+    while unsettled:
+        claims = defaultdict(list)
+        for member in unsettled:
+            claims[(endings[member] + suffixes[member]).rstrip(" ")].append(member)
+        unsettled = []
+        for ending, claimants in claims.items():
+            holders[ending], *others = sorted([*claimants, holders[ending]] if ending in holders else claimants)
+            for number, member in enumerate(others, start=2):
+                suffixes[member] += str(number)
+                renames[member] += 1
+            unsettled += others
+    return zip(ids, map(str.__add__, names, suffixes), renames)
+
+
+def _repair_in_passes(names: DataFrame) -> DataFrame:
+    """Each pass numbers only the rows just renamed and the holders of their new names, and stores its changes."""
+    versions = [materialize(names)]
+    contested = versions[0]
     while True:
-        numbered = _numbered(latest, name, order).selectExpr(
-            "* EXCEPT (renames, _number)", "renames + int(_number > 1) AS renames", "_number > 1 AS _renamed"
-        )
-        numbered, seen = measure(numbered, renamed="count_if(_renamed)")
-        renamed = numbered.where("_renamed").drop("_renamed")
-        passes.append(renamed if passes else numbered.drop("_renamed"))
-        if not seen["renamed"]:
-            return _last_versions(union_all(passes), passes[1:], order)
-        taken = renamed.select(folded(name).alias("_name")).distinct()
-        holders = lookup(union_all(passes).withColumn("_name", folded(name)), taken, "_name", "left_semi")
-        latest = materialize(_last_versions(holders.drop("_name"), passes[1:], order))
-
-
-def _numbered(rows: DataFrame, name: str, order: str) -> DataFrame:
-    numbered = number_rows(rows.withColumn("_name", folded(name)), ["_name"], order, "_number").drop("_name")
-    numbered = update_where(numbered, column(name).isNull(), {"_number": F.lit(1)})
-    return update_where(numbered, F.col("_number") > 1, {name: F.concat(column(name), "_number")})
-
-
-def _last_versions(versions: DataFrame, renamings: Sequence[DataFrame], order: str) -> DataFrame:
+        numbered = suffix_duplicates(contested.selectExpr("*", "name AS before"), "name", "id")
+        changed = numbered.where("name != before").selectExpr("id", "name", "renames + 1 AS renames")
+        renamed, seen = measure(changed, count="count(*)")
+        if not seen["count"]:
+            return _current(union_all(versions), versions[1:])
+        versions.append(renamed)
+        taken = KeySet(renamed.select(key_hash([folded("name")])).distinct(), seen["count"])
+        holders, _ = taken.split(union_all(versions), [folded("name")])
+        contested = materialize(_current(holders, versions[1:]))
+
+
+def _current(versions: DataFrame, renamings: Sequence[DataFrame]) -> DataFrame:
     """Drop the versions of a row that one of ``renamings`` has replaced."""
     if not renamings:
         return versions
-    replaced = union_all(renamings).select(column(order), F.expr("renames - 1 AS renames"))
-    return versions.join(replaced, [order, "renames"], "left_anti").select(*map(column, versions.columns))
+    replaced = union_all(renamings).selectExpr("id", "renames - 1 AS renames")
+    return versions.join(replaced, ["id", "renames"], "left_anti")

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column, quoted
 from tablemill.functions.text import split_at, strip
-from tablemill.operators.ordering import adjacent_pairs, top_k
+from tablemill.operators.ordering import BLOCK_ROWS, into_blocks, top_k
 from tablemill.operators.relational import lookup, union_all
+from tablemill.workspace import materialize
 
 # A token is a run of two or more letters, numbers or underscores, in any script.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}+"
 
+_JOINED_TAGS = "array_join(sort_array(collect_list(struct(first_seen, tag))).tag, ' ')"
+
 
 def multi_hot(items: DataFrame, key: str, text: str, separator: str = "|") -> DataFrame:
     """One row ``(key, feature, occurrences, weight)`` per distinct piece of a delimited text, unshuffled.
@@ -45,25 +48,25 @@ def distinct_tags(tags: DataFrame, key: str, tag: str = "tag", order: str = "row
 
 def join_tags(tags: DataFrame, key: str) -> DataFrame:
     """Join each item's distinct tags by spaces in first-seen order, as ``(key, tag_text, tag_count)``."""
-    text = "array_join(sort_array(collect_list(struct(first_seen, tag))).tag, ' ') AS tag_text"
-    return tags.groupBy(column(key)).agg(F.expr(text), F.count("*").alias("tag_count"))
+    return tags.groupBy(column(key)).agg(F.expr(_JOINED_TAGS).alias("tag_text"), F.count("*").alias("tag_count"))
 
 
-def term_counts(tags: DataFrame, key: str, stop_words: Sequence[str]) -> DataFrame:
+def term_counts(tags: DataFrame, key: str, stop_words: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Count, as ``(key, feature, count)``, the words and adjacent word pairs in each item's joined tags.
 
-    Stop words are removed before pairs are formed. The joined text itself is never built: a pair that spans
-    two tags comes from their ends, so an item with any number of tags stays spread over many tasks.
+    Stop words are removed before pairs are formed. The text of an item with very many tags is never built
+    whole: it is read in blocks, and a pair that spans two blocks comes from their ends.
     """
-    tokens = F.regexp_extract_all("tag", F.lit(TOKEN_PATTERN), 0)
+    blocks = into_blocks(materialize(tags), [key], ["first_seen"], block_rows)
+    tokens = F.regexp_extract_all(F.expr(_JOINED_TAGS), F.lit(TOKEN_PATTERN), 0)
     words = F.filter(tokens, lambda token: ~token.isin(*stop_words)) if stop_words else tokens
-    worded = tags.select(column(key), "first_seen", F.explode(F.array(words)).alias("words"))
+    worded = blocks.groupBy(column(key), "_block").agg(F.explode(F.array(words)).alias("words"))
     worded = worded.where("size(words) > 0")
     pairs = "transform(slice(words, 2, size(words) - 1), (word, position) -> words[position] || ' ' || word)"
     within = worded.selectExpr(quoted(key), f"explode(concat(words, {pairs})) AS feature")
-    joints = adjacent_pairs(worded, key, "first_seen", F.element_at("words", 1), F.element_at("words", -1))
-    across = joints.selectExpr(quoted(key), "tail || ' ' || head")
-    return within.union(across).groupBy(column(key), "feature").count()
+    ends = worded.where("_block > 0").selectExpr("*", "words[0] AS head", "element_at(words, -1) AS tail")
+    across = ends.selectExpr(quoted(key), f"lag(tail) OVER (PARTITION BY {quoted(key)} ORDER BY _block) || ' ' || head")
+    return within.union(across).where("feature IS NOT NULL").groupBy(column(key), "feature").count()
 
 
 def learn_vocabulary(terms: DataFrame, item_count: int, size: int) -> DataFrame:

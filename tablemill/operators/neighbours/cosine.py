@@ -1,6 +1,6 @@
 """The most similar sparse vectors by cosine.
 
-If the distinct vectors or the queries fit in one tile, that side is sent to every part of the other.
+If the distinct vectors fit in one tile or the queries are few, that side is sent to every part of the other.
 Otherwise the index is inverted, with one region per feature, and searched in two passes:
 
 1. Vectors meet under their few heaviest features. This finds most true neighbours, and gives each query a
@@ -26,7 +26,7 @@ from tablemill.operators.neighbours.shortlist import PIECE_ENTRIES, TIE_MARGIN,
 from tablemill.operators.neighbours.tiles import Sized, TileSearch, fingerprint, found_type
 from tablemill.operators.ordering import row_index, top_k_per_group
 from tablemill.operators.relational import lookup
-from tablemill.workspace import materialize, run_together
+from tablemill.workspace import materialize, measure, run_together
 
 TILE_ENTRIES = 1_500_000
 SEED_BREADTH = 4
@@ -77,9 +77,10 @@ class CosineIndex:
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be in (0, 1], not {recall}")
         keyed = queries.select("space", "id").join(self.vectors.select("space", "id", "key"), ["space", "id"], "left")
+        keyed, seen = measure(keyed, count="approx_count_distinct(key)")
         asked = self.entries.rows.where("copy = 1").join(keyed.select("key").distinct(), "key", "left_semi")
         if self.entries.size <= self.search.capacity:
-            found = self._search_everywhere(replace(self.entries, rows=asked))
+            found = self._search_everywhere(Sized(asked, seen["count"], self.entries.size))
         else:
             found = self._search(Sized.of(asked), recall)
 
@@ -97,7 +98,7 @@ class CosineIndex:
         )
 
     def _search(self, probes: Sized, recall: float) -> DataFrame:
-        if probes.size <= self.search.capacity:
+        if self.search.needs_no_regions(self.entries, probes):
             return self._search_everywhere(probes)
         if recall == 1:
             return self._search_by_tails(probes)

@@ -7,16 +7,16 @@ rows into blocks instead, run the window inside each block, and carry one row fr
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import ColumnOrName, column, quoted
 from tablemill.operators.relational import union_all
+from tablemill.operators.skew import hot_keys
 from tablemill.sources.tables import from_rows
 from tablemill.workspace import materialize
 
-# A block spans 2 ** BLOCK_BITS values of a unique integer column, so it holds at most that many rows.
-BLOCK_BITS = 16
+BLOCK_ROWS = 50_000
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _COUNTER_BITS = 33
@@ -58,47 +58,50 @@ def drop_last(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataF
 def row_index(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> DataFrame:
     """Number all rows without gaps, from ``start``, in the given order. Include a unique tie-break."""
     ranged = _into_ranges(rows, order)
-    in_block = F.col("_serial") % (1 << _COUNTER_BITS)
-    numbered = _with_offsets(ranged, F.lit(1)).withColumn(name, F.col("_offset") + in_block + start)
-    return numbered.drop("_block", "_serial", "_offset")
+    in_range = F.col("_serial") % (1 << _COUNTER_BITS)
+    numbered = _with_offsets(ranged, F.lit(1)).withColumn(name, F.col("_offset") + in_range + start)
+    return numbered.drop("_range", "_serial", "_offset")
 
 
 def running_total(
-    rows: DataFrame, value: str, order: Sequence[ColumnOrName], name: str, keys: Sequence[str] = ()
+    rows: DataFrame,
+    value: str,
+    order: Sequence[ColumnOrName],
+    name: str,
+    keys: Sequence[str] = (),
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add the sum of ``value`` over each row and all rows of its key before it. Null counts as 0."""
     amount = F.coalesce(column(value), F.lit(0))
-    ranged = _into_ranges(rows, [*keys, *order])
     if keys:
-        return _sum_across_blocks(ranged.withColumn(name, amount), keys, "_serial", name).drop("_serial")
-    so_far = Window.partitionBy("_block").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
-    summed = _with_offsets(ranged, amount).withColumn(name, F.col("_offset") + F.sum(amount).over(so_far))
-    return summed.drop("_block", "_serial", "_offset")
+        return _sum_across_blocks(into_blocks(rows, keys, order, block_rows), keys, order, amount, name)
+    so_far = Window.partitionBy("_range").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = _with_offsets(_into_ranges(rows, order), amount)
+    return ranged.withColumn(name, F.col("_offset") + F.sum(amount).over(so_far)).drop("_range", "_serial", "_offset")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
-    """Number the rows of each key from 1 by ``order``, an integer column that is unique within a key."""
-    blocks = rows.withColumns({"_block": F.shiftright(column(order), BLOCK_BITS), name: F.lit(1)})
-    return _sum_across_blocks(blocks, keys, order, name)
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: ColumnOrName, name: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Number the rows of each key from 1 by ``order``, which must be unique within a key."""
+    return _sum_across_blocks(into_blocks(rows, keys, [order], block_rows), keys, [order], F.lit(1), name)
 
 
-def adjacent_pairs(rows: DataFrame, key: str, order: str, head: Column, tail: Column) -> DataFrame:
-    """Rows ``(key, tail, head)``: for each two successive rows of a key, the first's tail and the next's head.
+def into_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Add ``_block``, which cuts each key's rows, in the given order, into runs of at most ``block_rows``.
 
-    ``order`` is an integer column that is unique within a key; ``head`` and ``tail`` are never null.
+    It is 0 for a key that needs no cutting. The blocks of a hot key have ascending positive numbers.
     """
-    ends = rows.select(column(key), column(order).alias("_order"), head.alias("head"), tail.alias("tail"))
-    ends = ends.withColumn("_block", F.shiftright("_order", BLOCK_BITS))
-    block_ends = ends.groupBy(column(key), "_block").agg(
-        F.min_by("head", "_order").alias("head"), F.max_by("tail", "_order").alias("tail")
-    )
-
-    def pairs(table: DataFrame, window: WindowSpec) -> DataFrame:
-        return table.select(column(key), F.lag("tail").over(window).alias("tail"), "head")
-
-    within = pairs(ends, Window.partitionBy(column(key), "_block").orderBy("_order"))
-    between = pairs(block_ends, Window.partitionBy(column(key)).orderBy("_block"))
-    return within.union(between).where("tail IS NOT NULL")
+    whole = F.lit(0).cast("bigint")
+    crowded = hot_keys(rows, keys, block_rows)
+    if crowded is None:
+        return rows.withColumn("_block", whole)
+    hot, others = crowded.split(rows, keys)
+    ranged = _into_ranges(hot, [*keys, *order])
+    cut = ranged.selectExpr("* EXCEPT (_serial, _range)", f"1 + _serial div {block_rows} AS _block")
+    return others.withColumn("_block", whole).unionByName(cut)
 
 
 def _end_of_sort(rows: DataFrame, order: Sequence[ColumnOrName], k: int, place: str, first: bool) -> DataFrame:
@@ -109,34 +112,36 @@ def _end_of_sort(rows: DataFrame, order: Sequence[ColumnOrName], k: int, place:
 
 
 def _into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort into numbered blocks. Their boundaries come from a sample, so they are fixed by a checkpoint."""
-    ordered = rows.orderBy(*map(column, order))
+    """Sort into numbered ranges. Their boundaries come from a sample, so they are fixed by a checkpoint."""
+    ordered = rows.repartitionByRange(*map(column, order)).sortWithinPartitions(*map(column, order))
     ranged = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    return ranged.withColumn("_block", F.shiftright("_serial", _COUNTER_BITS))
+    return ranged.withColumn("_range", F.shiftright("_serial", _COUNTER_BITS))
 
 
 def _with_offsets(ranged: DataFrame, amount: Column) -> DataFrame:
-    """Add ``_offset``, the sum over all earlier blocks. There is one block per shuffle partition."""
-    totals = ranged.groupBy("_block").agg(F.sum(amount).alias("_offset"))
-    blocks = dict(sorted(totals.collect()))
-    offsets = from_rows(ranged.sparkSession, zip(blocks, accumulate(blocks.values(), initial=0)), totals.schema)
-    return ranged.join(F.broadcast(offsets), "_block")
+    """Add ``_offset``, the sum over all earlier ranges. There is one range per shuffle partition."""
+    totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_offset"))
+    ranges = dict(sorted(totals.collect()))
+    offsets = from_rows(ranged.sparkSession, zip(ranges, accumulate(ranges.values(), initial=0)), totals.schema)
+    return ranged.join(F.broadcast(offsets), "_range")
 
 
-def _sum_across_blocks(blocks: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
-    """Turn ``name`` into its running sum per key. Each block opens with a row that carries the sum so far."""
-    keys, amount = list(map(quoted, keys)), column(name)
+def _sum_across_blocks(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: Column, name: str
+) -> DataFrame:
+    """A running sum per key. Each later block of a hot key opens with a row that carries the sum so far."""
+    keys, blocks = list(map(quoted, keys)), blocks.withColumn("_amount", amount)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocks.groupBy(*keys, "_block")
-        .agg(F.sum(amount).alias(name))
-        .withColumns({name: F.sum(amount).over(earlier), "_carried": F.lit(True)})
-        .where(amount.isNotNull())
+        blocks.where("_block > 0")
+        .groupBy(*keys, "_block")
+        .agg(F.sum("_amount").alias("_amount"))
+        .withColumns({"_amount": F.sum("_amount").over(earlier), "_carried": F.lit(True)})
     )
     so_far = (
         Window.partitionBy(*keys, "_block")
-        .orderBy(F.asc_nulls_last("_carried"), column(order))
+        .orderBy(F.asc_nulls_last("_carried"), *map(column, order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    summed = union_all([blocks, carried]).withColumn(name, F.sum(amount).over(so_far))
-    return summed.where("_carried IS NULL").drop("_block", "_carried")
+    summed = union_all([blocks, carried]).withColumn(name, F.sum("_amount").over(so_far))
+    return summed.where("_carried IS NULL").drop("_block", "_carried", "_amount")

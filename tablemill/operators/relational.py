@@ -25,8 +25,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def flag_known(rows: DataFrame, key: str, known: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``key`` is among the values of the one-column table ``known``."""
-    marks = known.toDF(key).distinct().withColumn(flag, F.lit(True))
+    """Add the boolean ``flag``: whether ``key`` is in ``known``, a single column of distinct values."""
+    marks = known.toDF(key).withColumn(flag, F.lit(True))
     return lookup(rows, marks, key).withColumn(flag, column(flag).isNotNull())
 
 

@@ -1,7 +1,8 @@
 """Which of many texts contain which of many needles, as an equi-join.
 
-A text can contain a needle only if it contains every fragment of it. Each needle is therefore joined on its
-rarest fragment to the texts that have that fragment, and only those candidates are tested. Fragments are
+A text can contain a needle only if it contains every fragment of it. So each needle is joined on one of its
+fragments, its anchor, to the texts that have that fragment, and only those candidates are tested. The anchor
+is the fragment that the fewest other needles share, which keeps the candidates per text few. Fragments are
 runs of UTF-8 bytes, which can be cut from a text of any length in constant time.
 """
 
@@ -10,50 +11,65 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column, quoted
 from tablemill.operators.relational import lookup
-from tablemill.workspace import materialize, measure
+from tablemill.workspace import measure
 
 # A needle's fragments have the greatest of these widths that fits in it, so a text needs few sets of them.
 FRAGMENT_WIDTHS = (1, 2, 4, 8, 16, 32)
-# The rarest fragment is chosen among this many, spaced evenly. Any choice gives the same result.
+# The anchor is chosen among this many fragments, spaced evenly. Any choice gives the same result.
 FRAGMENT_CHOICES = 5
-MAX_BROADCAST_FRAGMENTS = 2_000_000
+MAX_BROADCAST_BYTES = 16 << 20
+
+_ROW_OVERHEAD_BYTES = 32
 
 
 def find_substrings(
-    texts: DataFrame, key: str, text: str, needles: DataFrame, max_broadcast: int = MAX_BROADCAST_FRAGMENTS
+    texts: DataFrame, key: str, text: str, needles: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Each row of ``texts`` once per distinct non-empty ``needle`` that its ``text`` contains literally.
 
-    ``key`` is unique in ``texts``, and ``needles`` has one column.
+    ``key`` is unique in ``texts``, and ``needles`` has one column. If the needles are few enough to broadcast,
+    the texts are scanned once and never shuffled.
     """
-    choices, seen = measure(_needle_fragments(needles), size="count(*)", widths="collect_set(width)")
-    fragments = _text_fragments(texts, key, text, sorted(seen["widths"]))
-    wanted = choices.select("fragment")
-    if seen["size"] <= max_broadcast:
-        postings = materialize(fragments.join(F.broadcast(wanted), "fragment", "left_semi").distinct())
+    width = f"array_max(filter(array{FRAGMENT_WIDTHS}, width -> width <= octet_length(needle))) AS width"
+    needles, seen = measure(
+        needles.toDF("needle").where("needle != ''").distinct().selectExpr("needle", width),
+        bytes=f"coalesce(sum(octet_length(needle) + {_ROW_OVERHEAD_BYTES}), 0)",
+        widths="collect_set(width)",
+    )
+    encoded = texts.withColumn("_bytes", column(text).cast("binary"))
+    fragments = _with_fragments(encoded, sorted(seen["widths"]))
+    if seen["bytes"] <= max_broadcast_bytes:
+        choices = _anchor_choices(needles.coalesce(1))
+        shared = choices.selectExpr("*", "count(*) OVER (PARTITION BY _fragment) AS count")
+        candidates = fragments.join(F.broadcast(_least_shared(shared)), "_fragment")
     else:
-        postings = materialize(lookup(fragments, wanted.distinct(), "fragment", "left_semi").distinct())
+        choices = _anchor_choices(needles)
+        shared = lookup(choices, choices.groupBy("_fragment").count(), "_fragment")
+        narrow = fragments.select(column(key), "_start", "_fragment")
+        candidates = lookup(lookup(narrow, _least_shared(shared), "_fragment", "inner"), encoded, key, "inner")
+    # Only a needle's first occurrence in a text counts, so the matches need no further shuffle to be distinct.
+    at_first_occurrence = f"""CASE WHEN substring(_bytes, _start - _offset, octet_length(needle)) = binary(needle)
+        THEN octet_length(substring_index({quoted(text)}, needle, 1)) + 1 = _start - _offset END"""
+    return candidates.where(at_first_occurrence).select(*map(quoted, texts.columns), "needle")
 
-    rarity = lookup(choices, postings.groupBy("fragment").count(), "fragment")
-    anchors = rarity.groupBy("needle").agg(F.expr("min_by(fragment, coalesce(count, 0)) AS fragment"))
-    candidates = lookup(postings, anchors, "fragment", "inner").drop("fragment")
-    return lookup(candidates, texts, key, "inner").where(F.contains(column(text), "needle"))
+
+def _anchor_choices(needles: DataFrame) -> DataFrame:
+    offset = f"int((octet_length(needle) - width) * choice div {FRAGMENT_CHOICES - 1})"
+    offsets = f"array_distinct(transform(sequence(0L, {FRAGMENT_CHOICES - 1}), choice -> {offset}))"
+    return needles.selectExpr("*", f"explode({offsets}) AS _offset").selectExpr(
+        "needle", "_offset", "xxhash64(substring(binary(needle), _offset + 1, width)) AS _fragment"
+    )
 
 
-def _needle_fragments(needles: DataFrame) -> DataFrame:
-    width = f"array_max(filter(array{FRAGMENT_WIDTHS}, width -> width <= octet_length(needle)))"
-    start = f"1 + int((octet_length(needle) - width) * choice div {FRAGMENT_CHOICES - 1})"
-    fragment = f"xxhash64(substring(binary(needle), {start}, width))"
-    choices = f"array_distinct(transform(sequence(0L, {FRAGMENT_CHOICES - 1}), choice -> {fragment}))"
-    distinct = needles.toDF("needle").where("needle != ''").distinct()
-    return distinct.selectExpr("*", f"{width} AS width").selectExpr("*", f"explode({choices}) AS fragment")
+def _least_shared(choices: DataFrame) -> DataFrame:
+    anchors = choices.groupBy("needle").agg(F.expr("min(struct(count, _offset, _fragment)) AS anchor"))
+    return anchors.select("needle", "anchor._offset", "anchor._fragment")
 
 
-def _text_fragments(texts: DataFrame, key: str, text: str, widths: list[int]) -> DataFrame:
+def _with_fragments(encoded: DataFrame, widths: list[int]) -> DataFrame:
     return (
-        texts.select(column(key), column(text).cast("binary").alias("bytes"))
-        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        .where("width <= length(bytes)")
-        .selectExpr("*", "explode(sequence(1, length(bytes) - width + 1)) AS start")
-        .selectExpr(quoted(key), "xxhash64(substring(bytes, start, width)) AS fragment")
+        encoded.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
+        .where("_width <= length(_bytes)")
+        .selectExpr("*", "explode(sequence(1, length(_bytes) - _width + 1)) AS _start")
+        .selectExpr("*", "xxhash64(substring(_bytes, _start, _width)) AS _fragment")
     )

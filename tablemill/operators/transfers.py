@@ -1,15 +1,14 @@
 """Moving stock between stores, where each request is judged against what the earlier ones left.
 
-A refused request changes nothing, so balances are not a running sum: one book's requests have to be
-replayed in order. Different books are independent. Spark sorts each partition by book and request, and a
-task streams through it holding only the current book's balance per store.
+A refused request changes nothing, so balances are not a running sum: one book's requests have to be judged
+in order. Different books are independent. Spark sorts each partition by book and request, and a task streams
+through it holding only the current book's balance per store. Once judged, transfers are simply summed.
 
 A book with more than ``leg_rows`` requests is cut into legs of that size. Each leg is a job of its own that
 starts from the stored balances of the one before, so no task gets, or has to redo, an unbounded history.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.text import strip
 from tablemill.operators.ordering import first_per_key, number_rows
-from tablemill.operators.relational import flag_known, lookup, union_all
+from tablemill.operators.relational import flag_known, union_all
+from tablemill.operators.skew import hot_keys
 from tablemill.sources.tables import save_table
 from tablemill.workspace import materialize, measure, new_folder
 
@@ -27,14 +27,6 @@ DEFAULT_QUANTITY = 1
 LEG_ROWS = 1_000_000
 
 
-@dataclass(frozen=True)
-class Settlement:
-    """The closing ``(store_id, isbn, quantity)`` balances, and every request with its ``status``."""
-
-    balances: DataFrame
-    receipts: DataFrame
-
-
 def opening_balances(stock: DataFrame) -> DataFrame:
     """One ``(store_id, isbn, quantity)`` per store and book of a raw stock feed: its first row, null as 0."""
     keyed = stock.where("store_id IS NOT NULL AND isbn IS NOT NULL")
@@ -49,75 +41,72 @@ def clean_requests(requests: DataFrame) -> DataFrame:
     return cleaned.select(*REQUEST_COLUMNS).distinct()
 
 
-def settle(balances: DataFrame, requests: DataFrame, stores: DataFrame, leg_rows: int = LEG_ROWS) -> Settlement:
-    """Apply clean requests to the balances in ``request_id`` order, each all or nothing.
+def judge_transfers(balances: DataFrame, requests: DataFrame, stores: DataFrame, leg_rows: int = LEG_ROWS) -> DataFrame:
+    """Add the ``status`` that each clean request gets when all are applied in ``request_id`` order.
 
-    A request's status is the first that applies: 'invalid_quantity' if it is negative; 'insufficient_stock'
-    if the source has no balance or too small a one; 'unknown_store' for the destination; 'ok'.
+    It is the first that applies: 'invalid_quantity' if that is negative; 'insufficient_stock' if the source
+    has no balance or too small a one; 'unknown_store' for the destination; 'ok'.
     """
     flagged = flag_known(requests, "to_store_id", stores.select("store_id"), "deliverable").selectExpr(
         "*",
         """CASE WHEN quantity < 0 THEN 'invalid_quantity'
                 WHEN isbn IS NULL OR from_store_id IS NULL THEN 'insufficient_stock' END AS status""",
     )
-    flagged, seen = measure(flagged, undecided="count_if(status IS NULL)")
-    undecided = flagged.where("status IS NULL")
-    # Balances and requests share one layout. A balance is an entry without a request_id.
-    held = balances.withColumnRenamed("store_id", "from_store_id")
-    if seen["undecided"] <= leg_rows:
-        entries = materialize(_replay(held, undecided))
-    else:
-        entries = _replay_in_legs(held, undecided, leg_rows)
-    receipts = union_all([entries.where("request_id IS NOT NULL"), flagged.where("status IS NOT NULL")])
-    return Settlement(
-        entries.where("request_id IS NULL").selectExpr("from_store_id AS store_id", "isbn", "quantity"),
-        receipts.withColumn("quantity", F.col("quantity").cast("int")).select(*REQUEST_COLUMNS, "status"),
-    )
+    flagged, seen = measure(flagged, count="count(*)")
+    judged, undecided = [flagged.where("status IS NOT NULL")], flagged.where("status IS NULL")
+    if seen["count"] > leg_rows and (bestsellers := hot_keys(undecided, ["isbn"], leg_rows)):
+        hot_balances, balances = bestsellers.split(balances, ["isbn"])
+        hot_requests, undecided = bestsellers.split(undecided, ["isbn"])
+        judged.append(_judge_in_legs(hot_balances, hot_requests, leg_rows))
+    judged.append(_judge_in_order(balances, undecided))
+    return union_all(judged).select(*REQUEST_COLUMNS, "status")
 
 
-def _replay_in_legs(held: DataFrame, requests: DataFrame, leg_rows: int) -> DataFrame:
-    hot, seen = measure(requests.groupBy("isbn").count().where(F.col("count") > leg_rows), most="max(count)")
-    if seen["most"] is None:
-        return materialize(_replay(held, requests))
-    cold = materialize(_replay(*[lookup(rows, hot, "isbn", "left_anti") for rows in (held, requests)]))
-    held, requests = [lookup(rows, hot, "isbn", "left_semi") for rows in (held, requests)]
+def apply_transfers(balances: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The balances after the transfers whose status is 'ok'. Further columns are null in a created balance."""
+    sides = "stack(2, from_store_id, -bigint(quantity), to_store_id, bigint(quantity)) AS (store_id, quantity)"
+    movements = receipts.where("status = 'ok'").selectExpr("isbn", sides)
+    kept = [F.max(name).alias(name) for name in balances.columns if name not in (*BALANCE_KEY, "quantity")]
+    return union_all([balances, movements]).groupBy(*BALANCE_KEY).agg(*kept, F.sum("quantity").alias("quantity"))
 
+
+def _judge_in_legs(balances: DataFrame, requests: DataFrame, leg_rows: int) -> DataFrame:
     spark = requests.sparkSession
     folder = new_folder(spark, "transfer-legs")
     numbered = number_rows(requests, ["isbn"], "request_id", "leg")
-    numbered = numbered.withColumn("leg", F.expr(f"(leg - 1) div {leg_rows}")).repartition("leg")
-    legs = save_table(numbered, f"{folder}/requests", partition_by=["leg"])
-    for leg in range((seen["most"] - 1) // leg_rows + 1):
-        replayed = _replay(held, legs.where(F.col("leg") == leg).drop("leg"))
-        held = save_table(replayed, f"{folder}/entries/leg={leg}").where("request_id IS NULL")
-    judged = spark.read.schema(cold.schema).parquet(f"{folder}/entries").where("request_id IS NOT NULL")
-    return union_all([cold, held, judged.drop("leg")])
-
-
-def _replay(held: DataFrame, requests: DataFrame) -> DataFrame:
+    legs = numbered.withColumn("leg", F.expr(f"(leg - 1) div {leg_rows}")).hint("rebalance", "leg")
+    legs = save_table(legs, f"{folder}/requests", partition_by=["leg"])
+    for leg in range(legs.selectExpr("max(leg)").first()[0] + 1):
+        balances = materialize(balances)
+        judged = _judge_in_order(balances, legs.where(F.col("leg") == leg).drop("leg"))
+        balances = apply_transfers(balances, save_table(judged, f"{folder}/judged/leg={leg}"))
+    return spark.read.schema(legs.schema).parquet(f"{folder}/judged").drop("leg")
+
+
+def _judge_in_order(balances: DataFrame, requests: DataFrame) -> DataFrame:
+    """A book's balances travel as entries without a ``request_id``, which sort before its requests."""
+    held = balances.where("quantity IS NOT NULL").selectExpr("store_id AS from_store_id", "isbn", "quantity AS balance")
     entries = union_all([requests, held]).repartition("isbn").sortWithinPartitions("isbn", "request_id")
-    return entries.mapInArrow(_replay_partition, entries.schema.toNullable())
+    return entries.mapInArrow(_judge_partition, requests.schema.toNullable())
 
 
-def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn sorted entries into the requests with their status, and each book's closing balances."""
-    book, balances, schema = None, {}, None
+def _judge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    book, balances = None, {}
     for batch in batches:
-        schema, statuses, closed = batch.schema, [], []
+        is_request, statuses = batch["request_id"].is_valid(), []
         columns = (
             batch["isbn"],
-            batch["request_id"].is_null(),
+            is_request,
             batch["from_store_id"],
             batch["to_store_id"].fill_null(0),
             batch["deliverable"].fill_null(False),
-            batch["quantity"],
+            batch["balance"].fill_null(batch["quantity"].cast(pa.int64())),
         )
         values = [column.to_numpy(zero_copy_only=False).tolist() for column in columns]
-        for isbn, is_balance, source, target, deliverable, quantity in zip(*values):
+        for isbn, requested, source, target, deliverable, quantity in zip(*values):
             if isbn != book:
-                closed.append((book, balances))
                 book, balances = isbn, {}
-            if is_balance:
+            if not requested:
                 balances[source] = quantity
             elif balances.get(source, -1) < quantity:
                 statuses.append("insufficient_stock")
@@ -127,19 +116,5 @@ def _replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 balances[source] -= quantity
                 balances[target] = balances.get(target, 0) + quantity
                 statuses.append("ok")
-        judged = batch.filter(batch["request_id"].is_valid())
-        position = schema.get_field_index("status")
-        yield judged.set_column(position, schema.field(position), pa.array(statuses, schema.types[position]))
-        yield _balance_entries(closed, schema)
-    if schema is not None:
-        yield _balance_entries([(book, balances)], schema)
-
-
-def _balance_entries(books: list[tuple[str, dict[int, int]]], schema: pa.Schema) -> pa.RecordBatch:
-    filled = {
-        "isbn": [isbn for isbn, balances in books for _ in balances],
-        "from_store_id": [store for _, balances in books for store in balances],
-        "quantity": [quantity for _, balances in books for quantity in balances.values()],
-    }
-    size = len(filled["isbn"])
-    return pa.record_batch([filled.get(field.name, pa.nulls(size, field.type)) for field in schema], schema)
+        requests = batch.filter(is_request).drop_columns(["status", "balance"])
+        yield requests.append_column("status", pa.array(statuses, batch["status"].type))

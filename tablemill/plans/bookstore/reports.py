@@ -21,7 +21,7 @@ def store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_totals(orders: DataFrame) -> DataFrame:
     """Each order once, with its contribution to the sales report. The lines are summed before any shuffle."""
-    money = "CAST({} AS decimal(28,2))".format
+    money = "CAST({} AS decimal(38,2))".format
     units = "aggregate(order_lines.quantity, 0L, (total, quantity) -> total + coalesce(quantity, 0))"
     amounts = "zip_with(order_lines.quantity, order_lines.price, (quantity, price) -> quantity * price)"
     revenue = f"aggregate({amounts}, {money(0)}, (total, amount) -> {money('total + coalesce(amount, 0)')})"

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from tablemill.operators.maintenance import upsert_add
 from tablemill.operators.ordering import first_per_key
-from tablemill.operators.relational import lookup, lookup_or_default, union_all
-from tablemill.operators.transfers import BALANCE_KEY, REQUEST_COLUMNS, clean_requests, opening_balances, settle
+from tablemill.operators.relational import lookup, lookup_or_default
+from tablemill.operators.transfers import (
+    BALANCE_KEY,
+    REQUEST_COLUMNS,
+    apply_transfers,
+    clean_requests,
+    judge_transfers,
+    opening_balances,
+)
 from tablemill.sources.batches import AppendTable, SnapshotTable, UpsertTable
 from tablemill.sources.tables import read_tables
 from tablemill.workspace import materialize, measure, new_folder
@@ -14,78 +21,71 @@ from tablemill.workspace import materialize, measure, new_folder
 # What a receipt shows, in the shop's language, for an ISBN that is not in the catalogue.
 UNKNOWN_TITLE = "Okänd titel (felaktig ISBN)"
 
+_STOCK_LAYOUT = "store_id bigint, isbn string, opening_quantity bigint, quantity bigint"
+_RECEIPT_LAYOUT = (
+    "request_id bigint, from_store_id bigint, to_store_id bigint, isbn string, quantity int, status string, "
+    "revision bigint"
+)
+
 
 class StockLedger:
-    """A stored stock table together with the transfer requests that produced it.
+    """A stored stock table together with the transfer requests that produced it from a stock feed.
 
     Each call of ``transfer`` is one batch. Its receipts are written first and count only once its stock
     changes are complete too, so a stop at any moment leaves either all of the batch or none of it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._stock = UpsertTable(
-            spark,
-            f"{folder}/stock",
-            "store_id bigint, isbn string, opening_quantity bigint, quantity bigint",
-            BALANCE_KEY,
-        )
-        self._receipts = AppendTable(
-            spark,
-            f"{folder}/receipts",
-            "request_id bigint, from_store_id bigint, to_store_id bigint, isbn string, quantity int, "
-            "status string, revision bigint",
-        )
-
-    def open(self, stock: DataFrame) -> None:
-        """Take the opening balances from a stock feed, unless the ledger already has them."""
-        if not self._stock.batches():
-            self._stock.write(0, opening_balances(stock).withColumn("opening_quantity", F.col("quantity")))
+    def __init__(self, stock_feed: DataFrame, stores: DataFrame, folder: str):
+        self.folder, self._stores = folder, stores
+        opening = opening_balances(stock_feed)
+        self._opening = opening.selectExpr(*BALANCE_KEY, "quantity AS opening_quantity", "quantity")
+        self._stock = UpsertTable(stores.sparkSession, f"{folder}/stock", _STOCK_LAYOUT, BALANCE_KEY)
+        self._receipts = AppendTable(stores.sparkSession, f"{folder}/receipts", _RECEIPT_LAYOUT)
 
-    def transfer(self, requests: DataFrame, stores: DataFrame) -> None:
+    def transfer(self, requests: DataFrame) -> None:
         """Apply the requests that the ledger has not seen, as if all had come in ``request_id`` order.
 
         A book continues from its current balances. Only if a request is older than one already applied is
         the book replayed from its opening balances, which can revise earlier receipts.
         """
-        batch = self._stock.next_batch()
+        batch, requests = self._stock.next_batch(), clean_requests(requests)
         if batch == 0:
-            raise ValueError("open the ledger before transferring stock")
-        requests, seen = measure(clean_requests(requests), earliest="min(request_id)")
-        if batch == 1:
-            books = requests.select("isbn", F.lit(False).alias("replay")).distinct()
+            start = materialize(self._opening)
         else:
-            requests, books = self._reconcile(requests, seen["earliest"], batch)
-
-        touched = lookup(self._stock.read(), books, "isbn", "inner")
-        start = touched.selectExpr(*BALANCE_KEY, "if(replay, opening_quantity, quantity) AS quantity").dropna()
-        settled = settle(start, requests, stores)
-        self._receipts.write(batch, settled.receipts.withColumn("revision", F.lit(batch).cast("bigint")))
-        # A balance that a replay no longer creates keeps a null quantity, which hides its earlier versions.
-        versions = union_all([touched.select(*BALANCE_KEY, "opening_quantity"), settled.balances])
-        merged = [F.max(name).alias(name) for name in ("opening_quantity", "quantity")]
-        self._stock.write(batch, versions.groupBy(*BALANCE_KEY).agg(*merged))
+            requests, books = self._reconcile(requests, batch)
+            # A created balance restarts as null. If the replay does not create it again, that null hides it.
+            quantity = F.expr("if(replay, opening_quantity, quantity)")
+            start = materialize(self._stock.read_for(books, "isbn").withColumn("quantity", quantity).drop("replay"))
+        receipts = judge_transfers(start, requests, self._stores)
+        self._receipts.write(batch, receipts.selectExpr("*", f"{batch}L AS revision"))
+        self._stock.write(batch, apply_transfers(start, self._receipts.read_batch(batch)))
 
     def balances(self) -> DataFrame:
         """The current stock. ``opening_quantity`` is null for a balance that a transfer created."""
-        return self._stock.read().where("quantity IS NOT NULL")
+        return self._stock.read().where("quantity IS NOT NULL") if self._stock.batches() else self._opening
 
     def receipts(self) -> DataFrame:
         """Every request so far, with 'ok' or the reason for its refusal as its ``status``."""
         revisions = self._receipts.read(before=self._stock.next_batch())
         return first_per_key(revisions, ["request_id"], -F.col("revision")).drop("revision")
 
-    def _reconcile(self, arrived: DataFrame, earliest: int | None, batch: int) -> tuple[DataFrame, DataFrame]:
+    def _reconcile(self, arrived: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """The requests to apply now, and their books as ``(isbn, replay)``."""
+        arrived, seen = measure(arrived, earliest="min(request_id)")
         history = self._receipts.read(before=batch).select(*REQUEST_COLUMNS)
         # Older requests can neither repeat nor follow an arrived one, and file statistics skip them.
-        recent = history.where(F.col("request_id") >= earliest)
-        new = materialize(arrived.join(recent, "request_id", "left_anti"))
-        first_new = new.groupBy("isbn").agg(F.min("request_id").alias("first_new"))
-        last_applied = recent.groupBy("isbn").agg(F.max("request_id").alias("last_applied"))
-        books = first_new.join(last_applied, "isbn", "left")
-        books = materialize(books.selectExpr("isbn", "coalesce(last_applied > first_new, false) AS replay"))
-        again = lookup(history, books.where("replay"), "isbn", "left_semi").distinct()
-        return new.unionByName(again), books
+        recent = history.where(F.col("request_id") >= seen["earliest"])
+        new = arrived.join(recent, "request_id", "left_anti")
+        ids = new.selectExpr("isbn", "request_id AS new_id", "NULL AS applied_id")
+        books = (
+            ids.union(recent.selectExpr("isbn", "NULL", "request_id"))
+            .groupBy("isbn")
+            .agg(F.expr("count(new_id) AS news"), F.expr("(max(applied_id) > min(new_id)) IS TRUE AS replay"))
+        )
+        books, seen = measure(books.where("news > 0").drop("news"), replays="count_if(replay)")
+        if seen["replays"]:
+            new = new.unionByName(lookup(history, books.where("replay"), "isbn", "left_semi").distinct())
+        return new, books
 
 
 def transfer_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,16 +94,15 @@ def transfer_stock(spark: SparkSession, data_dir: str, output_dir: str | None =
     A rerun with the same ``output_dir`` applies only requests that are new.
     """
     stock, stores, requests = read_tables(spark, data_dir, "stock", "stores", "transfer_requests")
-    ledger = StockLedger(spark, output_dir or new_folder(spark, "stock"))
-    ledger.open(stock)
-    ledger.transfer(requests, stores)
+    ledger = StockLedger(stock, stores, output_dir or new_folder(spark, "stock"))
+    ledger.transfer(requests)
     return ledger.balances()
 
 
 def transfer_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each transfer request which title it concerned, and whether it succeeded or why not."""
     stock, stores, books, requests = read_tables(spark, data_dir, "stock", "stores", "books", "transfer_requests")
-    receipts = settle(opening_balances(stock), clean_requests(requests), stores).receipts
+    receipts = judge_transfers(opening_balances(stock), clean_requests(requests), stores)
     titled = lookup_or_default(receipts, first_per_key(books, ["isbn"], "row_no"), "isbn", "title", UNKNOWN_TITLE)
     return titled.select("request_id", "isbn", "quantity", "title", "status")
 

@@ -17,6 +17,7 @@ MEASURE_TYPES = {
     "grad_rate": "int",
 }
 MEASURES = list(MEASURE_TYPES)
+CATEGORIES = ("private", "district")
 
 # These names replace the files' own headers, of which the first is blank and some have dots.
 CSV_TYPES = {"college": "string", "private": "string", **MEASURE_TYPES}

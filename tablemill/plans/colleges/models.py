@@ -7,13 +7,13 @@ from tablemill.functions.distributions import check_alpha
 from tablemill.operators.regression import correlation
 from tablemill.operators.regression.design import is_complete
 from tablemill.operators.regression.model import DEFAULT_ALPHA, LinearModel, fit_per_group
-from tablemill.plans.colleges.columns import MEASURES
+from tablemill.plans.colleges.columns import CATEGORIES, MEASURES
 from tablemill.sources.tables import read_table, save_table
 from tablemill.workspace import new_folder, run_together
 
 LABEL = "grad_rate"
 NUMERIC_FEATURES = ("top10perc", "outstate", "books", "s_f_ratio")
-FEATURES = (*NUMERIC_FEATURES, "private", "district")
+FEATURES = (*NUMERIC_FEATURES, *CATEGORIES)
 DISTRICT_FEATURES = ("top10perc", "outstate", "s_f_ratio")
 
 # A smaller residual is rounding error and is reported as 0.
@@ -73,6 +73,12 @@ def ols_predict(
     return model.predict(colleges).select("row_no", "status", "prediction")
 
 
+def ols_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the categories that the graduation-rate model cannot score, because no complete college has them."""
+    colleges = read_table(spark, data_dir, "colleges")
+    return LinearModel.fit(colleges, FEATURES, LABEL).design.unseen_levels(colleges)
+
+
 def ols_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each college that the model was fitted on its fitted graduation rate and residual."""
     colleges = read_table(spark, data_dir, "colleges")

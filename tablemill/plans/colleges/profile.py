@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tablemill.functions.numbers import cut
 from tablemill.operators.histograms import histograms, pair_density, shared_histograms, value_counts
 from tablemill.operators.ordering import top_k
-from tablemill.operators.quantiles import approximate_quantiles, box_stats, describe, numeric_cells
+from tablemill.operators.quantiles import approximate_quantiles, box_stats, describe, numeric_cells, quantiles
 from tablemill.operators.relational import union_all
-from tablemill.plans.colleges.columns import MEASURES
+from tablemill.plans.colleges.columns import CATEGORIES, MEASURES
 from tablemill.plans.colleges.ingest import load_college_files
 from tablemill.sources.landing import delivered
 from tablemill.sources.tables import from_rows, read_table, save_table
@@ -33,6 +33,7 @@ BOXES_BY_GROUP = {
 BOX_COLUMNS = ["apps", "accept", "room_board", "personal", "books"]
 SCATTER_COLUMNS = ["top10perc", "apps", "enroll"]
 PERCENT_LEVELS = (25, 50, 75, 90)
+TAIL_LEVELS = (1, 10, 50, 90, 99)
 
 
 def with_elite(colleges: DataFrame) -> DataFrame:
@@ -93,6 +94,21 @@ def college_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(read_table(spark, data_dir, "colleges"), MEASURES)
 
 
+def college_quantiles(spark: SparkSession, data_dir: str, percent_levels: tuple[int, ...] = TAIL_LEVELS) -> DataFrame:
+    """Give exact quantiles of every measure, by default those that show how heavy its tails are."""
+    levels = {f"p{percent}": percent / 100 for percent in percent_levels}
+    return quantiles(read_table(spark, data_dir, "colleges"), MEASURES, levels)
+
+
+def college_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the colleges under each exact value of the text categories, so that stray spellings stand out."""
+    colleges = read_table(spark, data_dir, "colleges")
+    return union_all(
+        value_counts(colleges, name).selectExpr(f"'{name}' AS column_name", f"{name} AS level", "n")
+        for name in CATEGORIES
+    )
+
+
 def college_quantiles_approximate(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the quartiles and the 0.9 quantile of every measure from fixed-size sketches."""
     return approximate_quantiles(read_table(spark, data_dir, "colleges"), MEASURES, PERCENT_LEVELS, rank_error)

@@ -58,6 +58,19 @@ SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS
 FROM (SELECT unnest({MEASURES}) AS column_name) LEFT JOIN cells USING (column_name) GROUP BY column_name
 """
 
+TAIL_QUANTILES_SQL = f"""
+WITH {_CELLS}
+SELECT column_name, count(*) AS n, quantile_cont(value, 0.01) AS p1, quantile_cont(value, 0.1) AS p10,
+       median(value) AS p50, quantile_cont(value, 0.9) AS p90, quantile_cont(value, 0.99) AS p99
+FROM cells GROUP BY column_name
+"""
+
+CATEGORY_COUNTS_SQL = """
+SELECT *, count(*) AS n
+FROM (SELECT unnest(['private', 'district']) AS column_name, unnest([private, district]) AS level FROM colleges)
+WHERE level IS NOT NULL GROUP BY ALL
+"""
+
 ELITE_COUNTS_SQL = f"""
 SELECT elite, count(class) AS n, (row_number() OVER (ORDER BY count(class) DESC, elite))::INT AS place
 FROM (SELECT unnest(['No', 'Yes']) AS elite)
@@ -148,10 +161,19 @@ WITH colleges AS MATERIALIZED (SELECT (file_id, line_no) AS row_no, * FROM ({CSV
 {_SECTIONS}
 """
 
-DESIGN_MATRIX_SQL = """
-WITH complete AS (
+_COMPLETE = """
+complete AS (
     SELECT * FROM colleges
-    WHERE isfinite(s_f_ratio) AND COLUMNS('^(grad_rate|top10perc|outstate|books|private|district)$') IS NOT NULL),
+    WHERE isfinite(s_f_ratio) AND COLUMNS('^(grad_rate|top10perc|outstate|books|private|district)$') IS NOT NULL)"""
+
+UNSEEN_LEVELS_SQL = f"""
+WITH {_COMPLETE}
+SELECT column_name, level, n AS row_count FROM ({CATEGORY_COUNTS_SQL})
+WHERE NOT EXISTS (FROM complete WHERE level = if(column_name = 'private', private, district))
+"""
+
+DESIGN_MATRIX_SQL = f"""
+WITH {_COMPLETE},
 levels AS (SELECT list_sort(list(DISTINCT private))[2:] AS privates,
                   list_sort(list(DISTINCT district))[2:] AS districts FROM complete)
 SELECT row_no,

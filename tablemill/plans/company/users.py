@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.dates import DEFAULT_AS_OF, id_birth_year, id_gender
@@ -11,7 +11,7 @@ from tablemill.operators.duplicates import repeated_names, suffix_duplicates, su
 from tablemill.operators.maintenance import append_rows, assign_identity, conform, delete_where
 from tablemill.operators.ordering import row_index
 from tablemill.sources.tables import read_table, save_table
-from tablemill.workspace import run_together
+from tablemill.workspace import new_folder, run_together
 
 # The cleanup deletes the accounts of this gender whose holders were born before this year.
 DELETED_GENDER = "Female"
@@ -37,6 +37,20 @@ def user_name_repair_until_unique(spark: SparkSession, data_dir: str) -> DataFra
     return suffix_until_unique(read_table(spark, data_dir, "user_accounts"), "user_name", "account_id")
 
 
+def clean_users(
+    spark: SparkSession,
+    data_dir: str,
+    new_accounts_path: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the cleaned account table, with any new accounts from a Parquet table, and report its mean ages."""
+    accounts = read_table(spark, data_dir, "user_accounts")
+    new_accounts = None if new_accounts_path is None else spark.read.parquet(new_accounts_path)
+    publish_clean_accounts(accounts, new_accounts, output_dir or new_folder(spark, "users"), as_of)
+    return average_age(accounts, new_accounts, as_of)
+
+
 def with_name_and_gender(accounts: DataFrame) -> DataFrame:
     """Add ``full_name`` and ``gender``."""
     return accounts.withColumns(
@@ -51,8 +65,7 @@ def clean_accounts(accounts: DataFrame, new_accounts: DataFrame | None, as_of: d
     values, and are neither renamed nor deleted.
     """
     renamed = suffix_duplicates(with_name_and_gender(accounts), "user_name", "account_id")
-    born_early = id_birth_year("national_id", as_of) < DELETED_BORN_BEFORE
-    kept = delete_where(renamed, (F.col("gender") == DELETED_GENDER) & born_early)
+    kept = delete_where(renamed, _is_deleted(as_of))
     if new_accounts is None:
         return kept
     numbered = assign_identity(new_accounts, "account_id", new_accounts.columns, accounts)
@@ -74,10 +87,13 @@ def publish_clean_accounts(
 
 def average_age(accounts: DataFrame, new_accounts: DataFrame | None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Count the accounts that a cleanup would leave, per gender, with their mean age in whole years."""
-    decoded = [id_gender("national_id").alias("gender"), id_birth_year("national_id", as_of).alias("birth_year")]
-    deleted = (F.col("gender") == DELETED_GENDER) & (F.col("birth_year") < DELETED_BORN_BEFORE)
-    holders = delete_where(accounts.select(*decoded), deleted)
-    if new_accounts is not None:
-        holders = append_rows(holders, conform(new_accounts, accounts).select(*decoded))
-    mean_age = F.expr(f"int(sum({as_of.year} - birth_year) div nullif(count(birth_year), 0)) AS average_age")
-    return holders.groupBy("gender").agg(F.count("*").alias("account_count"), mean_age)
+    kept = delete_where(accounts, _is_deleted(as_of))
+    remaining = kept if new_accounts is None else append_rows(kept, new_accounts)
+    ages = with_name_and_gender(remaining).withColumn("age", as_of.year - id_birth_year("national_id", as_of))
+    mean_age = F.expr("int(sum(age) div nullif(count(age), 0)) AS average_age")
+    return ages.groupBy("gender").agg(F.count("*").alias("account_count"), mean_age)
+
+
+def _is_deleted(as_of: date) -> Column:
+    born_early = id_birth_year("national_id", as_of) < DELETED_BORN_BEFORE
+    return (id_gender("national_id") == DELETED_GENDER) & born_early

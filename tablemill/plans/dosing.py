@@ -1,6 +1,6 @@
 """A dosing chart as a table of rules. It illustrates rule tables and is no medical advice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.operators.classification import apply_rule_table
 from tablemill.sources.tables import from_rows
@@ -16,6 +16,14 @@ STANDARD_RULES = [
 NO_DOSE = "alternative"
 
 
+def dose_patients(
+    spark: SparkSession, patients_path: str, rules_path: str | None = None, default: str = NO_DOSE
+) -> DataFrame:
+    """Dose a Parquet table of patients by the standard chart, or by a Parquet table of other rules."""
+    rules = None if rules_path is None else spark.read.parquet(rules_path)
+    return assign_doses(spark.read.parquet(patients_path), rules, default)
+
+
 def assign_doses(patients: DataFrame, rules: DataFrame | None = None, default: str = NO_DOSE) -> DataFrame:
     """Add the ``rule_no`` and ``dose`` of the first rule that fits each patient's ``weight`` and ``age``."""
     if rules is None:

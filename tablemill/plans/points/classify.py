@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.numbers import fixed_point, line_side
 from tablemill.operators.classification import DEFAULT_K, confusion_counts, knn_classify
+from tablemill.operators.neighbours.euclidean import nearest_neighbours
 from tablemill.plans.points.parsing import parse_coordinate_files, parse_test_files, parse_training_files
 from tablemill.sources.delimited import accepted, bad_numbers
 from tablemill.sources.landing import delivered, write_lines
@@ -44,6 +45,21 @@ def classify_point_files(training_files: DataFrame, test_files: DataFrame, k: in
     return classified.where("votes > 0").drop("vector")
 
 
+def nearest_training_points(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """List the measurements that vote on each test point, nearest first, to explain its classification."""
+    training = _measurements(parse_training_files(delivered(spark, data_dir, "datapoints")))
+    tests = accepted(parse_test_files(delivered(spark, data_dir, "testpoints"))).withColumn("vector", F.array("x", "y"))
+    found = nearest_neighbours(tests, training.withColumn("id", F.struct(*_LINE_KEY, "label")), k)
+    return found.selectExpr(*_LINE_KEY, "posexplode(neighbours)").selectExpr(
+        *_LINE_KEY,
+        "pos + 1 AS place",
+        "col.id.file_id AS training_file_id",
+        "col.id.line_no AS training_line_no",
+        "col.id.label",
+        "col.distance",
+    )
+
+
 def knn_accuracy(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Measure the nearest-neighbour classifier by letting the other labelled points judge each one."""
     points = _measurements(parse_training_files(delivered(spark, data_dir, "datapoints")))
@@ -71,6 +87,14 @@ def line_side_labelling(
     return labelled
 
 
+def line_side_counts(
+    spark: SparkSession, data_dir: str, slope: float = DEFAULT_SLOPE, intercept: float = DEFAULT_INTERCEPT
+) -> DataFrame:
+    """Count the points on each side of a line without writing anything, to try a line before labelling by it."""
+    points = accepted(parse_coordinate_files(delivered(spark, data_dir, "unlabelled")))
+    return side_totals(points.withColumn("side", line_side("x", "y", slope, intercept)))
+
+
 def label_by_side(points: DataFrame, slope: float, intercept: float) -> DataFrame:
     """Add each point's ``side``, and its ``labelled_line`` such as '(1.23,5.7), 1'."""
     side = line_side("x", "y", slope, intercept)

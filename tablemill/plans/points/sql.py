@@ -49,16 +49,22 @@ votes AS (
     QUALIFY row_number() OVER (PARTITION BY query ORDER BY count(*) DESC, min(place)) = 1)"""
 
 _TRAINING = f"""
-training AS (SELECT dense_rank() OVER (ORDER BY file_id, line_no) AS id, width, length, label
+training AS (SELECT dense_rank() OVER (ORDER BY file_id, line_no) AS id, *
              FROM ({TRAINING_LINES_SQL}) WHERE status = 'ok')"""
 
-CLASSIFIED_POINTS_SQL = f"""
-WITH {_TRAINING},
+_TEST_VOTES = f"""{_TRAINING},
 tests AS (SELECT dense_rank() OVER (ORDER BY file_id, line_no) AS query, * FROM ({TEST_POINTS_SQL})),
 pairs AS (SELECT query, id AS neighbour, label, sqrt((x - width) ** 2 + (y - length) ** 2) AS distance
           FROM tests, training),
-{_VOTES}
-SELECT * EXCLUDE (query) FROM tests JOIN votes USING (query)
+{_VOTES}"""
+
+CLASSIFIED_POINTS_SQL = f"WITH {_TEST_VOTES} SELECT * EXCLUDE (query) FROM tests JOIN votes USING (query)"
+
+NEAREST_TRAINING_POINTS_SQL = f"""
+WITH {_TEST_VOTES}
+SELECT tests.file_id, tests.line_no, place, training.file_id AS training_file_id,
+       training.line_no AS training_line_no, training.label, distance
+FROM tests JOIN nearest USING (query) JOIN training ON id = neighbour
 """
 
 CONFUSION_COUNTS_SQL = f"""

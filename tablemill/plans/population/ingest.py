@@ -34,9 +34,9 @@ def population_ingest(
     return records
 
 
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_records(files: DataFrame, sheet: str = SHEET) -> DataFrame:
     """The records of all workbooks, without storing them."""
-    return _complete(read_sheet(delivered(spark, data_dir, "population"), SHEET, COLUMN_TYPES))
+    return _complete(read_sheet(files, sheet, COLUMN_TYPES))
 
 
 def _complete(rows: DataFrame) -> DataFrame:

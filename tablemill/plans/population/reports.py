@@ -48,7 +48,7 @@ def population_shares(
 
     With ``municipality``, only the records of exactly that name are returned.
     """
-    records = materialize(read_records(spark, data_dir).select(*_LISTED))
+    records = materialize(_records(spark, data_dir).select(*_LISTED))
     largest = top_k(records, _by_size(), 3, "top_place").select(*_RECORD_KEY, "top_place")
     if municipality is not None:
         records = records.where(F.col("municipality") == municipality)
@@ -58,7 +58,7 @@ def population_shares(
 
 def population_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all records from 0 without gaps in two orders: by name, and from the largest down."""
-    by_name = row_index(materialize(read_records(spark, data_dir).select(*_LISTED)), _BY_NAME, "name_index")
+    by_name = row_index(materialize(_records(spark, data_dir).select(*_LISTED)), _BY_NAME, "name_index")
     return row_index(by_name, _by_size(), "size_index")
 
 
@@ -73,23 +73,27 @@ def population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "min(population_2020) AS min_2020",
         "max(population_2020) AS max_2020",
     ]
-    return union_all([files, read_records(spark, data_dir)]).groupBy("file_id").agg(*map(F.expr, totals))
+    return union_all([files, _records(spark, data_dir)]).groupBy("file_id").agg(*map(F.expr, totals))
 
 
 def population_drop_last(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Remove the last records of each workbook, in the order of its sheet."""
-    records = materialize(read_records(spark, data_dir).select(*_LISTED, "population_2019"))
+    records = materialize(_records(spark, data_dir).select(*_LISTED, "population_2019"))
     return drop_last(records, ["file_id"], "sheet_row", n)
 
 
 def population_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate population from the largest municipality down, over all records and within each workbook."""
-    records = materialize(read_records(spark, data_dir).select(*_RECORD_KEY, "population_2020"))
+    records = materialize(_records(spark, data_dir).select(*_RECORD_KEY, "population_2020"))
     overall = running_total(records, "population_2020", _by_size(), "running_total")
     # The file format limits a sheet to 1,048,576 rows, so a workbook is a safe window.
     in_workbook = Window.partitionBy("file_id").orderBy(*_by_size())
     return overall.withColumn("file_running_total", F.sum("population_2020").over(in_workbook))
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_records(delivered(spark, data_dir, "population"))
+
+
 def _by_size() -> list[Column | str]:
     return [-F.col("population_2020"), *_RECORD_KEY]

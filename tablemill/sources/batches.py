@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.operators.ordering import first_per_key
-from tablemill.sources.tables import from_rows
+from tablemill.operators.relational import lookup
+from tablemill.sources.tables import find_paths, from_rows
 
 
 @dataclass(frozen=True)
@@ -21,9 +22,8 @@ class _BatchFolders:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        numbers = (int(marker.getPath().getParent().getName().removeprefix("batch=")) for marker in found)
+        markers = find_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        numbers = (int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
     def next_batch(self) -> int:
@@ -87,6 +87,10 @@ class UpsertTable(_BatchFolders):
         live = self._live(before)
         return self._newest(self._load(live)) if len(live) > 1 else self._load(live).drop("batch")
 
+    def read_for(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The current rows joined to ``wanted`` on one of the key columns. Other rows are not even merged."""
+        return self._newest(lookup(self._load(self._live(None)), wanted, key, "inner"))
+
     def _live(self, before: int | None) -> list[int]:
         batches = self.batches(before)
         compacted = max((batch for batch in batches if batch % self.compact_every == 0), default=0)

@@ -20,6 +20,7 @@ UNNAMED_PREFIX = "Unnamed: "
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -42,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multilin
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV files that ``read_csv`` reads back unchanged, padding and microseconds included."""
-    options = {**_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    options = {**_DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     rows.write.options(**options).csv(path, mode="overwrite")
 
 

@@ -14,19 +14,20 @@ from tablemill.plans.bookstore.reports import order_totals, sales_per_store
 from tablemill.plans.bookstore.stock import StockLedger
 from tablemill.plans.bookstore.tables import one_copy, sound_isbn
 from tablemill.sources.batches import AppendTable, SnapshotTable
+from tablemill.sources.replay import DEFAULT_BATCHES, catch_up, replay
 from tablemill.sources.tables import read_table, read_tables
-from tablemill.streaming.replay import DEFAULT_BATCHES, catch_up, replay
 from tablemill.workspace import materialize, new_folder, run_together
 
+_SALES = "store_id bigint, order_count bigint, units_sold bigint, revenue decimal(38,2)"
+
 
 class SalesMonitor:
     """Keeps the sales report per store current."""
 
     def __init__(self, stores: DataFrame, folder: str):
-        spark, totals = stores.sparkSession, "order_count bigint, units_sold bigint, revenue decimal"
         self._stores, self._folder = stores, folder
-        self._orders = AppendTable(spark, f"{folder}/order_totals", f"order_id bigint, store_id bigint, {totals}(28,2)")
-        self._report = SnapshotTable(spark, f"{folder}/store_sales", f"store_id bigint, store_name string, {totals}(38,2)")
+        self._orders = AppendTable(stores.sparkSession, f"{folder}/order_totals", f"order_id bigint, {_SALES}")
+        self._report = SnapshotTable(stores.sparkSession, f"{folder}/store_sales", f"store_name string, {_SALES}")
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``book_orders`` rows."""
@@ -48,7 +49,7 @@ class OrderIntake:
 
     def __init__(self, books: DataFrame, stores: DataFrame, folder: str):
         layout = "order_id bigint, line_no int, isbn string, quantity int, price decimal(10,2), status string"
-        self._books, self._stores, self._folder = books, stores, folder
+        self._isbns, self._stores, self._folder = materialize(books.select("isbn").distinct()), stores, folder
         self.accepted = AppendTable(books.sparkSession, f"{folder}/order_lines", layout)
         self.quarantine = AppendTable(books.sparkSession, f"{folder}/order_line_quarantine", layout)
 
@@ -72,7 +73,7 @@ class OrderIntake:
     def _judge(self, orders: DataFrame) -> DataFrame:
         orders = flag_known(orders, "store_id", self._stores.select("store_id"), "known_store")
         lines = explode_marking_repeats(orders, "order_lines", sound_isbn).select("*", "element.*")
-        return flag_known(lines, "isbn", self._books.select("isbn"), "known_book").selectExpr(
+        return flag_known(lines, "isbn", self._isbns, "known_book").selectExpr(
             "order_id",
             "line_no",
             "isbn",
@@ -88,15 +89,13 @@ class OrderIntake:
         )
 
 
-def transfer_writer(requests: DataFrame, stock: DataFrame, stores: DataFrame, folder: str) -> DataStreamWriter:
-    """The job that keeps the ``StockLedger`` in ``folder`` current over a stream of transfer requests.
+def transfer_writer(ledger: StockLedger, requests: DataFrame) -> DataStreamWriter:
+    """The job that keeps a ledger current over a stream of ``transfer_requests`` rows.
 
     The ledger ignores requests that it has seen, so it needs no batch numbers to survive a repeated batch.
     """
-    ledger = StockLedger(stock.sparkSession, folder)
-    ledger.open(stock)
-    writer = requests.writeStream.option("checkpointLocation", f"{folder}/progress")
-    return writer.foreachBatch(lambda arrived, _: ledger.transfer(arrived, stores))
+    writer = requests.writeStream.option("checkpointLocation", f"{ledger.folder}/progress")
+    return writer.foreachBatch(lambda arrived, _: ledger.transfer(arrived))
 
 
 def store_sales_stream(
@@ -124,9 +123,9 @@ def transfer_stock_stream(
 ) -> DataFrame:
     """Stream the transfer requests into a stock table, with the result of applying them in order of issue."""
     output_dir = output_dir or new_folder(spark, "transfer-stream")
-    requests = replay(spark, data_dir, "transfer_requests", output_dir, batches)
-    catch_up(transfer_writer(requests, *read_tables(spark, data_dir, "stock", "stores"), output_dir))
-    return StockLedger(spark, output_dir).balances().drop("opening_quantity")
+    ledger = StockLedger(*read_tables(spark, data_dir, "stock", "stores"), output_dir)
+    catch_up(transfer_writer(ledger, replay(spark, data_dir, "transfer_requests", output_dir, batches)))
+    return ledger.balances().drop("opening_quantity")
 
 
 def _unseen(orders: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tablemill.operators.regression.model import solve_groups
 from tablemill.operators.regression.moments import moment_aggregates
 from tablemill.plans.colleges.models import LABEL, NUMERIC_FEATURES
 from tablemill.sources.batches import SnapshotTable
-from tablemill.streaming.replay import DEFAULT_BATCHES, catch_up, replay
+from tablemill.sources.replay import DEFAULT_BATCHES, catch_up, replay
 from tablemill.workspace import new_folder
 
 

@@ -11,8 +11,8 @@ from tablemill.plans.movies.features import known_tags
 from tablemill.plans.movies.recommend import ANSWER_LAYOUT, PER_SEARCH, Recommender
 from tablemill.plans.movies.search import parse_searches
 from tablemill.sources.batches import AppendTable, UpsertTable
+from tablemill.sources.replay import DEFAULT_BATCHES, catch_up, replay
 from tablemill.sources.tables import read_table, read_tables
-from tablemill.streaming.replay import DEFAULT_BATCHES, catch_up, replay
 from tablemill.workspace import new_folder
 
 

@@ -8,7 +8,7 @@ from tablemill.plans.points.classify import DEFAULT_INTERCEPT, DEFAULT_SLOPE, la
 from tablemill.plans.points.parsing import parse_coordinate_files
 from tablemill.sources.batches import AppendTable, SnapshotTable
 from tablemill.sources.delimited import accepted
-from tablemill.streaming.replay import DEFAULT_BATCHES, catch_up, replay
+from tablemill.sources.replay import DEFAULT_BATCHES, catch_up, replay
 from tablemill.workspace import new_folder
 
 

@@ -62,3 +62,21 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Ordinary tables, tables of awkward rows, and tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Make a kind of batch table fail the first time it is asked to write the given batch."""
+
+    def arm(table_class: type, batch: int) -> None:
+        write, pending = table_class.write, [batch]
+
+        def failing_write(table, number, rows, **options):
+            if number in pending:
+                pending.clear()
+                raise InterruptedError("stopped on purpose")
+            write(table, number, rows, **options)
+
+        monkeypatch.setattr(table_class, "write", failing_write)
+
+    return arm

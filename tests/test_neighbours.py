@@ -63,7 +63,7 @@ def test_euclidean_self_search_is_exact(spark, dimensions, tile_rows):
     assert_rows(flat(found), best(distances(vectors, vectors), 7))
 
 
-@pytest.mark.parametrize("query_count, point_count", [(20, 900), (400, 900), (400, 24)])
+@pytest.mark.parametrize("query_count, point_count", [(12, 900), (400, 900), (400, 24)])
 @pytest.mark.parametrize("dimensions", [2, 16])
 def test_euclidean_search_between_tables_is_exact(spark, dimensions, query_count, point_count):
     vectors = awkward_points(dimensions, point_count)

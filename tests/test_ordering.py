@@ -1,7 +1,7 @@
 """Positions, running totals and selections against plain Python, with one key holding a third of the rows."""
 
 import random
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,18 +39,19 @@ def test_row_index_has_no_gaps(table):
 def test_running_total_adds_tied_rows_one_at_a_time(table, keys):
     groups = per_key(LARGEST_FIRST) if keys else [LARGEST_FIRST]
     expected = [(*row, total) for rows in groups for row, total in zip(rows, accumulate(row[2] for row in rows))]
-    assert_rows(ordering.running_total(table, "value", [F.desc("value"), "row.no"], "total", keys), expected)
+    assert_rows(ordering.running_total(table, "value", [F.desc("value"), "row.no"], "total", keys, 30), expected)
 
 
-def test_number_rows_continues_across_blocks(table):
+@pytest.mark.parametrize("block_rows", [7, 150, 1000])
+def test_number_rows_continues_across_blocks(table, block_rows):
     expected = [(*row, number) for rows in per_key(ROWS) for number, row in enumerate(rows, start=1)]
-    assert_rows(ordering.number_rows(table, ["the key"], "row.no", "number"), expected)
+    assert_rows(ordering.number_rows(table, ["the key"], "row.no", "number", block_rows), expected)
 
 
-def test_adjacent_pairs_span_blocks(table):
-    serial = F.col("`row.no`")
-    expected = [(first[1], -first[0], second[0]) for rows in per_key(ROWS) for first, second in pairwise(rows)]
-    assert_rows(ordering.adjacent_pairs(table, "the key", "row.no", head=serial, tail=-serial), expected)
+def test_only_hot_keys_are_cut_into_blocks(table):
+    sizes = ordering.into_blocks(table, ["the key"], ["row.no"], 150).groupBy("the key", "_block").count().collect()
+    assert max(size for _, _, size in sizes) <= 150
+    assert {key for key, block, _ in sizes if block > 0} == {"hot"}
 
 
 def test_first_per_key_keeps_the_whole_first_row(table):

@@ -138,7 +138,8 @@ def test_a_stored_model_scores_another_table(spark, sample_dir, folder, colleges
     models.ols_predict(spark, sample_dir, output_dir=str(tmp_path))
     scored = models.ols_predict(spark, folder, model_path=f"{tmp_path}/model", output_dir=f"{tmp_path}/scored")
     assert_rows(scored, [(row["row_no"], *score(row)) for row in colleges])
-    unseen = {(name, row[name]) for row in colleges for name in fit.levels if row[name] not in [None, *fit.levels[name]]}
+    values = {(name, row[name]) for row in colleges for name in fit.levels}
+    unseen = [(name, value) for name, value in values if value not in [None, *fit.levels[name]]]
     assert_rows(spark.read.parquet(f"{tmp_path}/scored/unseen_levels").drop("row_count"), unseen)
 
 
