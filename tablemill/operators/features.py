@@ -2,20 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column, quoted
 from tablemill.functions.text import split_at, strip
 from tablemill.operators.ordering import BLOCK_ROWS, into_blocks, top_k
-from tablemill.operators.relational import lookup, union_all
-from tablemill.workspace import materialize
+from tablemill.operators.relational import lookup, union_all, with_columns_once
+from tablemill.workspace import measure
 
 # A token is a run of two or more letters, numbers or underscores, in any script.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}+"
 
-_JOINED_TAGS = "array_join(sort_array(collect_list(struct(first_seen, tag))).tag, ' ')"
-
 
 def multi_hot(items: DataFrame, key: str, text: str, separator: str = "|") -> DataFrame:
     """One row ``(key, feature, occurrences, weight)`` per distinct piece of a delimited text, unshuffled.
@@ -46,9 +44,14 @@ def distinct_tags(tags: DataFrame, key: str, tag: str = "tag", order: str = "row
     return groups.agg(F.min(column(order)).alias("first_seen"))
 
 
-def join_tags(tags: DataFrame, key: str) -> DataFrame:
-    """Join each item's distinct tags by spaces in first-seen order, as ``(key, tag_text, tag_count)``."""
-    return tags.groupBy(column(key)).agg(F.expr(_JOINED_TAGS).alias("tag_text"), F.count("*").alias("tag_count"))
+def join_tags(tags: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Join each item's distinct tags by spaces in first-seen order, as ``(key, tag_text, tag_count)``.
+
+    An item with very many tags is sorted and joined in blocks by many tasks. Only the finished pieces meet
+    in one, as they must to become a single value.
+    """
+    pieces = _joined_blocks(tags, key, block_rows).groupBy(column(key))
+    return pieces.agg(_joined("tag_text", "_block"), F.sum("tag_count").alias("tag_count"))
 
 
 def term_counts(tags: DataFrame, key: str, stop_words: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -57,11 +60,9 @@ def term_counts(tags: DataFrame, key: str, stop_words: Sequence[str], block_rows
     Stop words are removed before pairs are formed. The text of an item with very many tags is never built
     whole: it is read in blocks, and a pair that spans two blocks comes from their ends.
     """
-    blocks = into_blocks(materialize(tags), [key], ["first_seen"], block_rows)
-    tokens = F.regexp_extract_all(F.expr(_JOINED_TAGS), F.lit(TOKEN_PATTERN), 0)
+    tokens = F.regexp_extract_all("tag_text", F.lit(TOKEN_PATTERN), 0)
     words = F.filter(tokens, lambda token: ~token.isin(*stop_words)) if stop_words else tokens
-    worded = blocks.groupBy(column(key), "_block").agg(F.explode(F.array(words)).alias("words"))
-    worded = worded.where("size(words) > 0")
+    worded = with_columns_once(_joined_blocks(tags, key, block_rows), words=words).where("size(words) > 0")
     pairs = "transform(slice(words, 2, size(words) - 1), (word, position) -> words[position] || ' ' || word)"
     within = worded.selectExpr(quoted(key), f"explode(concat(words, {pairs})) AS feature")
     ends = worded.where("_block > 0").selectExpr("*", "words[0] AS head", "element_at(words, -1) AS tail")
@@ -97,3 +98,13 @@ def blend(blocks: Mapping[str, tuple[DataFrame, float]], key: str) -> DataFrame:
         )
         for name, (features, factor) in blocks.items()
     )
+
+
+def _joined_blocks(tags: DataFrame, key: str, block_rows: int) -> DataFrame:
+    tags, seen = measure(tags, count="count(*)")
+    blocks = into_blocks(tags, [key], ["first_seen"], block_rows, seen["count"]).groupBy(column(key), "_block")
+    return blocks.agg(_joined("tag", "first_seen"), F.count("*").alias("tag_count"))
+
+
+def _joined(text: str, order: str) -> Column:
+    return F.expr(f"array_join(sort_array(collect_list(struct({order}, {text}))).{text}, ' ') AS tag_text")

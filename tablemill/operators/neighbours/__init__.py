@@ -1,5 +1,5 @@
 """Nearest-neighbour joins: ``euclidean`` for dense vectors and ``cosine`` for sparse ones.
 
-Both search equal vectors once, take a first bound from the likeliest neighbours, and then visit only the
-parts of the index that could beat it. ``tiles`` cuts that work into tasks of bounded size.
+Both index only the first few copies of a vector, take a first bound from the likeliest neighbours, and then
+visit only the parts of the index that could beat it. ``tiles`` cuts that work into tasks of bounded size.
 """

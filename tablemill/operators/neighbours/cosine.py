@@ -21,15 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.operators.neighbours.cells import sample
-from tablemill.operators.neighbours.shortlist import PIECE_ENTRIES, TIE_MARGIN, Shortlist
-from tablemill.operators.neighbours.tiles import Sized, TileSearch, fingerprint, found_type
+from tablemill.operators.neighbours.shortlist import PIECE_ENTRIES, TIE_MARGIN, Shortlist, runs
+from tablemill.operators.neighbours.tiles import Sized, TileSearch, found_type
 from tablemill.operators.ordering import row_index, top_k_per_group
 from tablemill.operators.relational import lookup
 from tablemill.workspace import materialize, measure, run_together
 
 TILE_ENTRIES = 1_500_000
+# An exact search needs only a good bound from its first pass: few features per vector, and smaller tiles.
 SEED_BREADTH = 4
+SEED_SHRINK = 16
 CALIBRATION_QUERIES = 1_000
 
 # A feature that this share of a tile's pairs have in common is cheaper to multiply as a dense column.
@@ -102,7 +103,7 @@ class CosineIndex:
             return self._search_everywhere(probes)
         if recall == 1:
             return self._search_by_tails(probes)
-        found = materialize(self._search_heaviest(probes.rows, self._breadth_for(probes, recall), True))
+        found = materialize(self._search_heaviest(probes.rows, self._breadth_for(probes, recall), every_shard=True))
         # A short list is topped up with unrelated items, which is sound only after an exact search.
         short = found.where(F.size("found") < self.search.k)
         redone = self._search(Sized.of(probes.rows.join(short, "key", "left_semi")), 1.0)
@@ -117,7 +118,8 @@ class CosineIndex:
         regions = f"transform(slice({_HEAVIEST_FIRST}, 1, {breadth}), feature -> array(space, feature))"
         posted = [f"explode({regions}) AS region", "features", "weights", "size"]
         held, asked = self.entries.rows.selectExpr("id", *posted), probes.selectExpr("key", "0D AS limit", *posted)
-        return self.search.merge(self.search.by_region(held, asked, every_shard))
+        search = self.search if every_shard else replace(self.search, capacity=self.search.capacity // SEED_SHRINK)
+        return search.merge(search.by_region(held, asked, every_shard))
 
     def _search_by_tails(self, probes: Sized) -> DataFrame:
         seeds, entries = run_together(
@@ -138,7 +140,7 @@ class CosineIndex:
 
     def _breadth_for(self, probes: Sized, recall: float) -> int:
         """Under how many of their heaviest features vectors must be posted for true neighbours to meet."""
-        trial = Sized.of(sample(probes, CALIBRATION_QUERIES))
+        trial = Sized.of(probes.sample("key", CALIBRATION_QUERIES))
         truth = self._search_everywhere(trial).selectExpr("key", "explode(found.id) AS id")
         own = trial.rows.selectExpr("space", "key", f"{_HEAVIEST_FIRST} AS own")
         others = self.entries.rows.selectExpr("space", "id", "key AS other_key", "features", "weights")
@@ -150,6 +152,7 @@ class CosineIndex:
 
 
 def _unit_vectors(features: DataFrame) -> DataFrame:
+    """One row per vector. Equal vectors get the same ``key``, a digest by which they are searched only once."""
     length = "sqrt(aggregate(pairs.weight, 0D, (total, weight) -> total + weight * weight))"
     return (
         features.groupBy("space", "id")
@@ -162,7 +165,7 @@ def _unit_vectors(features: DataFrame) -> DataFrame:
             "transform(pairs.weight, weight -> weight / length) AS weights",
             "size(pairs) AS size",
         )
-        .withColumn("key", fingerprint("space", "features", "weights"))
+        .withColumn("key", F.unhex(F.sha2(F.to_json(F.struct("space", "features", "weights")), 256)))
     )
 
 
@@ -266,10 +269,10 @@ def _fill(shortlist: Shortlist, index: pa.Table, probes: pa.Table) -> None:
         costs = -asking_dense[first:end] @ held_dense[:depth].T
         own = slice(*np.searchsorted(asking.rows, [first, end]))
         begins = starts[asking.features[own]]
-        runs = np.searchsorted(slots, asking.features[own] * held.count + depth) - begins
-        postings = np.repeat(begins - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
-        targets = np.repeat((asking.rows[own] - first) * depth, runs) + held.rows[postings]
-        np.subtract.at(costs.reshape(-1), targets, np.repeat(asking.weights[own], runs) * held.weights[postings])
+        counts = np.searchsorted(slots, asking.features[own] * held.count + depth) - begins
+        postings = runs(begins, counts)
+        targets = np.repeat((asking.rows[own] - first) * depth, counts) + held.rows[postings]
+        np.subtract.at(costs.reshape(-1), targets, np.repeat(asking.weights[own], counts) * held.weights[postings])
 
         cutoff = np.minimum(shortlist.limits[piece], shortlist.ceiling(costs) + TIE_MARGIN)
         hits = np.flatnonzero(costs < np.minimum(cutoff, 0)[:, None])

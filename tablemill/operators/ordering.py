@@ -88,16 +88,22 @@ def number_rows(
 
 
 def into_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], block_rows: int = BLOCK_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    block_rows: int = BLOCK_ROWS,
+    total: int | None = None,
 ) -> DataFrame:
     """Add ``_block``, which cuts each key's rows, in the given order, into runs of at most ``block_rows``.
 
     It is 0 for a key that needs no cutting. The blocks of a hot key have ascending positive numbers.
+    ``total`` is the number of rows, if the caller knows it.
     """
     whole = F.lit(0).cast("bigint")
-    crowded = hot_keys(rows, keys, block_rows)
+    crowded = hot_keys(rows, keys, block_rows, total)
     if crowded is None:
-        return rows.withColumn("_block", whole)
+        # Partitioning by key alone serves the steps per block, and also any later step per key.
+        return rows.repartition(*map(quoted, keys)).withColumn("_block", whole)
     hot, others = crowded.split(rows, keys)
     ranged = _into_ranges(hot, [*keys, *order])
     cut = ranged.selectExpr("* EXCEPT (_serial, _range)", f"1 + _serial div {block_rows} AS _block")

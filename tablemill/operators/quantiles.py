@@ -4,6 +4,7 @@ The data is scanned once, to count each distinct value; everything else is deriv
 Null, NaN and infinite values are left out throughout.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ FENCE_TOLERANCE = 1e-9
 
 # Spark's percentile keeps a group's distinct values in one task's memory, so it is used up to this many.
 MAX_BUFFERED_VALUES = 500_000
+SKETCH_MERGERS = 512
 
 
 @dataclass(frozen=True)
@@ -81,15 +83,26 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Per column and level, a value whose rank is within ``rank_error * n`` of the exact quantile's.
 
-    Only fixed-size sketches are shuffled, however many distinct values there are.
+    Only fixed-size KLL sketches are shuffled, however many distinct values there are, and they are merged in
+    two levels. The sketches are randomised, and sized so that this bound is about seven standard errors.
     """
-    fractions = [level / 100 for level in percent_levels]
-    sketch = F.percentile_approx("value", fractions, round(2 / rank_error))
-    per_column = numeric_cells(rows, columns).groupBy("column_name")
-    estimates = per_column.agg(F.count("*").alias("n"), sketch.alias("estimate"))
-    levelled = F.arrays_zip(F.lit(list(percent_levels)).alias("percent_level"), "estimate")
-    return estimates.select("column_name", "n", F.inline(levelled)).select(
-        "column_name", "percent_level", "n", "estimate"
+    size = math.ceil(8 / rank_error)
+    finite = [f"if(abs(double({name})) < double('inf'), double({name}), NULL)" for name in map(quoted, columns)]
+    sketches = F.array(*[F.expr(f"kll_sketch_agg_double({value}, {size})") for value in finite])
+    merged = (
+        rows.withColumn("_merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("_merger")
+        .agg(F.map_from_arrays(F.lit(list(columns)), sketches).alias("sketches"))
+        .selectExpr("explode(sketches) AS (column_name, sketch)")
+        .groupBy("column_name")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {size}) AS sketch"))
+    )
+    estimates = [f"{level}, kll_sketch_get_quantile_double(sketch, {level / 100}D)" for level in percent_levels]
+    return (
+        merged.selectExpr("*", "kll_sketch_get_n_double(sketch) AS n")
+        .where("n > 0")
+        .select("column_name", "n", F.expr(f"explode(map({', '.join(estimates)}))"))
+        .selectExpr("column_name", "key AS percent_level", "n", "value AS estimate")
     )
 
 

@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column, quoted
 
+MAX_BROADCAST_ROWS = 1_000_000
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", table_rows: int | None = None
+) -> DataFrame:
     """Join ``rows``, in which a single key may dominate, to a table with at most a few rows per key.
 
     Spark broadcasts the table if it measures as small, and otherwise adaptive execution splits the partition
     of a hot key between tasks. It declines to split when a neighbouring aggregate or join shares the
     shuffle, so the key's hash is added to the join keys, which gives this join a shuffle of its own.
+
+    Measuring a computed table costs a shuffle of both sides. For a narrow table whose ``table_rows`` the
+    caller has already counted, that is skipped if they are few enough to broadcast.
     """
+    if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
+        table = F.broadcast(table)
     keys = [on] if isinstance(on, str) else list(on)
     types = dict(rows.dtypes)
     spread = "hash(" + ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys) + ") AS _spread"

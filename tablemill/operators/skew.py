@@ -10,8 +10,6 @@ from tablemill.functions.columns import ColumnOrName, column
 from tablemill.operators.relational import lookup
 from tablemill.workspace import measure
 
-MAX_BROADCAST_HASHES = 2_000_000
-
 
 def key_hash(keys: Sequence[ColumnOrName]) -> Column:
     """The value by which a ``KeySet`` knows a key. A null key has one too."""
@@ -31,17 +29,14 @@ class KeySet:
     def split(self, rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, DataFrame]:
         """The rows whose keys are in the set, and the others."""
         hashed = rows.select("*", key_hash(keys))
-
-        def keep(how: str) -> DataFrame:
-            if self.size <= MAX_BROADCAST_HASHES:
-                return hashed.join(F.broadcast(self.hashes), "_key_hash", how).drop("_key_hash")
-            return lookup(hashed, self.hashes, "_key_hash", how).drop("_key_hash")
-
-        return keep("left_semi"), keep("left_anti")
+        inside, outside = (lookup(hashed, self.hashes, "_key_hash", how, self.size) for how in ("semi", "anti"))
+        return inside.drop("_key_hash"), outside.drop("_key_hash")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[ColumnOrName], limit: int) -> KeySet | None:
-    """The keys that have more than ``limit`` rows, if there are any."""
+def hot_keys(rows: DataFrame, keys: Sequence[ColumnOrName], limit: int, total: int | None = None) -> KeySet | None:
+    """The keys that have more than ``limit`` rows, if any. A known ``total`` of rows may spare the search."""
+    if total is not None and total <= limit:
+        return None
     crowded = rows.groupBy(key_hash(keys)).count().where(F.col("count") > limit).drop("count")
     hashes, seen = measure(crowded, size="count(*)")
     return KeySet(hashes, seen["size"]) if seen["size"] else None

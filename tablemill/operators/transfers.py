@@ -54,7 +54,7 @@ def judge_transfers(balances: DataFrame, requests: DataFrame, stores: DataFrame,
     )
     flagged, seen = measure(flagged, count="count(*)")
     judged, undecided = [flagged.where("status IS NOT NULL")], flagged.where("status IS NULL")
-    if seen["count"] > leg_rows and (bestsellers := hot_keys(undecided, ["isbn"], leg_rows)):
+    if bestsellers := hot_keys(undecided, ["isbn"], leg_rows, seen["count"]):
         hot_balances, balances = bestsellers.split(balances, ["isbn"])
         hot_requests, undecided = bestsellers.split(undecided, ["isbn"])
         judged.append(_judge_in_legs(hot_balances, hot_requests, leg_rows))

@@ -42,15 +42,16 @@ def classify_point_files(training_files: DataFrame, test_files: DataFrame, k: in
         lambda: knn_classify(_measurements(training), queries, _LINE_KEY, k),
         lambda: save_table(bad_numbers(training).union(bad_numbers(tests)), f"{output_dir}/point_quarantine"),
     )
-    return classified.where("votes > 0").drop("vector")
+    return classified.where("votes > 0")
 
 
 def nearest_training_points(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """List the measurements that vote on each test point, nearest first, to explain its classification."""
     training = _measurements(parse_training_files(delivered(spark, data_dir, "datapoints")))
-    tests = accepted(parse_test_files(delivered(spark, data_dir, "testpoints"))).withColumn("vector", F.array("x", "y"))
-    found = nearest_neighbours(tests, training.withColumn("id", F.struct(*_LINE_KEY, "label")), k)
-    return found.selectExpr(*_LINE_KEY, "posexplode(neighbours)").selectExpr(
+    tests = accepted(parse_test_files(delivered(spark, data_dir, "testpoints")))
+    queries = tests.select(F.struct(*_LINE_KEY).alias("id"), F.array("x", "y").alias("vector"))
+    found = nearest_neighbours(queries, training.withColumn("id", F.struct(*_LINE_KEY, "label")), k)
+    return found.selectExpr("id.*", "posexplode(neighbours)").selectExpr(
         *_LINE_KEY,
         "pos + 1 AS place",
         "col.id.file_id AS training_file_id",

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tablemill.operators.neighbours import cells
 from tablemill.operators.neighbours.cosine import CosineIndex
 from tablemill.operators.neighbours.euclidean import nearest_neighbours
 from tablemill.sources.tables import from_rows
@@ -63,6 +64,14 @@ def test_euclidean_self_search_is_exact(spark, dimensions, tile_rows):
     assert_rows(flat(found), best(distances(vectors, vectors), 7))
 
 
+def test_leaves_are_ruled_into_grids_when_a_tree_has_too_few(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_BOXES", 2)
+    vectors = awkward_points(2)
+    points = dense_table(spark, vectors)
+    found = nearest_neighbours(points, points, 7, exclude_self=True, tile_rows=60)
+    assert_rows(flat(found), best(distances(vectors, vectors), 7))
+
+
 @pytest.mark.parametrize("query_count, point_count", [(12, 900), (400, 900), (400, 24)])
 @pytest.mark.parametrize("dimensions", [2, 16])
 def test_euclidean_search_between_tables_is_exact(spark, dimensions, query_count, point_count):

@@ -101,7 +101,7 @@ def test_substring_join_matches_testing_every_pair(spark, max_broadcast_bytes):
 
 
 @pytest.mark.parametrize("block_rows", [1000, 3])
-def test_word_pairs_span_tags_and_blocks(spark, many_partitions, block_rows):
+def test_texts_and_word_pairs_span_tags_and_blocks(spark, many_partitions, block_rows):
     draw = random.Random(0)
     phrases = ["red", "red fox", "the", "of the", "", "x", "fox of red sky"]
     tags = [(draw.choice([0, 0, row // 3 + 1]), draw.choice(phrases), row * 10**12) for row in range(150)]
@@ -112,6 +112,9 @@ def test_word_pairs_span_tags_and_blocks(spark, many_partitions, block_rows):
     table = from_rows(spark, tags, "item int, tag string, first_seen bigint")
     counts = features.term_counts(table, "item", ["of", "the"], block_rows)
     assert_rows(counts, [(*key, count) for key, count in expected.items()])
+    texts = {item: [tag for owner, tag, _ in tags if owner == item] for item in words}
+    joined = [(item, " ".join(own), len(own)) for item, own in texts.items()]
+    assert_rows(features.join_tags(table, "item", block_rows), joined)
 
 
 @pytest.mark.parametrize("max_buffered", [10_000, 50])
@@ -149,7 +152,8 @@ def test_profiles_of_a_dotted_column(spark):
 
 def test_a_tied_vote_goes_to_the_label_met_first(spark):
     ballots = from_rows(spark, enumerate([[1, 0], [1, 0, 0], [2, 0, 1, 1, 0], []]), "id int, labels array<int>")
-    assert_rows(classification.majority_vote(ballots, "labels"), [(0, 1, 1), (1, 0, 2), (2, 0, 2), (3, None, 0)])
+    voted = classification.majority_vote(ballots, "labels").select("id", "predicted_label", "votes")
+    assert_rows(voted, [(0, 1, 1), (1, 0, 2), (2, 0, 2), (3, None, 0)])
 
 
 def test_the_standard_dosing_chart(spark):
