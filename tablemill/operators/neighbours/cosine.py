@@ -13,18 +13,19 @@ Otherwise the index is inverted, with one region per feature, and searched in tw
 An approximate search is the first pass alone, made as broad as a sample of the queries shows it must be.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.operators.neighbours.shortlist import PIECE_ENTRIES, TIE_MARGIN, Shortlist, runs
+from tablemill.operators.neighbours.shortlist import TIE_MARGIN, Shortlist
+from tablemill.operators.neighbours.sparse_tile import offer_most_similar
 from tablemill.operators.neighbours.tiles import Sized, TileSearch, found_type
 from tablemill.operators.ordering import row_index, top_k_per_group
-from tablemill.operators.relational import lookup
+from tablemill.operators.relational import lookup, with_columns_once
 from tablemill.workspace import materialize, measure, run_together
 
 TILE_ENTRIES = 1_500_000
@@ -32,10 +33,8 @@ TILE_ENTRIES = 1_500_000
 SEED_BREADTH = 4
 SEED_SHRINK = 16
 CALIBRATION_QUERIES = 1_000
-
-# A feature that this share of a tile's pairs have in common is cheaper to multiply as a dense column.
-DENSE_SHARE = 0.004
-MAX_DENSE_ENTRIES = 1 << 23
+# A feature that more than this share of the vectors have makes a crowded region that tells little.
+COMMON_SHARE = 0.05
 
 _HEAVIEST_FIRST = "sort_array(arrays_zip(weights, features), false).features"
 
@@ -103,7 +102,7 @@ class CosineIndex:
             return self._search_everywhere(probes)
         if recall == 1:
             return self._search_by_tails(probes)
-        found = materialize(self._search_heaviest(probes.rows, self._breadth_for(probes, recall), every_shard=True))
+        found = materialize(self._search_heaviest(self.search, probes.rows, *self._calibrate(probes, recall)))
         # A short list is topped up with unrelated items, which is sound only after an exact search.
         short = found.where(F.size("found") < self.search.k)
         redone = self._search(Sized.of(probes.rows.join(short, "key", "left_semi")), 1.0)
@@ -114,17 +113,21 @@ class CosineIndex:
         asked = probes.rows.selectExpr("space AS region", "key", "features", "weights", "0D AS limit")
         return self.search.against_all(replace(self.entries, rows=held), replace(probes, rows=asked))
 
-    def _search_heaviest(self, probes: DataFrame, breadth: int, every_shard: bool) -> DataFrame:
-        regions = f"transform(slice({_HEAVIEST_FIRST}, 1, {breadth}), feature -> array(space, feature))"
-        posted = [f"explode({regions}) AS region", "features", "weights", "size"]
-        held, asked = self.entries.rows.selectExpr("id", *posted), probes.selectExpr("key", "0D AS limit", *posted)
-        search = self.search if every_shard else replace(self.search, capacity=self.search.capacity // SEED_SHRINK)
-        return search.merge(search.by_region(held, asked, every_shard))
+    def _search_heaviest(
+        self, search: TileSearch, probes: DataFrame, breadth: int, common: Sequence[str] = ()
+    ) -> DataFrame:
+        def post(vectors: DataFrame, features: Column, *carried: str) -> DataFrame:
+            posted = vectors.withColumn("feature", F.explode(F.slice(features, 1, breadth)))
+            return posted.selectExpr(*carried, "array(space, feature) AS region", "features", "weights", "size")
+
+        held = post(self.entries.rows, _findable_under(common), "id")
+        return search.merge(search.by_region(held, post(probes, F.expr(_HEAVIEST_FIRST), "key", "0D AS limit")))
 
     def _search_by_tails(self, probes: Sized) -> DataFrame:
+        quick = replace(self.search, capacity=self.search.capacity // SEED_SHRINK, every_shard=False)
         seeds, entries = run_together(
             self.vectors.sparkSession,
-            lambda: materialize(self._search_heaviest(probes.rows, SEED_BREADTH, every_shard=False)),
+            lambda: materialize(self._search_heaviest(quick, probes.rows, SEED_BREADTH)),
             lambda: materialize(_rarest_first(self.entries.rows)),
         )
         limits = seeds.selectExpr("key", f"coalesce(get(found, {self.search.k - 1}).cost, 0) AS limit")
@@ -138,17 +141,33 @@ class CosineIndex:
         found = self.search.by_region(_tails(entries, "size(features)", "id"), asked)
         return self.search.merge(found.where("size(found) > 0"))
 
-    def _breadth_for(self, probes: Sized, recall: float) -> int:
-        """Under how many of their heaviest features vectors must be posted for true neighbours to meet."""
+    def _calibrate(self, probes: Sized, recall: float) -> tuple[int, list[str]]:
+        """From an exact search of a sample: how many features to post, and which common ones can be skipped."""
         trial = Sized.of(probes.sample("key", CALIBRATION_QUERIES))
+        frequencies = trial.rows.selectExpr("explode(features) AS feature").groupBy("feature").count()
+        common = [row.feature for row in frequencies.where(F.col("count") > COMMON_SHARE * trial.count).collect()]
+
         truth = self._search_everywhere(trial).selectExpr("key", "explode(found.id) AS id")
         own = trial.rows.selectExpr("space", "key", f"{_HEAVIEST_FIRST} AS own")
         others = self.entries.rows.selectExpr("space", "id", "key AS other_key", "features", "weights")
         pairs = others.join(F.broadcast(truth.join(own, "key")), ["space", "id"]).where("key != other_key")
-        needed = """array_min(transform(array_intersect(own, other), feature ->
-            greatest(array_position(own, feature), array_position(other, feature))))"""
-        breadth = f"ceil(percentile({needed}, {float(recall)!r}D))"
-        return pairs.selectExpr("own", f"{_HEAVIEST_FIRST} AS other").selectExpr(breadth).first()[0] or SEED_BREADTH
+        pairs = with_columns_once(pairs, skipping=_findable_under(common), plain=F.expr(_HEAVIEST_FIRST))
+
+        def breadth(other: str) -> str:
+            to_meet = f"""array_min(transform(array_intersect(own, {other}), feature ->
+                greatest(array_position(own, feature), array_position({other}, feature))))"""
+            return f"percentile(coalesce({to_meet}, double('inf')), {float(recall)!r}D)"
+
+        skipping, plain = pairs.selectExpr(breadth("skipping"), breadth("plain")).first()
+        if plain is None:
+            return SEED_BREADTH, []
+        return (math.ceil(skipping), common) if skipping <= 2 * plain else (math.ceil(plain), [])
+
+
+def _findable_under(common: Sequence[str]) -> Column:
+    """A vector's features, heaviest first. The common ones are left out unless one of them is its heaviest."""
+    features, skipped = F.expr(_HEAVIEST_FIRST), F.lit(list(common)).cast("array<string>")
+    return F.when(F.array_contains(skipped, features[0]), features).otherwise(F.array_except(features, skipped))
 
 
 def _unit_vectors(features: DataFrame) -> DataFrame:
@@ -197,83 +216,7 @@ def _tile_search(items: DataFrame, k: int, tile_entries: int) -> TileSearch:
     def search_tile(index: pa.Table, probes: pa.Table) -> pa.Table:
         shortlist = Shortlist(index["id"], probes["limit"], k)
         if len(index) and len(probes):
-            _fill(shortlist, index, probes)
+            offer_most_similar(shortlist, index, probes)
         return pa.table({"key": probes["key"], "found": shortlist.found()})
 
     return TileSearch(search_tile, f"key binary, found {found_type(items)}", k, tile_entries)
-
-
-@dataclass(frozen=True)
-class _Entries:
-    """One side of a tile as parallel arrays with an element per non-zero weight."""
-
-    count: int
-    rows: np.ndarray
-    features: np.ndarray
-    weights: np.ndarray
-
-    def lengths(self) -> np.ndarray:
-        return np.sqrt(np.bincount(self.rows, self.weights**2, self.count))
-
-    def split(self, order: np.ndarray, dense_column: np.ndarray) -> tuple[np.ndarray, "_Entries"]:
-        """With rows renumbered by ``order``: a matrix of the dense features, and the other entries."""
-        rows, columns = np.argsort(order)[self.rows], dense_column[self.features]
-        dense, rest = np.zeros((self.count, dense_column.max() + 1)), columns < 0
-        dense[rows[~rest], columns[~rest]] = self.weights[~rest]
-        return dense, _Entries(self.count, rows[rest], self.features[rest], self.weights[rest])
-
-    def sorted_by(self, keys: np.ndarray) -> "_Entries":
-        order = np.argsort(keys)
-        return _Entries(self.count, self.rows[order], self.features[order], self.weights[order])
-
-
-def _read_sides(index: pa.Table, probes: pa.Table) -> tuple[_Entries, _Entries, np.ndarray]:
-    """Both sides with common feature numbers, and each feature's dense column, or -1 if it has none."""
-    lists = [side["features"].combine_chunks() for side in (index, probes)]
-    encoded = pa.concat_arrays([features.flatten() for features in lists]).dictionary_encode()
-    numbers = np.split(encoded.indices.to_numpy().astype(np.int64), [len(lists[0].flatten())])
-    held, asking = [
-        _Entries(len(side), np.asarray(pc.list_parent_indices(rows)), ids, np.asarray(pc.list_flatten(side["weights"])))
-        for side, rows, ids in zip((index, probes), lists, numbers)
-    ]
-    width = len(encoded.dictionary)
-    shares = np.prod([np.bincount(side.features, minlength=width) / side.count for side in (held, asking)], axis=0)
-    commonest = np.argsort(-shares)[: MAX_DENSE_ENTRIES // max(held.count, asking.count)]
-    commonest = commonest[shares[commonest] > DENSE_SHARE]
-    dense_column = np.full(width, -1)
-    dense_column[commonest] = np.arange(len(commonest))
-    return held, asking, dense_column
-
-
-def _fill(shortlist: Shortlist, index: pa.Table, probes: pa.Table) -> None:
-    """Offer index rows at a cost of minus their dot product with each probe.
-
-    Common features are multiplied as dense matrices and the others through their postings. Index rows are
-    ordered by length, so that each piece of probes is scored against only those long enough to matter.
-    """
-    held, asking, dense_column = _read_sides(index, probes)
-    lengths = held.lengths()
-    by_length = np.argsort(-lengths)
-    depths = np.searchsorted(-lengths[by_length], shortlist.limits / asking.lengths(), side="right")
-    by_depth = np.argsort(-depths)[: np.count_nonzero(depths)]
-    held_dense, held = held.split(by_length, dense_column)
-    asking_dense, asking = asking.split(np.argsort(-depths), dense_column)
-    held, asking = held.sorted_by(held.features * held.count + held.rows), asking.sorted_by(asking.rows)
-    slots = held.features * held.count + held.rows
-    starts = np.searchsorted(slots, np.arange(len(dense_column) + 1) * held.count)
-
-    work = depths[by_depth] + np.bincount(asking.rows, np.diff(starts)[asking.features], asking.count)[: len(by_depth)]
-    firsts = np.flatnonzero(np.diff(np.cumsum(work) // PIECE_ENTRIES, prepend=-1))
-    for first, end in zip(firsts, [*firsts[1:], len(by_depth)]):
-        piece, depth = by_depth[first:end], depths[by_depth[first]]
-        costs = -asking_dense[first:end] @ held_dense[:depth].T
-        own = slice(*np.searchsorted(asking.rows, [first, end]))
-        begins = starts[asking.features[own]]
-        counts = np.searchsorted(slots, asking.features[own] * held.count + depth) - begins
-        postings = runs(begins, counts)
-        targets = np.repeat((asking.rows[own] - first) * depth, counts) + held.rows[postings]
-        np.subtract.at(costs.reshape(-1), targets, np.repeat(asking.weights[own], counts) * held.weights[postings])
-
-        cutoff = np.minimum(shortlist.limits[piece], shortlist.ceiling(costs) + TIE_MARGIN)
-        hits = np.flatnonzero(costs < np.minimum(cutoff, 0)[:, None])
-        shortlist.offer(piece[hits // depth], by_length[hits % depth], costs.reshape(-1)[hits])
