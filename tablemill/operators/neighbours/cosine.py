@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablemill.operators.neighbours.shortlist import TIE_MARGIN, Shortlist
 from tablemill.operators.neighbours.sparse_tile import offer_most_similar
-from tablemill.operators.neighbours.tiles import Sized, TileSearch, found_type
+from tablemill.operators.neighbours.tiles import Sized, TileSearch, result_schema
 from tablemill.operators.ordering import row_index, top_k_per_group
 from tablemill.operators.relational import lookup, with_columns_once
 from tablemill.workspace import materialize, measure, run_together
@@ -65,7 +65,7 @@ class CosineIndex:
         entries = replace(vectors, rows=top_k_per_group(vectors.rows, ["key"], ["id"], k + 1, "copy"))
         if entries.size > tile_entries:
             entries = Sized.of(entries.rows)
-        return cls(vectors.rows, entries, [row.id for row in lowest], _tile_search(items, k + 1, tile_entries))
+        return cls(vectors.rows, entries, [row.id for row in lowest], _tile_search(vectors.rows, k + 1, tile_entries))
 
     def most_similar(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
         """The ``k`` other items most similar to each distinct ``(space, id)`` of ``queries``.
@@ -76,9 +76,9 @@ class CosineIndex:
         """
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be in (0, 1], not {recall}")
-        keyed = queries.select("space", "id").join(self.vectors.select("space", "id", "key"), ["space", "id"], "left")
+        keyed = queries.select("space", "id").join(self.vectors, ["space", "id"], "left")
         keyed, seen = measure(keyed, count="approx_count_distinct(key)")
-        asked = self.entries.rows.where("copy = 1").join(keyed.select("key").distinct(), "key", "left_semi")
+        asked = keyed.where("key IS NOT NULL").drop("id").dropDuplicates(["key"])
         if self.entries.size <= self.search.capacity:
             found = self._search_everywhere(Sized(asked, seen["count"], self.entries.size))
         else:
@@ -212,11 +212,11 @@ def _tails(vectors: DataFrame, heads: str, *carried: str) -> DataFrame:
     )
 
 
-def _tile_search(items: DataFrame, k: int, tile_entries: int) -> TileSearch:
+def _tile_search(vectors: DataFrame, k: int, tile_entries: int) -> TileSearch:
     def search_tile(index: pa.Table, probes: pa.Table) -> pa.Table:
         shortlist = Shortlist(index["id"], probes["limit"], k)
         if len(index) and len(probes):
             offer_most_similar(shortlist, index, probes)
         return pa.table({"key": probes["key"], "found": shortlist.found()})
 
-    return TileSearch(search_tile, f"key binary, found {found_type(items)}", k, tile_entries)
+    return TileSearch(search_tile, result_schema(vectors.select("key"), vectors), k, tile_entries)

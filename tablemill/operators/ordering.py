@@ -14,7 +14,7 @@ from tablemill.functions.columns import ColumnOrName, column, quoted
 from tablemill.operators.relational import union_all
 from tablemill.operators.skew import hot_keys
 from tablemill.sources.tables import from_rows
-from tablemill.workspace import materialize
+from tablemill.workspace import measure
 
 BLOCK_ROWS = 50_000
 
@@ -57,9 +57,8 @@ def drop_last(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataF
 
 def row_index(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> DataFrame:
     """Number all rows without gaps, from ``start``, in the given order. Include a unique tie-break."""
-    ranged = _into_ranges(rows, order)
     in_range = F.col("_serial") % (1 << _COUNTER_BITS)
-    numbered = _with_offsets(ranged, F.lit(1)).withColumn(name, F.col("_offset") + in_range + start)
+    numbered = _with_offsets(rows, order, F.lit(1)).withColumn(name, F.col("_offset") + in_range + start)
     return numbered.drop("_range", "_serial", "_offset")
 
 
@@ -76,7 +75,7 @@ def running_total(
     if keys:
         return _sum_across_blocks(into_blocks(rows, keys, order, block_rows), keys, order, amount, name)
     so_far = Window.partitionBy("_range").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
-    ranged = _with_offsets(_into_ranges(rows, order), amount)
+    ranged = _with_offsets(rows, order, amount)
     return ranged.withColumn(name, F.col("_offset") + F.sum(amount).over(so_far)).drop("_range", "_serial", "_offset")
 
 
@@ -105,7 +104,7 @@ def into_blocks(
         # Partitioning by key alone serves the steps per block, and also any later step per key.
         return rows.repartition(*map(quoted, keys)).withColumn("_block", whole)
     hot, others = crowded.split(rows, keys)
-    ranged = _into_ranges(hot, [*keys, *order])
+    ranged, _ = _into_ranges(hot, [*keys, *order])
     cut = ranged.selectExpr("* EXCEPT (_serial, _range)", f"1 + _serial div {block_rows} AS _block")
     return others.withColumn("_block", whole).unionByName(cut)
 
@@ -117,15 +116,19 @@ def _end_of_sort(rows: DataFrame, order: Sequence[ColumnOrName], k: int, place:
     return placed.selectExpr("entry.row.*", f"position + 1 AS {quoted(place)}")
 
 
-def _into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort into numbered ranges. Their boundaries come from a sample, so they are fixed by a checkpoint."""
+def _into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
+    """Sort into numbered ranges, and count them. Their boundaries come from a sample, so a checkpoint fixes them."""
     ordered = rows.repartitionByRange(*map(column, order)).sortWithinPartitions(*map(column, order))
-    ranged = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    return ranged.withColumn("_range", F.shiftright("_serial", _COUNTER_BITS))
+    numbered = ordered.selectExpr("*", "monotonically_increasing_id() AS _serial", "spark_partition_id() AS _range")
+    ranged, seen = measure(numbered, ranges="coalesce(max(_range), 0) + 1")
+    return ranged, seen["ranges"]
 
 
-def _with_offsets(ranged: DataFrame, amount: Column) -> DataFrame:
-    """Add ``_offset``, the sum over all earlier ranges. There is one range per shuffle partition."""
+def _with_offsets(rows: DataFrame, order: Sequence[ColumnOrName], amount: Column) -> DataFrame:
+    """Sort into ranges and add ``_offset``, the sum over all earlier ones. There is one per shuffle partition."""
+    ranged, count = _into_ranges(rows, order)
+    if count == 1:
+        return ranged.withColumn("_offset", F.lit(0))
     totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_offset"))
     ranges = dict(sorted(totals.collect()))
     offsets = from_rows(ranged.sparkSession, zip(ranges, accumulate(ranges.values(), initial=0)), totals.schema)

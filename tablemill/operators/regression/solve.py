@@ -79,6 +79,9 @@ def solve(moments: Moments, intercept: bool) -> Solution:
         basis, _ = np.linalg.qr(null_space)
         onto_rows = np.eye(len(basis)) - basis @ basis.T
         coefficients, inverse = onto_rows @ coefficients, onto_rows @ inverse @ onto_rows
+        # A column of zeros has exactly no effect and no error, whatever noise the projection left.
+        used = np.append([True] * intercept, (varies | (means != 0))[:-1])
+        coefficients, inverse = coefficients * used, inverse * np.outer(used, used)
     sse = float(sse) if sse > ERROR_TOLERANCE * products[-1, -1] else 0.0
     return Solution(n, coefficients, (inverse + inverse.T) / 2, sse, float(scatter[-1, -1]))
 

@@ -26,11 +26,11 @@ def lookup(
     if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
         table = F.broadcast(table)
     keys = [on] if isinstance(on, str) else list(on)
-    types = dict(rows.dtypes)
-    spread = "hash(" + ", ".join(f"try_cast({quoted(key)} AS {types[key]})" for key in keys) + ") AS _spread"
-    joined = rows.selectExpr("*", spread).join(table.selectExpr("*", spread), [*keys, "_spread"], how)
-    added = [name for name in joined.columns if name not in types and name != "_spread"]
-    return joined.selectExpr(*map(quoted, [*types, *added]))
+    # Both sides hash the key in one type, since an int and an equal bigint hash differently.
+    spread = F.hash(*[column(key).try_cast(rows.schema[key].dataType) for key in keys])
+    joined = rows.withColumn("_spread", spread).join(table.withColumn("_spread", spread), [*keys, "_spread"], how)
+    added = [name for name in joined.columns if name not in (*rows.columns, "_spread")]
+    return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
 def flag_known(rows: DataFrame, key: str, known: DataFrame, flag: str) -> DataFrame:

@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablemill.sources.batches import SnapshotTable
+from tablemill.operators.relational import lookup
+from tablemill.sources.batches import AppendTable
 from tablemill.sources.schemas import SCHEMAS
 from tablemill.sources.tables import read_table, table_path
 
@@ -17,16 +18,17 @@ def replay(
 ) -> DataFrame:
     """The rows of a table that satisfy ``where``, as a stream of about ``batches`` batches.
 
-    A batch is made of whole files. A table with enough files is read in place. One with fewer is cut into
-    pieces under ``output_dir``, once, so that a resumed job sees the same files again.
+    A batch is made of whole files, so a table of several files is read in place. One that starts out with
+    too few is cut into pieces under ``output_dir``, each file once, so a resumed job sees no row again.
     """
     path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
-    if len(table.inputFiles()) < max(batches, 2):
-        pieces = SnapshotTable(spark, f"{output_dir}/replayed_{name}", SCHEMAS[name])
-        if not pieces.batches():
-            wanted = table.where(where)
-            pieces.write(0, wanted, maxRecordsPerFile=math.ceil(wanted.count() / batches))
-        path, table = pieces.folder(0), pieces.read()
+    pieces = AppendTable(spark, f"{output_dir}/replayed_{name}", f"{SCHEMAS[name]}, source_file string")
+    if pieces.batches() or len(table.inputFiles()) < DEFAULT_BATCHES:
+        sourced = table.selectExpr("*", "_metadata.file_name AS source_file").where(where)
+        uncut = lookup(sourced, pieces.read().select("source_file").distinct(), "source_file", "left_anti")
+        if (count := uncut.count()) or not pieces.batches():
+            pieces.write(pieces.next_batch(), uncut, maxRecordsPerFile=math.ceil(count / batches))
+        path, table = f"{pieces.path}/*", pieces.read()
     files_per_batch = max(1, len(table.inputFiles()) // batches)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).where(where)

@@ -52,6 +52,6 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | Struc
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Name ``rows`` so that SQL can select from them, and return the view."""
+    """Name ``rows`` so that SQL can select from them, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

@@ -216,6 +216,14 @@ def test_a_perfect_fit_has_no_test_statistics(spark, label, r2):
     assert rows_of(model.statistics(spark).select("r2", "f_value", "f_p_value")) == [(r2, None, None)]
 
 
+def test_constant_and_zero_features_share_the_intercept_or_get_nothing(spark):
+    rows = [{"zero": 0, "x": n, "seven": 7, "y": n * n % 11} for n in range(30)]
+    table = from_rows(spark, map(dict.values, rows), "zero int, x int, seven int, y int")
+    summary = LinearModel.fit(table, ["zero", "x", "seven"], "y").summary(spark)
+    assert_rows(summary.select("term", "coefficient", "std_error"), DirectFit(rows, ("zero", "x", "seven"), "y").lines)
+    assert rows_of(summary.where("term = 'zero'")) == [("zero", 0, 0, None, None, 0, 0)]
+
+
 def test_too_few_rows_give_empty_reports(spark, empty_dir):
     model = LinearModel.fit(spark.range(2).selectExpr("id", "id * id AS y"), ["id"], "y")
     assert model.summary(spark).isEmpty() and model.statistics(spark).isEmpty() and model.covariance(spark).isEmpty()

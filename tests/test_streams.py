@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablemill.plans.bookstore.reports import store_sales
+from tablemill.plans.movies.ratings import bayesian_rating
 from tablemill.sources.batches import AppendTable, SnapshotTable, UpsertTable
 from tablemill.sources.tables import read_table, table_path
 from tablemill.streaming import bookstore, colleges, movies, points
@@ -32,11 +32,12 @@ def test_a_resumed_stream_equals_a_single_batch(spark, odd_dir, tmp_path, stop_o
     assert sorted(path.name for path in tmp_path.glob("progress/commits/[0-9]")) == ["0", "1", "2"]
 
 
-def test_a_table_of_many_files_is_streamed_in_place_as_it_grows(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("files_per_delivery, in_place", [(2, False), (3, True)])
+def test_a_rerun_takes_in_only_what_was_added_to_the_table(spark, odd_dir, tmp_path, files_per_delivery, in_place):
     folder, output = f"{tmp_path}/data", f"{tmp_path}/out"
-    read_table(spark, odd_dir, "stores").write.parquet(table_path(folder, "stores"))
-    orders = read_table(spark, odd_dir, "book_orders")
-    for delivery in (orders.limit(30), orders):
-        delivery.repartition(2).write.parquet(table_path(folder, "book_orders"), mode="append")
-        assert_rows(bookstore.store_sales_stream(spark, folder, 2, output), rows_of(store_sales(spark, folder)))
-    assert not list(tmp_path.glob("out/replayed_*"))
+    ratings = read_table(spark, odd_dir, "ratings")
+    for delivery in (ratings.limit(30), ratings):
+        delivery.repartition(files_per_delivery).write.parquet(table_path(folder, "ratings"), mode="append")
+        expected = bayesian_rating(spark, folder).drop("prior_mean", "prior_count")
+        assert_rows(movies.rating_stats_stream(spark, folder, 1, output), rows_of(expected))
+    assert (tmp_path / "out" / "replayed_ratings").exists() != in_place
