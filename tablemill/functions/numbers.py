@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import ColumnOrName, column
 
 # A plain cast also accepts 'NaN', 'Infinity', '1d' and hexadecimal, so text is matched against these first.
-INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
-DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+INTEGER_PATTERN = r"[+-]?[0-9]++"
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 # Scores are compared at this many decimals, so that floating-point noise never decides a ranking.
 RANKING_DECIMALS = 9
@@ -19,15 +19,18 @@ RANKING_DECIMALS = 9
 def finite(value: ColumnOrName) -> Column:
     """The value as a double; null if it is NaN or infinite."""
     number = column(value).cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # An infinity less itself is NaN. Unlike a CASE, this lets Spark evaluate a costly value only once.
+    return F.nanvl(number - (number - number), F.lit(None))
 
 
-def parse_number(text: ColumnOrName, data_type: str) -> Column:
-    """Text as a finite ``double`` or as an integer type; null if it is anything else or does not fit."""
-    text = column(text)
-    if data_type == "double":
-        return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(data_type))
+def parse_number(text: ColumnOrName, data_type: str, padding: str = " ") -> Column:
+    """Text as a finite ``double`` or as an integer type; null if it is anything else or does not fit.
+
+    The white space characters in ``padding`` may surround the number.
+    """
+    digits = DECIMAL_PATTERN if data_type == "double" else INTEGER_PATTERN
+    number = F.regexp_extract(column(text), rf"\A[{padding}]*+({digits})[{padding}]*+\z", 1).try_cast(data_type)
+    return finite(number) if data_type == "double" else number
 
 
 def cut(value: ColumnOrName, edges: Sequence[float], labels: Sequence[str]) -> Column:

@@ -26,6 +26,9 @@ FENCE_TOLERANCE = 1e-9
 MAX_BUFFERED_VALUES = 500_000
 SKETCH_MERGERS = 512
 
+_REACH = f"({WHISKER_REACH}D * (q3 - q1) + {FENCE_TOLERANCE}D)"
+_INSIDE = f"(value >= q1 - {_REACH} AND value <= q3 + {_REACH})"
+
 
 @dataclass(frozen=True)
 class ValueCounts:
@@ -129,17 +132,22 @@ def box_stats(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     A whisker ends at the farthest value within 1.5 box heights of the box, but never inside the box. Values
     beyond that reach are outliers.
     """
-    reach = f"({WHISKER_REACH}D * (q3 - q1) + {FENCE_TOLERANCE}D)"
-    inside = f"value >= q1 - {reach} AND value <= q3 + {reach}"
     return _against_quartiles(
         cells,
         keys,
-        f"least(q1, min(value) FILTER (WHERE {inside})) AS whisker_low",
-        f"greatest(q3, max(value) FILTER (WHERE {inside})) AS whisker_high",
-        f"sum(if({inside}, 0, count)) AS outliers",
+        f"least(q1, min(value) FILTER (WHERE {_INSIDE})) AS whisker_low",
+        f"greatest(q3, max(value) FILTER (WHERE {_INSIDE})) AS whisker_high",
+        f"sum(if({_INSIDE}, 0, count)) AS outliers",
     ).drop("mean")
 
 
+def outliers(rows: DataFrame, columns: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """Rows ``(*carried, column_name, value, side)`` for the values beyond the whiskers of their column."""
+    boxes = quantiles(rows, columns, QUARTILES).select("column_name", "q1", "q3")
+    cells = lookup(numeric_cells(rows, columns, carried), boxes, "column_name", "inner", table_rows=len(columns))
+    return cells.where(f"NOT {_INSIDE}").selectExpr("* EXCEPT (q1, q3)", "if(value < q1, 'low', 'high') AS side")
+
+
 def _against_quartiles(cells: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Evaluate SQL aggregates over each group's value counts, with its size, mean and quartiles in scope."""
     counts = ValueCounts.of(cells, keys)

@@ -14,6 +14,8 @@ INTERCEPT = "Intercept"
 def is_complete(rows: DataFrame, names: Sequence[str]) -> Column:
     """Whether none of the named columns is null, NaN or infinite."""
     types = dict(rows.dtypes)
+    if unknown := [name for name in names if name not in types]:
+        raise ValueError(f"there are no columns named {unknown} among {list(types)}")
     tests = [
         f"{quoted(name)} IS NOT NULL"
         if types[name] == "string"

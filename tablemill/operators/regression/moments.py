@@ -50,11 +50,11 @@ def design_moments(
     Dummy columns are never built. Within rows that agree on two text features, the dummies of both are
     constant, so their moments follow from the numeric moments of each such cell.
     """
-    types = dict(rows.dtypes)
+    complete, types = is_complete(rows, [*features, label]), dict(rows.dtypes)
     texts = [name for name in features if types[name] == "string"]
     numbers = [name for name in features if name not in texts] + [label]
     pairings = list(combinations(texts, 2)) or [tuple(texts)]
-    cells, removed = _aggregate_cells(rows, pairings, numbers, is_complete(rows, [*features, label]))
+    cells, removed = _aggregate_cells(rows, pairings, numbers, complete)
 
     levels = {name: sorted({values[name] for _, values, _ in cells if name in values}) for name in texts}
     if sum(map(len, levels.values())) > MAX_LEVELS:

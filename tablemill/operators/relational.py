@@ -67,5 +67,5 @@ def with_columns_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     The optimizer copies an ordinary column's expression into every filter that uses it. It leaves the output
     of a generator alone.
     """
-    fields = [value.alias(name) for name, value in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    computed = rows.withColumn("_once", F.struct(*[value.alias(name) for name, value in columns.items()]))
+    return computed.selectExpr("* EXCEPT (_once)", "inline(array(_once))")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.numbers import cut
 from tablemill.operators.histograms import histograms, pair_density, shared_histograms, value_counts
 from tablemill.operators.ordering import top_k
-from tablemill.operators.quantiles import approximate_quantiles, box_stats, describe, numeric_cells, quantiles
+from tablemill.operators.quantiles import approximate_quantiles, box_stats, describe, numeric_cells, outliers, quantiles
 from tablemill.operators.relational import union_all
 from tablemill.plans.colleges.columns import CATEGORIES, MEASURES
 from tablemill.plans.colleges.ingest import load_college_files
@@ -139,6 +139,11 @@ def college_box_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes_by_column(read_table(spark, data_dir, "colleges"))
 
 
+def college_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that a box plot of their measure would draw as single points, with their colleges."""
+    return outliers(read_table(spark, data_dir, "colleges"), MEASURES, ["row_no", "college"])
+
+
 def college_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count colleges in two-dimensional bins for each pair of top students, applications and enrolment."""
     return pair_density(read_table(spark, data_dir, "colleges"), SCATTER_COLUMNS)

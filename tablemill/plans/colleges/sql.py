@@ -142,6 +142,13 @@ members AS (SELECT struct_pack(column_name) AS box, value FROM cells
 {_BOXES}
 """
 
+OUTLIERS_SQL = f"""
+WITH {_CELLS}, quartiles AS (SELECT column_name, {_QUARTILES} FROM cells GROUP BY column_name)
+SELECT row_no, college, column_name, value, if(value < q1, 'low', 'high') AS side
+FROM cells JOIN quartiles USING (column_name) JOIN colleges USING (row_no)
+WHERE value NOT BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9
+"""
+
 _SECTIONS = " UNION ALL ".join(
     f"""SELECT '{section}' AS section, count(*) AS row_count, coalesce(sum(n), 0)::BIGINT AS n_total,
                coalesce(max(n), 0) AS n_max FROM ({sql})"""

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemill.sources.landing import read_folder
 from tablemill.sources.tables import find_paths, read_table, save_table, table_path
 
+KINDS = ("datapoints", "testpoints", "unlabelled", "searches", "missions", "college", "population")
+
 
 def import_files(spark: SparkSession, data_dir: str, source: str, kind: str) -> DataFrame:
     """Add the text files or workbooks at ``source``, a file, folder or glob, to the table of delivered files.
@@ -12,8 +14,10 @@ def import_files(spark: SparkSession, data_dir: str, source: str, kind: str) ->
     ``kind`` tells which jobs read them: datapoints, testpoints, unlabelled, searches, missions, college or
     population. Each import is a new delivery, so a file that is imported twice counts twice.
     """
-    path, highest = table_path(data_dir, "input_files"), None
+    if kind not in KINDS:
+        raise ValueError(f"the kinds of file are {', '.join(KINDS)}; not {kind}")
+    path, highest = table_path(data_dir, "input_files"), 0
     if find_paths(spark, path):
-        highest = read_table(spark, data_dir, "input_files").selectExpr("max(file_id)").first()[0]
-    files = read_folder(spark, source, kind, first_id=(highest or 0) + 1)
-    return save_table(files, path, mode="append").select("file_id", "kind", "file_name")
+        highest = read_table(spark, data_dir, "input_files").selectExpr("coalesce(max(file_id), 0)").first()[0]
+    stored = save_table(read_folder(spark, source, kind, first_id=highest + 1), path, mode="append")
+    return stored.where(stored["file_id"] > highest).select("file_id", "kind", "file_name")

@@ -22,10 +22,18 @@ MODE_BLOCKS = {"genre": ["genre"], "tags": ["tag"], "hybrid": ["tag", "genre"]}
 PER_MOVIE = 5
 PER_SEARCH = 10
 
-ANSWER_LAYOUT = (
-    "file_id bigint, line_no int, place int, search_mode string, status string, movie_id bigint, "
-    "recommended_id bigint, title string, similarity double, weighted_rating double"
-)
+ANSWER_TYPES = {
+    "file_id": "bigint",
+    "line_no": "int",
+    "place": "int",
+    "search_mode": "string",
+    "status": "string",
+    "movie_id": "bigint",
+    "recommended_id": "bigint",
+    "title": "string",
+    "similarity": "double",
+    "weighted_rating": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -90,7 +98,7 @@ class Recommender:
         _check_modes(seen["modes"], self.modes)
         wanted = resolved.where("status = 'resolved'").select("search_mode", "movie_id").distinct()
         answers = lookup(resolved, self.recommend(wanted), ["search_mode", "movie_id"]).fillna({"place": 0})
-        return answers.select(*[field.split()[0] for field in ANSWER_LAYOUT.split(",")])
+        return answers.select(*ANSWER_TYPES)
 
 
 def recommend_from_title(spark: SparkSession, data_dir: str, n: int = PER_SEARCH) -> DataFrame:

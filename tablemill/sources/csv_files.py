@@ -57,7 +57,7 @@ def parse_records(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
     for position, (name, kind) in enumerate(types.items()):
         field = F.get("_fields", position)
         present = ~field.isin(*MISSING_MARKERS)
-        values[name] = F.when(present, field) if kind == "string" else parse_number(F.trim(field), kind)
+        values[name] = F.when(present, field) if kind == "string" else parse_number(field, kind)
         unreadable |= present & column(name).isNull()
     reason = (
         F.when(F.col("line") == "", "blank_line")
@@ -83,16 +83,15 @@ def infer_columns(files: DataFrame) -> DataFrame:
         .selectExpr("column_no", "name", "if(line_no > 1, fields[column_no], NULL) AS cell")
     )
     missing = F.col("cell").isin(*MISSING_MARKERS)
-    number = F.trim("cell")
-    # The type names happen to sort from narrowest to widest, so the greatest one holds every value.
-    narrowest = (
-        F.when(number.rlike(INTEGER_PATTERN), "bigint")
-        .when(parse_number(number, "double").isNotNull(), "double")
-        .otherwise("string")
+    width = (
+        F.when(F.col("cell").rlike(rf"\A *+{INTEGER_PATTERN} *+\z"), 0)
+        .when(parse_number("cell", "double").isNotNull(), 1)
+        .otherwise(2)
     )
+    widest = F.get(F.lit(["bigint", "double", "string"]), F.max(F.when(~missing, width)))
     name = F.expr(f"if(name = '', '{UNNAMED_PREFIX}' || column_no, name) AS column_name")
     return cells.groupBy("column_no", name).agg(
-        F.coalesce(F.max(F.when(~missing, narrowest)), F.lit("double")).alias("inferred_type"),
+        F.coalesce(widest, F.lit("double")).alias("inferred_type"),
         F.count_if(~missing).alias("value_count"),
         F.count_if(missing).alias("missing_count"),
     )

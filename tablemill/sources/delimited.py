@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import quoted
 from tablemill.functions.numbers import parse_number
-from tablemill.functions.text import split_at, strip
+from tablemill.functions.text import WHITE_SPACE, split_at
 from tablemill.operators.relational import with_columns_once
 
 
 def parse_delimited(lines: DataFrame, types: Mapping[str, str], separator: str = ",") -> DataFrame:
     """Read ``line`` as one unquoted field per entry of ``types``, ignoring white space around each."""
     split = lines.withColumn("_fields", split_at("line", separator))
-    fields = [strip(F.get("_fields", position)) for position in range(len(types))]
+    fields = [F.get("_fields", position) for position in range(len(types))]
     return _typed(split, F.size("_fields") == len(types), fields, types).drop("_fields")
 
 
@@ -39,12 +39,11 @@ def bad_numbers(parsed: DataFrame) -> DataFrame:
 
 
 def _typed(lines: DataFrame, shaped: Column, fields: Sequence[Column], types: Mapping[str, str]) -> DataFrame:
-    numbers = [parse_number(field, kind).alias(name) for field, (name, kind) in zip(fields, types.items())]
-    parsed = with_columns_once(lines, _values=F.when(shaped, F.struct(*numbers)))
-    names = [quoted(name) for name in types]
-    sound = " AND ".join(f"_values.{name} IS NOT NULL" for name in names)
-    return parsed.selectExpr(
-        "* EXCEPT (_values)",
-        f"CASE WHEN _values IS NULL THEN 'skipped' WHEN {sound} THEN 'ok' ELSE 'bad_number' END AS status",
-        *[f"if({sound}, _values.{name}, NULL) AS {name}" for name in names],
+    numbers = {name: parse_number(field, kind, WHITE_SPACE) for field, (name, kind) in zip(fields, types.items())}
+    names = list(map(quoted, types))
+    sound = " AND ".join(["_shaped", *[f"{name} IS NOT NULL" for name in names]])
+    return with_columns_once(lines, _shaped=shaped, **numbers).selectExpr(
+        *map(quoted, lines.columns),
+        f"CASE WHEN {sound} THEN 'ok' WHEN _shaped THEN 'bad_number' ELSE 'skipped' END AS status",
+        *[f"if({sound}, {name}, NULL) AS {name}" for name in names],
     )

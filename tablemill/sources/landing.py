@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.operators.ordering import row_index
-from tablemill.sources.tables import read_table
+from tablemill.sources.tables import find_paths, read_table
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -22,7 +22,7 @@ def read_folder(spark: SparkSession, path: str, kind: str, first_id: int = 1) ->
 
     ``path`` is a file, a folder or a glob. Files are numbered in order of their paths.
     """
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(find_paths(spark, path) or path)
     ids = row_index(files.select("path"), ["path"], "file_id", start=first_id)
     is_workbook = F.lower("path").endswith(".xlsx")
     text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))

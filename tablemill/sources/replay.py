@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tablemill.operators.relational import lookup
 from tablemill.sources.batches import AppendTable
@@ -32,8 +31,3 @@ def replay(
     files_per_batch = max(1, len(table.inputFiles()) // batches)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).where(where)
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Run a streaming job until it has processed all input that exists now."""
-    writer.trigger(availableNow=True).start().awaitTermination()

@@ -14,8 +14,9 @@ from tablemill.plans.bookstore.reports import order_totals, sales_per_store
 from tablemill.plans.bookstore.stock import StockLedger
 from tablemill.plans.bookstore.tables import one_copy, sound_isbn
 from tablemill.sources.batches import AppendTable, SnapshotTable
-from tablemill.sources.replay import DEFAULT_BATCHES, catch_up, replay
+from tablemill.sources.replay import DEFAULT_BATCHES, replay
 from tablemill.sources.tables import read_table, read_tables
+from tablemill.streaming.running import catch_up, each_batch
 from tablemill.workspace import materialize, new_folder, run_together
 
 _SALES = "store_id bigint, order_count bigint, units_sold bigint, revenue decimal(38,2)"
@@ -31,7 +32,7 @@ class SalesMonitor:
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``book_orders`` rows."""
-        return orders.writeStream.option("checkpointLocation", f"{self._folder}/progress").foreachBatch(self.add)
+        return each_batch(orders, self._folder, self.add)
 
     def add(self, orders: DataFrame, batch: int) -> None:
         """Add the orders not seen before to the report of the batch before."""
@@ -55,7 +56,7 @@ class OrderIntake:
 
     def writer(self, orders: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``book_orders`` rows."""
-        return orders.writeStream.option("checkpointLocation", f"{self._folder}/progress").foreachBatch(self.add)
+        return each_batch(orders, self._folder, self.add)
 
     def add(self, orders: DataFrame, batch: int) -> None:
         """Judge and store the lines of the orders not seen before."""
@@ -94,8 +95,7 @@ def transfer_writer(ledger: StockLedger, requests: DataFrame) -> DataStreamWrite
 
     The ledger ignores requests that it has seen, so it needs no batch numbers to survive a repeated batch.
     """
-    writer = requests.writeStream.option("checkpointLocation", f"{ledger.folder}/progress")
-    return writer.foreachBatch(lambda arrived, _: ledger.transfer(arrived))
+    return each_batch(requests, ledger.folder, lambda arrived, _: ledger.transfer(arrived))
 
 
 def store_sales_stream(

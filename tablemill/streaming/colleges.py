@@ -10,7 +10,8 @@ from tablemill.operators.regression.model import solve_groups
 from tablemill.operators.regression.moments import moment_aggregates
 from tablemill.plans.colleges.models import LABEL, NUMERIC_FEATURES
 from tablemill.sources.batches import SnapshotTable
-from tablemill.sources.replay import DEFAULT_BATCHES, catch_up, replay
+from tablemill.sources.replay import DEFAULT_BATCHES, replay
+from tablemill.streaming.running import catch_up, each_batch
 from tablemill.workspace import new_folder
 
 
@@ -26,8 +27,10 @@ class RunningFit:
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """The job over a stream of rows with the numeric features and the label."""
         moments = rows.where(is_complete(rows, self._columns)).agg(*moment_aggregates(self._columns))
-        writer = moments.writeStream.outputMode("complete").option("checkpointLocation", f"{self._folder}/progress")
-        return writer.foreachBatch(lambda total, batch: self.model.write(batch, solve_groups(total, self._design)))
+        return each_batch(moments, self._folder, self._refit, "complete")
+
+    def _refit(self, moments: DataFrame, batch: int) -> None:
+        self.model.write(batch, solve_groups(moments, self._design))
 
 
 def ols_fit_stream(

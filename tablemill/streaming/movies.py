@@ -8,11 +8,12 @@ from tablemill.operators.features import join_tags
 from tablemill.operators.ratings import rating_stats, weighted_ratings
 from tablemill.operators.relational import lookup
 from tablemill.plans.movies.features import known_tags
-from tablemill.plans.movies.recommend import ANSWER_LAYOUT, PER_SEARCH, Recommender
+from tablemill.plans.movies.recommend import ANSWER_TYPES, PER_SEARCH, Recommender
 from tablemill.plans.movies.search import parse_searches
 from tablemill.sources.batches import AppendTable, UpsertTable
-from tablemill.sources.replay import DEFAULT_BATCHES, catch_up, replay
+from tablemill.sources.replay import DEFAULT_BATCHES, replay
 from tablemill.sources.tables import read_table, read_tables
+from tablemill.streaming.running import catch_up, each_batch
 from tablemill.workspace import new_folder
 
 
@@ -26,9 +27,8 @@ class RatingMonitor:
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``ratings`` rows."""
-        changed = rating_stats(ratings, "movie_id").writeStream.outputMode("update")
-        writer = changed.option("checkpointLocation", f"{self._folder}/progress")
-        return writer.foreachBatch(lambda stats, batch: self._stats.write(batch, stats))
+        changed = rating_stats(ratings, "movie_id")
+        return each_batch(changed, self._folder, lambda stats, batch: self._stats.write(batch, stats), "update")
 
     def ratings(self) -> DataFrame:
         """The statistics so far. Every new rating moves every weighted rating, so those are derived here."""
@@ -48,7 +48,7 @@ class TagMonitor:
 
     def writer(self, tags: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``movie_tags`` rows."""
-        return tags.writeStream.option("checkpointLocation", f"{self._folder}/progress").foreachBatch(self.add)
+        return each_batch(tags, self._folder, self.add)
 
     def add(self, tags: DataFrame, batch: int) -> None:
         """Store the batch's distinct tags, and rebuild the texts of the movies that they belong to."""
@@ -64,12 +64,12 @@ class SearchDesk:
 
     def __init__(self, recommender: Recommender, folder: str):
         self._recommender, self._folder = recommender, folder
-        self.answers = AppendTable(recommender.movies.sparkSession, f"{folder}/answers", ANSWER_LAYOUT)
+        layout = ", ".join(map(" ".join, ANSWER_TYPES.items()))
+        self.answers = AppendTable(recommender.movies.sparkSession, f"{folder}/answers", layout)
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         """The job over a stream of search files in the layout of ``input_files``."""
-        searches = parse_searches(files).writeStream
-        return searches.option("checkpointLocation", f"{self._folder}/progress").foreachBatch(self.add)
+        return each_batch(parse_searches(files), self._folder, self.add)
 
     def add(self, searches: DataFrame, batch: int) -> None:
         """Append the answers to a batch of parsed searches."""

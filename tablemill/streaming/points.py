@@ -8,7 +8,8 @@ from tablemill.plans.points.classify import DEFAULT_INTERCEPT, DEFAULT_SLOPE, la
 from tablemill.plans.points.parsing import parse_coordinate_files
 from tablemill.sources.batches import AppendTable, SnapshotTable
 from tablemill.sources.delimited import accepted
-from tablemill.sources.replay import DEFAULT_BATCHES, catch_up, replay
+from tablemill.sources.replay import DEFAULT_BATCHES, replay
+from tablemill.streaming.running import catch_up, each_batch
 from tablemill.workspace import new_folder
 
 
@@ -30,7 +31,7 @@ class SideLabeller:
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         """The job over a stream of coordinate files in the layout of ``input_files``."""
-        return files.writeStream.option("checkpointLocation", f"{self._folder}/progress").foreachBatch(self.add)
+        return each_batch(files, self._folder, self.add)
 
     def add(self, files: DataFrame, batch: int) -> None:
         """Append the batch's labelled points, and fold them into the totals of the batch before."""

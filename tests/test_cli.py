@@ -22,6 +22,13 @@ def test_options_take_the_types_of_the_parameters():
     assert parser.parse_args("author_inventory data --as-of 2030-01-02".split()).as_of == date(2030, 1, 2)
 
 
+def test_mistyped_names_are_refused(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="populaton"):
+        cli.main(["import_files", str(tmp_path), str(tmp_path), "populaton"])
+    with pytest.raises(ValueError, match="aps"):
+        cli.main(["ols_summary", odd_dir, "--features", "aps"])
+
+
 def test_plain_files_are_imported_and_then_used(spark, tmp_path):
     (tmp_path / "points.csv").write_text("1,1\n-1,-1\n", encoding="utf-8-sig")
     for _ in range(2):
