@@ -143,7 +143,7 @@ class CosineIndex:
 
     def _calibrate(self, probes: Sized, recall: float) -> tuple[int, list[str]]:
         """From an exact search of a sample: how many features to post, and which common ones can be skipped."""
-        trial = Sized.of(probes.sample("key", CALIBRATION_QUERIES))
+        trial = Sized.of(probes.sample("key", CALIBRATION_QUERIES, "calibration"))
         frequencies = trial.rows.selectExpr("explode(features) AS feature").groupBy("feature").count()
         common = [row.feature for row in frequencies.where(F.col("count") > COMMON_SHARE * trial.count).collect()]
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tablemill.operators.neighbours import cells
+from tablemill.operators.neighbours import cells, euclidean
 from tablemill.operators.neighbours.cosine import CosineIndex
 from tablemill.operators.neighbours.euclidean import nearest_neighbours
 from tablemill.sources.tables import from_rows
@@ -81,7 +81,10 @@ def test_euclidean_search_between_tables_is_exact(spark, dimensions, query_count
     assert_rows(flat(found), best(distances(queries, vectors), 40, exclude_self=False))
 
 
-def test_approximate_euclidean_search_reaches_its_recall(spark):
+@pytest.mark.parametrize("trial_queries", [500, 80])
+def test_approximate_euclidean_search_reaches_its_recall(spark, monkeypatch, trial_queries):
+    # A large table has as many centres as trial queries. Were they the same rows, the trial would be too easy.
+    monkeypatch.setattr(euclidean, "CALIBRATION_QUERIES", trial_queries)
     vectors = np.random.default_rng(0).normal(size=(2500, 64))
     points = dense_table(spark, vectors)
     found = nearest_neighbours(points, points, 10, exclude_self=True, recall=0.8, tile_rows=500)
