@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import ColumnOrName, column
+from tablemill.functions.columns import ColumnOrName, column, quoted
 
 # A plain cast also accepts 'NaN', 'Infinity', '1d' and hexadecimal, so text is matched against these first.
 INTEGER_PATTERN = r"[+-]?[0-9]++"
@@ -23,6 +23,16 @@ def finite(value: ColumnOrName) -> Column:
     return F.nanvl(number - (number - number), F.lit(None))
 
 
+def is_finite_sql(name: str) -> str:
+    """SQL that is true if the named column holds a finite number. Spark sorts NaN above infinity."""
+    return f"abs(double({quoted(name)})) < double('inf')"
+
+
+def finite_sql(name: str) -> str:
+    """``finite`` of the named column, as SQL."""
+    return f"if({is_finite_sql(name)}, double({quoted(name)}), NULL)"
+
+
 def parse_number(text: ColumnOrName, data_type: str, padding: str = " ") -> Column:
     """Text as a finite ``double`` or as an integer type; null if it is anything else or does not fit.
 

@@ -13,12 +13,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablemill.functions.columns import column
 from tablemill.functions.text import folded
 from tablemill.operators.maintenance import update_where
-from tablemill.operators.ordering import number_rows
+from tablemill.operators.ordering import first_per_key, number_rows
 from tablemill.operators.relational import union_all
 from tablemill.operators.skew import KeySet, hot_keys, key_hash
 from tablemill.workspace import materialize, measure
 
 MAX_FAMILY_ROWS = 100_000
+# Once a pass renames no more than this share of a large family, later passes leave the rest of it alone.
+FEW_RENAMED = 0.25
 
 _REPAIRED = pa.schema({"id": pa.int64(), "name": pa.string(), "renames": pa.int32()})
 _ROWS_PER_BATCH = 10_000
@@ -87,24 +89,23 @@ def _repair_family(family: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _repair_in_passes(names: DataFrame) -> DataFrame:
-    """Each pass numbers only the rows just renamed and the holders of their new names, and stores its changes."""
-    versions = [materialize(names)]
-    contested = versions[0]
-    while True:
-        numbered = suffix_duplicates(contested.selectExpr("*", "name AS before"), "name", "id")
-        changed = numbered.where("name != before").selectExpr("id", "name", "renames + 1 AS renames")
-        renamed, seen = measure(changed, count="count(*)")
-        if not seen["count"]:
-            return _current(union_all(versions), versions[1:])
-        versions.append(renamed)
-        taken = KeySet(renamed.select(key_hash([folded("name")])).distinct(), seen["count"])
-        holders, _ = taken.split(union_all(versions), [folded("name")])
-        contested = materialize(_current(holders, versions[1:]))
-
-
-def _current(versions: DataFrame, renamings: Sequence[DataFrame]) -> DataFrame:
-    """Drop the versions of a row that one of ``renamings`` has replaced."""
-    if not renamings:
-        return versions
-    replaced = union_all(renamings).selectExpr("id", "renames - 1 AS renames")
-    return versions.join(replaced, ["id", "renames"], "left_anti")
+    """Number all rows while many are renamed, then only those renamed since and the holders of their names."""
+    everyone, seen = _rename_once(names)
+    while seen["renamed"] > FEW_RENAMED * seen["rows"]:
+        everyone, seen = _rename_once(everyone)
+    involved = everyone.where("renamed")
+    while seen["renamed"]:
+        taken = KeySet(involved.where("renamed").select(key_hash([folded("name")])).distinct(), seen["renamed"])
+        holders, _ = taken.split(everyone, [folded("name")])
+        involved, seen = _rename_once(materialize(_latest(involved, holders)))
+    return _latest(everyone, involved).drop("renamed")
+
+
+def _rename_once(names: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    numbered = suffix_duplicates(names.selectExpr("id", "name", "renames", "name AS before"), "name", "id")
+    counted = numbered.selectExpr("id", "name", "renames + int(name != before) AS renames", "name != before AS renamed")
+    return measure(counted, rows="count(*)", renamed="count_if(renamed)")
+
+
+def _latest(*versions: DataFrame) -> DataFrame:
+    return first_per_key(union_all(versions), ["id"], -F.col("renames"))

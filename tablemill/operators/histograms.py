@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column, quoted
+from tablemill.functions.numbers import finite_sql, is_finite_sql
 from tablemill.sources.tables import from_rows
 
 DEFAULT_BINS = 10
@@ -34,7 +35,7 @@ class Bins:
     def index_of(self, name: str) -> str:
         """SQL for the bin of a column's value. Multiplying before dividing is exact for 32-bit integers."""
         scaled = f"({quoted(name)} - {self.low!r}D) * {self.count} / {self.high - self.low!r}D"
-        return f"if({_is_finite(name)}, least(int({scaled}), {self.count - 1}), NULL)"
+        return f"if({is_finite_sql(name)}, least(int({scaled}), {self.count - 1}), NULL)"
 
 
 def value_counts(rows: DataFrame, name: str, levels: Sequence[str] | None = None) -> DataFrame:
@@ -106,10 +107,6 @@ def _count_in_bins(rows: DataFrame, comparisons: Mapping[str, tuple[Sequence[str
 def _extremes(rows: DataFrame, columns: Iterable[str]) -> dict[str, list[float]]:
     """Each column's lowest and highest value; an empty list for a column without values."""
     names = list(dict.fromkeys(columns))
-    values = [f"if({_is_finite(name)}, double({quoted(name)}), NULL)" for name in names]
-    (ends,) = rows.selectExpr(*[f"array_compact(array(min({v}), max({v})))" for v in values]).collect()
+    ranges = [f"array_compact(array(min({value}), max({value})))" for value in map(finite_sql, names)]
+    (ends,) = rows.selectExpr(*ranges).collect()
     return dict(zip(names, ends))
-
-
-def _is_finite(name: str) -> str:
-    return f"abs(double({quoted(name)})) < double('inf')"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tablemill.functions.columns import quoted
+from tablemill.functions.numbers import finite_sql, is_finite_sql
 from tablemill.operators.ordering import running_total
 from tablemill.operators.relational import lookup
 from tablemill.sources.tables import from_rows
@@ -32,18 +33,19 @@ _INSIDE = f"(value >= q1 - {_REACH} AND value <= q3 + {_REACH})"
 
 @dataclass(frozen=True)
 class ValueCounts:
-    """How often each value occurs in each group: ``size`` rows ``(group, value, count)``."""
+    """How often each value occurs in each group: ``size`` rows ``(group, value, count)`` in about ``groups``."""
 
     rows: DataFrame
     size: int
+    groups: int
 
     @classmethod
     def of(cls, cells: DataFrame, keys: Sequence[str]) -> "ValueCounts":
         """Count the column ``value`` per combination of ``keys``, which become the struct ``group``."""
         keys = list(map(quoted, keys))
-        counted = cells.groupBy(*keys, "value").count()
-        rows, seen = measure(counted.select(F.struct(*keys).alias("group"), "value", "count"), size="count(*)")
-        return cls(rows, seen["size"])
+        counted = cells.groupBy(*keys, "value").count().select(F.struct(*keys).alias("group"), "value", "count")
+        rows, seen = measure(counted, size="count(*)", groups="approx_count_distinct(group)")
+        return cls(rows, **seen)
 
     def quantiles(self, levels: Mapping[str, float], max_buffered: int = MAX_BUFFERED_VALUES) -> DataFrame:
         """Per ``group``: ``n``, ``mean`` and, for each level q, the value at sorted position ``q * (n - 1)``.
@@ -58,7 +60,8 @@ class ValueCounts:
             return self.rows.groupBy("group").agg(*totals, *picks)
 
         sizes = self.rows.groupBy("group").agg(F.sum("count").alias("size"))
-        ranked = lookup(running_total(self.rows, "count", ["value"], "upto", ["group"]), sizes, "group")
+        ranked = running_total(self.rows, "count", ["value"], "upto", ["group"])
+        ranked = lookup(ranked, sizes, "group", table_rows=self.groups)
         picks = []
         for name, level in levels.items():
             position = f"({level!r}D * (size - 1))"
@@ -72,7 +75,7 @@ def numeric_cells(rows: DataFrame, columns: Sequence[str], carried: Sequence[str
     """One row ``(*carried, column_name, value)`` per finite value in the given columns."""
     carried, names = list(map(quoted, carried)), list(map(quoted, columns))
     doubles = rows.selectExpr(*carried, *[f"double({name}) AS {name}" for name in names])
-    return doubles.unpivot(carried, names, "column_name", "value").where("abs(value) < double('inf')")
+    return doubles.unpivot(carried, names, "column_name", "value").where(is_finite_sql("value"))
 
 
 def quantiles(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
@@ -90,8 +93,7 @@ def approximate_quantiles(
     two levels. The sketches are randomised, and sized so that this bound is about seven standard errors.
     """
     size = math.ceil(8 / rank_error)
-    finite = [f"if(abs(double({name})) < double('inf'), double({name}), NULL)" for name in map(quoted, columns)]
-    sketches = F.array(*[F.expr(f"kll_sketch_agg_double({value}, {size})") for value in finite])
+    sketches = F.array(*[F.expr(f"kll_sketch_agg_double({finite_sql(name)}, {size})") for name in columns])
     merged = (
         rows.withColumn("_merger", F.spark_partition_id() % SKETCH_MERGERS)
         .groupBy("_merger")
@@ -152,5 +154,5 @@ def _against_quartiles(cells: DataFrame, keys: Sequence[str], *aggregates: str)
     """Evaluate SQL aggregates over each group's value counts, with its size, mean and quartiles in scope."""
     counts = ValueCounts.of(cells, keys)
     summary = counts.quantiles(QUARTILES)
-    compared = lookup(counts.rows, summary, "group").groupBy(*summary.columns)
+    compared = lookup(counts.rows, summary, "group", table_rows=counts.groups).groupBy(*summary.columns)
     return compared.agg(*map(F.expr, aggregates)).selectExpr("group.*", "* EXCEPT (group)")

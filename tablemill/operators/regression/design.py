@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column, quoted
+from tablemill.functions.numbers import is_finite_sql
 
 INTERCEPT = "Intercept"
 
@@ -17,9 +18,7 @@ def is_complete(rows: DataFrame, names: Sequence[str]) -> Column:
     if unknown := [name for name in names if name not in types]:
         raise ValueError(f"there are no columns named {unknown} among {list(types)}")
     tests = [
-        f"{quoted(name)} IS NOT NULL"
-        if types[name] == "string"
-        else f"(abs(double({quoted(name)})) < double('inf')) IS TRUE"
+        f"{quoted(name)} IS NOT NULL" if types[name] == "string" else f"({is_finite_sql(name)}) IS TRUE"
         for name in names
     ]
     return F.expr(" AND ".join(tests) or "true")

@@ -45,7 +45,9 @@ def find_substrings(
     else:
         shared = lookup(choices, choices.groupBy("_fragment").count(), "_fragment")
         narrow = fragments.select(column(key), "_start", "_fragment")
-        candidates = lookup(lookup(narrow, _least_shared(shared), "_fragment", "inner"), encoded, key, "inner")
+        # Spark takes the fragments to be no larger than their texts, and left to itself might broadcast them.
+        anchors = _least_shared(shared).hint("merge")
+        candidates = lookup(lookup(narrow, anchors, "_fragment", "inner"), encoded, key, "inner")
     # Only a needle's first occurrence in a text counts, so the matches need no further shuffle to be distinct.
     at_first_occurrence = f"""CASE WHEN substring(_bytes, _start - _offset, octet_length(needle)) = binary(needle)
         THEN octet_length(substring_index({quoted(text)}, needle, 1)) + 1 = _start - _offset END"""

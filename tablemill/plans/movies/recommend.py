@@ -1,6 +1,6 @@
 """Recommending similar movies by genre, by tags or by both."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -90,12 +90,11 @@ class Recommender:
         return detailed.withColumn("place", F.row_number().over(selection))
 
     def answer(self, searches: DataFrame) -> DataFrame:
-        """Answer rows ``(file_id, line_no, search_text, search_mode)``.
+        """Answer rows ``(file_id, line_no, search_text, search_mode)``."""
+        return self.answer_resolved(_resolve_checked(searches, self.movies, self.modes))
 
-        A search that does not resolve to one movie gets a single row with place 0 and its status.
-        """
-        resolved, seen = measure(resolve(searches, self.movies), modes="collect_set(search_mode)")
-        _check_modes(seen["modes"], self.modes)
+    def answer_resolved(self, resolved: DataFrame) -> DataFrame:
+        """Answer resolved searches. One that found no single movie gets a row with place 0 and its status."""
         wanted = resolved.where("status = 'resolved'").select("search_mode", "movie_id").distinct()
         answers = lookup(resolved, self.recommend(wanted), ["search_mode", "movie_id"]).fillna({"place": 0})
         return answers.select(*ANSWER_TYPES)
@@ -103,8 +102,14 @@ class Recommender:
 
 def recommend_from_title(spark: SparkSession, data_dir: str, n: int = PER_SEARCH) -> DataFrame:
     """Answer each typed title search with similar movies, by genre, by tags or by both as it chooses."""
-    recommender = Recommender.build(*read_tables(spark, data_dir, "movies", "movie_tags", "ratings"), n)
-    return recommender.answer(parse_searches(delivered(spark, data_dir, "searches")))
+    movies, tags, ratings = read_tables(spark, data_dir, "movies", "movie_tags", "ratings")
+    searches = parse_searches(delivered(spark, data_dir, "searches"))
+    recommender, resolved = run_together(
+        spark,
+        lambda: Recommender.build(movies, tags, ratings, n),
+        lambda: _resolve_checked(searches, movies, MODE_BLOCKS),
+    )
+    return recommender.answer_resolved(resolved)
 
 
 def recommend_genre(spark: SparkSession, data_dir: str, n: int = PER_MOVIE) -> DataFrame:
@@ -150,6 +155,12 @@ def _in_spaces(weights: DataFrame, modes: Sequence[str]) -> DataFrame:
     return features.selectExpr("space", "movie_id AS id", "block || ':' || feature AS feature", "weight")
 
 
-def _check_modes(modes: Sequence[str], available: Sequence[str]) -> None:
+def _resolve_checked(searches: DataFrame, movies: DataFrame, modes: Collection[str]) -> DataFrame:
+    resolved, seen = measure(resolve(searches, movies), modes="collect_set(search_mode)")
+    _check_modes(seen["modes"], modes)
+    return resolved
+
+
+def _check_modes(modes: Collection[str], available: Collection[str]) -> None:
     if unknown := set(modes) - set(available):
         raise ValueError(f"the search modes are {list(available)}, not {sorted(unknown)}")

@@ -27,7 +27,7 @@ def replay(
         uncut = lookup(sourced, pieces.read().select("source_file").distinct(), "source_file", "left_anti")
         if (count := uncut.count()) or not pieces.batches():
             pieces.write(pieces.next_batch(), uncut, maxRecordsPerFile=math.ceil(count / batches))
-        path, table = f"{pieces.path}/*", pieces.read()
+        path, table = pieces.path, pieces.read()
     files_per_batch = max(1, len(table.inputFiles()) // batches)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).where(where)
+    return reader.option("recursiveFileLookup", path == pieces.path).parquet(path).where(where)

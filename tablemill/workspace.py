@@ -37,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+def measure(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate the SQL aggregates in ``metrics`` during the same pass."""
     observation = Observation()
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]

@@ -15,7 +15,7 @@ from tablemill.operators.relational import lookup, lookup_or_default
 from tablemill.operators.substring import find_substrings
 from tablemill.plans.colleges.columns import MEASURES
 from tablemill.plans.colleges.profile import college_quantiles_approximate
-from tablemill.plans.dosing import RULE_LAYOUT, assign_doses
+from tablemill.plans.dosing import RULE_LAYOUT, assign_doses, dose_patients
 from tablemill.sources.tables import from_rows
 from tests.compare import assert_rows, rows_of
 from tests.data import read_rows
@@ -156,10 +156,11 @@ def test_a_tied_vote_goes_to_the_label_met_first(spark):
     assert_rows(voted, [(0, 1, 1), (1, 0, 2), (2, 0, 2), (3, None, 0)])
 
 
-def test_the_standard_dosing_chart(spark):
+def test_the_standard_dosing_chart(spark, tmp_path):
     patients = from_rows(spark, [(41, 13), (41, 12), (25, 17), (15, 9), (None, 9)], "weight int, age int")
     doses = [(1, "1-2"), (2, "0.5-1"), (3, "0.5"), (None, "alternative"), (None, "alternative")]
-    assert_rows(assign_doses(patients).select("rule_no", "dose"), doses)
+    patients.write.parquet(f"{tmp_path}/patients")
+    assert_rows(dose_patients(spark, f"{tmp_path}/patients").select("rule_no", "dose"), doses)
 
 
 def test_a_long_rule_table_keeps_its_order_across_pages(spark, monkeypatch):
