@@ -42,15 +42,15 @@ def with_elite(colleges: DataFrame) -> DataFrame:
 
 
 def elite_counts(colleges: DataFrame) -> DataFrame:
-    """Both classes with their sizes, the larger placed first."""
-    counts = value_counts(with_elite(colleges), "elite", ELITE_CLASSES)
+    """Both ``elite`` classes with their sizes, the larger placed first."""
+    counts = value_counts(colleges, "elite", ELITE_CLASSES)
     return top_k(counts, [-F.col("n"), "elite"], len(ELITE_CLASSES))
 
 
 def boxes_by_group(colleges: DataFrame) -> DataFrame:
-    """Box plot statistics for each grouping, group and column."""
+    """Box plot statistics for each grouping, group and column, of colleges with their ``elite`` class."""
     cells = union_all(
-        numeric_cells(with_elite(colleges).dropna(subset=[group]), columns, [group]).selectExpr(
+        numeric_cells(colleges.dropna(subset=[group]), columns, [group]).selectExpr(
             f"'{group}' AS group_column", f"{group} AS group_value", "column_name", "value"
         )
         for group, columns in BOXES_BY_GROUP.items()
@@ -77,7 +77,7 @@ SECTIONS = {
 def college_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the college CSV files and write all seven profile tables, returning an overview of them."""
     output_dir = output_dir or new_folder(spark, "college-report")
-    colleges = load_college_files(delivered(spark, data_dir, "college"), output_dir)
+    colleges = with_elite(load_college_files(delivered(spark, data_dir, "college"), output_dir))
 
     def write(section: str) -> DataFrame:
         written = save_table(SECTIONS[section](colleges), f"{output_dir}/{section}")
@@ -116,7 +116,7 @@ def college_quantiles_approximate(spark: SparkSession, data_dir: str, rank_error
 
 def college_elite_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the colleges that are and are not elite by their share of top students."""
-    return elite_counts(read_table(spark, data_dir, "colleges"))
+    return elite_counts(with_elite(read_table(spark, data_dir, "colleges")))
 
 
 def college_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def college_shared_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def college_box_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare private with public colleges, and elite with other ones, by box plot statistics."""
-    return boxes_by_group(read_table(spark, data_dir, "colleges"))
+    return boxes_by_group(with_elite(read_table(spark, data_dir, "colleges")))
 
 
 def college_box_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,11 +48,25 @@ def tag_vocabulary(
 
 
 def tag_tfidf(
-    spark: SparkSession, data_dir: str, stop_words: tuple[str, ...] = STOP_WORDS, size: int = VOCABULARY_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    stop_words: tuple[str, ...] = STOP_WORDS,
+    size: int = VOCABULARY_SIZE,
+    vocabulary_path: str | None = None,
 ) -> DataFrame:
-    """Turn each movie's tags into a TF-IDF vector of length 1 over the commonest words and word pairs."""
+    """Turn each movie's tags into a TF-IDF vector of length 1 over the commonest words and word pairs.
+
+    ``vocabulary_path`` names a table that ``tag_vocabulary`` stored, which keeps new vectors comparable with
+    earlier ones. Without it, the vocabulary is learned from these tags.
+    """
     movies, tags = read_tables(spark, data_dir, "movies", "movie_tags")
-    return tag_weights(movies, tags, stop_words, size).withColumnRenamed("feature", "term")
+    if vocabulary_path is None:
+        weights = tag_weights(movies, tags, stop_words, size)
+    else:
+        vocabulary = spark.read.parquet(vocabulary_path).withColumnRenamed("term", "feature")
+        terms = features.term_counts(known_tags(movies, tags), "movie_id", stop_words)
+        weights = features.tfidf(terms, vocabulary, "movie_id")
+    return weights.withColumnRenamed("feature", "term")
 
 
 def hybrid_features(

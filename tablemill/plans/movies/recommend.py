@@ -13,7 +13,7 @@ from tablemill.operators.relational import lookup
 from tablemill.plans.movies.features import STOP_WORDS, blended_weights
 from tablemill.plans.movies.search import parse_searches, resolve
 from tablemill.sources.landing import delivered
-from tablemill.sources.tables import read_tables
+from tablemill.sources.tables import read_table, read_tables
 from tablemill.workspace import materialize, measure, run_together
 
 # The feature blocks that each mode compares.
@@ -49,13 +49,13 @@ class Recommender:
     def build(
         cls,
         movies: DataFrame,
-        tags: DataFrame,
-        ratings: DataFrame,
+        tags: DataFrame | None,
+        ratings: DataFrame | None,
         n: int,
         modes: Sequence[str] = tuple(MODE_BLOCKS),
         stop_words: Sequence[str] = STOP_WORDS,
     ) -> "Recommender":
-        """Prepare to recommend ``n`` movies at a time. Tables that the ``modes`` do not need are not read."""
+        """Prepare to recommend ``n`` movies at a time. Only 'hybrid' needs ratings, and 'genre' no tags."""
         _check_modes(modes, MODE_BLOCKS)
 
         def build_index() -> CosineIndex:
@@ -128,22 +128,28 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, n: int = PER_MOVIE) ->
 
 
 def similar_movies_approximate(
-    spark: SparkSession, data_dir: str, n: int = PER_MOVIE, recall: float = 0.93
+    spark: SparkSession, data_dir: str, n: int = PER_MOVIE, recall: float = 0.93, features_path: str | None = None
 ) -> DataFrame:
     """Find near neighbours by tags and genres for every movie that has either, more cheaply than exactly.
 
     The search is tuned to find the share ``recall`` of the true neighbours. For a catalogue small enough that
-    the exact search is the cheaper one, it finds them all.
+    the exact search is the cheaper one, it finds them all. ``features_path`` names a table that
+    ``hybrid_features`` stored, to search that instead of computing the features again.
     """
-    movies, tags = read_tables(spark, data_dir, "movies", "movie_tags")
-    features = materialize(_in_spaces(blended_weights(movies, tags), ["hybrid"]))
+    if features_path is None:
+        weights = materialize(blended_weights(*read_tables(spark, data_dir, "movies", "movie_tags")))
+    else:
+        weights = spark.read.parquet(features_path)
+    features = _in_spaces(weights, ["hybrid"])
     featured = features.select("space", "id").distinct()
     similar = CosineIndex.build(featured, features, n).most_similar(featured, recall)
     return similar.selectExpr("id AS movie_id", "place", "neighbour_id AS recommended_id", "similarity")
 
 
 def _for_every_movie(spark: SparkSession, data_dir: str, mode: str, n: int) -> DataFrame:
-    movies, tags, ratings = read_tables(spark, data_dir, "movies", "movie_tags", "ratings")
+    movies = read_table(spark, data_dir, "movies")
+    tags = read_table(spark, data_dir, "movie_tags") if mode != "genre" else None
+    ratings = read_table(spark, data_dir, "ratings") if mode == "hybrid" else None
     wanted = movies.select(F.lit(mode).alias("search_mode"), "movie_id")
     return Recommender.build(movies, tags, ratings, n, [mode]).recommend(wanted).drop("search_mode")
 

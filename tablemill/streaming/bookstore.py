@@ -130,5 +130,7 @@ def transfer_stock_stream(
 
 def _unseen(orders: DataFrame, earlier: DataFrame) -> DataFrame:
     """The orders whose ids are not in ``earlier``. Of that, only files that reach the lowest id are read."""
+    if not earlier.inputFiles():
+        return orders
     lowest = orders.select(F.min("order_id")).scalar()
     return orders.join(earlier.where(F.col("order_id") >= lowest), "order_id", "left_anti")

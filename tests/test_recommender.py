@@ -1,8 +1,11 @@
 """The recommender on a catalogue of four movies, with values worked out by hand."""
 
+import shutil
+
 import pytest
 
-from tablemill.plans.movies.recommend import Recommender, recommend_hybrid, similar_movies_approximate
+from tablemill.plans.movies.features import hybrid_features, tag_tfidf, tag_vocabulary
+from tablemill.plans.movies.recommend import Recommender, recommend_genre, recommend_hybrid, similar_movies_approximate
 from tablemill.plans.movies.sql import HYBRID_FEATURES_SQL, SIMILAR_BY_BOTH_SQL
 from tablemill.sources.tables import from_rows, read_tables
 from tests.compare import assert_matches_sql, assert_rows
@@ -48,6 +51,20 @@ def test_ratings_order_the_selection_but_do_not_change_it(spark, catalogue):
     assert_rows(two.select("place", "recommended_id"), [(1, 2), (2, 4)])
 
 
+def test_stored_vocabulary_and_features_give_the_same_results(spark, catalogue, empty_dir, tmp_path):
+    tag_vocabulary(spark, catalogue, size=2, output_dir=str(tmp_path))
+    reused = tag_tfidf(spark, catalogue, vocabulary_path=f"{tmp_path}/tag_vocabulary")
+    assert_rows(reused, [(1, "pixar", 1.0), (2, "pixar", 1.0), (3, "dark", 1.0)])
+    hybrid_features(spark, catalogue, output_dir=str(tmp_path))
+    searched = similar_movies_approximate(spark, empty_dir, n=1, features_path=f"{tmp_path}/hybrid_features")
+    assert_rows(searched.where("movie_id = 1"), [(1, 1, 2, 0.521099)], 1e-6)
+
+
+def test_genres_alone_need_no_other_table(spark, catalogue, tmp_path):
+    shutil.copy(f"{catalogue}/movies.parquet", tmp_path)
+    assert recommend_genre(spark, str(tmp_path)).count() == 12
+
+
 def test_an_unknown_mode_is_refused(spark, recommender):
     with pytest.raises(ValueError, match="plot"):
         recommender.answer(from_rows(spark, [(1, 1, "toy", "plot")], SEARCHES))
