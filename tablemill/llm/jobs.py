@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.llm import boilerplate, licenses, quality, sharding
+from tablemill.llm import boilerplate, licenses, pieces, quality, repeats, sharding, warc_reader, warc_writer
+from tablemill.llm.decontamination import find_contamination
+from tablemill.llm.language_model import BackoffModel
+from tablemill.llm.near_duplicates import find_near_duplicates
 from tablemill.llm.tables import read_corpus_table
 from tablemill.llm.texts import or_empty
 from tablemill.sources.tables import save_table
@@ -30,12 +33,88 @@ def quality_ablations(spark: SparkSession, data_dir: str, output_dir: str | None
     return quality.ablations(_stored_ledger(spark, data_dir, output_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str, window: int = repeats.WINDOW_BYTES) -> DataFrame:
+    """Remove every string of ``window`` bytes that occurred earlier, and report what each document loses and keeps."""
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
+    return repeats.remove_repeats(_texts(spark, data_dir), window).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles overlap by 75% or more, and keep the first of each group."""
+    return find_near_duplicates(_texts(spark, data_dir))
+
+
 def boilerplate_removal(spark: SparkSession, data_dir: str, min_sites: int = boilerplate.MIN_SITES) -> DataFrame:
     """Return every document without the lines that ``min_sites`` or more sources carry."""
     docs = read_corpus_table(spark, data_dir, "documents", "doc_id", "source", "text")
     return boilerplate.remove_boilerplate(docs, min_sites)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3, model_dir: str | None = None) -> DataFrame:
+    """Train a backoff model on four fifths of the documents, and score all of them with it.
+
+    The model has not seen those that are ``held_out``, so their scores show how well it generalises.
+    """
+    docs = _texts(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = BackoffModel.train(docs.where(~held_out), model_dir, order)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for every document which benchmark items it contains, where, and how closely."""
+    return find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages as ZIP-packaged WARC files, and list what reading the packages back finds for each page.
+
+    A page whose payload is stored once for several is a revisit, and ``refers_to`` names the page that holds it.
+    """
+    folder = output_dir or new_folder(spark, "archive")
+    manifest = warc_writer.write_packages(read_corpus_table(spark, data_dir, "pages"), folder)
+    headers, page_id = F.col("headers"), warc_writer.PAGE_ID_HEADER.lower()
+    return warc_reader.resolve_revisits(warc_reader.read_packages(manifest)).select(
+        headers[page_id].cast("bigint").alias("page_id"),
+        "payload_bytes",
+        F.col("payload_sha1").alias("payload_digest"),
+        headers["warc-type"].alias("record_type"),
+        F.col("original_headers")[page_id].cast("bigint").alias("refers_to"),
+        headers["warc-target-uri"].alias("url"),
+    )
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode them again, and report digests of both.
+
+    ``aligned_bytes`` is the stretch of the original text that the pieces' spans cover.
+    """
+    encoded = pieces.encode(_texts(spark, data_dir), pieces.PieceModel.load(model_path), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.element_at("offsets", -1) - F.element_at("offsets", 1)).alias("aligned_bytes"),
+    )
+
+
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Give every document a shard and a slot in it, and the shard it would have if one more were appended.
 
