@@ -124,14 +124,13 @@ def _widen(values: np.ndarray, covered: int, wanted: int, combine: Callable) ->
 
 def _block_runs(pieces: list[bytes], window: int) -> list[np.ndarray]:
     """Each run of windows with one anchor: its piece, the bytes it covers, the anchor, and whether that recurs in it."""
-    size = max(1, min(ANCHOR_BYTES, window // 3))
+    size, bounds = max(1, min(ANCHOR_BYTES, window // 3)), bounds_of([len(piece) for piece in pieces])
+    limits = bounds[1:] - window + 1
     grams = eight_grams(b"".join(pieces)) & LOW_BYTES[min(size, 8)]
     grams *= GOLDEN
     grams = _widen(grams, 8, size, lambda left, right: (left ^ (left >> 29)) * GOLDEN + right)
-    anchors = _widen(grams, 1, window - size + 1, np.minimum)
+    anchors = _widen(grams, 1, window - size + 1, np.minimum)[: limits[-1]]
 
-    bounds = bounds_of([len(piece) for piece in pieces])
-    limits = bounds[1:] - window + 1
     opens = run_starts(anchors)
     opens[bounds[:-1]] = opens[limits[:-1]] = True
     starts = np.flatnonzero(opens)
