@@ -61,7 +61,7 @@ def list_members(file: pa.NativeFile) -> Iterator[Member]:
 
         # The local header repeats the name and has extra fields of its own, so only it tells where the data begin.
         skipped = sum(_LOCAL_HEADER.unpack(file.read_at(_LOCAL_HEADER.size, header_offset)))
-        yield Member(name, method, header_offset + header_size + skipped, size)
+        yield Member(name, method, header_offset + _LOCAL_HEADER.size + skipped, size)
 
 
 def _find_directory(file: pa.NativeFile) -> list[int]:
