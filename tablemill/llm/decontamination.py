@@ -110,35 +110,41 @@ def _proposals(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFr
         windows = {row["size"]: row.windows for row in in_use if row.stride == stride}
         sizes = sorted(windows)
         fingerprints = materialize(_item_fingerprints(sized.where(F.col("stride") == stride), sizes))
+        probes = _document_keys(texts, sizes, stride)
         parts = math.ceil(sum(windows.values()) * entries_per_window / matching.index_rows)
         for part in range(parts):
             share = fingerprints.where(F.pmod(F.xxhash64("item", "offset"), parts) == part)
-            found.append(_probe(simhash.window_fingerprints(texts, sizes, stride), share, matching.radius))
+            found.append(_probe(probes, share, matching.radius))
     return union_all(found)
 
 
 def _item_fingerprints(items: DataFrame, sizes: list[int]) -> DataFrame:
+    """The windows of each item in its own size, which is the ``rung``-th of ``sizes``."""
     windows = simhash.window_fingerprints(items, sizes, 1).where("start + size <= size(words)")
     rung = (F.array_position(F.lit(sizes), F.col("size")) - 1).cast("int")
     return windows.withColumn("rung", rung).selectExpr(
-        "item", "size(words) AS length", "size", "rung", "start AS offset", "fingerprints[rung] AS fingerprint"
+        "item", "size(words) AS length", "size", "rung", "start AS offset", "fingerprints[rung] AS item_fingerprint"
     )
 
 
-def _probe(windows: DataFrame, fingerprints: DataFrame, radius: int) -> DataFrame:
+def _document_keys(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
+    """A row for each window and each table of the multi-index for its size."""
+    tables = F.explode(F.lit(list(range(len(sizes) * simhash.BLOCKS))))
+    probes = simhash.window_fingerprints(texts, sizes, stride).withColumn("table", tables)
+    chosen = probes.withColumn("fingerprint", F.expr(f"fingerprints[table div {simhash.BLOCKS}]"))
+    return chosen.withColumn("block_key", simhash.block_key(F.col("fingerprint"), F.col("table")))
+
+
+def _probe(probes: DataFrame, fingerprints: DataFrame, radius: int) -> DataFrame:
     """Pair the documents' windows with all item fingerprints within the radius, and line the items up with them."""
-    exact_keys = F.array(*simhash.block_keys(F.col("fingerprint"), F.col("size")))
+    exact_key = simhash.block_key(F.col("item_fingerprint"), F.col("rung") * simhash.BLOCKS + F.col("block"))
     index = (
-        fingerprints.withColumn("exact_key", F.explode(exact_keys))
+        fingerprints.withColumn("block", F.explode(F.lit(list(range(simhash.BLOCKS)))))
         .withColumn("error", F.explode(F.lit(simhash.block_errors(radius))))
-        .selectExpr("* EXCEPT (exact_key, error)", "exact_key ^ error AS block_key")
-    )
-    # An inner explode would make the optimizer compute the keys a second time, to test that there are some.
-    near = (
-        windows.withColumn("block_key", F.explode_outer("block_keys"))
-        .join(F.broadcast(index), "block_key")
-        .where(f"bit_count(fingerprints[rung] ^ fingerprint) <= {radius} AND start + size <= size(words)")
+        .withColumn("block_key", exact_key.bitwiseXOR(F.col("error")))
     )
+    close = f"bit_count(fingerprint ^ item_fingerprint) <= {radius} AND start + size <= size(words)"
+    near = probes.join(F.broadcast(index), "block_key").where(close)
     aligned = near.withColumn("start", F.expr("greatest(0, least(start - offset, size(words) - length))"))
     return aligned.selectExpr("key", "item", "start", "slice(words, start + 1, length) AS words")
 

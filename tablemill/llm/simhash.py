@@ -1,7 +1,7 @@
 """SimHash fingerprints of word windows, and multi-index keys for finding those within a Hamming radius."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import batched, combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,49 +9,43 @@ from pyspark.sql import functions as F
 BLOCKS = 4
 BLOCK_BITS = 16
 
-# Votes are counted in the bytes of a signed 64-bit sum, eight bit positions at a time.
+# Votes are counted in the bytes of signed 64-bit sums, eight bit positions at a time.
 MAX_WINDOW_WORDS = 127
-_EACH_BYTE = 0x0101010101010101
+_EACH_BYTE, _EACH_NIBBLE = 0x0101010101010101, 0x1111111111111111
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
     """A row for every ``stride``-th word of the array ``words``, with the windows that begin at this ``start``.
 
-    ``fingerprints`` has one for each of the ascending ``sizes``, and ``block_keys`` has ``BLOCKS`` keys for each
-    of those. A bit of a fingerprint is set if it is set in the hashes of more than half of the window's words.
-    Windows that run past the last word are included, and mean nothing.
+    ``fingerprints`` has one for each of the ascending ``sizes``. A bit of a fingerprint is set if it is set in the
+    hashes of more than half of the window's words. Windows that run past the last word mean nothing.
 
-    The sums are spelled out rather than folded with a lambda, which lets Spark compile them, and a window extends
-    the sums of the next smaller one.
+    The sums are spelled out rather than folded with a lambda, which lets Spark compile them, and each window
+    extends the sums of the next smaller one. Byte i of tally b holds 63, plus the votes for bit 8i + b, less half
+    of the words so far, so its bit 6 tells whether these votes are a majority.
     """
     if sizes[-1] > MAX_WINDOW_WORDS:
         raise ValueError(f"a window can have at most {MAX_WINDOW_WORDS} words")
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - sizes[0], F.lit(0)), F.lit(stride))
     hashed = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    positioned = hashed.withColumn("start", F.explode(starts))
-
-    fingerprints, votes, counted = [], [F.lit(0).cast("bigint")] * 8, 0
-    for size in sizes:
-        votes = [earlier + _votes(range(counted, size), bit) for bit, earlier in enumerate(votes)]
-        fingerprint = F.lit(0).cast("bigint")
-        for bit, tally in enumerate(votes):
-            fingerprint = fingerprint.bitwiseOR(F.shiftleft(_majority(tally, size), bit))
-        fingerprints.append(fingerprint)
-        counted = size
-    keys = [key for size, fingerprint in zip(sizes, fingerprints) for key in block_keys(fingerprint, F.lit(size))]
-    return positioned.select(
-        *rows.columns, "start", F.array(*fingerprints).alias("fingerprints"), F.array(*keys).alias("block_keys")
-    )
-
-
-def block_keys(fingerprint: Column, size: Column) -> list[Column]:
-    """One key per block of a fingerprint: the window size, the block's number and its bits."""
-    return [
-        F.shiftright(fingerprint, BLOCK_BITS * block)
-        .bitwiseAND((1 << BLOCK_BITS) - 1)
-        .bitwiseOR(F.shiftleft(size.cast("bigint") * BLOCKS + block, BLOCK_BITS))
-        for block in range(BLOCKS)
-    ]
+    windows = hashed.withColumn("start", F.explode(starts))
+
+    carried, tallies = windows.columns, [f"{63 * _EACH_BYTE}L"] * 8
+    for counted, size in pairwise([0, *sizes]):
+        quorum = (size // 2 - counted // 2) * _EACH_BYTE
+        updated = [f"({tally} - {quorum}L + {_votes(range(counted, size), bit)})" for bit, tally in enumerate(tallies)]
+        signs = [f"shiftleft(shiftright({tally}, 6) & {_EACH_BYTE}L, {bit})" for bit, tally in enumerate(updated)]
+        tallies = [f"tally_{size}_{bit}" for bit in range(8)]
+        named = [f"{tally} AS {name}" for tally, name in zip(updated, tallies)]
+        windows = windows.selectExpr(*carried, f"{' | '.join(signs)} AS fingerprint_{size}", *named)
+        carried = [*carried, f"fingerprint_{size}"]
+    return windows.select(*rows.columns, "start", F.array(*carried[-len(sizes) :]).alias("fingerprints"))
+
+
+def block_key(fingerprint: Column, table: Column) -> Column:
+    """The key of a fingerprint in a numbered table of the multi-index. Table t looks at block t mod ``BLOCKS``."""
+    block = F.call_function("shiftright", fingerprint, table.bitwiseAND(BLOCKS - 1) * BLOCK_BITS)
+    return F.shiftleft(table.cast("bigint"), BLOCK_BITS).bitwiseOR(block.bitwiseAND((1 << BLOCK_BITS) - 1))
 
 
 def block_errors(radius: int) -> list[int]:
@@ -63,13 +57,14 @@ def block_errors(radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for count in counts for bits in combinations(range(BLOCK_BITS), count)]
 
 
-def _votes(offsets: range, bit: int) -> Column:
-    """In each byte, how many of the words at these offsets have ``bit`` set in that byte of their hash."""
-    hashes = [f"coalesce(get(hashes, start + {offset}), 0L)" for offset in offsets]
-    return F.expr(" + ".join(f"(shiftright({value}, {bit}) & {_EACH_BYTE}L)" for value in hashes))
+def _votes(offsets: range, bit: int) -> str:
+    """SQL that counts, in each byte, the words at these offsets whose hash has ``bit`` set in that byte.
 
-
-def _majority(votes: Column, voters: int) -> Column:
-    """In each byte, 1 if its count exceeds half of the voters. Adding what such a count lacks of 64 carries a bit."""
-    raised = votes.bitwiseAND(63 * _EACH_BYTE) + (63 - voters // 2) * _EACH_BYTE
-    return F.shiftright(raised.bitwiseOR(votes), 6).bitwiseAND(_EACH_BYTE)
+    Seven words at a time are summed in half bytes, and Spark shares such a sum between two values of ``bit``.
+    """
+    upper, shift = divmod(bit, 4)
+    sums = [
+        " + ".join(f"(shiftright(coalesce(get(hashes, start + {at}), 0L), {shift}) & {_EACH_NIBBLE}L)" for at in group)
+        for group in batched(offsets, 7)
+    ]
+    return " + ".join(f"(shiftright({total}, {4 * upper}) & {15 * _EACH_BYTE}L)" for total in sums)
