@@ -203,10 +203,12 @@ def _find_repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
         rows = pa.concat_tables([unfinished, pa.table(batch).cast(_EXCERPTS)]).combine_chunks()
         buckets, contents = rows["bucket"].to_numpy(), rows["content"]
         same_content = np.append(False, pc.equal(contents[1:], contents[:-1]).fill_null(False).to_numpy())
-        repeated = same_content & ~run_starts(buckets) | contents.is_null().to_numpy()
-        yield from rows.select(_SPANS.names).filter(repeated).to_batches()
-        yield from _sort_suffixes(rows.filter(~repeated & (buckets != buckets[-1])), window)
-        unfinished = rows.filter(~repeated & (buckets == buckets[-1]))
+        twin, known = same_content & ~run_starts(buckets), contents.is_null().to_numpy()
+        # A repeated input row can send the same excerpt twice, and that is no repeat within the corpus.
+        elsewhere = np.any([run_starts(rows[name].to_numpy()) for name in (*_DOCUMENT, "start")], axis=0)
+        yield from rows.select(_SPANS.names).filter(twin & elsewhere | known).to_batches()
+        yield from _sort_suffixes(rows.filter(~(twin | known) & (buckets != buckets[-1])), window)
+        unfinished = rows.filter(~(twin | known) & (buckets == buckets[-1]))
     yield from _sort_suffixes(unfinished, window)
 
 
