@@ -42,6 +42,9 @@ GRANT = (
     r"|licenses this file to you under|modify it under|is subject to the terms of|spdx license identifier"
 )
 
+# These names have other meanings, so they count only beside the word "license" or in the place of a licence.
+_SHORT_NAME = "{0} license|(?:under|under the|identifier|or) {0}"
+
 _GNU_VERSIONS = {"GPL": ("2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("3.0",)}
 _CC_TERMS = {
     "BY": "permissive",
@@ -56,9 +59,7 @@ _CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 def _license_names() -> dict[str, tuple[str, str]]:
     names = {
-        "MIT": ("mit", "permissive"),
-        "ISC": ("isc", "permissive"),
-        "Zlib": ("zlib", "permissive"),
+        **{name: (_SHORT_NAME.format(name.lower()), "permissive") for name in ("MIT", "ISC", "Zlib")},
         "Apache-2.0": ("apache 2", "permissive"),
         "BSD-2-Clause": ("bsd 2 clause|2 clause bsd|simplified bsd", "permissive"),
         "BSD-3-Clause": ("bsd 3 clause|3 clause bsd|(?:new|modified) bsd", "permissive"),
