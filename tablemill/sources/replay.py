@@ -2,7 +2,9 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablemill.operators.relational import lookup
 from tablemill.sources.batches import AppendTable
@@ -17,17 +19,39 @@ def replay(
 ) -> DataFrame:
     """The rows of a table that satisfy ``where``, as a stream of about ``batches`` batches.
 
-    A batch is made of whole files, so a table of several files is read in place. One that starts out with
-    too few is cut into pieces under ``output_dir``, each file once, so a resumed job sees no row again.
+    A job that resumes in the same ``output_dir`` gets the rows of the files added since, and no others. If a file
+    that it has been given was changed or removed, its old rows cannot be told from new ones, and this raises.
+
+    A batch is made of whole files, so a table of several files is read in place. One that starts out with too few
+    is cut into pieces under ``output_dir``, each file once. The rows are the same either way.
     """
     path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
+    columns = StructType.fromDDL(SCHEMAS[name]).names
+    _register_files(spark, path, name, output_dir)
     pieces = AppendTable(spark, f"{output_dir}/replayed_{name}", f"{SCHEMAS[name]}, source_file string")
     if pieces.batches() or len(table.inputFiles()) < DEFAULT_BATCHES:
-        sourced = table.selectExpr("*", "_metadata.file_name AS source_file").where(where)
+        sourced = table.select("*", _source_file(name)).where(where).select(*columns, "source_file")
         uncut = lookup(sourced, pieces.read().select("source_file").distinct(), "source_file", "left_anti")
         if (count := uncut.count()) or not pieces.batches():
             pieces.write(pieces.next_batch(), uncut, maxRecordsPerFile=math.ceil(count / batches))
         path, table = pieces.path, pieces.read()
     files_per_batch = max(1, len(table.inputFiles()) // batches)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", path == pieces.path).parquet(path).where(where)
+    return reader.option("recursiveFileLookup", path == pieces.path).parquet(path).where(where).select(*columns)
+
+
+def _source_file(name: str) -> Column:
+    """The path of a row's file from the table's own name on. Files in different partitions may share a base name."""
+    return F.regexp_extract("_metadata.file_path", rf"/({name}\.parquet(?:/.*|$))", 1).alias("source_file")
+
+
+def _register_files(spark: SparkSession, path: str, name: str, output_dir: str) -> None:
+    """Check that the files of earlier runs are as they were, and record the new ones. Only listings are read."""
+    register = AppendTable(spark, f"{output_dir}/files_of_{name}", "source_file string, size bigint, modified timestamp")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    present = files.select(_source_file(name), "length", "modificationTime").toDF("source_file", "size", "modified")
+    if register.batches():
+        if altered := register.read().subtract(present).first():
+            raise ValueError(f"{altered.source_file} was changed or removed after it was streamed; use a new output folder")
+        present = present.subtract(register.read())
+    register.write(register.next_batch(), present)
