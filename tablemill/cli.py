@@ -7,10 +7,11 @@ DataFrame. Its docstring is its help, its required parameters are arguments and
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,9 @@ from tablemill.session import build_session
 from tablemill.sources.tables import save_table
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
-    modules = [
+def jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of the given modules by name, or without any, those of all plans and streams."""
+    modules = modules or [
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
@@ -37,11 +38,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="tablemill", description="Run a Spark job and show or save its result.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -52,9 +53,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tablemill").setLevel(logging.INFO)
     job, path, shown = options.pop("job"), options.pop("save"), options.pop("show")
     result = job(build_session(), **options)
     if path is not None:

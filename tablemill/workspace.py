@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -27,8 +28,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses. It is logged, so that what is stored there can be found."""
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    logging.getLogger(__name__).info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
