@@ -1,4 +1,4 @@
-"""Tail probabilities for significance tests. They are evaluated per coefficient, never per row.
+"""Tail probabilities for significance tests. They are evaluated per coefficient or pair, never per row.
 
 Both tails are values of the regularised incomplete beta function, taken from the continued fraction of
 DiDonato and Morris (ACM TOMS 18, 1992), which stays accurate at trillions of degrees of freedom.
@@ -7,21 +7,27 @@ DiDonato and Morris (ACM TOMS 18, 1992), which stays accurate at trillions of de
 import math
 from itertools import count
 
+import numpy as np
+
 SMALLEST_PROBABILITY = 1e-300
 
+Numbers = float | np.ndarray
+
 
-def f_tail(f: float, numerator_df: float, denominator_df: float) -> float:
-    """The probability that an F-distributed variable exceeds ``f``."""
-    if f <= 0:
-        return 1.0
-    if math.isinf(f):
-        return 0.0
-    a, b, odds = denominator_df / 2, numerator_df / 2, numerator_df * f / denominator_df
-    tail = _beta_below(a, b, odds) if f > 1 else 1 - _beta_below(b, a, 1 / odds)
-    return tail if tail >= SMALLEST_PROBABILITY else 0.0
+def f_tail(f: Numbers, numerator_df: Numbers, denominator_df: Numbers) -> Numbers:
+    """The probability that an F-distributed variable exceeds ``f``, for one value or an array of them."""
+    f, a, b = np.broadcast_arrays(np.asarray(f, float), denominator_df / 2, numerator_df / 2)
+    with np.errstate(over="ignore", divide="ignore"):
+        odds = b * f / a
+        above, below = (f > 1) & np.isfinite(odds), (0 < f) & (f <= 1) & np.isfinite(1 / odds)
+    tail = np.where(f > 1, 0.0, 1.0)
+    tail[above] = _beta_below(a[above], b[above], odds[above])
+    tail[below] = 1 - _beta_below(b[below], a[below], 1 / odds[below])
+    tail[tail < SMALLEST_PROBABILITY] = 0
+    return tail if tail.ndim else float(tail)
 
 
-def t_two_sided(t: float, df: float) -> float:
+def t_two_sided(t: Numbers, df: Numbers) -> Numbers:
     """The probability that Student's t lies further from 0 than ``t``."""
     return f_tail(t * t, 1, df)
 
@@ -32,8 +38,10 @@ def t_critical(alpha: float, df: float) -> float:
     low, high = 0.0, 1.0
     while t_two_sided(high, df) > alpha:
         low, high = high, 2 * high
-    while low < (middle := (low + high) / 2) < high:
-        low, high = (middle, high) if t_two_sided(middle, df) > alpha else (low, middle)
+    while high - low > math.ulp(high):
+        steps = np.linspace(low, high, 257)
+        inside = int(np.count_nonzero(t_two_sided(steps[1:-1], df) > alpha))
+        low, high = steps[inside : inside + 2].tolist()
     return high
 
 
@@ -43,25 +51,28 @@ def check_alpha(alpha: float) -> None:
         raise ValueError(f"alpha must lie strictly between 0 and 1, not {alpha}")
 
 
-def _beta_below(a: float, b: float, odds: float) -> float:
+def _beta_below(a: np.ndarray, b: np.ndarray, odds: np.ndarray) -> np.ndarray:
     """P(Beta(a, b) < x) at ``x = 1 / (1 + odds)``, for x at or below the distribution's mean."""
-    if math.isinf(odds):
-        return 0.0
+    shapes, which = np.unique(a + 1j * b, return_inverse=True)
+    log_betas = np.array([_log_beta(shape.real, shape.imag) for shape in shapes])[which]
+    result = np.exp(-a * np.log1p(odds) - b * np.log1p(1 / odds) - log_betas)
+
     x, y = 1 / (1 + odds), odds / (1 + odds)
     offset = a * y - b * x + 1
-    fraction = upper = a * offset / (a + 1)
-    lower = 0.0
+    upper, lower, pending = a * offset / (a + 1), np.zeros(len(a)), np.arange(len(a))
+    result /= upper
     for m in count(1):
+        if not len(pending):
+            return result
         span = a + 2 * m - 1
         partial = m * (b - m) * x / span
         numerator = (a + m - 1) * (a + b + m - 1) * partial * x / span
         denominator = m + partial + (a + m) * (offset + m * (1 + y)) / (span + 2)
         lower = 1 / (denominator + numerator * lower)
         upper = denominator + numerator / upper
-        fraction *= upper * lower
-        if not abs(upper * lower - 1) > 1e-15:
-            break
-    return math.exp(-a * math.log1p(odds) - b * math.log1p(1 / odds) - _log_beta(a, b)) / fraction
+        result[pending] /= upper * lower
+        moving = np.abs(upper * lower - 1) > 1e-15
+        pending, a, b, x, y, offset, upper, lower = (values[moving] for values in (pending, a, b, x, y, offset, upper, lower))
 
 
 def _log_beta(a: float, b: float) -> float:

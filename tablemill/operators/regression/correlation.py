@@ -1,8 +1,6 @@
 """Pearson correlation with its significance, for every ordered pair of columns."""
 
-import math
 from collections.abc import Iterator, Sequence
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import quoted
 from tablemill.functions.distributions import t_two_sided
 from tablemill.operators.regression.moments import design_moments
-from tablemill.sources.tables import from_rows
+from tablemill.sources.tables import from_matrices
 
 MIN_ROWS = 3
 MIN_DEVIATION = 1e-8
@@ -44,8 +42,8 @@ def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts, squares, products = np.zeros((3, len(columns), len(columns)))
     for a, b, *sums in pooled.collect():
         counts[a, b], squares[a, b], products[a, b] = sums
-    pairs = _correlate(columns, counts, squares, products)
-    return from_rows(rows.sparkSession, pairs, "column_a string, column_b string, n bigint, r double, p_value double")
+    r, p_values = _correlate(counts, squares, products)
+    return from_matrices(rows.sparkSession, "column", columns, n=counts.astype(np.int64), r=r, p_value=p_values)
 
 
 def pearson_design(rows: DataFrame, features: Sequence[str], label: str, intercept: bool = True) -> DataFrame:
@@ -53,27 +51,25 @@ def pearson_design(rows: DataFrame, features: Sequence[str], label: str, interce
     design, moments, _ = design_moments(rows, features, label, intercept)
     products = np.pad(moments.scatter[:-1, :-1], (int(intercept), 0))
     squares = np.broadcast_to(np.diag(products)[:, None], products.shape)
-    pairs = _correlate(design.terms, np.full(products.shape, moments.n), squares, products)
-    schema = "term_a string, term_b string, n bigint, r double, p_value double"
-    return from_rows(rows.sparkSession, pairs, schema).drop("n")
-
-
-def _correlate(
-    names: Sequence[str], counts: np.ndarray, squares: np.ndarray, products: np.ndarray
-) -> Iterator[tuple]:
-    """``squares[a, b]`` is the centred sum of squares of column a over the rows that it shares with b."""
-    for (a, name_a), (b, name_b) in product(enumerate(names), repeat=2):
-        n, spreads = int(counts[a, b]), (squares[a, b], squares[b, a])
-        if a == b:
-            yield name_a, name_b, n, 1.0, None
-        elif n < MIN_ROWS or min(spreads) <= (n - 1) * MIN_DEVIATION**2:
-            yield name_a, name_b, n, None, None
-        else:
-            r = products[min(a, b), max(a, b)] / math.prod(map(math.sqrt, spreads))
-            if abs(r) > 1 - 1e-15:
-                yield name_a, name_b, n, math.copysign(1.0, r), 0.0
-            else:
-                yield name_a, name_b, n, r, t_two_sided(r * math.sqrt((n - 2) / (1 - r * r)), n - 2)
+    r, p_values = _correlate(np.full(products.shape, float(moments.n)), squares, products)
+    return from_matrices(rows.sparkSession, "term", design.terms, r=r, p_value=p_values)
+
+
+def _correlate(counts: np.ndarray, squares: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matrices of r and of its p-value, with NaN where they are undefined.
+
+    ``squares[a, b]`` is the centred sum of squares of column a over the rows that it shares with b.
+    """
+    varies = np.minimum(squares, squares.T) > (counts - 1) * MIN_DEVIATION**2
+    a, b = np.nonzero(np.triu((counts >= MIN_ROWS) & varies, 1))
+    found = products[a, b] / (np.sqrt(squares[a, b]) * np.sqrt(squares[b, a]))
+    found, df = np.where(np.abs(found) > 1 - 1e-15, np.sign(found), found), counts[a, b] - 2
+    r, p_values = np.full((2, *counts.shape), np.nan)
+    np.fill_diagonal(r, 1)
+    r[a, b] = r[b, a] = found
+    with np.errstate(divide="ignore"):
+        p_values[a, b] = p_values[b, a] = t_two_sided(found * np.sqrt(df / (1 - found * found)), df)
+    return r, p_values
 
 
 def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column, quoted
 from tablemill.functions.numbers import is_finite_sql
+from tablemill.sources.tables import from_rows
 
 INTERCEPT = "Intercept"
 
@@ -24,6 +25,14 @@ def is_complete(rows: DataFrame, names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(tests) or "true")
 
 
+def level_counts(rows: DataFrame, texts: Sequence[str], complete: Column) -> DataFrame:
+    """For every value of the text columns: ``column_name``, ``level``, its ``row_count`` and its ``complete_rows``."""
+    names, values = F.lit(list(texts)).cast("array<string>"), F.array(*map(column, texts)).cast("array<string>")
+    entries = rows.select(complete.alias("complete"), F.explode(F.map_from_arrays(names, values)).alias("column_name", "level"))
+    levels = entries.where("level IS NOT NULL").groupBy("column_name", "level")
+    return levels.agg(F.count("*").alias("row_count"), F.count_if("complete").alias("complete_rows"))
+
+
 @dataclass(frozen=True)
 class Design:
     """A numeric feature is one term. A text feature has ``levels``, and each but the first is a 0/1 term."""
@@ -32,6 +41,15 @@ class Design:
     levels: Mapping[str, Sequence[str]]
     intercept: bool = True
 
+    @classmethod
+    def learn(cls, rows: DataFrame, features: Sequence[str], label: str, intercept: bool = True) -> "Design":
+        """The design that a fit would use, without fitting: the levels are the values in the complete rows."""
+        complete = is_complete(rows, [*features, label])
+        levels = {name: [] for name in features if dict(rows.dtypes)[name] == "string"}
+        for name, level, *_ in sorted(level_counts(rows.where(complete), list(levels), F.lit(True)).collect()):
+            levels[name].append(level)
+        return cls(list(features), levels, intercept)
+
     @property
     def sources(self) -> list[tuple[str, str | None]]:
         """The feature behind each term after the intercept, and its level if it has one."""
@@ -49,9 +67,14 @@ class Design:
 
     def vector(self) -> Column:
         """The values of all terms for a row, as an array of doubles."""
-        values = [column(name) if level is None else column(name) == level for name, level in self.sources]
-        constant = [F.lit(1.0)] if self.intercept else []
-        return F.array(*constant, *[value.cast("double") for value in values])
+        parts = [F.array(F.lit(1.0))] if self.intercept else []
+        for name in self.features:
+            if name in self.levels:
+                dummies = F.lit(list(self.levels[name][1:])).cast("array<string>")
+                parts.append(F.transform(dummies, lambda level: (column(name) == level).cast("double")))
+            else:
+                parts.append(F.array(column(name).cast("double")))
+        return F.concat(*parts)
 
     def weighted_sum(self, weights: Sequence[float]) -> Column:
         """The sum of a row's terms times ``weights``; null if the row has a level that the design lacks."""
@@ -67,10 +90,12 @@ class Design:
                 total += column(name).cast("double") * by_source[name, None]
         return total
 
+    def level_table(self, spark: SparkSession) -> DataFrame:
+        """Rows ``(column_name, position, level)``. The level at position 0 is the one without a term."""
+        entries = [(name, *entry) for name, levels in self.levels.items() for entry in enumerate(levels)]
+        return from_rows(spark, entries, "column_name string, position int, level string")
+
     def unseen_levels(self, rows: DataFrame) -> DataFrame:
         """Rows ``(column_name, level, row_count)`` for the text values in ``rows`` that the design lacks."""
-        unseen = [F.when(~column(name).isin(list(known)), column(name)) for name, known in self.levels.items()]
-        names = F.lit(list(self.levels)).cast("array<string>")
-        by_column = F.map_from_arrays(names, F.array(*unseen).cast("array<string>"))
-        values = rows.select(F.explode(by_column).alias("column_name", "level")).where("level IS NOT NULL")
-        return values.groupBy("column_name", "level").agg(F.count("*").alias("row_count"))
+        present = level_counts(rows, list(self.levels), F.lit(True)).drop("complete_rows")
+        return present.join(self.level_table(rows.sparkSession), ["column_name", "level"], "left_anti")

@@ -4,7 +4,6 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +14,8 @@ from tablemill.functions.columns import column, quoted
 from tablemill.functions.distributions import check_alpha, f_tail, t_critical, t_two_sided
 from tablemill.operators.regression.design import Design, is_complete
 from tablemill.operators.regression.moments import Moments, design_moments, moment_aggregates
-from tablemill.operators.regression.solve import Solution, solve
-from tablemill.sources.tables import from_rows
+from tablemill.operators.regression.solve import MIN_TOTAL_SQUARES, Solution, solve
+from tablemill.sources.tables import from_matrices, from_rows
 
 DEFAULT_ALPHA = 0.05
 
@@ -75,6 +74,30 @@ class LinearModel:
         fitted = complete.withColumn("fitted", self.design.weighted_sum(self.solution.coefficients.tolist()))
         return fitted.withColumn("residual", column(self.label).cast("double") - F.col("fitted"))
 
+    def errors(self, rows: DataFrame) -> DataFrame:
+        """Score labelled rows: add ``status`` ('incomplete', 'unseen_level' or 'ok'), ``prediction`` and ``error``."""
+        complete = is_complete(rows, [*self.design.features, self.label])
+        return self.predict(rows).withColumns(
+            {
+                "status": F.when(complete, F.col("status")).otherwise("incomplete"),
+                "error": F.when(complete, column(self.label).cast("double") - F.col("prediction")),
+            }
+        )
+
+    def accuracy(self, errors: DataFrame) -> DataFrame:
+        """One row on the result of ``errors``. R² compares with the mean label of the scored rows themselves."""
+        label = f"if(status = 'ok', double({quoted(self.label)}), NULL)"
+        sse, sst = "sum(error * error)", f"(var_pop({label}) * count(error))"
+        return errors.selectExpr(
+            f"{self.solution.n}L AS fitted_rows",
+            "count_if(status = 'incomplete') AS incomplete_rows",
+            "count_if(status = 'unseen_level') AS unseen_rows",
+            "count(error) AS scored_rows",
+            "avg(error) AS mean_error",
+            "sqrt(avg(error * error)) AS rmse",
+            f"if({sst} > {MIN_TOTAL_SQUARES}D, 1 - {sse} / {sst}, NULL) AS r2",
+        )
+
     def summary(
         self, spark: SparkSession, alpha: float = DEFAULT_ALPHA, repeating: Sequence[str] = ()
     ) -> DataFrame:
@@ -87,10 +110,12 @@ class LinearModel:
         if fit.df_error > 0:
             reach = t_critical(alpha, fit.df_error)
             overall = [self._overall()[name] for name in repeating]
-            for term, value, error in zip(self.design.terms, fit.coefficients, fit.standard_errors):
-                test = (value / error, t_two_sided(value / error, fit.df_error)) if error else (None, None)
+            errors = fit.standard_errors
+            t_values = fit.coefficients / np.where(errors, errors, np.inf)
+            tests = zip(t_values, t_two_sided(t_values, fit.df_error))
+            for term, value, error, test in zip(self.design.terms, fit.coefficients, errors, tests):
                 interval = (value - reach * error, value + reach * error)
-                lines.append((term, value, error, *test, *interval, *overall))
+                lines.append((term, value, error, *(test if error else (None, None)), *interval, *overall))
         columns = [_SUMMARY, *[f"{name} {_STATISTIC_TYPES[name]}" for name in repeating]]
         return from_rows(spark, lines, ", ".join(columns))
 
@@ -101,9 +126,9 @@ class LinearModel:
 
     def covariance(self, spark: SparkSession) -> DataFrame:
         """The covariance of the coefficients of every ordered pair of terms."""
-        values = self.solution.covariance.ravel() if self.solution.df_error > 0 else []
-        entries = [(*pair, value) for pair, value in zip(product(self.design.terms, repeat=2), values)]
-        return from_rows(spark, entries, "term_a string, term_b string, covariance double")
+        if self.solution.df_error <= 0:
+            return from_rows(spark, [], "term_a string, term_b string, covariance double")
+        return from_matrices(spark, "term", self.design.terms, covariance=self.solution.covariance)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a line of JSON, on any file system that Spark can write to."""

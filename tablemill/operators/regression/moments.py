@@ -5,15 +5,14 @@ from dataclasses import dataclass
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import quoted
 from tablemill.operators.regression.design import Design, is_complete
 
-# The matrices of a model grow with the square of its terms, so a text column of ids is refused.
-MAX_LEVELS = 1_000
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -47,55 +46,70 @@ def design_moments(
 ) -> tuple[Design, Moments, int]:
     """In one pass: the design, the moments of its terms followed by the label, and the incomplete rows.
 
-    Dummy columns are never built. Within rows that agree on two text features, the dummies of both are
-    constant, so their moments follow from the numeric moments of each such cell.
+    Dummy columns are never built. Their moments follow from the numeric moments of each level and the number of
+    rows with each pair of levels, so Spark returns no more values than the model's own matrix has.
     """
     complete, types = is_complete(rows, [*features, label]), dict(rows.dtypes)
     texts = [name for name in features if types[name] == "string"]
     numbers = [name for name in features if name not in texts] + [label]
-    pairings = list(combinations(texts, 2)) or [tuple(texts)]
-    cells, removed = _aggregate_cells(rows, pairings, numbers, complete)
+    groupings = [*combinations(texts, 1), *combinations(texts, 2)] or [()]
+    cells, removed = _aggregate_cells(rows, groupings, numbers, complete)
 
-    levels = {name: sorted({values[name] for _, values, _ in cells if name in values}) for name in texts}
-    if sum(map(len, levels.values())) > MAX_LEVELS:
-        raise ValueError(f"the text features {texts} have more than {MAX_LEVELS} levels")
-    design = Design(list(features), levels, intercept)
+    design = Design(list(features), {name: sorted(cells[name,]["first"].to_pylist()) for name in texts}, intercept)
     sources = [*design.sources, (label, None)]
     numeric = [position for position, (_, level) in enumerate(sources) if level is None]
+    pooled = _pool(cells[groupings[0]], len(numbers))
+
+    # The first level of each text feature has no term. Its entries go to a spare last row and column.
+    position_of = {source: position for position, source in enumerate(sources)}
+    means, scatter = np.zeros(len(sources) + 1), np.zeros((len(sources) + 1,) * 2)
+
+    def positions(name: str, levels: pa.ChunkedArray) -> np.ndarray:
+        known = design.levels[name]
+        places = pc.index_in(levels, pa.array(known, pa.string())).to_numpy()
+        return np.array([position_of.get((name, level), -1) for level in known], int)[places]
+
+    for names in filter(None, groupings):
+        counts, first = cells[names]["n"].to_numpy(), positions(names[0], cells[names]["first"])
+        second = positions(names[1], cells[names]["second"]) if names[1:] else first
+        scatter[first, second] = scatter[second, first] = counts
+        if not names[1:]:
+            means[first] = counts / max(pooled.n, 1)
+            products = counts[:, None] * (_matrix(cells[names]["means"], len(numbers)) - pooled.means)
+            scatter[np.ix_(first, numeric)], scatter[np.ix_(numeric, first)] = products, products.T
+    scatter -= pooled.n * np.outer(means, means)
+    means[numeric], scatter[np.ix_(numeric, numeric)] = pooled.means, pooled.scatter
+    return design, Moments(pooled.n, means[:-1], scatter[:-1, :-1]), removed
+
+
+def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
+
 
-    n, means, scatter = 0, np.zeros(len(sources)), np.zeros((len(sources), len(sources)))
-    for pairing in pairings if cells else ():
-        own = [(values, moments) for source, values, moments in cells if source == pairing]
-        dummies = [position for position, (name, _) in enumerate(sources) if name in pairing]
-        counts = np.array([moments.n for _, moments in own])
-        centres = np.array(
-            [[*cell.means, *(values[sources[i][0]] == sources[i][1] for i in dummies)] for values, cell in own]
-        )
-        n, covered = int(counts.sum()), numeric + dummies
-        means[covered] = counts @ centres / n
-        deviations = centres - means[covered]
-        scatter[np.ix_(covered, covered)] = deviations.T @ (counts[:, None] * deviations)
-        scatter[np.ix_(numeric, numeric)] += sum(moments.scatter for _, moments in own)
-    return design, Moments(n, means, scatter), removed
+def _pool(cells: pa.Table, size: int) -> Moments:
+    """The moments of all rows, from the ``moment_aggregates`` of cells that divide them."""
+    counts, centres = cells["n"].to_numpy(), _matrix(cells["means"], size)
+    shares = counts / max(counts.sum(), 1)
+    covariances = shares @ _matrix(cells["covariances"], size * (size + 1) // 2)
+    within = Moments.unpack(int(counts.sum()), shares @ centres, covariances)
+    deviations = centres - within.means
+    return Moments(within.n, within.means, within.scatter + deviations.T @ (counts[:, None] * deviations))
 
 
 def _aggregate_cells(
-    rows: DataFrame, pairings: Sequence[tuple[str, ...]], numbers: Sequence[str], complete: Column
-) -> tuple[list[tuple[tuple[str, ...], dict[str, str], Moments]], int]:
-    """The pairing, text values and numeric moments of every cell, and the number of incomplete rows."""
+    rows: DataFrame, groupings: Sequence[tuple[str, ...]], numbers: Sequence[str], complete: Column
+) -> tuple[dict[tuple[str, ...], pa.Table], int]:
+    """The cells of each grouping by up to two text features, and the number of incomplete rows."""
     keys = []
-    for number, pairing in enumerate(pairings):
-        first, second = [f"if(_complete, {quoted(name)}, NULL)" for name in pairing] + ["''"] * (2 - len(pairing))
-        keys.append(f"{number}, {first}, {second}")
+    for number, names in enumerate(groupings):
+        levels = [f"if(_complete, {quoted(name)}, NULL)" for name in names] + ["string(NULL)"] * (2 - len(names))
+        keys.append(", ".join([str(number), *levels]))
     keyed = rows.withColumn("_complete", complete).selectExpr(
-        "*", f"stack({len(keys)}, {', '.join(keys)}) AS (_pairing, _first, _second)"
+        "*", f"stack({len(keys)}, {', '.join(keys)}) AS (_grouping, _first, _second)"
     )
-    grouped = keyed.groupBy("_complete", "_pairing", "_first", "_second").agg(*moment_aggregates(numbers))
-    # More cells than this can only come from more levels than are allowed, which the caller then finds.
-    collected = grouped.limit(MAX_LEVELS**2).collect()
-    cells = [
-        (pairings[pairing], dict(zip(pairings[pairing], (first, second))), Moments.unpack(*aggregates))
-        for is_whole, pairing, first, second, *aggregates in collected
-        if is_whole
-    ]
-    return cells, max((cell.n for cell in collected if not cell["_complete"]), default=0)
+    grouped = keyed.groupBy("_complete", "_grouping", "_first", "_second").agg(*moment_aggregates(numbers))
+    needed = [f"if(_second IS NULL, {name}, NULL) AS {name}" for name in ("means", "covariances")]
+    cells = grouped.selectExpr("_complete", "_grouping", "_first AS first", "_second AS second", "n", *needed).toArrow()
+    whole, incomplete = cells.filter(cells["_complete"]), cells.filter(pc.invert(cells["_complete"]))
+    by_grouping = {names: whole.filter(pc.equal(whole["_grouping"], number)) for number, names in enumerate(groupings)}
+    return by_grouping, max(incomplete["n"].to_pylist(), default=0)

@@ -1,13 +1,17 @@
 """Linear models of graduation rate and enrolment, and correlations between the measures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.distributions import check_alpha
 from tablemill.operators.regression import correlation
-from tablemill.operators.regression.design import is_complete
+from tablemill.operators.regression.design import Design, is_complete, level_counts
 from tablemill.operators.regression.model import DEFAULT_ALPHA, LinearModel, fit_per_group
 from tablemill.plans.colleges.columns import CATEGORIES, MEASURES
+from tablemill.plans.colleges.ingest import load_college_files
+from tablemill.sources.landing import delivered
 from tablemill.sources.tables import read_table, save_table
 from tablemill.workspace import new_folder, run_together
 
@@ -76,7 +80,8 @@ def ols_predict(
 def ols_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the categories that the graduation-rate model cannot score, because no complete college has them."""
     colleges = read_table(spark, data_dir, "colleges")
-    return LinearModel.fit(colleges, FEATURES, LABEL).design.unseen_levels(colleges)
+    levels = level_counts(colleges, CATEGORIES, is_complete(colleges, [*FEATURES, LABEL]))
+    return levels.where("complete_rows = 0").drop("complete_rows")
 
 
 def ols_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +95,47 @@ def ols_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def ols_design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the complete colleges as numeric model input, with an intercept and dummy-coded categories.
 
-    The stored ``model`` keeps the levels behind the dummies and the number of incomplete rows.
+    The ordered ``levels`` behind the dummies are stored for later scoring, and so is the number of ``removed_rows``.
     """
-    colleges = read_table(spark, data_dir, "colleges")
-    model = LinearModel.fit(colleges, FEATURES, LABEL)
-    model.save(spark, f"{output_dir or new_folder(spark, 'model')}/model")
-    return colleges.where(is_complete(colleges, [*FEATURES, LABEL])).select(
-        "row_no", model.design.vector().alias("design"), F.col(LABEL).cast("double").alias("label")
+    colleges, output_dir = read_table(spark, data_dir, "colleges"), output_dir or new_folder(spark, "design")
+    design, complete = Design.learn(colleges, FEATURES, LABEL), is_complete(colleges, [*FEATURES, LABEL])
+    run_together(
+        spark,
+        lambda: save_table(design.level_table(spark), f"{output_dir}/levels"),
+        lambda: save_table(colleges.agg(F.count_if(~complete).alias("removed_rows")), f"{output_dir}/removed_rows"),
+    )
+    label = F.col(LABEL).cast("double").alias("label")
+    return colleges.where(complete).select("row_no", design.vector().alias("design"), label)
+
+
+def ols_holdout_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    features: tuple[str, ...] = (*NUMERIC_FEATURES, "private"),
+    label: str = LABEL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fit a model on the college table, and measure its error on the other colleges delivered as CSV files."""
+    colleges, files = read_table(spark, data_dir, "colleges"), delivered(spark, data_dir, "college")
+    return evaluate_on_files(colleges, files, features, label, output_dir or new_folder(spark, "holdout"))
+
+
+def evaluate_on_files(
+    training: DataFrame, files: DataFrame, features: Sequence[str], label: str, output_dir: str
+) -> DataFrame:
+    """One row on how a model of ``training`` does on the records of college CSV files, which it never saw.
+
+    A record that lacks a value, or has a category that the fit lacks, is counted but not scored. The others are
+    stored in ``scored_records`` with their prediction and error.
+    """
+    model, records = run_together(
+        training.sparkSession,
+        lambda: LinearModel.fit(training, features, label),
+        lambda: load_college_files(files, output_dir),
     )
+    errors = model.errors(records)
+    save_table(errors.where("status = 'ok'").drop("status"), f"{output_dir}/scored_records")
+    return model.accuracy(errors)
 
 
 def ols_no_intercept(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> DataFrame:

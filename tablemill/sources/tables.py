@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -51,6 +52,14 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | Struc
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def from_matrices(spark: SparkSession, label: str, names: Sequence[str], /, **matrices: np.ndarray) -> DataFrame:
+    """Square matrices in long form: ``<label>_a`` and ``<label>_b`` for each pair of names. NaN becomes null."""
+    first, second = np.indices((len(names), len(names))).reshape(2, -1)
+    labels = pa.array(names, pa.string())
+    values = {name: pa.array(matrix.ravel(), from_pandas=True) for name, matrix in matrices.items()}
+    return spark.createDataFrame(pa.table({f"{label}_a": labels.take(first), f"{label}_b": labels.take(second), **values}))
+
+
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Name ``rows`` so that SQL can select from them, and return them."""
     rows.createOrReplaceTempView(name)

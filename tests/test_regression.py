@@ -13,10 +13,11 @@ from tablemill.operators.regression.correlation import pearson_matrix
 from tablemill.operators.regression.model import LinearModel
 from tablemill.plans.colleges import models
 from tablemill.plans.colleges.columns import MEASURES
+from tablemill.plans.colleges.ingest import college_csv_ingest
 from tablemill.sources.tables import from_rows
 from tablemill.streaming.colleges import ols_fit_stream
 from tests.compare import assert_rows, rows_of
-from tests.data import read_rows
+from tests.data import COLLEGE_HEADER, read_rows, write_tables
 
 
 def has(row: dict, names) -> bool:
@@ -240,5 +241,53 @@ def test_strict_scoring_fails_on_an_unseen_level(spark):
 def test_senseless_models_are_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="alpha"):
         models.ols_no_intercept(spark, odd_dir, alpha=0)
-    with pytest.raises(ValueError, match="levels"):
-        LinearModel.fit(spark.range(1500).selectExpr("string(id) AS name", "id AS y"), ["name"], "y")
+
+
+def test_every_job_handles_fifteen_hundred_districts(spark, tmp_path):
+    random = np.random.default_rng(0)
+    colleges = [
+        {"row_no": n, "private": "ABC"[random.integers(3)], "district": f"d{n % 1500}", "grad_rate": values[0] + n % 7}
+        | dict(zip(models.NUMERIC_FEATURES, values))
+        for n, values in enumerate(random.integers(0, 100, (3300, 4)).tolist())
+    ]
+    folder = write_tables(tmp_path, colleges=[*colleges, {**colleges[0], "row_no": -1, "district": "new", "grad_rate": None}])
+    fit = DirectFit(colleges, models.FEATURES, "grad_rate")
+
+    def matrix(table, value: str) -> np.ndarray:
+        return table.toArrow().to_pandas().pivot(index="term_a", columns="term_b", values=value).loc[fit.terms, fit.terms]
+
+    fitted = list(enumerate((fit.x @ fit.b).tolist()))
+    assert_rows(models.ols_summary(spark, folder), fit.summary(), 1e-7)
+    assert models.ols_model_statistics(spark, folder).first().r2 == pytest.approx(fit.r2)
+    assert_rows(models.ols_predict(spark, folder).drop("status"), [*fitted, (-1, None)])
+    assert_rows(models.ols_residuals(spark, folder).select("row_no", "fitted"), fitted)
+    assert_rows(models.ols_unseen_levels(spark, folder), [("district", "new", 1)])
+    encoded = models.ols_design_matrix(spark, folder).toArrow().sort_by("row_no")["design"]
+    assert np.array_equal(np.stack(encoded.to_numpy()), fit.x)
+    assert np.allclose(matrix(models.ols_covariance(spark, folder), "covariance"), fit.covariance)
+    with np.errstate(invalid="ignore"):
+        expected = np.corrcoef(fit.x.T)
+    np.fill_diagonal(expected, 1)
+    assert np.allclose(matrix(models.pearson_design(spark, folder), "r"), expected, equal_nan=True)
+
+
+def test_holdout_records_are_scored_by_a_model_that_never_saw_them(spark, folder, colleges):
+    fit = DirectFit(colleges, (*models.NUMERIC_FEATURES, "private"), "grad_rate")
+    records = [row.asDict() for row in college_csv_ingest(spark, folder).collect()]
+    complete = [row for row in records if has(row, [*fit.features, "grad_rate"])]
+    scored = [row for row in complete if row["private"] in fit.levels["private"]]
+    labels = np.array([row["grad_rate"] for row in scored])
+    errors = labels - np.array([list(fit.encode(row).values()) for row in scored], float) @ fit.b
+    counts = (fit.n, len(records) - len(complete), len(complete) - len(scored), len(scored))
+    measures = (errors.mean(), math.sqrt((errors**2).mean()), 1 - (errors**2).mean() / labels.var())
+    assert_rows(models.ols_holdout_evaluation(spark, folder), [(*counts, *measures)])
+
+
+def test_holdout_counts_what_it_cannot_score(spark, empty_dir, tmp_path):
+    training = from_rows(spark, [("Yes", 60), ("Yes", 80), ("No", 50)], "private string, grad_rate int")
+    lines = [f"C,{kind}{',1' * 12},{rate}" for kind, rate in [("Yes", 73), ("No", 49), ("yes", 1), ("yes", ""), ("", 1)]]
+    files = from_rows(spark, [(1, "\n".join([COLLEGE_HEADER, *lines]))], "file_id bigint, body string")
+    result = models.evaluate_on_files(training, files, ["private"], "grad_rate", str(tmp_path))
+    assert_rows(result, [(3, 2, 1, 2, 1.0, math.sqrt(5), 1 - 10 / 288)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/scored_records").select("prediction", "error"), [(70.0, 3.0), (50.0, -1.0)])
+    assert_rows(models.ols_holdout_evaluation(spark, empty_dir), [(0, 0, 0, 0, None, None, None)])
