@@ -8,9 +8,11 @@ Otherwise the index is inverted, with one region per feature, and searched in tw
 2. Features are ordered from rare to common. Two vectors whose first shared feature is f score exactly the
    product of their tails from f on, which is at most the product of the tails' lengths. So a query asks only
    under the features where its tail is still long enough, and the crowded common features drop out
-   (prefix filtering, after Bayardo et al., WWW 2007, and Anastasiu and Karypis, CIKM 2015).
+   (prefix filtering, after Bayardo et al., WWW 2007, and Anastasiu and Karypis, CIKM 2015). Likewise, a
+   tail is not indexed if it is too short for every query of its feature, and a crowded feature is divided by
+   tail length, so that a query visits only the parts that are long enough for it.
 
-An approximate search is the first pass alone, made as broad as a sample of the queries shows it must be.
+At any size, an approximate search is the first pass alone, made as broad as a sample of the queries shows it must be.
 """
 
 import math
@@ -35,6 +37,7 @@ SEED_SHRINK = 16
 CALIBRATION_QUERIES = 1_000
 # A feature that more than this share of the vectors have makes a crowded region that tells little.
 COMMON_SHARE = 0.05
+MAX_LENGTH_BANDS = 32
 
 _HEAVIEST_FIRST = "sort_array(arrays_zip(weights, features), false).features"
 
@@ -79,10 +82,12 @@ class CosineIndex:
         keyed = queries.select("space", "id").join(self.vectors, ["space", "id"], "left")
         keyed, seen = measure(keyed, count="approx_count_distinct(key)")
         asked = keyed.where("key IS NOT NULL").drop("id").dropDuplicates(["key"])
-        if self.entries.size <= self.search.capacity:
+        if recall < 1:
+            found = self._search_roughly(Sized.of(asked), recall)
+        elif self.entries.size <= self.search.capacity:
             found = self._search_everywhere(Sized(asked, seen["count"], self.entries.size))
         else:
-            found = self._search(Sized.of(asked), recall)
+            found = self._search_exactly(Sized.of(asked))
 
         unrelated = """transform(array_except(lowest_ids, found.id),
             other -> named_struct('rank', 0D, 'id', other, 'cost', 0D))"""
@@ -97,15 +102,16 @@ class CosineIndex:
             )
         )
 
-    def _search(self, probes: Sized, recall: float) -> DataFrame:
+    def _search_exactly(self, probes: Sized) -> DataFrame:
         if self.search.needs_no_regions(self.entries, probes):
             return self._search_everywhere(probes)
-        if recall == 1:
-            return self._search_by_tails(probes)
+        return self._search_by_tails(probes)
+
+    def _search_roughly(self, probes: Sized, recall: float) -> DataFrame:
         found = materialize(self._search_heaviest(self.search, probes.rows, *self._calibrate(probes, recall)))
         # A short list is topped up with unrelated items, which is sound only after an exact search.
         short = found.where(F.size("found") < self.search.k)
-        redone = self._search(Sized.of(probes.rows.join(short, "key", "left_semi")), 1.0)
+        redone = self._search_exactly(Sized.of(probes.rows.join(short, "key", "left_semi")))
         return found.where(F.size("found") == self.search.k).union(redone)
 
     def _search_everywhere(self, probes: Sized) -> DataFrame:
@@ -138,8 +144,8 @@ class CosineIndex:
             )).count"""
         bounded = entries.where("copy = 1").join(limits, "key").selectExpr("*", f"{worth_asking} AS heads")
         asked = _tails(materialize(bounded), "heads", "key", "limit")
-        found = self.search.by_region(_tails(entries, "size(features)", "id"), asked)
-        return self.search.merge(found.where("size(found) > 0"))
+        held, asked = within_reach(_tails(entries, "size(features)", "id"), asked, self.search.capacity)
+        return self.search.merge(self.search.by_region(held, asked).where("size(found) > 0"))
 
     def _calibrate(self, probes: Sized, recall: float) -> tuple[int, list[str]]:
         """From an exact search of a sample: how many features to post, and which common ones can be skipped."""
@@ -156,7 +162,7 @@ class CosineIndex:
         def breadth(other: str) -> str:
             to_meet = f"""array_min(transform(array_intersect(own, {other}), feature ->
                 greatest(array_position(own, feature), array_position({other}, feature))))"""
-            return f"percentile(coalesce({to_meet}, double('inf')), {float(recall)!r}D)"
+            return f"percentile_disc({float(recall)!r}D) WITHIN GROUP (ORDER BY coalesce({to_meet}, double('inf')))"
 
         skipping, plain = pairs.selectExpr(breadth("skipping"), breadth("plain")).first()
         if plain is None:
@@ -164,6 +170,29 @@ class CosineIndex:
         return (math.ceil(skipping), common) if skipping <= 2 * plain else (math.ceil(plain), [])
 
 
+def within_reach(held: DataFrame, asked: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """Drop the indexed tails that no query can use, and divide each region into about one band per shard.
+
+    A query needs an indexed tail whose ``length`` times that of its own reaches its limit.
+    """
+    asked = asked.selectExpr("* EXCEPT (length)", f"greatest(-limit - {4 * TIE_MARGIN}D, 0) / length AS needed")
+    sides = held.selectExpr("region", "size", "NULL AS needed").union(asked.selectExpr("region", "0", "needed"))
+    regions = sides.groupBy("region").agg(
+        F.expr("min(needed) AS shortest"), F.expr(f"least(ceil(sum(size) / {capacity}), {MAX_LENGTH_BANDS}) AS bands")
+    )
+    regions, seen = measure(regions.where("shortest IS NOT NULL"), count="count(*)")
+    held, asked = (lookup(side, regions, "region", "inner", seen["count"]) for side in (held, asked))
+
+    def band(length: str) -> str:
+        share = f"({length} - shortest) / greatest(1 - shortest, {TIE_MARGIN}D)"
+        return f"region * {MAX_LENGTH_BANDS} + least(floor({share} * bands), bands - 1)"
+
+    longest = f"region * {MAX_LENGTH_BANDS} + bands - 1"
+    held = held.where("length >= shortest").withColumn("region", F.expr(band("length")))
+    asked = asked.withColumn("region", F.expr(f"explode(sequence({band('needed')}, {longest}))"))
+    return held.drop("length", "shortest", "bands"), asked.drop("needed", "shortest", "bands")
+
+
 def _findable_under(common: Sequence[str]) -> Column:
     """A vector's features, heaviest first. The common ones are left out unless one of them is its heaviest."""
     features, skipped = F.expr(_HEAVIEST_FIRST), F.lit(list(common)).cast("array<string>")
@@ -202,10 +231,13 @@ def _rarest_first(entries: DataFrame) -> DataFrame:
 
 
 def _tails(vectors: DataFrame, heads: str, *carried: str) -> DataFrame:
-    """Post each vector under each of its first ``heads`` features, keeping only the part from there on."""
-    return vectors.selectExpr("*", f"posexplode(slice(features, 1, {heads})) AS (skipped, region)").selectExpr(
+    """Post each vector under each of its first ``heads`` features: the part from there on, and its ``length``."""
+    squares = "aggregate(reverse(weights), array(0D), (sums, weight) -> array_prepend(sums, sums[0] + weight * weight))"
+    posted = with_columns_once(vectors, squares=F.expr(squares))
+    return posted.selectExpr("*", f"posexplode(slice(features, 1, {heads})) AS (skipped, region)").selectExpr(
         *carried,
         "region",
+        "sqrt(squares[skipped]) AS length",
         "slice(features, skipped + 1, size(features)) AS features",
         "slice(weights, skipped + 1, size(weights)) AS weights",
         "size(features) - skipped AS size",

@@ -4,10 +4,14 @@ import numpy as np
 import pytest
 
 from tablemill.operators.neighbours import cells, euclidean
-from tablemill.operators.neighbours.cosine import CosineIndex
+from tablemill.operators.neighbours.cosine import CosineIndex, within_reach
 from tablemill.operators.neighbours.euclidean import nearest_neighbours
+from tablemill.plans.movies.features import hybrid_features
+from tablemill.plans.movies.recommend import similar_movies_approximate
+from tablemill.plans.points.vectors import nearest_vectors_approximate
 from tablemill.sources.tables import from_rows
 from tests.compare import assert_rows
+from tests.data import read_rows
 
 
 def best(costs: np.ndarray, k: int, exclude_self: bool = True) -> list[tuple]:
@@ -130,6 +134,54 @@ def test_approximate_cosine_search_reaches_its_recall(spark):
     assert 0.9 < share_of_hits(found.collect(), negative_cosines(vectors), 5) < 1
 
 
+def share_of_hits_by_id(found, ids: list[int], costs: np.ndarray, k: int, sign: int = 1) -> float:
+    rows = [(ids.index(query), place, ids.index(other), sign * cost) for query, place, other, cost in found.collect()]
+    return share_of_hits(rows, costs, min(k, len(ids) - 1)) if len(ids) > 1 else float(not rows)
+
+
+def test_the_approximate_vector_job_keeps_its_promise_on_small_tables(spark, data_dir):
+    rows = [row for row in read_rows(data_dir, "embeddings") if len(row["embedding"] or ()) == 64]
+    vectors = {row["vec_id"]: np.array(row["embedding"], float) for row in rows}
+    ids = sorted(key for key, vector in vectors.items() if np.isfinite(vector).all())
+    points = np.array([vectors[key] for key in ids])
+    assert share_of_hits_by_id(nearest_vectors_approximate(spark, data_dir), ids, distances(points, points), 10) >= 0.7
+
+
+def test_the_approximate_movie_job_keeps_its_promise_on_small_tables(spark, data_dir):
+    weights = hybrid_features(spark, data_dir).toPandas()
+    vectors = weights.pivot(index="movie_id", columns=["block", "feature"], values="weight").fillna(0).sort_index()
+    found = similar_movies_approximate(spark, data_dir)
+    assert share_of_hits_by_id(found, list(vectors.index), negative_cosines(vectors.to_numpy()), 5, sign=-1) >= 0.9
+
+
+def test_a_low_recall_is_approximate_even_if_the_table_fits_in_one_tile(spark):
+    dense = np.random.default_rng(0).normal(size=(1500, 32))
+    points = dense_table(spark, dense)
+    found = flat(nearest_neighbours(points, points, 10, exclude_self=True, recall=0.05))
+    assert share_of_hits(found.collect(), distances(dense, dense), 10) < 0.7
+    sparse = sparse_vectors(400, seed=3)
+    found = cosine_search(spark, {"a": sparse}, range(400), 100_000, recall=0.05).drop("space")
+    assert share_of_hits(found.collect(), negative_cosines(sparse), 5) < 0.95
+
+
+@pytest.mark.parametrize("count", [1, 2, 7])
+def test_approximate_searches_fill_their_lists_on_tiny_tables(spark, count):
+    vectors = np.eye(16)[:count] + 0.1 * (np.arange(16) == 15) * (np.arange(count)[:, None] % 2)
+    points = dense_table(spark, vectors)
+    assert flat(nearest_neighbours(points, points, 10, exclude_self=True, recall=0.5)).count() == count * (count - 1)
+    assert cosine_search(spark, {"a": vectors}, range(count), 100_000, recall=0.5).count() == count * min(5, count - 1)
+
+
+def test_tails_meet_only_the_queries_that_they_are_long_enough_for(spark):
+    tails = [(1, 0, 0.2), (2, 0, 0.55), (3, 0, 0.95), (4, 1, 1.0)]
+    held = from_rows(spark, [(*tail, 10) for tail in tails], "id int, region bigint, length double, size int")
+    queries = [("easy", 0, 1.0, -0.5, 1), ("hard", 0, 0.5, -0.45, 1)]
+    asked = from_rows(spark, queries, "key string, region bigint, length double, limit double, size int")
+    held, asked = within_reach(held, asked, capacity=10)
+    assert_rows(held.select("id"), [(2,), (3,)])
+    assert_rows(held.join(asked, "region").select("key", "id"), [("easy", 2), ("easy", 3), ("hard", 3)])
+
+
 def test_senseless_parameters_are_refused(spark):
     points = dense_table(spark, np.zeros((1, 2)))
     with pytest.raises(ValueError, match="at least 1"):
