@@ -1,8 +1,10 @@
 """Moving stock between stores, where each request is judged against what the earlier ones left.
 
 A refused request changes nothing, so balances are not a running sum: one book's requests have to be judged
-in order. Different books are independent. Spark sorts each partition by book and request, and a task streams
-through it holding only the current book's balance per store. Once judged, transfers are simply summed.
+in order. Different books are independent. Window functions first settle all that order cannot affect: requests
+for more than a book's whole stock, and books whose sources can all meet their requests from what they start with.
+For the rest, Spark sorts each partition by book and request, and a task streams through it holding only the
+current book's balance per store. Once judged, transfers are simply summed.
 
 A book with more than ``leg_rows`` requests is cut into legs of that size. Each leg is a job of its own that
 starts from the stored balances of the one before, so no task gets, or has to redo, an unbounded history.
@@ -62,12 +64,39 @@ def judge_transfers(balances: DataFrame, requests: DataFrame, stores: DataFrame,
     return union_all(judged).select(*REQUEST_COLUMNS, "status")
 
 
-def apply_transfers(balances: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The balances after the transfers whose status is 'ok'. Further columns are null in a created balance."""
+def movements(receipts: DataFrame) -> DataFrame:
+    """Rows ``(request_id, isbn, store_id, quantity)``: the loss and the gain of each transfer that is 'ok'."""
     sides = "stack(2, from_store_id, -bigint(quantity), to_store_id, bigint(quantity)) AS (store_id, quantity)"
-    movements = receipts.where("status = 'ok'").selectExpr("isbn", sides)
-    kept = [F.max(name).alias(name) for name in balances.columns if name not in (*BALANCE_KEY, "quantity")]
-    return union_all([balances, movements]).groupBy(*BALANCE_KEY).agg(*kept, F.sum("quantity").alias("quantity"))
+    return receipts.where("status = 'ok'").selectExpr("request_id", "isbn", sides)
+
+
+def apply_transfers(balances: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The balances ``(store_id, isbn, quantity)`` after the transfers whose status is 'ok'."""
+    return union_all([balances, movements(receipts)]).groupBy(*BALANCE_KEY).agg(F.sum("quantity").alias("quantity"))
+
+
+def triage(balances: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests and balances together, partitioned by book. Only those marked ``in_order`` have to be replayed.
+
+    A balance is an entry without a ``request_id``, and matters only if a request draws on it. Every request that
+    is not marked has its ``status``.
+    """
+    held = balances.where("quantity IS NOT NULL").selectExpr("store_id AS from_store_id", "isbn", "quantity AS balance")
+    book, source = "OVER (PARTITION BY isbn)", "OVER (PARTITION BY isbn, from_store_id)"
+    return (
+        union_all([requests, held])
+        .repartition("isbn")
+        .selectExpr("*", f"if(quantity <= sum(if(balance < 0, 0, balance)) {book}, quantity, NULL) AS feasible")
+        .selectExpr("*", f"sum(feasible) {source} AS outflow", f"coalesce(max(balance) {source}, -1) AS opening")
+        .selectExpr("*", f"max((outflow > opening) IS TRUE) {book} AS contested")
+        .selectExpr(
+            *requests.drop("status").columns,
+            "balance",
+            "contested AND nvl2(request_id, feasible, outflow) IS NOT NULL AS in_order",
+            """CASE WHEN feasible IS NULL THEN 'insufficient_stock'
+                    WHEN NOT contested THEN if(deliverable, 'ok', 'unknown_store') END AS status""",
+        )
+    )
 
 
 def _judge_in_legs(balances: DataFrame, requests: DataFrame, leg_rows: int) -> DataFrame:
@@ -84,10 +113,10 @@ def _judge_in_legs(balances: DataFrame, requests: DataFrame, leg_rows: int) -> D
 
 
 def _judge_in_order(balances: DataFrame, requests: DataFrame) -> DataFrame:
-    """A book's balances travel as entries without a ``request_id``, which sort before its requests."""
-    held = balances.where("quantity IS NOT NULL").selectExpr("store_id AS from_store_id", "isbn", "quantity AS balance")
-    entries = union_all([requests, held]).repartition("isbn").sortWithinPartitions("isbn", "request_id")
-    return entries.mapInArrow(_judge_partition, requests.schema.toNullable())
+    entries = triage(balances, requests)
+    settled = entries.where("request_id IS NOT NULL AND NOT in_order").select(*requests.columns)
+    contested = entries.where("in_order").select(*requests.columns, "balance").sortWithinPartitions("isbn", "request_id")
+    return settled.union(contested.mapInArrow(_judge_partition, requests.schema.toNullable()))
 
 
 def _judge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tablemill.operators.maintenance import upsert_add
 from tablemill.operators.ordering import first_per_key
-from tablemill.operators.relational import lookup, lookup_or_default
+from tablemill.operators.relational import lookup, lookup_or_default, union_all
 from tablemill.operators.transfers import (
     BALANCE_KEY,
     REQUEST_COLUMNS,
-    apply_transfers,
     clean_requests,
     judge_transfers,
+    movements,
     opening_balances,
 )
 from tablemill.sources.batches import AppendTable, SnapshotTable, UpsertTable
@@ -21,7 +21,8 @@ from tablemill.workspace import materialize, measure, new_folder
 # What a receipt shows, in the shop's language, for an ISBN that is not in the catalogue.
 UNKNOWN_TITLE = "Okänd titel (felaktig ISBN)"
 
-_STOCK_LAYOUT = "store_id bigint, isbn string, opening_quantity bigint, quantity bigint"
+# ``first_moved`` is the first request that changed a balance, and so the one that created it if it has no opening.
+_STOCK_LAYOUT = "store_id bigint, isbn string, opening_quantity bigint, quantity bigint, first_moved bigint"
 _RECEIPT_LAYOUT = (
     "request_id bigint, from_store_id bigint, to_store_id bigint, isbn string, quantity int, status string, "
     "revision bigint"
@@ -45,47 +46,52 @@ class StockLedger:
     def transfer(self, requests: DataFrame) -> None:
         """Apply the requests that the ledger has not seen, as if all had come in ``request_id`` order.
 
-        A book continues from its current balances. Only if a request is older than one already applied is
-        the book replayed from its opening balances, which can revise earlier receipts.
+        A book continues from its current balances. If a request is older than some that were already applied, the
+        book is wound back to just before it and those are judged again, which can revise their receipts.
         """
         batch, requests = self._stock.next_batch(), clean_requests(requests)
-        if batch == 0:
-            start = materialize(self._opening)
-        else:
-            requests, books = self._reconcile(requests, batch)
-            # A created balance restarts as null. If the replay does not create it again, that null hides it.
-            quantity = F.expr("if(replay, opening_quantity, quantity)")
-            start = materialize(self._stock.read_for(books, "isbn").withColumn("quantity", quantity).drop("replay"))
+        start, requests = self._resume(requests, batch) if batch else (materialize(self._opening), requests)
         receipts = judge_transfers(start, requests, self._stores)
         self._receipts.write(batch, receipts.selectExpr("*", f"{batch}L AS revision"))
-        self._stock.write(batch, apply_transfers(start, self._receipts.read_batch(batch)))
+        moved = movements(self._receipts.read_batch(batch)).withColumnRenamed("request_id", "first_moved")
+        self._stock.write(batch, _added_up(start, moved))
 
     def balances(self) -> DataFrame:
         """The current stock. ``opening_quantity`` is null for a balance that a transfer created."""
-        return self._stock.read().where("quantity IS NOT NULL") if self._stock.batches() else self._opening
+        if not self._stock.batches():
+            return self._opening
+        return self._stock.read().where("quantity IS NOT NULL").drop("first_moved")
 
     def receipts(self) -> DataFrame:
         """Every request so far, with 'ok' or the reason for its refusal as its ``status``."""
-        revisions = self._receipts.read(before=self._stock.next_batch())
-        return first_per_key(revisions, ["request_id"], -F.col("revision")).drop("revision")
+        return _latest(self._receipts.read(before=self._stock.next_batch()))
 
-    def _reconcile(self, arrived: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
-        """The requests to apply now, and their books as ``(isbn, replay)``."""
+    def _resume(self, arrived: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """For the books with new requests: the balances just before the first of them, and all requests from there."""
         arrived, seen = measure(arrived, earliest="min(request_id)")
-        history = self._receipts.read(before=batch).select(*REQUEST_COLUMNS)
         # Older requests can neither repeat nor follow an arrived one, and file statistics skip them.
-        recent = history.where(F.col("request_id") >= seen["earliest"])
-        new = arrived.join(recent, "request_id", "left_anti")
-        ids = new.selectExpr("isbn", "request_id AS new_id", "NULL AS applied_id")
-        books = (
-            ids.union(recent.selectExpr("isbn", "NULL", "request_id"))
-            .groupBy("isbn")
-            .agg(F.expr("count(new_id) AS news"), F.expr("(max(applied_id) > min(new_id)) IS TRUE AS replay"))
-        )
-        books, seen = measure(books.where("news > 0").drop("news"), replays="count_if(replay)")
-        if seen["replays"]:
-            new = new.unionByName(lookup(history, books.where("replay"), "isbn", "left_semi").distinct())
-        return new, books
+        recent = self._receipts.read(before=batch).where(F.col("request_id") >= seen["earliest"])
+        new = materialize(arrived.join(recent, "request_id", "left_anti"))
+        books = new.groupBy("isbn").agg(F.min("request_id").alias("resume_at"))
+        overtaken = _latest(lookup(recent, books, "isbn", "inner").where("request_id > resume_at"))
+
+        undoing = movements(overtaken).selectExpr(*BALANCE_KEY, "-quantity AS quantity")
+        wound_back = _added_up(self._stock.read_for(books, "isbn"), undoing)
+        # A balance that was created later restarts as null. If it is not created again, that null hides it.
+        existed = F.expr("opening_quantity IS NOT NULL OR first_moved < resume_at")
+        start = wound_back.withColumns({name: F.when(existed, F.col(name)) for name in ("quantity", "first_moved")})
+        return materialize(start.drop("resume_at")), new.unionByName(overtaken.select(*REQUEST_COLUMNS))
+
+
+def _latest(receipts: DataFrame) -> DataFrame:
+    return first_per_key(receipts, ["request_id"], -F.col("revision")).drop("revision")
+
+
+def _added_up(balances: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per balance, with the sum of ``quantity`` and the least value of every other column."""
+    entries = union_all([balances, changes])
+    others = [F.min(name).alias(name) for name in entries.drop(*BALANCE_KEY, "quantity").columns]
+    return entries.groupBy(*BALANCE_KEY).agg(F.sum("quantity").alias("quantity"), *others)
 
 
 def transfer_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tablemill.operators.transfers import apply_transfers, judge_transfers
+from tablemill.operators.transfers import apply_transfers, judge_transfers, triage
 from tablemill.plans.bookstore.stock import StockLedger, stock_upsert
 from tablemill.sources.batches import SnapshotTable, UpsertTable
 from tablemill.sources.schemas import SCHEMAS
@@ -66,6 +66,29 @@ def test_transfers_match_a_replay_however_the_history_is_cut(spark, configure, s
     assert_rows(apply_transfers(balances, judged), closing)
 
 
+def test_only_requests_whose_order_matters_are_replayed(spark):
+    held = [(1, "plenty", 9), (1, "unasked", 4), (1, "scarce", 3), (3, "scarce", 1)]
+    asked = [(1, 1, 2, "plenty", 4), (2, 1, 99, "plenty", 5), (3, 1, 2, "plenty", 10), (4, 1, 2, "unstocked", 0)]
+    asked += [(5, 1, 2, "scarce", 2), (6, 1, 2, "scarce", 2), (7, 1, 2, "scarce", 5)]
+    requests = from_rows(spark, asked, REQUESTS).selectExpr("*", "to_store_id < 9 AS deliverable", "string(NULL) AS status")
+    entries = triage(from_rows(spark, held, "store_id bigint, isbn string, quantity bigint"), requests)
+    assert_rows(entries.where("in_order").select("request_id", "balance"), [(5, None), (6, None), (None, 3)])
+    settled = entries.where("NOT in_order AND request_id IS NOT NULL").select("request_id", "status")
+    assert_rows(settled, [(1, "ok"), (2, "unknown_store"), *[(n, "insufficient_stock") for n in (3, 4, 7)]])
+
+
+def test_a_late_request_replays_only_those_after_it(spark, open_ledger, tmp_path):
+    opening, late = {(1, "book"): 5}, [(25, 3, 1, "book", 0), (26, 2, 1, "book", 1)]
+    requests = [(10, 1, 2, "book", 1), (20, 1, 2, "book", 1), (30, 2, 3, "book", 2), (40, 3, 1, "book", 0)]
+    ledger = open_ledger(opening)
+    for arrived in (requests, late):
+        ledger.transfer(from_rows(spark, arrived, REQUESTS))
+    assert_rows(spark.read.parquet(f"{tmp_path}/receipts/batch=1").select("request_id"), zip([25, 26, 30, 40]))
+    closing, receipts = one_at_a_time(opening, requests + late)
+    assert_rows(ledger.balances().drop("opening_quantity"), closing)
+    assert_rows(ledger.receipts(), receipts)
+
+
 def test_ledger_is_indifferent_to_arrival_order_and_copies(spark, open_ledger):
     opening, requests = random_history(90)
     ledger = open_ledger(opening)
