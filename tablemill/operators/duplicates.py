@@ -48,8 +48,9 @@ def suffix_until_unique(rows: DataFrame, name: str, order: str, max_family: int
     """Repeat ``suffix_duplicates`` until no name collides. Returns ``(order, name, renames)``.
 
     Renaming only appends digits, so names can collide only within a family: those that are the same apart
-    from trailing digits and spaces. A family of up to ``max_family`` rows goes through all its passes inside
-    a task. Larger ones are numbered by Spark, one job per pass.
+    from trailing digits and spaces. Window functions make the first pass, which settles most families. One of up
+    to ``max_family`` rows in which that pass causes a new collision goes through the further ones inside a task.
+    Larger families are numbered by Spark, one job per pass.
     """
     names = rows.select(column(order).cast("bigint").alias("id"), column(name).alias("name"), F.lit(0).alias("renames"))
     parts = [names.where("name IS NULL")]
@@ -57,12 +58,26 @@ def suffix_until_unique(rows: DataFrame, name: str, order: str, max_family: int
     if crowded := hot_keys(named, ["stem"], max_family):
         hot, named = crowded.split(named, ["stem"])
         parts.append(_repair_in_passes(hot.drop("stem")))
-    families = named.repartition("stem").sortWithinPartitions("stem", "id")
-    members = families.selectExpr("stem", "id", "name", "substring(lower(name), length(stem) + 1) AS ending")
+    families = _first_pass(named)
+    parts.append(families.where("NOT colliding").select(*_REPAIRED.names))
+    members = families.where("colliding").sortWithinPartitions("stem", "id")
+    members = members.selectExpr("stem", *_REPAIRED.names, "substring(lower(name), length(stem) + 1) AS ending")
     parts.append(members.mapInArrow(_repair_families, from_arrow_schema(_REPAIRED)))
     return union_all(parts).toDF(order, name, "renames")
 
 
+def _first_pass(named: DataFrame) -> DataFrame:
+    """Number the duplicates once, and mark the families that are still ``colliding``. They are shuffled once."""
+    same_name = "PARTITION BY stem, lower(rtrim(name))"
+    return (
+        named.repartition("stem")
+        .selectExpr("*", f"row_number() OVER ({same_name} ORDER BY id) AS number")
+        .selectExpr("stem", "id", "if(number > 1, name || number, name) AS name", "int(number > 1) AS renames")
+        .selectExpr("*", f"count(*) OVER ({same_name}) AS holders")
+        .selectExpr("*", "max(holders) OVER (PARTITION BY stem) > 1 AS colliding")
+    )
+
+
 def _repair_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     members = (member for batch in batches for member in zip(*(values.to_pylist() for values in batch.columns)))
     repaired = (member for _, family in groupby(members, itemgetter(0)) for member in _repair_family(family))
@@ -71,8 +86,8 @@ def _repair_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _repair_family(family: Iterable[tuple]) -> Iterator[tuple]:
-    _, ids, names, endings = zip(*family)
-    suffixes, renames, holders = [""] * len(ids), [0] * len(ids), {}
+    _, ids, names, renames, endings = map(list, zip(*family))
+    suffixes, holders = [""] * len(ids), {}
     unsettled = range(len(ids))
     while unsettled:
         claims = defaultdict(list)

@@ -46,6 +46,17 @@ def lookup_or_default(rows: DataFrame, table: DataFrame, on: str, value: str, de
     return lookup(rows, entries, on).withColumn(value, found).drop("_entry")
 
 
+def count_linked(items: DataFrame, links: DataFrame, item: str, group: str, member: str) -> DataFrame:
+    """Count the distinct members of each group through a many-to-many link, as ``(group, members, links)``.
+
+    ``items`` puts each item in a group, such as a territory in a region, and ``links`` pairs items with members,
+    such as employees. Repeated links count once, and one with a null or unknown end not at all.
+    """
+    pairs = links.select(column(item), column(member)).dropna().distinct()
+    grouped = lookup(pairs, items.select(column(item), column(group)).dropna(), item, "inner").groupBy(column(group))
+    return grouped.agg(F.count_distinct(column(member)).alias("members"), F.count("*").alias("links"))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.text import full_name
 from tablemill.operators.hierarchy import follow_parents
-from tablemill.operators.relational import lookup
+from tablemill.operators.relational import count_linked, lookup
 from tablemill.sources.tables import read_table, read_tables
 
 NO_MANAGER = "Nobody"
@@ -25,20 +25,16 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def employees_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the employees with at least one assignment in each region's territories.
 
-    Employees are read from ``customer``, territories from ``nation`` and assignments from ``orders``. An
-    employee has one territory, so counts per territory add up to the region's distinct count.
+    Employees are read from ``customer`` and territories from ``nation``. Each row of ``orders`` assigns an
+    employee to their territory.
     """
-    regions, territories, employees, assignments = read_tables(
-        spark, data_dir, "region", "nation", "customer", "orders"
-    )
-    assigned = assignments.selectExpr("o_custkey AS c_custkey").distinct()
-    per_territory = employees.join(assigned, "c_custkey").groupBy("c_nationkey").count()
-    return (
-        per_territory.join(territories, F.expr("c_nationkey = n_nationkey"))
-        .join(regions, F.expr("n_regionkey = r_regionkey"))
-        .groupBy(F.col("r_regionkey").alias("region_id"), F.col("r_name").alias("region_name"))
-        .agg(F.sum("count").alias("employee_count"))
-    )
+    regions, nations, employees, orders = read_tables(spark, data_dir, "region", "nation", "customer", "orders")
+    assigned = employees.join(orders.selectExpr("o_custkey AS c_custkey").distinct(), "c_custkey")
+    links = assigned.selectExpr("c_nationkey AS territory", "c_custkey AS employee")
+    territories = nations.selectExpr("n_nationkey AS territory", "n_regionkey AS region_id")
+    counts = count_linked(territories, links, "territory", "region_id", "employee")
+    named = regions.toDF("region_id", "region_name").join(counts, "region_id")
+    return named.selectExpr("region_id", "region_name", "members AS employee_count")
 
 
 def reports_to(spark: SparkSession, data_dir: str) -> DataFrame:

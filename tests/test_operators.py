@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablemill.operators import classification, constraints, duplicates, features, maintenance, quantiles
 from tablemill.operators.hierarchy import follow_parents
 from tablemill.operators.histograms import histograms
-from tablemill.operators.relational import lookup, lookup_or_default
+from tablemill.operators.relational import count_linked, lookup, lookup_or_default
 from tablemill.operators.substring import find_substrings
 from tablemill.plans.colleges.columns import MEASURES
 from tablemill.plans.colleges.profile import college_quantiles_approximate
@@ -78,6 +78,20 @@ def test_renaming_until_unique_matches_whole_table_passes(spark, max_family):
     assert_rows(repaired, zip(range(len(names)), names, renames))
 
 
+def test_only_families_with_a_chain_of_collisions_need_the_loop(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "_repair_family", lambda family: [(member[1], "looped", 0) for member in family])
+    names = ["solo", "bo", "bo7", "ann", "Ann ", "ann", "cy", "cy", "cy2"]
+    repaired = duplicates.suffix_until_unique(from_rows(spark, enumerate(names), "id bigint, name string"), "name", "id")
+    assert_rows(repaired.drop("renames"), enumerate(["solo", "bo", "bo7", "ann", "Ann 2", "ann3", *["looped"] * 3]))
+
+
+def test_an_employee_in_two_territories_of_a_region_counts_once(spark):
+    territories = from_rows(spark, [(1, "north"), (2, "north"), (3, "south"), (4, "east")], "territory int, region string")
+    links = [(1, 10), (2, 10), (2, 10), (2, 11), (3, 10), (9, 12), (None, 12), (4, None)]
+    counts = count_linked(territories, from_rows(spark, links, "territory int, employee int"), "territory", "region", "employee")
+    assert_rows(counts, [("north", 2, 3), ("south", 1, 1)])
+
+
 def test_a_long_chain_beside_a_long_loop(spark):
     rows = spark.range(600).selectExpr("id", "CASE id WHEN 0 THEN NULL WHEN 300 THEN 599 ELSE id - 1 END AS parent")
     expected = [(n, "rooted", 0, n) for n in range(300)] + [(n, "loop", None, None) for n in range(300, 600)]
