@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tablemill.functions.dates import DEFAULT_AS_OF, year_diff
 from tablemill.functions.text import full_name
 from tablemill.operators.ordering import first_per_key
-from tablemill.operators.relational import lookup
-from tablemill.plans.bookstore.tables import one_copy
+from tablemill.operators.relational import count_linked, lookup
+from tablemill.plans.bookstore.tables import book_authors, one_copy
 from tablemill.sources.tables import publish_view, read_tables
 
 
@@ -47,22 +47,30 @@ def sales_per_store(stores: DataFrame, totals: DataFrame) -> DataFrame:
 def author_inventory(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Report each author's titles, age, units in stock and their value, as the view ``author_inventory``.
 
-    Of feed rows that share a key, the first counts. A book with several authors counts in full for each.
-    Stock is summed per book before it meets the authors, so no join multiplies authors by stores.
+    Of feed rows that share a key, the first counts.
     """
     authors, books, stock = read_tables(spark, data_dir, "authors", "books", "stock")
     balances = first_per_key(stock.dropna(subset=["store_id", "isbn"]), ["store_id", "isbn"], "row_no")
-    units = balances.groupBy("isbn").agg(F.sum("quantity").alias("units"))
-    holdings = first_per_key(books, ["isbn"], "row_no").join(units, "isbn", "left")
-    holdings = holdings.selectExpr("isbn", "true AS in_catalogue", "units", "units * price AS stock_value")
+    written = _first_authors(authors).withColumn("isbn", F.explode_outer(F.array_distinct("isbns")))
+    report = inventory_per_author(written, first_per_key(books, ["isbn"], "row_no"), balances, as_of)
+    return publish_view(report, "author_inventory")
+
+
+def inventory_per_author(written: DataFrame, books: DataFrame, balances: DataFrame, as_of: date) -> DataFrame:
+    """The inventory report from a row per author and ``isbn``, which is null for an author without books.
 
-    written = first_per_key(authors.where("author_id IS NOT NULL"), ["author_id"], "row_no").select(
+    A book with several authors counts in full for each. Stock is summed per book before it meets the authors,
+    so no join multiplies authors by stores.
+    """
+    holdings = books.join(balances.groupBy("isbn").agg(F.sum("quantity").alias("units")), "isbn", "left")
+    holdings = holdings.selectExpr("isbn", "true AS in_catalogue", "units", "units * price AS stock_value")
+    written = written.select(
         "author_id",
         full_name("first_name", "last_name").alias("author_name"),
         year_diff("birth_date", as_of).alias("age"),
-        F.explode_outer(F.array_distinct("isbns")).alias("isbn"),
+        "isbn",
     )
-    report = (
+    return (
         lookup(written, holdings, "isbn")
         .groupBy("author_id", "author_name", "age")
         .agg(
@@ -72,4 +80,18 @@ def author_inventory(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
         )
         .select("author_id", "author_name", "titles", "age", "units", "stock_value")
     )
-    return publish_view(report, "author_inventory")
+
+
+def authors_per_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each publisher's distinct authors, and the distinct pairs of an author and one of its books.
+
+    Of feed rows that share a key, the first counts. A publisher whose books have no known author is absent.
+    """
+    authors, books = read_tables(spark, data_dir, "authors", "books")
+    catalogue, links = first_per_key(books, ["isbn"], "row_no"), book_authors(_first_authors(authors))
+    counts = count_linked(catalogue, links, "isbn", "publisher_id", "author_id")
+    return counts.toDF("publisher_id", "author_count", "link_count")
+
+
+def _first_authors(authors: DataFrame) -> DataFrame:
+    return first_per_key(authors.where("author_id IS NOT NULL"), ["author_id"], "row_no")

@@ -30,6 +30,14 @@ FROM a LEFT JOIN written USING (author_id) LEFT JOIN b ON b.isbn = written.isbn
 GROUP BY ALL
 """
 
+AUTHORS_PER_PUBLISHER_SQL = """
+WITH a AS (SELECT DISTINCT ON (author_id) * FROM authors WHERE author_id IS NOT NULL ORDER BY row_no),
+     b AS (SELECT DISTINCT ON (isbn) * FROM books ORDER BY row_no)
+SELECT publisher_id, count(DISTINCT author_id) AS author_count, count(*) AS link_count
+FROM (SELECT DISTINCT author_id, unnest(isbns) AS isbn FROM a) JOIN b USING (isbn)
+WHERE publisher_id IS NOT NULL GROUP BY publisher_id
+"""
+
 PRIMARY_KEY_VIOLATIONS_SQL = f"""
 WITH {_ORDER_LINES},
 keys(table_name, key_id, key_isbn, incomplete) AS (
@@ -89,35 +97,39 @@ _FATE = """
                    WHEN row_number() OVER (PARTITION BY key, bad, dangling IS TRUE ORDER BY nth) > 1
                    THEN 'duplicate' ELSE 'loaded' END AS fate"""
 
-LOAD_FATES_SQL = f"""
-WITH broken AS (SELECT DISTINCT (table_name, row_ref, line_no) AS place FROM ({RULE_VIOLATIONS_SQL})),
+_JUDGED_FEEDS = f"""
+broken AS (SELECT DISTINCT (table_name, row_ref, line_no) AS place FROM ({RULE_VIOLATIONS_SQL})),
 a AS ({_FATE} FROM (
     SELECT isbns, coalesce(author_id::VARCHAR, 'new ' || row_no) AS key, row_no AS nth,
            ('authors', row_no, 0) IN (FROM broken) AS bad, false AS dangling FROM authors)),
 b AS ({_FATE} FROM (
-    SELECT isbn AS key, row_no AS nth, ('books', row_no, 0) IN (FROM broken) AS bad, false AS dangling
+    SELECT price, isbn AS key, row_no AS nth, ('books', row_no, 0) IN (FROM broken) AS bad, false AS dangling
     FROM books)),
 s AS ({_FATE} FROM (
-    SELECT store_id AS key, 0 AS nth, ('stores', store_id, 0) IN (FROM broken) AS bad, false AS dangling
+    SELECT store_name, store_id AS key, 0 AS nth, ('stores', store_id, 0) IN (FROM broken) AS bad, false AS dangling
     FROM stores)),
 good_books AS (SELECT key FROM b WHERE fate = 'loaded'),
 good_stores AS (SELECT key FROM s WHERE fate = 'loaded'),
 k AS ({_FATE} FROM (
-    SELECT (store_id, isbn) AS key, row_no AS nth,
+    SELECT *, (store_id, isbn) AS key, row_no AS nth,
            store_id IS NULL OR isbn IS NULL OR ('stock', row_no, 0) IN (FROM broken) AS bad,
            store_id NOT IN (FROM good_stores) OR isbn NOT IN (FROM good_books) AS dangling FROM stock)),
 o AS ({_FATE} FROM (
-    SELECT order_lines, order_id AS key, 0 AS nth, order_date IS NULL AS bad,
+    SELECT store_id, order_lines, order_id AS key, 0 AS nth, order_date IS NULL AS bad,
            store_id IS NOT NULL AND store_id NOT IN (FROM good_stores) AS dangling FROM book_orders)),
 w AS ({_FATE} FROM (
     SELECT (owner, isbn) AS key, 0 AS nth, isbn IS NULL AS bad,
            orphan OR isbn NOT IN (FROM good_books) AS dangling
     FROM (SELECT key AS owner, fate <> 'loaded' AS orphan, unnest(isbns) AS isbn FROM a))),
 l AS ({_FATE} FROM (
-    SELECT (owner, line.isbn) AS key, 0 AS nth,
+    SELECT store_id, line, (owner, line.isbn) AS key, nth,
            (line.isbn IS NULL OR line.quantity IS NULL OR line.quantity < 0 OR line.price < 0) IS TRUE AS bad,
            orphan OR line.isbn NOT IN (FROM good_books) AS dangling
-    FROM (SELECT key AS owner, fate <> 'loaded' AS orphan, unnest(order_lines) AS line FROM o))),
+    FROM (SELECT store_id, key AS owner, fate <> 'loaded' AS orphan, unnest(order_lines) AS line,
+                 generate_subscripts(order_lines, 1) AS nth FROM o)))"""
+
+LOAD_FATES_SQL = f"""
+WITH {_JUDGED_FEEDS},
 fates(table_name, fates) AS (
     SELECT 'authors', list(fate) FROM a UNION ALL SELECT 'books', list(fate) FROM b
     UNION ALL SELECT 'stores', list(fate) FROM s UNION ALL SELECT 'stock', list(fate) FROM k
@@ -220,3 +232,25 @@ SELECT request_id, from_store_id, r.isbn, r.quantity, o.quantity::INT AS availab
 FROM requests r LEFT JOIN opening o ON o.store_id = r.from_store_id AND o.isbn = r.isbn
 WHERE (o.quantity >= r.quantity) IS NOT TRUE
 """
+
+CLOSING_REPORT_SQL = f"""
+WITH {_JUDGED_FEEDS},
+moved AS (
+    WITH stock AS (FROM k WHERE fate = 'loaded'), stores AS (SELECT key AS store_id FROM good_stores)
+    FROM (WITH RECURSIVE {_RECEIPTS} FROM receipts WHERE status = 'ok')),
+entries AS (
+    SELECT store_id, 1 AS orders FROM o WHERE fate = 'loaded'
+    UNION ALL BY NAME
+    SELECT store_id, line.quantity AS sold, line.quantity::DECIMAL(20, 0) * line.price AS paid
+    FROM l WHERE fate = 'loaded'
+    UNION ALL BY NAME SELECT store_id, isbn, quantity AS held, quantity AS units FROM k WHERE fate = 'loaded'
+    UNION ALL BY NAME SELECT to_store_id AS store_id, isbn, quantity AS received, quantity AS units FROM moved
+    UNION ALL BY NAME SELECT from_store_id AS store_id, isbn, quantity AS sent, -quantity AS units FROM moved)
+SELECT s.key AS store_id, store_name, count(orders) AS order_count, coalesce(sum(sold), 0)::BIGINT AS units_sold,
+       coalesce(sum(paid), 0)::DECIMAL(38, 2) AS revenue, coalesce(sum(held), 0)::BIGINT AS opening_units,
+       coalesce(sum(received), 0)::BIGINT AS units_in, coalesce(sum(sent), 0)::BIGINT AS units_out,
+       coalesce(sum(units), 0)::BIGINT AS closing_units,
+       coalesce(sum(units::DECIMAL(20, 0) * price), 0)::DECIMAL(38, 2) AS closing_value
+FROM s LEFT JOIN entries ON entries.store_id = s.key LEFT JOIN b ON b.key = isbn AND b.fate = 'loaded'
+WHERE s.fate = 'loaded' GROUP BY s.key, store_name
+"""
