@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,14 @@ from tablemill.workspace import measure
 # A token is a run of two or more letters, numbers or underscores, in any script.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}+"
 
+ALL_ENGLISH = "@english"
+
+
+def expand_stop_words(stop_words: Sequence[str]) -> list[str]:
+    """The stop words, with Spark's full English list in place of the entry ``ALL_ENGLISH``."""
+    english = StopWordsRemover.loadDefaultStopWords("english") if ALL_ENGLISH in stop_words else []
+    return sorted({*stop_words, *english} - {ALL_ENGLISH})
+
 
 def multi_hot(items: DataFrame, key: str, text: str, separator: str = "|") -> DataFrame:
     """One row ``(key, feature, occurrences, weight)`` per distinct piece of a delimited text, unshuffled.
@@ -61,7 +70,7 @@ def term_counts(tags: DataFrame, key: str, stop_words: Sequence[str], block_rows
     whole: it is read in blocks, and a pair that spans two blocks comes from their ends.
     """
     tokens = F.regexp_extract_all("tag_text", F.lit(TOKEN_PATTERN), 0)
-    words = F.filter(tokens, lambda token: ~token.isin(*stop_words)) if stop_words else tokens
+    words = F.filter(tokens, lambda token: ~token.isin(*expand_stop_words(stop_words))) if stop_words else tokens
     worded = with_columns_once(_joined_blocks(tags, key, block_rows), words=words).where("size(words) > 0")
     pairs = "transform(slice(words, 2, size(words) - 1), (word, position) -> words[position] || ' ' || word)"
     within = worded.selectExpr(quoted(key), f"explode(concat(words, {pairs})) AS feature")

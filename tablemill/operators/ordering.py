@@ -86,6 +86,23 @@ def number_rows(
     return _sum_across_blocks(into_blocks(rows, keys, [order], block_rows), keys, [order], F.lit(1), name)
 
 
+def consecutive_pairs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Rows ``(*keys, earlier, later)``: the ``value`` of every two neighbours in each key's unique order."""
+    rows, seen = measure(rows, count="count(*)")
+    blocks = into_blocks(rows, keys, order, block_rows, seen["count"])
+    keys, place = list(map(quoted, keys)), F.struct(*map(column, order))
+    entries = blocks.select(*keys, "_block", place.alias("_place"), F.struct(column(value).alias("value")).alias("_entry"))
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_place")
+    within = entries.select(*keys, F.lag("_entry").over(in_block).alias("_before"), "_entry")
+    ends = entries.where("_block > 0").groupBy(*keys, "_block")
+    ends = ends.agg(F.min_by("_entry", "_place").alias("_first"), F.max_by("_entry", "_place").alias("_last"))
+    across = ends.select(*keys, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")), "_first")
+    pairs = within.union(across).where("_before IS NOT NULL")
+    return pairs.selectExpr(*keys, "_before.value AS earlier", "_entry.value AS later")
+
+
 def into_blocks(
     rows: DataFrame,
     keys: Sequence[str],

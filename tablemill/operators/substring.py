@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column, quoted
 from tablemill.operators.relational import lookup
+from tablemill.sources.tables import save_table
 from tablemill.workspace import measure
 
 # A needle's fragments have the greatest of these widths that fits in it, so a text needs few sets of them.
@@ -18,36 +19,53 @@ FRAGMENT_WIDTHS = (1, 2, 4, 8, 16, 32)
 # The anchor is chosen among this many fragments, spaced evenly. Any choice gives the same result.
 FRAGMENT_CHOICES = 5
 MAX_BROADCAST_BYTES = 16 << 20
+# Up to this many anchors are handed to the scan of stored fragments, which then skips the pages without them.
+MAX_PUSHED_ANCHORS = 2_000
 
 _ROW_OVERHEAD_BYTES = 32
 
 
+def store_fragments(texts: DataFrame, key: str, text: str, path: str) -> DataFrame:
+    """Index texts that will be searched many times: all their fragments, sorted so that a few are quickly read."""
+    fragments = _with_fragments(texts.withColumn("_bytes", column(text).cast("binary")), list(FRAGMENT_WIDTHS))
+    return save_table(fragments.select(column(key), "_start", "_fragment").orderBy("_fragment"), path)
+
+
 def find_substrings(
-    texts: DataFrame, key: str, text: str, needles: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    texts: DataFrame,
+    key: str,
+    text: str,
+    needles: DataFrame,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Each row of ``texts`` once per distinct non-empty ``needle`` that its ``text`` contains literally.
 
     ``key`` is unique in ``texts``, and ``needles`` has one column. If the needles are few enough to broadcast,
-    the texts are scanned once and never shuffled.
+    the texts are scanned once and never shuffled. With their ``stored`` fragments, they are not cut up again.
     """
     width = f"array_max(filter(array{FRAGMENT_WIDTHS}, width -> width <= octet_length(needle))) AS width"
     needles, seen = measure(
         needles.toDF("needle").where("needle != ''").distinct().selectExpr("needle", width),
+        count="count(*)",
         bytes=f"coalesce(sum(octet_length(needle) + {_ROW_OVERHEAD_BYTES}), 0)",
         widths="collect_set(width)",
     )
     encoded = texts.withColumn("_bytes", column(text).cast("binary"))
-    fragments = _with_fragments(encoded, sorted(seen["widths"]))
+    fragments = _with_fragments(encoded, sorted(seen["widths"])) if stored is None else stored
     choices = _anchor_choices(needles)
     if seen["bytes"] <= max_broadcast_bytes:
-        shared = choices.selectExpr("*", "count(*) OVER (PARTITION BY _fragment) AS count")
-        candidates = fragments.join(F.broadcast(_least_shared(shared)), "_fragment")
+        anchors = _least_shared(choices.selectExpr("*", "count(*) OVER (PARTITION BY _fragment) AS count"))
+        if stored is not None and seen["count"] <= MAX_PUSHED_ANCHORS:
+            fragments = stored.where(F.col("_fragment").isin([row["_fragment"] for row in anchors.collect()]))
+        candidates = fragments.join(F.broadcast(anchors), "_fragment")
     else:
         shared = lookup(choices, choices.groupBy("_fragment").count(), "_fragment")
         narrow = fragments.select(column(key), "_start", "_fragment")
         # Spark takes the fragments to be no larger than their texts, and left to itself might broadcast them.
-        anchors = _least_shared(shared).hint("merge")
-        candidates = lookup(lookup(narrow, anchors, "_fragment", "inner"), encoded, key, "inner")
+        candidates = lookup(narrow, _least_shared(shared).hint("merge"), "_fragment", "inner")
+    if "_bytes" not in candidates.columns:
+        candidates = lookup(candidates, encoded, key, "inner")
     # Only a needle's first occurrence in a text counts, so the matches need no further shuffle to be distinct.
     at_first_occurrence = f"""CASE WHEN substring(_bytes, _start - _offset, octet_length(needle)) = binary(needle)
         THEN octet_length(substring_index({quoted(text)}, needle, 1)) + 1 = _start - _offset END"""

@@ -11,7 +11,8 @@ from tablemill.workspace import materialize, new_folder, run_together
 
 VOCABULARY_SIZE = 2000
 
-# English words too common to say anything about a movie. Every job takes a longer list as a parameter.
+# English words too common to say anything about a movie. Every job that reads tags as words takes another list
+# as a parameter, in which "@english" stands for a full English one.
 STOP_WORDS = ("an", "and", "at", "by", "for", "from", "in", "is", "not", "of", "on", "the", "to", "with")
 
 # The factors of the two blocks in a blended vector. A cosine squares them, so tags decide about 84% of it.

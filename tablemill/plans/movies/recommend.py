@@ -1,7 +1,7 @@
 """Recommending similar movies by genre, by tags or by both."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from tablemill.operators.neighbours.cosine import CosineIndex
 from tablemill.operators.ratings import rating_stats, weighted_ratings
 from tablemill.operators.relational import lookup
 from tablemill.plans.movies.features import STOP_WORDS, blended_weights
-from tablemill.plans.movies.search import parse_searches, resolve
+from tablemill.plans.movies.search import TitleIndex, parse_searches
 from tablemill.sources.landing import delivered
-from tablemill.sources.tables import read_table, read_tables
+from tablemill.sources.tables import read_table, read_tables, save_table
 from tablemill.workspace import materialize, measure, run_together
 
 # The feature blocks that each mode compares.
@@ -42,6 +42,7 @@ class Recommender:
 
     movies: DataFrame
     details: DataFrame
+    titles: TitleIndex
     index: CosineIndex
     modes: Sequence[str]
 
@@ -68,13 +69,61 @@ class Recommender:
             return movies.join(weighted_ratings(rating_stats(ratings, "movie_id")), "movie_id", "left")
 
         index, details = run_together(movies.sparkSession, build_index, build_details)
-        return cls(movies, details.selectExpr("movie_id AS recommended_id", "title", "weighted_rating"), index, modes)
+        details = details.selectExpr("movie_id AS recommended_id", "title", "weighted_rating")
+        return cls(movies, details, TitleIndex.of(movies), index, modes)
+
+    @classmethod
+    def from_folder(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        n: int,
+        modes: Sequence[str] = tuple(MODE_BLOCKS),
+        stop_words: Sequence[str] = STOP_WORDS,
+    ) -> "Recommender":
+        """Build from those tables of a data folder that the modes need."""
+        tags = read_table(spark, data_dir, "movie_tags") if list(modes) != ["genre"] else None
+        ratings = read_table(spark, data_dir, "ratings") if "hybrid" in modes else None
+        return cls.build(read_table(spark, data_dir, "movies"), tags, ratings, n, modes, stop_words)
+
+    def stored(self, folder: str) -> "Recommender":
+        """The same recommender for many batches of requests, with all that they share computed now."""
+        details, titles = run_together(
+            self.movies.sparkSession,
+            lambda: save_table(self.details, f"{folder}/details"),
+            lambda: self.titles.stored(folder),
+        )
+        return replace(self, details=details, titles=titles)
 
     def recommend(self, wanted: DataFrame) -> DataFrame:
-        """The recommendations for each distinct ``(search_mode, movie_id)`` of known movies.
+        """The recommendations for each distinct ``(search_mode, movie_id)``. An unknown movie gets none.
 
         Similarity alone selects them. In 'hybrid' mode they are then placed by weighted rating, unrated last.
         """
+        distinct, seen = measure(wanted.select("search_mode", "movie_id").distinct(), modes="collect_set(search_mode)")
+        _check_modes(seen["modes"], self.modes)
+        return self._recommend_known(distinct.join(self.movies, "movie_id", "left_semi"))
+
+    def recommend_all(self) -> DataFrame:
+        """The recommendations for every movie in every mode."""
+        modes = F.explode(F.lit(list(self.modes))).alias("search_mode")
+        return self._recommend_known(self.movies.select(modes, "movie_id"))
+
+    def answer(self, searches: DataFrame) -> DataFrame:
+        """Answer rows ``(file_id, line_no, search_text, search_mode)``."""
+        return self.answer_resolved(_resolve_checked(searches, self.titles, self.modes))
+
+    def answer_resolved(self, resolved: DataFrame) -> DataFrame:
+        """Answer resolved searches. One that found no single movie gets a row with place 0 and its status."""
+        wanted = resolved.where("status = 'resolved'").select("search_mode", "movie_id").distinct()
+        answers = lookup(resolved, self._recommend_known(wanted), ["search_mode", "movie_id"]).fillna({"place": 0})
+        return answers.select(*ANSWER_TYPES)
+
+    def answer_ids(self, requests: DataFrame) -> DataFrame:
+        """Join each row that has a ``search_mode`` and a known ``movie_id`` to its recommendations."""
+        return lookup(requests, self.recommend(requests), ["search_mode", "movie_id"], "inner")
+
+    def _recommend_known(self, wanted: DataFrame) -> DataFrame:
         similar = self.index.most_similar(wanted.selectExpr("search_mode AS space", "movie_id AS id"))
         named = similar.toDF("search_mode", "movie_id", "place", "recommended_id", "similarity")
         detailed = lookup(named, self.details, "recommended_id").selectExpr(
@@ -89,55 +138,57 @@ class Recommender:
         selection = Window.partitionBy("search_mode", "movie_id").orderBy(best_rated, "place")
         return detailed.withColumn("place", F.row_number().over(selection))
 
-    def answer(self, searches: DataFrame) -> DataFrame:
-        """Answer rows ``(file_id, line_no, search_text, search_mode)``."""
-        return self.answer_resolved(_resolve_checked(searches, self.movies, self.modes))
-
-    def answer_resolved(self, resolved: DataFrame) -> DataFrame:
-        """Answer resolved searches. One that found no single movie gets a row with place 0 and its status."""
-        wanted = resolved.where("status = 'resolved'").select("search_mode", "movie_id").distinct()
-        answers = lookup(resolved, self.recommend(wanted), ["search_mode", "movie_id"]).fillna({"place": 0})
-        return answers.select(*ANSWER_TYPES)
-
 
-def recommend_from_title(spark: SparkSession, data_dir: str, n: int = PER_SEARCH) -> DataFrame:
+def recommend_from_title(
+    spark: SparkSession, data_dir: str, n: int = PER_SEARCH, stop_words: tuple[str, ...] = STOP_WORDS
+) -> DataFrame:
     """Answer each typed title search with similar movies, by genre, by tags or by both as it chooses."""
-    movies, tags, ratings = read_tables(spark, data_dir, "movies", "movie_tags", "ratings")
+    titles = TitleIndex.of(read_table(spark, data_dir, "movies"))
     searches = parse_searches(delivered(spark, data_dir, "searches"))
     recommender, resolved = run_together(
         spark,
-        lambda: Recommender.build(movies, tags, ratings, n),
-        lambda: _resolve_checked(searches, movies, MODE_BLOCKS),
+        lambda: Recommender.from_folder(spark, data_dir, n, stop_words=stop_words),
+        lambda: _resolve_checked(searches, titles, MODE_BLOCKS),
     )
     return recommender.answer_resolved(resolved)
 
 
 def recommend_genre(spark: SparkSession, data_dir: str, n: int = PER_MOVIE) -> DataFrame:
     """Recommend for every movie those with the most similar genres."""
-    return _for_every_movie(spark, data_dir, "genre", n).drop("weighted_rating")
+    return Recommender.from_folder(spark, data_dir, n, ["genre"]).recommend_all().drop("search_mode", "weighted_rating")
 
 
-def recommend_tags(spark: SparkSession, data_dir: str, n: int = PER_MOVIE) -> DataFrame:
+def recommend_tags(
+    spark: SparkSession, data_dir: str, n: int = PER_MOVIE, stop_words: tuple[str, ...] = STOP_WORDS
+) -> DataFrame:
     """Recommend for every movie those with the most similar tags, giving rare words more weight."""
-    return _for_every_movie(spark, data_dir, "tags", n).drop("weighted_rating")
+    recommender = Recommender.from_folder(spark, data_dir, n, ["tags"], stop_words)
+    return recommender.recommend_all().drop("search_mode", "weighted_rating")
 
 
-def recommend_hybrid(spark: SparkSession, data_dir: str, n: int = PER_MOVIE) -> DataFrame:
+def recommend_hybrid(
+    spark: SparkSession, data_dir: str, n: int = PER_MOVIE, stop_words: tuple[str, ...] = STOP_WORDS
+) -> DataFrame:
     """Recommend for every movie those most similar in tags and genres together, best rated first."""
-    return _for_every_movie(spark, data_dir, "hybrid", n)
+    return Recommender.from_folder(spark, data_dir, n, ["hybrid"], stop_words).recommend_all().drop("search_mode")
 
 
 def similar_movies_approximate(
-    spark: SparkSession, data_dir: str, n: int = PER_MOVIE, recall: float = 0.93, features_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    n: int = PER_MOVIE,
+    recall: float = 0.93,
+    features_path: str | None = None,
+    stop_words: tuple[str, ...] = STOP_WORDS,
 ) -> DataFrame:
     """Find near neighbours by tags and genres for every movie that has either, more cheaply than exactly.
 
-    The search is tuned to find the share ``recall`` of the true neighbours. For a catalogue small enough that
-    the exact search is the cheaper one, it finds them all. ``features_path`` names a table that
-    ``hybrid_features`` stored, to search that instead of computing the features again.
+    Movies are compared only if they share one of their heaviest features, and the search is made just broad enough
+    to find the share ``recall`` of the true neighbours. ``features_path`` names a table that ``hybrid_features``
+    stored, to search that instead of computing the features again.
     """
     if features_path is None:
-        weights = materialize(blended_weights(*read_tables(spark, data_dir, "movies", "movie_tags")))
+        weights = materialize(blended_weights(*read_tables(spark, data_dir, "movies", "movie_tags"), stop_words))
     else:
         weights = spark.read.parquet(features_path)
     features = _in_spaces(weights, ["hybrid"])
@@ -146,14 +197,6 @@ def similar_movies_approximate(
     return similar.selectExpr("id AS movie_id", "place", "neighbour_id AS recommended_id", "similarity")
 
 
-def _for_every_movie(spark: SparkSession, data_dir: str, mode: str, n: int) -> DataFrame:
-    movies = read_table(spark, data_dir, "movies")
-    tags = read_table(spark, data_dir, "movie_tags") if mode != "genre" else None
-    ratings = read_table(spark, data_dir, "ratings") if mode == "hybrid" else None
-    wanted = movies.select(F.lit(mode).alias("search_mode"), "movie_id")
-    return Recommender.build(movies, tags, ratings, n, [mode]).recommend(wanted).drop("search_mode")
-
-
 def _in_spaces(weights: DataFrame, modes: Sequence[str]) -> DataFrame:
     """Each blended weight once for every mode that compares its block."""
     spaces = F.array(*[F.when(F.col("block").isin(MODE_BLOCKS[mode]), mode) for mode in modes])
@@ -161,8 +204,8 @@ def _in_spaces(weights: DataFrame, modes: Sequence[str]) -> DataFrame:
     return features.selectExpr("space", "movie_id AS id", "block || ':' || feature AS feature", "weight")
 
 
-def _resolve_checked(searches: DataFrame, movies: DataFrame, modes: Collection[str]) -> DataFrame:
-    resolved, seen = measure(resolve(searches, movies), modes="collect_set(search_mode)")
+def _resolve_checked(searches: DataFrame, titles: TitleIndex, modes: Collection[str]) -> DataFrame:
+    resolved, seen = measure(titles.resolve(searches), modes="collect_set(search_mode)")
     _check_modes(seen["modes"], modes)
     return resolved
 

@@ -1,12 +1,14 @@
 """Finding movies by a typed piece of their title. Case is ignored, and every character is literal."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.operators.relational import lookup
-from tablemill.operators.substring import find_substrings
+from tablemill.operators.substring import find_substrings, store_fragments
 from tablemill.sources.landing import delivered, file_lines
-from tablemill.sources.tables import read_table
+from tablemill.sources.tables import read_table, save_table
 
 # The menu choices that a search line can end with. Any other choice means the default.
 MODE_OF_CHOICE = {"1": "genre", "2": "tags", "3": "hybrid"}
@@ -24,7 +26,7 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each typed search to one movie, or report it as ambiguous or not found."""
     searches = parse_searches(delivered(spark, data_dir, "searches")).drop("search_mode")
-    return resolve(searches, read_table(spark, data_dir, "movies"))
+    return TitleIndex.of(read_table(spark, data_dir, "movies")).resolve(searches)
 
 
 def parse_searches(files: DataFrame) -> DataFrame:
@@ -36,25 +38,40 @@ def parse_searches(files: DataFrame) -> DataFrame:
     return searches.where("search_text != ''").drop("line")
 
 
-def resolve(searches: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add ``match_count``, ``status`` and ``movie_id`` for each row's ``search_text``.
-
-    A search is 'resolved' to the only title that contains it or, failing that, the only one that equals it.
-    Movies that share a title are searched as one, and so are equal searches.
-    """
-    titles = movies.groupBy(F.lower("title").alias("text")).agg(
-        F.min("movie_id").alias("movie_id"), F.count("*").alias("movies")
-    )
-    searches = searches.withColumn("needle", F.lower("search_text"))
-    matches = find_substrings(titles, "movie_id", "text", searches.select("needle"))
-    picks = matches.groupBy("needle").agg(
-        F.expr("sum(movies) AS match_count"),
-        F.expr("if(sum(movies) = 1, min(movie_id), min(if(text = needle AND movies = 1, movie_id, NULL))) AS pick"),
-    )
-    return lookup(searches, picks, "needle").selectExpr(
-        "* EXCEPT (needle, match_count, pick)",
-        "coalesce(match_count, 0) AS match_count",
-        """CASE WHEN match_count IS NULL THEN 'not_found' WHEN pick IS NULL THEN 'ambiguous'
-                ELSE 'resolved' END AS status""",
-        "pick AS movie_id",
-    )
+@dataclass(frozen=True)
+class TitleIndex:
+    """The distinct lower-case ``titles`` of a catalogue. Movies that share a title are searched as one."""
+
+    titles: DataFrame
+    fragments: DataFrame | None = None
+
+    @classmethod
+    def of(cls, movies: DataFrame) -> "TitleIndex":
+        """An index for one round of searches, computed as part of it."""
+        titles = movies.groupBy(F.lower("title").alias("text"))
+        return cls(titles.agg(F.min("movie_id").alias("movie_id"), F.count("*").alias("movies")))
+
+    def stored(self, folder: str) -> "TitleIndex":
+        """The same index computed now, for many rounds."""
+        titles = save_table(self.titles, f"{folder}/titles")
+        return TitleIndex(titles, store_fragments(titles, "movie_id", "text", f"{folder}/title_fragments"))
+
+    def resolve(self, searches: DataFrame) -> DataFrame:
+        """Add ``match_count``, ``status`` and ``movie_id`` for each row's ``search_text``.
+
+        A search is 'resolved' to the only title that contains it or, failing that, the only one that equals it.
+        Equal searches are made as one.
+        """
+        searches = searches.withColumn("needle", F.lower("search_text"))
+        matches = find_substrings(self.titles, "movie_id", "text", searches.select("needle"), stored=self.fragments)
+        picks = matches.groupBy("needle").agg(
+            F.expr("sum(movies) AS match_count"),
+            F.expr("if(sum(movies) = 1, min(movie_id), min(if(text = needle AND movies = 1, movie_id, NULL))) AS pick"),
+        )
+        return lookup(searches, picks, "needle").selectExpr(
+            "* EXCEPT (needle, match_count, pick)",
+            "coalesce(match_count, 0) AS match_count",
+            """CASE WHEN match_count IS NULL THEN 'not_found' WHEN pick IS NULL THEN 'ambiguous'
+                    ELSE 'resolved' END AS status""",
+            "pick AS movie_id",
+        )

@@ -1,7 +1,7 @@
 """What the movie jobs return, in DuckDB SQL. Similarities are stated by brute force."""
 
 from tablemill.plans.movies.features import STOP_WORDS
-from tablemill.plans.shared_sql import LINES, STRIP
+from tablemill.plans.shared_sql import INTEGER, LINES, STRIP
 
 ID_COVERAGE_SQL = """
 SELECT *, CASE WHEN NOT in_movies THEN 'orphan' WHEN in_tags AND in_ratings THEN 'full'
@@ -149,3 +149,55 @@ SELECT file_id, line_no, coalesce(place, 0) AS place, search_mode, status, movie
        similarity, weighted_rating
 FROM resolved LEFT JOIN recommendations USING (search_mode, movie_id)
 """
+
+TITLE_CHOICES_SQL = f"""
+WITH {_SEARCHES},
+asking AS (SELECT * REPLACE (lower(search_text) AS search_text) FROM searches
+           SEMI JOIN (FROM resolved WHERE status = 'ambiguous') USING (file_id, line_no)),
+candidates AS (
+    SELECT DISTINCT search_text, choice_no, movie_id, title
+    FROM asking JOIN (SELECT *, row_number() OVER (ORDER BY movie_id) - 1 AS choice_no FROM movies)
+    ON contains(lower(title), search_text)),
+numbers AS (
+    SELECT row_no, file_id, line_no, try_cast(typed AS BIGINT) AS choice_no
+    FROM (SELECT *, regexp_replace(reply, {STRIP}) AS typed FROM search_replies)
+    WHERE regexp_full_match(typed, {INTEGER})),
+chosen AS (
+    SELECT DISTINCT ON (file_id, line_no) search_text, file_id, line_no, choice_no, search_mode, movie_id
+    FROM asking JOIN numbers USING (file_id, line_no) JOIN candidates USING (search_text, choice_no) ORDER BY row_no),
+wanted AS (SELECT DISTINCT search_mode, movie_id, 10 AS n FROM chosen), {_RECOMMENDATIONS}
+SELECT 'recommendation' AS row_kind, search_text, file_id, line_no, choice_no, place, search_mode, movie_id,
+       recommended_id, title, similarity, weighted_rating
+FROM chosen JOIN recommendations USING (search_mode, movie_id)
+UNION ALL BY NAME SELECT 'candidate' AS row_kind, * FROM candidates
+UNION ALL BY NAME SELECT 'waiting' AS row_kind, * FROM asking ANTI JOIN chosen USING (file_id, line_no)
+"""
+
+SIMILAR_TO_LAST_RATED_SQL = f"""
+SELECT user_id, place, movie_id, recommended_id, title, similarity, weighted_rating
+FROM (SELECT DISTINCT ON (user_id) user_id, movie_id FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+      ORDER BY rated_at DESC NULLS LAST, movie_id)
+JOIN ({SIMILAR_BY_BOTH_SQL}) USING (movie_id)
+"""
+
+NEXT_LIKE_HITS_SQL = f"""
+WITH modes AS (SELECT unnest(['genre', 'tags', 'hybrid']) AS search_mode),
+wanted AS (SELECT search_mode, movie_id, 5 AS n FROM modes, movies), {_RECOMMENDATIONS},
+likes AS (
+    SELECT user_id, movie_id, min(rated_at) AS liked_at FROM ratings SEMI JOIN movies USING (movie_id)
+    WHERE user_id IS NOT NULL AND rated_at IS NOT NULL AND isfinite(rating) AND rating >= 4 GROUP BY ALL),
+pairs AS (
+    SELECT movie_id, lead(movie_id) OVER (PARTITION BY user_id ORDER BY liked_at, movie_id) AS recommended_id
+    FROM likes QUALIFY recommended_id IS NOT NULL),
+hit AS (SELECT search_mode, place FROM pairs JOIN recommendations USING (movie_id, recommended_id)),
+totals AS (
+    SELECT search_mode, (SELECT count(*) FROM pairs) AS trials, count(place) AS hits,
+           coalesce(sum(1 / place), 0) AS reciprocal_ranks,
+           (SELECT count(DISTINCT recommended_id) FROM recommendations r WHERE r.search_mode = modes.search_mode)
+               AS movies_shown
+    FROM modes LEFT JOIN hit USING (search_mode) GROUP BY modes.search_mode)
+SELECT search_mode, trials, hits, hits / nullif(trials, 0) AS hit_rate,
+       reciprocal_ranks / nullif(trials, 0) AS mean_reciprocal_rank, movies_shown,
+       movies_shown / nullif((SELECT count(*) FROM movies), 0) AS coverage
+FROM totals
+"""

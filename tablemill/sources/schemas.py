@@ -33,6 +33,7 @@ SCHEMAS = {
         "terminal int, s_f_ratio double, expend int, grad_rate int"
     ),
     "input_files": "file_id bigint, kind string, file_name string, body string, workbook binary",
+    "search_replies": "row_no bigint, file_id bigint, line_no int, reply string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "part": (
         "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int, p_retailprice double"

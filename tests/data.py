@@ -3,7 +3,7 @@
 import io
 import random
 import zipfile
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import cache
 from math import inf, nan
@@ -79,7 +79,7 @@ def workbook(sheets: dict[str, dict[int, list]], shared_strings: bool = True) ->
 def odd_tables(seed: int) -> dict[str, list]:
     """All tables, drawn from few and awkward values so that nulls, repeats, ties and collisions abound."""
     draw = random.Random(seed)
-    return {
+    tables = {
         **_odd_bookstore(draw),
         **_odd_movies(draw),
         **_odd_company(draw),
@@ -87,6 +87,15 @@ def odd_tables(seed: int) -> dict[str, list]:
         "embeddings": _odd_embeddings(draw),
         "input_files": _odd_files(draw),
     }
+    times = [None, *(datetime(2020, 1, day, tzinfo=UTC) for day in range(1, 6))]
+    users = [None, *range(12)]
+    searches = [file[0] for file in tables["input_files"] if file[1] == "searches" and file[2] == "lines"]
+    replies = [None, "", "x", "1.0", "[2]", "-1", "9" * 25, "٣", *(form % n for n in range(45) for form in ("%d", " +0%d\t"))]
+    return tables | {
+        "books": [(*book, None, draw.choice([1, 1, 2, BIG, None])) for book in tables["books"]],
+        "ratings": [(draw.choice(users), *rating[1:], draw.choice(times)) for rating in tables["ratings"]],
+        "search_replies": _rows(draw, 400, [*searches * 5, None, 424242], [None, *range(47)], replies),
+    }
 
 
 @cache

@@ -73,3 +73,11 @@ def test_drop_last_of_a_table_and_of_each_key(table):
     assert_rows(ordering.drop_last(table, [], "row.no", 5), ROWS[:-5])
     expected = [row for rows in per_key(ROWS) for row in rows[:-5]]
     assert_rows(ordering.drop_last(table, ["the key"], "row.no", 5), expected)
+
+
+@pytest.mark.parametrize("block_rows", [1000, 7])
+def test_consecutive_pairs_span_the_blocks_of_a_hot_key(spark, many_partitions, block_rows):
+    rows = spark.range(60).selectExpr("if(id < 50, 0, id % 2 + 1) AS key", "id", "nullif(id, 20) AS value")
+    values = {0: [n if n != 20 else None for n in range(50)], 1: range(50, 60, 2), 2: range(51, 60, 2)}
+    expected = [(key, *pair) for key, own in values.items() for pair in zip(own, own[1:])]
+    assert_rows(ordering.consecutive_pairs(rows, ["key"], ["id"], "value", block_rows), expected)

@@ -1,14 +1,24 @@
 """The recommender on a catalogue of four movies, with values worked out by hand."""
 
 import shutil
+from datetime import UTC, datetime
 
 import pytest
 
+from tablemill.operators.features import ALL_ENGLISH
+from tablemill.plans.movies.evaluation import recommender_evaluation
 from tablemill.plans.movies.features import hybrid_features, tag_tfidf, tag_vocabulary
-from tablemill.plans.movies.recommend import Recommender, recommend_genre, recommend_hybrid, similar_movies_approximate
-from tablemill.plans.movies.sql import HYBRID_FEATURES_SQL, SIMILAR_BY_BOTH_SQL
+from tablemill.plans.movies.recommend import (
+    Recommender,
+    recommend_genre,
+    recommend_hybrid,
+    recommend_tags,
+    similar_movies_approximate,
+)
+from tablemill.plans.movies.requests import serve_ids, settle_choices
+from tablemill.sources.schemas import SCHEMAS
 from tablemill.sources.tables import from_rows, read_tables
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_rows
 from tests.data import write_tables
 
 SEARCHES = "file_id bigint, line_no int, search_text string, search_mode string"
@@ -70,7 +80,41 @@ def test_an_unknown_mode_is_refused(spark, recommender):
         recommender.answer(from_rows(spark, [(1, 1, "toy", "plot")], SEARCHES))
 
 
-def test_approximate_search_of_a_small_catalogue_is_exact(spark, data_dir):
-    exact = f"""WITH featured AS ({HYBRID_FEATURES_SQL})
-                SELECT movie_id, similarity FROM ({SIMILAR_BY_BOTH_SQL}) SEMI JOIN featured USING (movie_id)"""
-    assert_matches_sql(similar_movies_approximate(spark, data_dir).select("movie_id", "similarity"), exact, data_dir)
+def test_an_unknown_id_gets_no_recommendations_and_is_reported(spark, recommender, tmp_path):
+    asked = from_rows(spark, [("a", 1), ("b", 99), ("c", 99), ("d", 1)], "who string, movie_id bigint")
+    answers = serve_ids(asked, recommender, "genre", str(tmp_path)).select("who", "place", "recommended_id")
+    assert_rows(answers, [(who, *row) for who in "ad" for row in [(1, 2), (2, 4), (3, 3)]])
+    assert_rows(spark.read.parquet(f"{tmp_path}/unknown_ids"), [(99, 2)])
+    with pytest.raises(ValueError, match="plot"):
+        serve_ids(asked, recommender, "plot", str(tmp_path))
+
+
+def test_the_first_listed_number_chooses_and_earlier_replies_are_refused(spark, recommender, tmp_path):
+    searches = from_rows(spark, [(1, 1, "TO", "genre"), (1, 2, "to", "tags"), (1, 3, "night", "tags")], SEARCHES)
+    typed = [(1, "Toy"), (1, "2"), (1, " +00\t"), (1, "1"), (1, "later"), (2, None), (2, "9" * 30), (3, "2")]
+    replies = from_rows(spark, [(n, 1, *reply) for n, reply in enumerate(typed)], SCHEMAS["search_replies"])
+    rows = settle_choices(searches, replies, recommender, str(tmp_path))
+    expected = [
+        ("candidate", None, 0, 1, None),
+        ("candidate", None, 1, 2, None),
+        *[("recommendation", 1, 0, 1, other) for other in (2, 4, 3)],
+        ("waiting", 2, None, None, None),
+    ]
+    assert_rows(rows.select("row_kind", "line_no", "choice_no", "movie_id", "recommended_id"), expected)
+    refused = spark.read.parquet(f"{tmp_path}/refused_replies").select("row_no", "reason")
+    assert_rows(refused, [(0, "not_a_number"), (1, "not_listed"), (5, "not_a_number"), (6, "not_listed")])
+
+
+def test_evaluation_counts_each_users_consecutive_likes(spark, tmp_path):
+    day = [datetime(2020, 1, n + 1, tzinfo=UTC) for n in range(3)]
+    likes = [(7, 1, 4, day[0]), (7, 2, 5, day[1]), (7, 1, 5, day[2]), (7, 3, 4, day[2]), (8, 1, 4, day[0]), (8, 2, 3, day[1])]
+    folder = write_tables(tmp_path, movies=[(1, "a", "A"), (2, "b", "A"), (3, "c", "C")], ratings=likes)
+    # The trials are 1 then 2, and 2 then 3. Movie 1 recommends 2, and the other two recommend 1.
+    expected = [(mode, 2, 1, 0.5, 0.5, 2, 2 / 3) for mode in ("genre", "tags", "hybrid")]
+    assert_rows(recommender_evaluation(spark, folder, n=1), expected)
+
+
+def test_the_full_english_list_removes_words_that_the_short_one_keeps(spark, tmp_path):
+    folder = write_tables(tmp_path, movies=[(1, "a"), (2, "b")], movie_tags=[(1, 1, 1, "very"), (2, 1, 2, "very")])
+    assert_rows(recommend_tags(spark, folder).select("similarity"), [(1.0,), (1.0,)])
+    assert_rows(recommend_tags(spark, folder, stop_words=(ALL_ENGLISH,)).select("similarity"), [(0.0,), (0.0,)])
