@@ -7,12 +7,16 @@ therefore never see half a batch, and a batch that is written again after a stop
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablemill.functions.columns import column
 from tablemill.operators.ordering import first_per_key
 from tablemill.operators.relational import lookup
 from tablemill.sources.tables import find_paths, from_rows
 
+BUCKETS = 1024
+
 
 @dataclass(frozen=True)
 class _BatchFolders:
@@ -38,8 +42,8 @@ class _BatchFolders:
         """Store ``rows`` as the given batch, in place of any earlier attempt at it."""
         rows.write.options(**options).parquet(self.folder(batch), mode="overwrite")
 
-    def _load(self, batches: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, batch bigint"
+    def _load(self, batches: Sequence[int], *hidden: str) -> DataFrame:
+        schema = ", ".join([self.schema, *hidden, "batch bigint"])
         if not batches:
             return from_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -70,16 +74,21 @@ class SnapshotTable(_BatchFolders):
 class UpsertTable(_BatchFolders):
     """Each batch holds only the changed rows, and the newest row of a key wins.
 
-    Every ``compact_every``-th batch holds the whole table, so a read never merges more than that many.
+    Every ``compact_every``-th batch holds the whole table, so a read never merges more than that many. With
+    ``bucket_by``, one of the keys, each file is sorted by a hash bucket of that column. Parquet's statistics then
+    let a read for some of its values skip the pages of all other buckets.
     """
 
     keys: Sequence[str]
     compact_every: int = 16
+    bucket_by: str | None = None
 
     def write(self, batch: int, rows: DataFrame, **options: int | str) -> None:
         if batch and batch % self.compact_every == 0:
             changes = rows.selectExpr("*", f"{batch}L AS batch")
             rows = self._newest(self._load(self._live(batch)).unionByName(changes))
+        if self.bucket_by:
+            rows = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
         super().write(batch, rows, **options)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -87,9 +96,21 @@ class UpsertTable(_BatchFolders):
         live = self._live(before)
         return self._newest(self._load(live)) if len(live) > 1 else self._load(live).drop("batch")
 
-    def read_for(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The current rows joined to ``wanted`` on one of the key columns. Other rows are not even merged."""
-        return self._newest(lookup(self._load(self._live(None)), wanted, key, "inner"))
+    def read_for(self, wanted: DataFrame, key: str, before: int | None = None) -> DataFrame:
+        """The rows joined to ``wanted`` on one of the key columns. Other rows are not even merged."""
+        return self._newest(lookup(self.versions_near(wanted, before), wanted, key, "inner"))
+
+    def versions_near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The unmerged rows, with their ``batch``, of the buckets into which the rows of ``wanted`` fall."""
+        live = self._live(before)
+        if not (self.bucket_by and live):
+            return self._load(live)
+        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        chosen = f"_bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"
+        return self._load(live, "_bucket bigint").where(chosen).drop("_bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(column(self.bucket_by)), BUCKETS)
 
     def _live(self, before: int | None) -> list[int]:
         batches = self.batches(before)

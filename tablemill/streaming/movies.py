@@ -1,5 +1,7 @@
 """Streams of ratings, tags and title searches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,14 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from tablemill.operators.features import join_tags
 from tablemill.operators.ratings import rating_stats, weighted_ratings
 from tablemill.operators.relational import lookup
-from tablemill.plans.movies.features import known_tags
+from tablemill.plans.movies.features import STOP_WORDS, known_tags
 from tablemill.plans.movies.recommend import ANSWER_TYPES, PER_SEARCH, Recommender
 from tablemill.plans.movies.search import parse_searches
 from tablemill.sources.batches import AppendTable, UpsertTable
 from tablemill.sources.replay import DEFAULT_BATCHES, replay
-from tablemill.sources.tables import read_table, read_tables
+from tablemill.sources.tables import read_table
 from tablemill.streaming.running import catch_up, each_batch
-from tablemill.workspace import new_folder
+from tablemill.workspace import materialize, measure, new_folder
+
+_TAG_KEY = ["movie_id", "tag"]
 
 
 class RatingMonitor:
@@ -36,34 +40,55 @@ class RatingMonitor:
 
 
 class TagMonitor:
-    """Keeps each movie's tag text current, ordered by ``row_no`` however the tags arrive."""
+    """Keeps each movie's tag text current, ordered by ``row_no`` however the tags arrive.
+
+    A batch reads only the buckets of its own movies. A tag that a movie already has changes nothing, and new tags
+    are appended to its text. The text is built anew only if a tag belongs before one that it already holds.
+    """
 
     def __init__(self, movies: DataFrame, folder: str):
-        spark = movies.sparkSession
+        table = partial(UpsertTable, movies.sparkSession, bucket_by="movie_id")
         self._movies, self._folder = movies, folder
-        self._tags = AppendTable(spark, f"{folder}/tags", "movie_id bigint, tag string, first_seen bigint")
-        self.documents = UpsertTable(
-            spark, f"{folder}/tag_documents", "movie_id bigint, tag_text string, tag_count bigint", ["movie_id"]
-        )
+        self._tags = table(f"{folder}/tags", "movie_id bigint, tag string, first_seen bigint", ["movie_id", "tag"])
+        layout = "movie_id bigint, tag_text string, tag_count bigint, last_seen bigint"
+        self._documents = table(f"{folder}/tag_documents", layout, ["movie_id"])
 
     def writer(self, tags: DataFrame) -> DataStreamWriter:
         """The job over a stream of ``movie_tags`` rows."""
         return each_batch(tags, self._folder, self.add)
 
     def add(self, tags: DataFrame, batch: int) -> None:
-        """Store the batch's distinct tags, and rebuild the texts of the movies that they belong to."""
-        self._tags.write(batch, known_tags(self._movies, tags))
-        changed = self._tags.read_batch(batch).select("movie_id").distinct()
-        theirs = lookup(self._tags.read(before=batch + 1), changed, "movie_id", "left_semi")
-        distinct = theirs.groupBy("movie_id", "tag").agg(F.min("first_seen").alias("first_seen"))
-        self.documents.write(batch, join_tags(distinct, "movie_id"))
+        """Store the tags that are new or have moved forward, and the texts of the movies that this changes."""
+        arrived, seen = measure(known_tags(self._movies, tags), count="count(*)")
+        stored = self._tags.versions_near(arrived, before=batch).drop("batch")
+        twins = lookup(stored, arrived.withColumnRenamed("first_seen", "again"), _TAG_KEY, "inner", seen["count"])
+        changes = materialize(arrived.join(twins.where("first_seen <= again"), _TAG_KEY, "left_anti"))
+        self._tags.write(batch, changes)
+
+        changed = changes.groupBy("movie_id").agg(F.min("first_seen").alias("low"), F.max("first_seen").alias("high"))
+        former, seen = measure(self._documents.read_for(changed, "movie_id", batch), late="count_if(low < last_seen)")
+        if seen["late"]:
+            theirs = lookup(stored, former.where("low < last_seen").select("movie_id"), "movie_id", "semi", seen["late"])
+            changes = changes.union(theirs).groupBy(*_TAG_KEY).agg(F.min("first_seen").alias("first_seen"))
+        joined = join_tags(changes, "movie_id").toDF("movie_id", "added_text", "added_count").join(changed, "movie_id")
+        documents = joined.join(former.drop("low", "high"), "movie_id", "left").selectExpr(
+            "movie_id",
+            "if(low > last_seen, tag_text || ' ' || added_text, added_text) AS tag_text",
+            "if(low > last_seen, tag_count + added_count, added_count) AS tag_count",
+            "greatest(last_seen, high) AS last_seen",
+        )
+        self._documents.write(batch, documents)
+
+    def documents(self) -> DataFrame:
+        """The text and the number of distinct tags of each movie that has any so far."""
+        return self._documents.read().drop("last_seen")
 
 
 class SearchDesk:
-    """Answers title searches as their files arrive, from a recommender that is built once."""
+    """Answers title searches as their files arrive. Features, ratings and the title index are built once."""
 
     def __init__(self, recommender: Recommender, folder: str):
-        self._recommender, self._folder = recommender, folder
+        self._recommender, self._folder = recommender.stored(f"{folder}/catalogue"), folder
         layout = ", ".join(map(" ".join, ANSWER_TYPES.items()))
         self.answers = AppendTable(recommender.movies.sparkSession, f"{folder}/answers", layout)
 
@@ -93,7 +118,7 @@ def tag_documents_stream(
     output_dir = output_dir or new_folder(spark, "tag-stream")
     monitor = TagMonitor(read_table(spark, data_dir, "movies"), output_dir)
     catch_up(monitor.writer(replay(spark, data_dir, "movie_tags", output_dir, batches)))
-    return monitor.documents.read()
+    return monitor.documents()
 
 
 def recommend_request_stream(
@@ -102,10 +127,10 @@ def recommend_request_stream(
     n: int = PER_SEARCH,
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
+    stop_words: tuple[str, ...] = STOP_WORDS,
 ) -> DataFrame:
     """Stream the search files, answering each search once with its recommendations."""
     output_dir = output_dir or new_folder(spark, "search-stream")
-    recommender = Recommender.build(*read_tables(spark, data_dir, "movies", "movie_tags", "ratings"), n)
-    desk = SearchDesk(recommender, output_dir)
+    desk = SearchDesk(Recommender.from_folder(spark, data_dir, n, stop_words=stop_words), output_dir)
     catch_up(desk.writer(replay(spark, data_dir, "input_files", output_dir, batches, "kind = 'searches'")))
     return desk.answers.read()

@@ -1,13 +1,20 @@
 """Streams that are stopped in the middle of a batch resume without losing or repeating input."""
 
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablemill.plans.movies.ratings import bayesian_rating
+from tablemill.plans.movies.recommend import Recommender
 from tablemill.sources.batches import AppendTable, SnapshotTable, UpsertTable
-from tablemill.sources.tables import read_table, table_path
+from tablemill.sources.replay import replay
+from tablemill.sources.tables import from_rows, read_table, table_path
 from tablemill.streaming import bookstore, colleges, movies, points
 from tests.compare import assert_rows, rows_of
+from tests.data import write_tables
 
 # Each stream, and the kind of table that it writes last in a batch.
 LAST_WRITES = {
@@ -41,3 +48,54 @@ def test_a_rerun_takes_in_only_what_was_added_to_the_table(spark, odd_dir, tmp_p
         expected = bayesian_rating(spark, folder).drop("prior_mean", "prior_count")
         assert_rows(movies.rating_stats_stream(spark, folder, 1, output), rows_of(expected))
     assert (tmp_path / "out" / "replayed_ratings").exists() != in_place
+
+
+def deliver(folder: Path, path: str, ratings: list[float]) -> None:
+    (folder / path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({"movie_id": [1] * len(ratings), "rating": ratings}), folder / path)
+
+
+@pytest.mark.parametrize("first_files", [1, 2, 3])
+def test_a_new_partition_is_taken_in_even_if_its_file_has_a_familiar_name(spark, tmp_path, first_files):
+    def totals():
+        return movies.rating_stats_stream(spark, str(tmp_path), 1, f"{tmp_path}/out").select("rating_count", "mean_rating")
+
+    for day in range(first_files):
+        deliver(tmp_path, f"ratings.parquet/day={day}/part-0.parquet", [1.0])
+    assert_rows(totals(), [(first_files, 1.0)])
+    deliver(tmp_path, "ratings.parquet/day=9/part-0.parquet", [4.0] * 2 * first_files)
+    assert_rows(totals(), [(3 * first_files, 3.0)])
+
+
+@pytest.mark.parametrize("paths", [["ratings.parquet"], [f"ratings.parquet/part-{n}.parquet" for n in range(3)]])
+def test_a_file_that_was_rewritten_after_streaming_is_refused(spark, tmp_path, paths):
+    for path in paths:
+        deliver(tmp_path, path, [1.0])
+    replay(spark, str(tmp_path), "ratings", f"{tmp_path}/out", 1)
+    deliver(tmp_path, paths[0], [1.0, 2.0])
+    with pytest.raises(ValueError, match="changed or removed"):
+        replay(spark, str(tmp_path), "ratings", f"{tmp_path}/out", 1)
+
+
+def test_a_batch_of_tags_rewrites_only_the_movies_that_it_changes(spark, tmp_path):
+    monitor = movies.TagMonitor(spark.range(6).toDF("movie_id"), str(tmp_path))
+    first = [(10 * movie + n, movie, tag) for movie in range(1, 6) for n, tag in enumerate(["a", "b"])]
+    # Movie 0 is new, 1 hears nothing, 2 repeats a tag, 3 adds one, 4 adds a late one, and 5 moves one forward.
+    second = [(90, 0, "z"), (91, 2, "A "), (92, 3, "c"), (1, 4, "c"), (2, 5, "b")]
+    for batch, tags in enumerate([first, second]):
+        monitor.add(from_rows(spark, tags, "row_no bigint, movie_id bigint, tag string"), batch)
+    texts = ["z", "a b", "a b", "a b c", "c a b", "b a"]
+    assert_rows(monitor.documents(), [(movie, text, len(text.split())) for movie, text in enumerate(texts)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/tag_documents/batch=1").select("movie_id"), zip([0, 3, 4, 5]))
+    assert spark.read.parquet(f"{tmp_path}/tags/batch=1").count() == 4
+
+
+def test_searches_are_answered_without_going_back_to_the_catalogue(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", movies=[(1, "Toy", "A"), (2, "Night", "A")], ratings=[(1, 2, 4.0)])
+    desk = movies.SearchDesk(Recommender.from_folder(spark, folder, 1), f"{tmp_path}/out")
+    for table in Path(folder).iterdir():
+        table.write_bytes(b"made unreadable for the test")
+    searches = "file_id bigint, line_no int, search_text string, search_mode string"
+    for batch, text in enumerate(["toy", "nig"]):
+        desk.add(from_rows(spark, [(batch, 1, text, "hybrid")], searches), batch)
+    assert_rows(desk.answers.read().select("file_id", "title", "weighted_rating"), [(0, "Night", 4.0), (1, "Toy", None)])
