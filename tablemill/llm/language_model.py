@@ -1,51 +1,39 @@
 """Training a backoff n-gram model on a corpus, and scoring texts by running it as a weighted automaton.
 
-The model grows with the corpus, so it is a table of arcs and is never broadcast or collected. To score, the texts
-are cut into blocks. Each block asks the model's shards for the arcs that it could use, receives that part of the
-automaton, and reads its texts in one pass from left to right.
-
-Tasks reduce their n-grams before any shuffle, so the commonest word costs one entry per block. They ship them
-as packed records, in a few passes that each free their shuffle files before the next begins.
+The model grows with the corpus, so it is a table of arcs and is never broadcast or collected.
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column
-from tablemill.llm.arrays import as_blobs, bounds_of, extend_hash, from_blobs, ranges, run_starts, small_batches
-from tablemill.llm.automaton import ARC, ROOT, Automaton, gram_keys, token_stream
+from tablemill.llm.ngram_counts import BLOCK_BYTES, count_grams
+from tablemill.llm.scoring import ShardedAutomaton
 from tablemill.llm.scratch import freeing_shuffles
 from tablemill.llm.texts import or_empty
 from tablemill.operators.relational import lookup, union_all
 from tablemill.sources.tables import save_table
-from tablemill.workspace import materialize, measure, new_folder
+from tablemill.workspace import materialize, new_folder
 
 PSEUDO_COUNT = 0.5
-BLOCK_BYTES = 6 << 20
 
-# A shard gets the n-grams of at most this much text in a pass, and at most this many arcs.
-_SHARD_TEXT_BYTES = 3 << 20
-_SHARD_ARCS = 500_000
+_TOKENS_AND_VOCABULARY = ("coalesce(sum(if(n = 1, count, 0)), 0)", "count_if(n = 1)")
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """A stored table of ``arcs``, learnt from ``tokens`` tokens of which ``vocabulary`` were distinct.
+    """A stored table of ``size`` ``arcs``, learnt from ``tokens`` tokens of which ``vocabulary`` were distinct.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. Words and
     n-grams are known by 64-bit hashes.
     """
 
     arcs: DataFrame
-    order: int
     size: int
+    order: int
     tokens: int
     vocabulary: int
 
@@ -60,13 +48,14 @@ class BackoffModel:
         text_column: str = "text",
         passes: int = 2,
     ) -> "BackoffModel":
-        """Count the n-grams of all texts and store the smoothed model at ``path``, or in the shared folder.
+        """Count the n-grams of all texts and store the smoothed model at a new ``path``, or in the shared folder.
 
         Every word gets an arc, with half a count added to each and to the unknown word. A longer n-gram gets one
         if it occurs ``min_count`` times, with ``discount`` taken off its count. The failure arc of each history
         passes on exactly the probability that is left, so every state holds a proper distribution.
 
         Repeated rows count each time, and a null or empty text is one end. Without rows every score is 0.
+        More ``passes`` need less disk, and give the same model.
         """
         if order < 1 or not 0 < discount < 1:
             raise ValueError("the order must be positive and the discount between 0 and 1")
@@ -74,18 +63,15 @@ class BackoffModel:
         path = path or new_folder(spark, "language-model")
         texts = docs.select(or_empty(text_column).cast("binary").alias("body"))
         with freeing_shuffles(spark):
-            shards = _shard_count(spark, (texts.agg(F.sum(F.length("body") + 1)).first()[0] or 0) / passes)
-            counted = [_count_grams(texts, order, min_count, shards, part, passes) for part in range(passes)]
-            total = _smoothed_total(*(sum(seen[name] for _, seen in counted) for name in ("tokens", "vocabulary")))
-            save_table(_weigh(union_all(counts for counts, _ in counted), total, min_count, discount), path, "errorifexists")
-            return cls.load(spark, path)
+            counts = count_grams(texts, order, min_count, passes)
+            save_table(_weigh(counts, min_count, discount), path, "errorifexists")
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BackoffModel":
         """A model that ``train`` has stored."""
         arcs = spark.read.parquet(path)
-        facts = ("coalesce(max(n), 1)", "count(*)", "coalesce(sum(if(n = 1, count, 0)), 0)", "count_if(n = 1)")
-        return cls(arcs, *arcs.selectExpr(*facts).first())
+        return cls(arcs, *arcs.selectExpr("count(*)", "coalesce(max(n), 1)", *_TOKENS_AND_VOCABULARY).first())
 
     def score(
         self,
@@ -99,93 +85,22 @@ class BackoffModel:
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that of its tokens without their
         histories. A row is scored by its text alone, so null ids and repeated rows need no care. A null or empty
-        text is one end.
+        text is one end. More ``passes`` need less disk, and give the same scores.
         """
-        spark = docs.sparkSession
         texts = docs.select(column(id_column).alias("id"), or_empty(text_column).cast("binary").alias("body"))
-        schema = f"{texts.select('id').schema.toDDL()}, n_tokens bigint, n_known bigint, base_score double, score double"
-        order, unknown_weight = self.order, math.log10(PSEUDO_COUNT / _smoothed_total(self.tokens, self.vocabulary))
-
-        with freeing_shuffles(spark):
-            packed = texts.mapInArrow(partial(_pack_blocks, limit=block_bytes), "bytes bigint, texts binary")
-            blocks, seen = measure(packed.withColumn("block", F.monotonically_increasing_id()), bytes="sum(bytes)")
-            shards = max(_shard_count(spark, (seen["bytes"] or 0) / passes), math.ceil(self.size / _SHARD_ARCS))
-            stock = self.arcs.select(*ARC.names).mapInArrow(partial(_deal_arcs, shards=shards), "shard bigint, arcs binary")
-
-            def score_part(part: int) -> DataFrame:
-                chosen = blocks.where(F.pmod(F.xxhash64("block"), passes) == part)
-                asked = chosen.mapInArrow(partial(_ask, order=order, shards=shards), "shard bigint, block bigint, tags binary")
-                answers = asked.groupBy("shard").cogroup(stock.groupBy("shard"))
-                reachable = answers.applyInArrow(_answer, "block bigint, arcs binary")
-                paired = chosen.groupBy("block").cogroup(reachable.groupBy("block"))
-                return paired.applyInArrow(lambda block, arcs: _score_block(block, arcs, order, unknown_weight), schema)
-
-            scores = union_all([materialize(score_part(part)) for part in range(passes)])
-        return scores.withColumnRenamed("id", id_column)
+        unknown_weight = math.log10(PSEUDO_COUNT / _smoothed_total(self.tokens, self.vocabulary))
+        automaton = ShardedAutomaton(self.arcs, self.size, self.order, unknown_weight)
+        with freeing_shuffles(docs.sparkSession):
+            return automaton.score(texts, passes, block_bytes).withColumnRenamed("id", id_column)
 
 
 def _smoothed_total(tokens: int, vocabulary: int) -> float:
     return tokens + PSEUDO_COUNT * (vocabulary + 1)
 
 
-def _shard_count(spark: SparkSession, text_bytes: float) -> int:
-    return max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / _SHARD_TEXT_BYTES))
-
-
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (keys >> 32) * shards >> 32
-
-
-def _by_shard(shard: np.ndarray, **records: np.ndarray) -> dict[str, pa.Array]:
-    """Columns with one row of packed records for each shard, from records that are sorted by shard."""
-    firsts = np.flatnonzero(run_starts(shard))
-    blobs = {name: as_blobs(values, np.append(firsts, len(shard))) for name, values in records.items()}
-    return {"shard": pa.array(shard[firsts].view(np.int64)), **blobs}
-
-
-def _count_grams(texts: DataFrame, order: int, min_count: int, shards: int, part: int, passes: int) -> tuple[DataFrame, dict]:
-    """The counts over all texts of the n-grams whose keys fall to this pass."""
-    tally = partial(_tally_blocks, order=order, shards=shards * passes, wanted=range(part * shards, (part + 1) * shards))
-    counts = (
-        texts.mapInArrow(tally, "shard bigint, grams binary, counts binary, n int")
-        .groupBy("n", "shard")
-        .applyInArrow(lambda rows: _sum_tallies(rows, min_count), "key bigint, history bigint, suffix bigint, n int, count bigint")
-    )
-    return measure(counts, tokens="coalesce(sum(if(n = 1, count, 0)), 0)", vocabulary="count_if(n = 1)")
-
-
-def _tally_blocks(batches: Iterable[pa.RecordBatch], order: int, shards: int, wanted: range) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "body", BLOCK_BYTES):
-        tokens, _ = token_stream(batch["body"].to_pylist())
-        for n, (keys, within) in enumerate(gram_keys(tokens, order), start=1):
-            shard = _shard_of(keys, shards)
-            starts = np.flatnonzero(within & (shard >= wanted.start) & (shard < wanted.stop))
-            starts = starts[np.argsort(keys[starts])]
-            firsts = np.flatnonzero(run_starts(keys[starts]))
-            counts, starts = np.diff(firsts, append=len(starts)).astype(np.uint32), starts[firsts]
-            columns = _by_shard(shard[starts], grams=tokens[starts[:, None] + np.arange(n)], counts=counts)
-            yield pa.record_batch({**columns, "n": np.full(len(columns["shard"]), n, np.int32)})
-
-
-def _sum_tallies(tallies: pa.Table, min_count: int) -> pa.Table:
-    def key_of(grams: np.ndarray) -> np.ndarray:
-        return reduce(extend_hash, grams.T, np.full(len(grams), ROOT, np.uint64)).view(np.int64)
-
-    n = tallies["n"][0].as_py()
-    grams = from_blobs(tallies["grams"], np.uint64).reshape(-1, n)
-    keys = key_of(grams)
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    counts = np.add.reduceat(from_blobs(tallies["counts"], np.uint32)[order], firsts, dtype=np.int64)
-    frequent = counts >= (min_count if n > 1 else 1)
-    grams = grams[order[firsts[frequent]]]
-    columns = {"key": key_of(grams), "history": key_of(grams[:, :-1]), "suffix": key_of(grams[:, 1:])}
-    return pa.table({**columns, "n": np.full(len(grams), n, np.int32), "count": counts[frequent]})
-
-
-def _weigh(counts: DataFrame, total: float, min_count: int, discount: float) -> DataFrame:
-    """Turn counts into arcs. The history and the suffix of an n-gram are at least as frequent, so they have arcs too."""
-    count = F.col("count")
+def _weigh(counts: DataFrame, min_count: int, discount: float) -> DataFrame:
+    """Turn counts into arcs. An n-gram's history and suffix are at least as frequent, so they have arcs too."""
+    count, total = F.col("count"), _smoothed_total(*counts.selectExpr(*_TOKENS_AND_VOCABULARY).first())
     words = counts.where("n = 1").withColumn("p", (count + PSEUDO_COUNT) / total)
     histories = counts.where(count >= min_count).selectExpr("key AS history", "count AS history_count")
     longer = lookup(counts.where("n > 1"), histories, "history", "inner")
@@ -193,71 +108,7 @@ def _weigh(counts: DataFrame, total: float, min_count: int, discount: float) ->
 
     frequent = words.where(count >= min_count).unionByName(longer)
     shortened = lookup(longer, frequent.selectExpr("key AS suffix", "p AS shorter_p"), "suffix", "inner")
-    backoffs = shortened.groupBy("history").agg(F.log10((1 - F.sum("p")) / (1 - F.sum("shorter_p")))).toDF("key", "backoff")
+    left_over = F.log10((1 - F.sum("p")) / (1 - F.sum("shorter_p")))
+    backoffs = shortened.groupBy(F.col("history").alias("key")).agg(left_over.alias("backoff"))
     arcs = union_all([frequent.join(backoffs, "key", "left"), words.where(count < min_count)])
-    return arcs.selectExpr("key", "history", "suffix", "n", "count", "log10(p) AS weight", "coalesce(backoff, 0) AS backoff")
-
-
-def _pack_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "body", limit):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
-            out.write_batch(batch)
-        yield pa.record_batch({"bytes": [batch.nbytes], "texts": [sink.getvalue().to_pybytes()]})
-
-
-def _unpack_block(texts: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(texts.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-
-
-def _address(keys: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each key, followed by its low 32 bits as a tag.
-
-    A request names a tag, not a whole key. Answers carry whole keys, so a shared tag only brings an unused arc.
-    """
-    return _shard_of(keys, shards) << 32 | keys & 0xFFFFFFFF
-
-
-def _deal_arcs(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        arcs = np.empty(len(batch), ARC)
-        for name in ARC.names:
-            arcs[name] = batch[name].to_numpy().view(ARC[name])
-        arcs = arcs.take(np.argsort(arcs["key"]))
-        yield pa.record_batch(_by_shard(_shard_of(arcs["key"], shards), arcs=arcs))
-
-
-def _ask(batches: Iterable[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-            tokens, _ = token_stream(_unpack_block(texts)["body"].to_pylist())
-            addresses = np.concatenate([_address(keys, shards) for keys, _ in gram_keys(tokens, order)])
-            addresses.sort()
-            addresses = addresses[run_starts(addresses)]
-            shard, tags = _by_shard(addresses >> 32, tags=addresses.astype(np.uint32)).values()
-            yield pa.record_batch({"shard": shard, "block": np.full(len(shard), block), "tags": tags})
-
-
-def _answer(requests: pa.Table, stock: pa.Table) -> pa.Table:
-    """For each block that asks a shard, the arcs with the tags it named."""
-    arcs = from_blobs(stock["arcs"], ARC)
-    arcs = arcs.take(np.argsort(arcs["key"].astype(np.uint32)))
-    tags = arcs["key"].astype(np.uint32)
-    answers = []
-    for blob in requests["tags"].to_pylist():
-        wanted = np.frombuffer(blob, np.uint32)
-        firsts = np.searchsorted(tags, wanted)
-        held = np.flatnonzero(tags[firsts[firsts < len(tags)]] == wanted[firsts < len(tags)])
-        sizes = np.searchsorted(tags, wanted[held], "right") - firsts[held]
-        answers.append(arcs.take(ranges(firsts[held], sizes)).tobytes())
-    return pa.table({"block": requests["block"], "arcs": pa.array(answers, pa.binary())})
-
-
-def _score_block(block: pa.Table, arcs: pa.Table, order: int, unknown_weight: float) -> pa.Table:
-    texts = _unpack_block(block["texts"][0])
-    tokens, counts = token_stream(texts["body"].to_pylist())
-    automaton = Automaton(from_blobs(arcs["arcs"], ARC), unknown_weight)
-    known, base_weights = automaton.without_history(tokens[1:])
-    per_token = {"n_known": known.astype(np.int64), "base_score": base_weights, "score": automaton.traverse(tokens, order)}
-    sums = {name: np.add.reduceat(values, bounds_of(counts)[:-1]) for name, values in per_token.items()}
-    return pa.table({"id": texts["id"], "n_tokens": counts, **sums})
+    return arcs.withColumn("weight", F.log10("p")).drop("p").fillna({"backoff": 0})

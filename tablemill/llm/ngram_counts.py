@@ -1,0 +1,89 @@
+"""Counting the n-grams of a corpus.
+
+Tasks reduce their n-grams before any shuffle, so the commonest word costs one entry per block of text. Entries
+travel as packed records to the shard of their key. The keys are covered in a few passes, so that only a part of
+all entries is on disk at a time.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablemill.llm.arrays import as_blobs, extend_hash, from_blobs, run_starts, small_batches
+from tablemill.llm.automaton import ROOT, gram_keys, token_stream
+from tablemill.operators.relational import union_all
+from tablemill.workspace import materialize
+
+BLOCK_BYTES = 6 << 20
+
+# In one pass, a shard gets as many n-grams as this much text has.
+_SHARD_TEXT_BYTES = 3 << 20
+_TALLIES = "shard bigint, grams binary, counts binary, n int"
+_COUNTS = "key bigint, history bigint, suffix bigint, n int, count bigint"
+
+
+def count_grams(texts: DataFrame, order: int, min_count: int, passes: int) -> DataFrame:
+    """Every token of the column ``body``, and every longer n-gram up to ``order`` that occurs ``min_count`` times.
+
+    A row has ``n``, ``count``, and the ``key`` of the n-gram, of its ``history`` and of its ``suffix``.
+    """
+    text_bytes = texts.agg(F.sum(F.length("body") + 1)).first()[0] or 0
+    shards = shard_count(texts.sparkSession, text_bytes / passes)
+
+    def count_part(part: int) -> DataFrame:
+        wanted = range(part * shards, (part + 1) * shards)
+        tallies = texts.mapInArrow(partial(_tally, order=order, shards=shards * passes, wanted=wanted), _TALLIES)
+        return tallies.groupBy("n", "shard").applyInArrow(lambda rows: _sum_tallies(rows, min_count), _COUNTS)
+
+    return union_all([materialize(count_part(part)) for part in range(passes)])
+
+
+def shard_count(spark: SparkSession, text_bytes: float) -> int:
+    """Enough shards for the n-grams of this much text to fit in their tasks, and to keep every core busy."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / _SHARD_TEXT_BYTES))
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each key. Shards are ranges of keys."""
+    return (keys >> 32) * shards >> 32
+
+
+def by_shard(shard: np.ndarray, **records: np.ndarray) -> dict[str, pa.Array]:
+    """Columns with one row of packed records for each shard, from records that are sorted by shard."""
+    firsts = np.flatnonzero(run_starts(shard))
+    blobs = {name: as_blobs(values, np.append(firsts, len(shard))) for name, values in records.items()}
+    return {"shard": pa.array(shard[firsts].view(np.int64)), **blobs}
+
+
+def _tally(batches: Iterable[pa.RecordBatch], order: int, shards: int, wanted: range) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "body", BLOCK_BYTES):
+        tokens, _ = token_stream(batch["body"].to_pylist())
+        for n, (keys, within) in enumerate(gram_keys(tokens, order), start=1):
+            shard = shard_of(keys, shards)
+            starts = np.flatnonzero(within & (shard >= wanted.start) & (shard < wanted.stop))
+            starts = starts[np.argsort(keys[starts])]
+            firsts = np.flatnonzero(run_starts(keys[starts]))
+            counts, starts = np.diff(firsts, append=len(starts)).astype(np.uint32), starts[firsts]
+            columns = by_shard(shard[starts], grams=tokens[starts[:, None] + np.arange(n)], counts=counts)
+            yield pa.record_batch({**columns, "n": np.full(len(columns["shard"]), n, np.int32)})
+
+
+def _sum_tallies(tallies: pa.Table, min_count: int) -> pa.Table:
+    def key_of(grams: np.ndarray) -> np.ndarray:
+        return reduce(extend_hash, grams.T, np.full(len(grams), ROOT, np.uint64)).view(np.int64)
+
+    n = tallies["n"][0].as_py()
+    grams = from_blobs(tallies["grams"], np.uint64).reshape(-1, n)
+    keys = key_of(grams)
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    counts = np.add.reduceat(from_blobs(tallies["counts"], np.uint32)[order], firsts, dtype=np.int64)
+    frequent = counts >= (min_count if n > 1 else 1)
+    grams = grams[order[firsts[frequent]]]
+    columns = {"key": key_of(grams), "history": key_of(grams[:, :-1]), "suffix": key_of(grams[:, 1:])}
+    return pa.table({**columns, "n": np.full(len(grams), n, np.int32), "count": counts[frequent]})

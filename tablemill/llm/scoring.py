@@ -1,0 +1,118 @@
+"""Running texts through an automaton that is too large for any one task.
+
+The texts are cut into blocks. Each block asks the shards of the model for the arcs that it could use, receives
+that part of the automaton, and then reads its texts from left to right. Blocks are scored in a few passes, so
+that only a part of all requests and answers is on disk at a time.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablemill.llm.arrays import bounds_of, from_blobs, ranges, run_starts, small_batches
+from tablemill.llm.automaton import ARC, Automaton, gram_keys, token_stream
+from tablemill.llm.ngram_counts import by_shard, shard_count, shard_of
+from tablemill.operators.relational import union_all
+from tablemill.workspace import materialize, measure
+
+_SHARD_ARCS = 500_000
+_REQUESTS = "shard bigint, tags binary, block bigint"
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+
+
+@dataclass(frozen=True)
+class ShardedAutomaton:
+    """A table of ``size`` rows with the fields of ``ARC``, for n-grams of up to ``order`` tokens."""
+
+    arcs: DataFrame
+    size: int
+    order: int
+    unknown_weight: float
+
+    def score(self, texts: DataFrame, passes: int, block_bytes: int) -> DataFrame:
+        """For each row of ``id`` and ``body``: the id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
+        packed = texts.mapInArrow(partial(_pack_blocks, limit=block_bytes), "bytes bigint, texts binary")
+        blocks, seen = measure(packed.withColumn("block", F.monotonically_increasing_id()), bytes="sum(bytes)")
+        shards = max(shard_count(texts.sparkSession, (seen["bytes"] or 0) / passes), math.ceil(self.size / _SHARD_ARCS))
+        schema = f"{texts.select('id').schema.toDDL()}, {_SCORES}"
+        parts = [blocks.where(F.pmod(F.xxhash64("block"), passes) == part) for part in range(passes)]
+        return union_all([materialize(self._score_blocks(part, shards, schema)) for part in parts])
+
+    def _score_blocks(self, blocks: DataFrame, shards: int, schema: str) -> DataFrame:
+        order, unknown_weight = self.order, self.unknown_weight
+        stock = self.arcs.select(*ARC.names).mapInArrow(partial(_deal_arcs, shards=shards), "shard bigint, arcs binary")
+        requests = blocks.mapInArrow(partial(_ask, order=order, shards=shards), _REQUESTS)
+        at_shards = requests.groupBy("shard").cogroup(stock.groupBy("shard"))
+        reachable = at_shards.applyInArrow(_answer, "block bigint, arcs binary")
+        at_blocks = blocks.groupBy("block").cogroup(reachable.groupBy("block"))
+        return at_blocks.applyInArrow(lambda block, arcs: _read_block(block, arcs, order, unknown_weight), schema)
+
+
+def _pack_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in small_batches(batches, "body", limit):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=compressed) as stream:
+            stream.write_batch(batch)
+        yield pa.record_batch({"bytes": [batch.nbytes], "texts": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack_block(texts: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(texts.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
+def _deal_arcs(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        arcs = np.empty(len(batch), ARC)
+        for name in ARC.names:
+            arcs[name] = batch[name].to_numpy(zero_copy_only=False).view(ARC[name])
+        arcs = arcs.take(np.argsort(arcs["key"]))
+        yield pa.record_batch(by_shard(shard_of(arcs["key"], shards), arcs=arcs))
+
+
+def _ask(batches: Iterable[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Name to each shard the tags of a block's n-grams. A tag is the low 32 bits of a key.
+
+    Answers carry whole keys, so a tag that two n-grams share only brings an arc that is never used.
+    """
+    for batch in batches:
+        for block, texts in zip(batch["block"].to_pylist(), batch["texts"]):
+            tokens, _ = token_stream(_unpack_block(texts)["body"].to_pylist())
+            parts = [shard_of(keys, shards) << 32 | keys & 0xFFFFFFFF for keys, _ in gram_keys(tokens, order)]
+            addresses = np.concatenate(parts)
+            addresses.sort()
+            addresses = addresses[run_starts(addresses)]
+            columns = by_shard(addresses >> 32, tags=addresses.astype(np.uint32))
+            yield pa.record_batch({**columns, "block": np.full(len(columns["shard"]), block)})
+
+
+def _answer(requests: pa.Table, stock: pa.Table) -> pa.Table:
+    """For each block that asks a shard, the arcs with the tags it named."""
+    arcs = from_blobs(stock["arcs"], ARC)
+    arcs = arcs.take(np.argsort(arcs["key"].astype(np.uint32)))
+    tags = arcs["key"].astype(np.uint32)
+    answers = []
+    for blob in requests["tags"].to_pylist():
+        wanted = np.frombuffer(blob, np.uint32)
+        firsts = np.searchsorted(tags, wanted)
+        held = np.flatnonzero(tags[firsts[firsts < len(tags)]] == wanted[firsts < len(tags)])
+        sizes = np.searchsorted(tags, wanted[held], "right") - firsts[held]
+        answers.append(arcs.take(ranges(firsts[held], sizes)).tobytes())
+    return pa.table({"block": requests["block"], "arcs": pa.array(answers, pa.binary())})
+
+
+def _read_block(block: pa.Table, arcs: pa.Table, order: int, unknown_weight: float) -> pa.Table:
+    texts = _unpack_block(block["texts"][0])
+    tokens, counts = token_stream(texts["body"].to_pylist())
+    automaton = Automaton(from_blobs(arcs["arcs"], ARC), unknown_weight)
+    known, base_weights = automaton.without_history(tokens[1:])
+    weights = automaton.traverse(tokens, order)
+    per_token = {"n_known": known.astype(np.int64), "base_score": base_weights, "score": weights}
+    sums = {name: np.add.reduceat(values, bounds_of(counts)[:-1]) for name, values in per_token.items()}
+    return pa.table({"id": texts["id"], "n_tokens": counts, **sums})
