@@ -20,7 +20,7 @@ from tablemill.functions.columns import column
 from tablemill.llm.components import connected_components
 from tablemill.llm.minhash import MinHash
 from tablemill.llm.scratch import freeing_shuffles
-from tablemill.llm.texts import digest, or_empty, pack, unpack
+from tablemill.llm.texts import digest, or_empty, pack, row_key, unpack
 from tablemill.operators.relational import lookup
 from tablemill.workspace import materialize, measure
 
@@ -49,10 +49,12 @@ def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, unchanged. Of rows equal in id and text, one stays."""
-    rows = pack(docs, id=column(id_column), digest=digest(text_column))
-    kept = _judge(rows, _classes(docs, minhash, id_column, text_column, TILE_VALUES)).where("kept")
+    key = row_key(id_column, text_column)
+    rows = docs.select(key.alias("key"), column(id_column).alias("id"), digest(text_column).alias("digest"))
+    kept = _judge(rows, _classes(docs, minhash, id_column, text_column, TILE_VALUES)).where("kept").select("key")
+    # The texts are shuffled once, by a key that copies do not share, for both the aggregate and the join.
     one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-    return unpack(kept.groupBy("id", "digest").agg(one_row))
+    return unpack(pack(docs, key=key).groupBy("key").agg(one_row).join(kept.distinct(), "key"))
 
 
 def _judge(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -91,8 +93,10 @@ def _with_roots(rows: DataFrame, roots: DataFrame, count: int) -> DataFrame:
 def _nodes(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The distinct texts with their signatures, numbered in the order of their lowest ids."""
     schema = f"{texts.drop('body').schema.toDDL()}, size bigint, signature array<int>"
-    distinct = texts.mapInArrow(minhash.sketch, schema).groupBy("digest", "size", "signature").agg(F.min("id").alias("id"))
-    return materialize(distinct.orderBy(F.asc_nulls_last("id"), "digest").withColumn("node", F.monotonically_increasing_id()))
+    sketches = texts.mapInArrow(minhash.sketch, schema)
+    distinct = sketches.groupBy("digest", "size", "signature").agg(F.min("id").alias("id"))
+    ordered = distinct.orderBy(F.asc_nulls_last("id"), "digest")
+    return materialize(ordered.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _followers(nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -113,9 +117,12 @@ def _profiles(texts: DataFrame, nodes: DataFrame, followers: DataFrame, minhash:
 
 
 def _links_to_leaders(followers: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs of ``node`` and ``leader`` whose signatures agree and whose full sets confirm it."""
+
     def with_both(pairs: DataFrame, name: str) -> DataFrame:
-        own = lookup(pairs.select("node", "leader"), profiles.select("node", F.col(name).alias("own")), "node", "inner")
-        return lookup(own, profiles.select(F.col("node").alias("leader"), F.col(name).alias("other")), "leader", "inner")
+        values = profiles.select("node", name)
+        own = lookup(pairs.select("node", "leader"), values.toDF("node", "own"), "node", "inner")
+        return lookup(own, values.toDF("leader", "other"), "leader", "inner")
 
     agreement = F.size(F.filter("own", lambda minimum, place: minimum == F.col("other")[place]))
     likely = with_both(followers.drop("bucket").distinct(), "signature").where(agreement >= minhash.min_agreement)
@@ -130,39 +137,40 @@ def _unsettled_groups(followers: DataFrame) -> DataFrame:
     Near copies meet in many buckets, and grouping these by their largest component compares them only once.
     """
     shares = followers.groupBy("bucket", "root").count()
-    majors = shares.groupBy("bucket").agg(F.expr("min_by(root, struct(-count, root)) AS major"), F.expr("count(*) AS roots"))
+    largest = F.expr("min_by(root, struct(-count, root))")
+    majors = shares.groupBy("bucket").agg(largest.alias("major"), F.count("*").alias("roots"))
     mixed = lookup(followers, majors.where("roots > 1").drop("roots"), "bucket", "inner")
     return mixed.select("major", "node", "root").distinct()
 
 
 def _links_within(groups: DataFrame, profiles: DataFrame, minhash: MinHash, tile_values: int) -> DataFrame:
     """Compare the nodes outside each group's largest component, the probes, with all nodes of the group."""
-    is_probe = F.col("root") != F.col("major")
-
-    def with_layout(members: DataFrame) -> tuple[DataFrame, dict]:
-        values = F.col("size") + minhash.bands * minhash.rows
-        layout = members.groupBy("major").agg(
-            F.ceil(F.sum(F.when(is_probe, values)) / tile_values).alias("probe_blocks"),
-            F.ceil(F.sum(values) / tile_values).alias("blocks"),
-            F.min("size").alias("smallest"),
-        )
-        return measure(lookup(members, layout.where("probe_blocks > 0"), "major", "inner"), crowded="count_if(blocks > 1)")
-
     sized = materialize(lookup(groups, profiles.select("node", "size"), "node", "inner"))
-    members, seen = with_layout(sized)
+    members, seen = measure(_with_blocks(sized, minhash, tile_values), crowded="count_if(blocks > 1)")
     if seen["crowded"]:
         hopeful = _may_link_outside(members.where("blocks > 1"), profiles, minhash)
-        members, _ = with_layout(materialize(hopeful.unionByName(members.where("blocks = 1")).select(*sized.columns)))
+        remaining = materialize(hopeful.unionByName(members.where("blocks = 1")).select(*sized.columns))
+        members = _with_blocks(remaining, minhash, tile_values)
 
     as_member = "transform(sequence(0, probe_blocks - 1), b -> struct(b, pmod(xxhash64(node), blocks), false))"
     as_probe = "transform(sequence(0, blocks - 1), b -> struct(pmod(xxhash64(node), probe_blocks), b, true))"
-    seat = "array<struct<probe_block: bigint, block: bigint, probe: boolean>>"
-    seats = F.concat(F.expr(as_member).cast(seat), F.when(is_probe, F.expr(as_probe).cast(seat)).otherwise(F.array()))
+    layout = "array<struct<probe_block: bigint, block: bigint, probe: boolean>>"
+    seats = F.concat(F.expr(as_member).cast(layout), F.expr(f"if(root != major, {as_probe}, array())").cast(layout))
     described = lookup(members, profiles.drop("size"), "node", "inner")
-    tiles = described.select("major", "root", "size", "signature", "shingles", F.inline(seats))
-    return tiles.groupBy("major", "probe_block", "block").applyInArrow(
-        lambda tile: minhash.spanning_links(tile), "node bigint, root bigint"
+    seated = described.select("major", "root", "size", "signature", "shingles", F.inline(seats))
+    tiles = seated.groupBy("major", "probe_block", "block")
+    return tiles.applyInArrow(lambda tile: minhash.spanning_links(tile), "node bigint, root bigint")
+
+
+def _with_blocks(members: DataFrame, minhash: MinHash, tile_values: int) -> DataFrame:
+    """Add the number of ``blocks`` of each group's nodes, and of its ``probe_blocks``. One of each makes a tile."""
+    values = F.col("size") + minhash.bands * minhash.rows
+    layouts = members.groupBy("major").agg(
+        F.ceil(F.sum(F.when(F.col("root") != F.col("major"), values)) / tile_values).alias("probe_blocks"),
+        F.ceil(F.sum(values) / tile_values).alias("blocks"),
+        F.min("size").alias("smallest"),
     )
+    return lookup(members, layouts.where("probe_blocks > 0"), "major", "inner")
 
 
 def _may_link_outside(members: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
@@ -171,6 +179,7 @@ def _may_link_outside(members: DataFrame, profiles: DataFrame, minhash: MinHash)
     held = sets.select("major", "root", F.explode("shingles").alias("shingle")).distinct()
     private = held.groupBy("major", "shingle").agg(F.min("root").alias("root"), F.expr("count(*) AS n")).where("n = 1")
     tally = held.selectExpr("major", "root", "1 AS n").union(private.selectExpr("major", "root", "-1"))
-    bounded = lookup(members, tally.groupBy("major", "root").agg(F.sum("n").alias("shared")), ["major", "root"], "inner")
+    shared = tally.groupBy("major", "root").agg(F.sum("n").alias("shared"))
+    bounded = lookup(members, shared, ["major", "root"], "inner")
     overlap = F.least("shared", "size")
     return bounded.where(minhash.similar(overlap, F.col("size") + F.greatest("smallest", overlap))).drop("shared")
