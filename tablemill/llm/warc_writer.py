@@ -30,11 +30,13 @@ from tablemill.workspace import measure
 MIN_REVISIT_BYTES = 1000
 PACKAGE_BYTES = 1 << 30
 PACKAGE_RECORDS = 100_000
+MAX_BROADCAST_BYTES = 16 << 20
 PAGE_ID_HEADER = "Page-ID"
 
 _WARC_NAME = "data.warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 1 << 20
+_ROW_OVERHEAD_BYTES = 96
 
 
 def write_packages(
@@ -56,15 +58,9 @@ def write_packages(
     payload = or_empty("html").cast("binary")
     described = pages.select("page_id", "url", payload.alias("payload"), digest("html").alias("content"))
     identity = digest(F.to_json(F.struct("page_id", "url", "content")))
-    records = described.select(F.struct("page_id", identity.alias("record_id"), "url").alias("page"), "content", "payload")
-
-    large = records.where(F.length("payload") >= min_revisit_bytes)
-    groups = large.groupBy("content").agg(F.max("page").alias("original"), F.count("*").alias("pages")).where("pages > 1")
-    originals, seen = measure(groups.drop("pages"), groups="count(*)")
-    if seen["groups"]:
-        records = lookup(records, originals, "content")
-    else:
-        records = records.withColumn("original", F.lit(None).cast(originals.schema["original"].dataType))
+    page = F.struct("page_id", identity.alias("record_id"), "url")
+    records = described.select(page.alias("page"), "content", "payload")
+    records = lookup(records, _originals(records.where(F.length("payload") >= min_revisit_bytes)), "content")
 
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
     write = partial(_write_partition, folder=_qualified(pages, folder), moment=moment, package_bytes=package_bytes)
@@ -72,6 +68,14 @@ def write_packages(
     return save_table(ready.mapInArrow(write, "path string, records bigint"), f"{folder}/manifest", "errorifexists")
 
 
+def _originals(records: DataFrame) -> DataFrame:
+    """The greatest page of each repeated ``content``. If these measure as few, no payload has to be shuffled."""
+    groups = records.groupBy("content").agg(F.max("page").alias("original"), F.count("*").alias("pages"))
+    size = f"coalesce(sum(coalesce(octet_length(original.url), 0) + {_ROW_OVERHEAD_BYTES}), 0)"
+    originals, seen = measure(groups.where("pages > 1").drop("pages"), bytes=size)
+    return F.broadcast(originals) if seen["bytes"] <= MAX_BROADCAST_BYTES else originals
+
+
 def _qualified(rows: DataFrame, folder: str) -> str:
     """The folder as a full URI, so that tasks do not take a path of the default file system for a local one."""
     spark = rows.sparkSession
@@ -127,7 +131,8 @@ def _write_package(stream: pa.NativeFile, rows: Iterator[dict], moment: datetime
         with package.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as warc:
             for row in rows:
                 record, media_type = _format_record(row, moment)
-                length, url = warc.write(gzip.compress(record, compresslevel=1, mtime=0)), _target_uri(row["page"]["url"])
+                length = warc.write(gzip.compress(record, compresslevel=1, mtime=0))
+                url = _target_uri(row["page"]["url"])
                 entry = {"url": url, "mime": media_type, "filename": _WARC_NAME, "offset": offset, "length": length}
                 index.append(f"{_sort_key(url)} {moment:%Y%m%d%H%M%S} {json.dumps(entry)}\n")
                 offset += length
