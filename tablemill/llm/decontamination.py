@@ -44,7 +44,11 @@ class Matching:
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, matching: Matching = Matching(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    items: DataFrame,
+    matching: Matching = Matching(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """For each row its id, whether it is ``contaminated``, the ``item_ids`` found in it and their ``matches``.
 
@@ -65,10 +69,15 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, matching: Matching = Matching(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    items: DataFrame,
+    matching: Matching = Matching(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, unchanged."""
-    keys, seen = measure(_matches(docs, items, matching, id_column, text_column).select("key").distinct(), keys="count(*)")
+    found = _matches(docs, items, matching, id_column, text_column)
+    keys, seen = measure(found.select("key").distinct(), keys="count(*)")
     return unpack(lookup(pack(docs, key=row_key(id_column, text_column)), keys, "key", "anti", seen["keys"]))
 
 
@@ -80,7 +89,8 @@ def plain_words(text: ColumnOrName) -> Column:
 def _matches(docs: DataFrame, items: DataFrame, matching: Matching, id_column: str, text_column: str) -> DataFrame:
     """A row for each document ``key`` and ``item_id`` found in it, with the best ``start`` and ``similarity``."""
     worded = items.select("item_id", plain_words("text").alias("words"))
-    named = worded.where(F.size("words") >= max(1, matching.min_words)).withColumn("item", digest(F.array_join("words", " ")))
+    searched = worded.where(F.size("words") >= max(1, matching.min_words))
+    named = searched.withColumn("item", digest(F.array_join("words", " ")))
     distinct = materialize(named.select("item", "words").distinct())
     texts = docs.select(row_key(id_column, text_column).alias("key"), plain_words(text_column).alias("words"))
 

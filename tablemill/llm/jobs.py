@@ -14,7 +14,10 @@ from tablemill.workspace import new_folder
 
 
 def quality_ledger(
-    spark: SparkSession, data_dir: str, policy_version: int = quality.POLICIES[-1].version, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy_version: int = quality.POLICIES[-1].version,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Measure every document, store the ledger of failed rules, and judge the stored ledger by a policy.
 
@@ -22,8 +25,8 @@ def quality_ledger(
     """
     policy = {policy.version: policy for policy in quality.POLICIES}[policy_version]
     bits = F.col("failed_bits")
-    judged = quality.apply_policy(_stored_ledger(spark, data_dir, output_dir), policy)
-    judged = judged.withColumns({"base_failed": ~quality.BASE_POLICY.keeps(bits), "failed_rules": quality.rule_names(bits)})
+    explained = {"base_failed": ~quality.BASE_POLICY.keeps(bits), "failed_rules": quality.rule_names(bits)}
+    judged = quality.apply_policy(_stored_ledger(spark, data_dir, output_dir), policy).withColumns(explained)
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *[name for name in judged.columns if name not in leading])
 
@@ -57,7 +60,9 @@ def boilerplate_removal(spark: SparkSession, data_dir: str, min_sites: int = boi
     return boilerplate.remove_boilerplate(docs, min_sites)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3, model_dir: str | None = None) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data_dir: str, order: int = 3, model_dir: str | None = None
+) -> DataFrame:
     """Train a backoff model on four fifths of the documents, and score all of them with it.
 
     The model has not seen those that are ``held_out``, so their scores show how well it generalises.

@@ -37,7 +37,8 @@ _CHARACTER_MAP, _LEADING_SPACE, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 _BPE = 2
 
 # Appended to a model file, these settings override its own: no character map, no leading space, no squeezing.
-_NO_NORMALIZATION = bytes([_NORMALIZER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _LEADING_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0])
+_SWITCHED_OFF = bytes([_CHARACTER_MAP << 3 | 2, 0, _LEADING_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0])
+_NO_NORMALIZATION = bytes([_NORMALIZER << 3 | 2, len(_SWITCHED_OFF)]) + _SWITCHED_OFF
 
 
 @dataclass(frozen=True)
@@ -53,13 +54,15 @@ class PieceModel:
     def load(cls, path: str | None = None) -> "PieceModel":
         """Read a model file, by default ``DEFAULT_MODEL_FILE`` in the folder that TOKENIZER_DIR names."""
         proto = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)).read_bytes()
-        trainer, settings = (dict(_fields(b"".join(v for n, v in _fields(proto) if n == part))) for part in (_TRAINER, _NORMALIZER))
+        trainer, settings = _settings(proto, _TRAINER), _settings(proto, _NORMALIZER)
         compiled = settings.get(_CHARACTER_MAP, b"")
-        if trainer.get(_SPACE_AS_SUFFIX) or not settings.get(_MARK_SPACES, True) or compiled and _USER_SYMBOLS in trainer:
-            raise ValueError("unsupported model: it has trailing or unmarked spaces, or symbols that escape its character map")
-        normalizer = Normalizer(
-            CharacterMap(compiled), bool(settings.get(_LEADING_SPACE, True)), bool(settings.get(_SQUEEZE_SPACES, True))
-        )
+        if trainer.get(_SPACE_AS_SUFFIX) or not settings.get(_MARK_SPACES, True):
+            raise ValueError("only models that mark the space before a word are supported")
+        if compiled and _USER_SYMBOLS in trainer:
+            raise ValueError("models with both a character map and user-defined symbols are not supported")
+        spacing = [bool(settings.get(number, True)) for number in (_LEADING_SPACE, _SQUEEZE_SPACES)]
+        normalizer = Normalizer(CharacterMap(compiled), *spacing)
+
         processor = SentencePieceProcessor(model_proto=proto)
         ids = list(range(processor.piece_size()))
         surfaces = list(map(_surface, processor.id_to_piece(ids)))
@@ -82,7 +85,9 @@ def encode(
     """
     body = F.make_valid_utf8(or_empty(text_column)).cast("binary")
     texts = docs.select(column(id_column).alias("id"), body.alias("body"))
-    schema = f"{texts.select('id').schema.toDDL()}, ids array<int>, offsets array<int>" + ", decoded string" * with_decoded
+    schema = f"{texts.select('id').schema.toDDL()}, ids array<int>, offsets array<int>"
+    if with_decoded:
+        schema += ", decoded string"
     encoded = texts.mapInArrow(partial(_encode_batches, model=model, with_decoded=with_decoded), schema)
     return encoded.withColumnRenamed("id", id_column)
 
@@ -138,7 +143,9 @@ class _Segmenter:
         return word_ids.take(places)
 
 
-def _encode_batches(batches: Iterable[pa.RecordBatch], model: PieceModel, with_decoded: bool) -> Iterator[pa.RecordBatch]:
+def _encode_batches(
+    batches: Iterable[pa.RecordBatch], model: PieceModel, with_decoded: bool
+) -> Iterator[pa.RecordBatch]:
     segmenter, processor = _Segmenter(model), SentencePieceProcessor(model_proto=model.proto)
     end = np.array([processor.eos_id()], np.int32)
     for batch in small_batches(batches, "body", _BATCH_BYTES):
@@ -156,13 +163,19 @@ def _encode_batches(batches: Iterable[pa.RecordBatch], model: PieceModel, with_d
 
 
 def _decode_lists(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
-    return pa.array([(processor.decode(ids.values.to_numpy()) or "") if ids.is_valid else None for ids in lists], pa.string())
+    texts = [(processor.decode(ids.values.to_numpy()) or "") if ids.is_valid else None for ids in lists]
+    return pa.array(texts, pa.string())
 
 
 def _surface(piece: str) -> bytes:
     return piece.encode().replace(SPACE_MARK, b" ")
 
 
+def _settings(proto: bytes, part: int) -> dict[int, int | bytes]:
+    """The fields of one part of a model file. If the part occurs again, its later values win."""
+    return dict(_fields(b"".join(value for number, value in _fields(proto) if number == part)))
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and values of the fields of a protocol buffer message."""
     position = 0

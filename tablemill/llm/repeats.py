@@ -90,7 +90,7 @@ def remove_repeats(
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     )
-    marked = texts.join(spans, _DOCUMENT, "left").select("id", F.length("body").cast("bigint").alias("n"), "spans", "body")
+    marked = texts.join(spans, _DOCUMENT, "left").selectExpr("id", "bigint(length(body)) AS n", "spans", "body")
     return marked.mapInArrow(_remove_spans, marked.schema).toDF(id_column, "n_bytes", "spans", "kept")
 
 
@@ -123,7 +123,7 @@ def _widen(values: np.ndarray, covered: int, wanted: int, combine: Callable) ->
 
 
 def _block_runs(pieces: list[bytes], window: int) -> list[np.ndarray]:
-    """Each run of windows with one anchor: its piece, the bytes it covers, the anchor, and whether that recurs in it."""
+    """Each run of windows with one anchor: its piece, start and stop, the anchor, and whether that recurs in it."""
     size, bounds = max(1, min(ANCHOR_BYTES, window // 3)), bounds_of([len(piece) for piece in pieces])
     limits = bounds[1:] - window + 1
     grams = eight_grams(b"".join(pieces)) & LOW_BYTES[min(size, 8)]
@@ -163,35 +163,54 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
         yield pa.record_batch([*documents, starts + shifts, stops + shifts, anchors, recurs], _RUNS)
 
 
-def _excerpts_of(body: bytes, runs: pa.StructArray, window: int) -> Iterator[tuple[int, int, int, bytes, bool]]:
-    for start, stop, anchor, crowded in zip(*[field.to_numpy(zero_copy_only=False).tolist() for field in runs.flatten()]):
-        if crowded:
-            for at in range(start, stop - window + 1):
-                hashed = xxhash.xxh3_128_digest(body[at : at + window])
-                yield at, at + window, int.from_bytes(hashed[:8], signed=True), hashed[8:], True
+class _Cutter:
+    """Cuts excerpts from documents that come in corpus order, and remembers a bounded number of the latest ones."""
+
+    def __init__(self, window: int):
+        self._window, self._seen = window, set()
+
+    def cut(self, rank: int, tie: int, body: bytes, runs: pa.ListScalar) -> Iterator[tuple]:
+        """The rows of ``_EXCERPTS`` for one document. One without content is a span already known as a repeat."""
+        known = []
+        if not runs.is_valid:
+            known.append([0, len(body)])
         else:
-            yield start, stop, anchor, body[start:stop], False
+            for start, stop, bucket, content, hashed in self._excerpts(body, runs.values):
+                if self._is_new(bucket, content):
+                    yield rank, tie, start, stop, bucket, content, hashed
+                else:
+                    _add_span(known, start, stop)
+        for start, stop in known:
+            yield rank, tie, start, stop, rank ^ tie, None, False
+
+    def _excerpts(self, body: bytes, runs: pa.StructArray) -> Iterator[tuple[int, int, int, bytes, bool]]:
+        fields = [field.to_numpy(zero_copy_only=False).tolist() for field in runs.flatten()]
+        for start, stop, anchor, crowded in zip(*fields):
+            if crowded:
+                for at in range(start, stop - self._window + 1):
+                    hashed = xxhash.xxh3_128_digest(body[at : at + self._window])
+                    yield at, at + self._window, int.from_bytes(hashed[:8], signed=True), hashed[8:], True
+            else:
+                yield start, stop, anchor, body[start:stop], False
+
+    def _is_new(self, bucket: int, content: bytes) -> bool:
+        mark = (bucket, xxhash.xxh3_128_intdigest(content))
+        if mark in self._seen:
+            return False
+        if len(self._seen) == _REMEMBERED_EXCERPTS:
+            self._seen.clear()
+        self._seen.add(mark)
+        return True
 
 
 def _cut_excerpts(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The excerpts of documents that arrive in corpus order. One without content is already known as a repeat."""
-    seen, previous = set(), None
+    cutter, previous = _Cutter(window), None
     for batch in small_batches(batches, "body", _BATCH_BYTES):
         rows = []
         for rank, tie, body, runs in zip(*[batch[name].to_pylist() for name in (*_DOCUMENT, "body")], batch["runs"]):
-            if (rank, tie) == previous:
-                continue
-            previous, known = (rank, tie), [] if runs.is_valid else [[0, len(body)]]
-            for start, stop, bucket, content, hashed in _excerpts_of(body, runs.values, window) if runs.is_valid else ():
-                mark = (bucket, xxhash.xxh3_128_intdigest(content))
-                if mark in seen:
-                    _add_span(known, start, stop)
-                    continue
-                if len(seen) == _REMEMBERED_EXCERPTS:
-                    seen.clear()
-                seen.add(mark)
-                rows.append((rank, tie, start, stop, bucket, content, hashed))
-            rows += [(rank, tie, start, stop, rank ^ tie, None, False) for start, stop in known]
+            if (rank, tie) != previous:
+                rows += cutter.cut(rank, tie, body, runs)
+            previous = (rank, tie)
         if rows:
             yield pa.record_batch(list(zip(*rows)), _EXCERPTS)
 

@@ -26,7 +26,8 @@ def bucket_pointers(text: bytes, depth: int) -> np.ndarray:
         tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
         if reached < depth and len(tied):
             offset, suffixes = min(reached, depth - reached), suffixes[tied]
-            refine(suffixes, slots[tied], pointers[suffixes] * (size + 1) + pointers[suffixes + offset], reached + offset)
+            own_then_later = pointers[suffixes] * (size + 1) + pointers[suffixes + offset]
+            refine(suffixes, slots[tied], own_then_later, reached + offset)
 
     q_grams = eight_grams(text, ">u8").astype(np.uint64) >> 8 * (8 - q)
     refine(np.arange(size), np.arange(size), q_grams, q)

@@ -33,7 +33,9 @@ _GZIP_MAGIC, _GZIP, _RAW_DEFLATE = b"\x1f\x8b", 16 + zlib.MAX_WBITS, -zlib.MAX_W
 _READ_BYTES = 1 << 18
 
 _NAMED = [("path", pa.string()), ("name", pa.string())]
-_MEMBERS = pa.schema([*_NAMED, ("method", pa.int32()), ("offset", pa.int64()), ("size", pa.int64()), ("is_index", pa.bool_())])
+_MEMBERS = pa.schema(
+    [*_NAMED, ("method", pa.int32()), ("offset", pa.int64()), ("size", pa.int64()), ("is_index", pa.bool_())]
+)
 _ENTRIES = pa.schema([*_NAMED, ("start", pa.int64()), ("length", pa.int64())])
 _RECORDS = pa.schema(
     {
@@ -67,7 +69,8 @@ def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     located = lookup(entries, members.where("NOT is_index").select("path", "name", "offset", "size"), ["path", "name"])
     outside = F.raise_error(F.format_string("%s: the index points outside the member %s", "path", "name"))
     offset = F.when(F.expr("start >= 0 AND start + length <= size"), F.expr("offset + start")).otherwise(outside)
-    places = located.select("path", offset.alias("offset"), "length").withColumn("stretch", F.expr(f"offset div {range_bytes}"))
+    places = located.select("path", offset.alias("offset"), "length")
+    places = places.withColumn("stretch", F.expr(f"offset div {range_bytes}"))
     stretches = _spread(places, "path", "stretch").groupBy("path", "stretch")
     return stretches.applyInArrow(_read_stretch, from_arrow_schema(_RECORDS))
 
@@ -193,8 +196,8 @@ def _read_indexes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _read_stretch(places: pa.Table) -> pa.Table:
-    path, spans = places["path"][0].as_py(), sorted(set(zip(places["offset"].to_pylist(), places["length"].to_pylist())))
-    begin = spans[0][0]
+    spans = sorted(set(zip(places["offset"].to_pylist(), places["length"].to_pylist())))
+    path, begin = places["path"][0].as_py(), spans[0][0]
     with _open(path) as file:
         data = file.read_at(max(map(sum, spans)) - begin, begin)
     records = []

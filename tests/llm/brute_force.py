@@ -70,7 +70,8 @@ def near_duplicates(docs, percent=75):
     sets = {doc_id: shingles(lower_words(text)) for doc_id, text in docs}
 
     def linked(a, b):
-        return a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) and 100 * len(a & b) >= percent * len(a | b)
+        sizes_allow = 100 * min(len(a), len(b)) >= percent * max(len(a), len(b), 1)
+        return sizes_allow and 100 * len(a & b) >= percent * len(a | b)
 
     roots = smallest_reachable(sets, [pair for pair in combinations(sets, 2) if linked(*map(sets.get, pair))])
     return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items()]

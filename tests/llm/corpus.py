@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tablemill.sources.tables import from_rows
 
 # Names that the operators use for their own working columns.
-CLASHING = "row id key body digest node root rank tie cut line words hashes start item size block ids position a.b".split()
+CLASHING = "row id key body digest node root rank tie cut line words hashes start item size block ids position a.b"
 
 
 def prose(seed, count):
@@ -25,7 +25,7 @@ def edited(text, *places):
 
 
 def with_clashes(table):
-    return table.withColumns({name: F.lit("extra") for name in CLASHING})
+    return table.withColumns({name: F.lit("extra") for name in CLASHING.split()})
 
 
 def documents(spark, rows, more=""):

@@ -39,8 +39,8 @@ def test_fingerprints_are_bitwise_majorities(spark):
 @pytest.mark.parametrize("radius", [3, 7, 11])
 def test_some_block_matches_for_every_pair_within_the_radius(spark, radius):
     draw = random.Random(radius)
-    origins = [draw.getrandbits(64) for _ in range(500)]
-    pairs = [(signed(value), signed(value ^ sum(1 << bit for bit in draw.sample(range(64), radius)))) for value in origins]
+    trials = [(draw.getrandbits(64), sum(1 << bit for bit in draw.sample(range(64), radius))) for _ in range(500)]
+    pairs = [(signed(value), signed(value ^ flips)) for value, flips in trials]
     keys = [simhash.block_key(F.col(side), F.lit(table)) for table in range(4, 8) for side in "ab"]
     errors = set(simhash.block_errors(radius))
     for row in from_rows(spark, pairs, "a bigint, b bigint").select(*keys).collect():
@@ -49,7 +49,11 @@ def test_some_block_matches_for_every_pair_within_the_radius(spark, radius):
 
 def test_verbatim_copies_of_any_length_are_found_at_any_offset(spark):
     items = [(length, prose(f"item {length}", length)) for length in (5, 9, 10, 14, 94, 400)]
-    rows = [(100 * n + at, f"{prose(at, at)} {text.upper()}!\n{prose(n, at % 3)}") for n, text in items for at in range(17)]
+    rows = [
+        (100 * length + offset, f"{prose(offset, offset)} {text.upper()}!\n{prose(length, offset % 3)}")
+        for length, text in items
+        for offset in range(17)
+    ]
     report = find_contamination(documents(spark, rows), benchmark(spark, items))
     assert_rows(report, [(doc_id, True, [doc_id // 100], [(doc_id // 100, doc_id % 100, 1.0)]) for doc_id, _ in rows])
 
@@ -60,8 +64,9 @@ def test_edited_copies_are_found_with_high_recall_and_nothing_else_is(spark):
     copies = [edited(text, *draw.sample(range(42), edits)) for _, text in items for edits in (1, 1, 2, 6)]
     rows = [(n, f"{prose(n, draw.randint(0, 30))} {copy} {prose(-n, 9)}") for n, copy in enumerate(copies)]
     expected = brute_force.contamination(rows, items)
-    # So small a limit makes the index go out in two parts.
-    found = similarities(find_contamination(documents(spark, rows), benchmark(spark, items), Matching(index_rows=20_000)))
+    # So small a limit makes the index go out in several parts.
+    matching = Matching(index_rows=20_000)
+    found = similarities(find_contamination(documents(spark, rows), benchmark(spark, items), matching))
     assert len(expected) >= 120 and len(found) >= 0.9 * len(expected)
     assert found == pytest.approx({pair: expected.get(pair) for pair in found})
 

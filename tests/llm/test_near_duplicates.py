@@ -35,9 +35,11 @@ def test_signatures_and_bands_agree_as_often_as_theory_says():
 def test_components_of_a_long_path_a_hub_and_random_links(spark):
     draw = random.Random(0)
     path = draw.sample(range(100), 100)
-    links = [*zip(path, path[1:]), *((399, n) for n in range(100, 200)), *(draw.sample(range(200, 399), 2) for _ in range(90))]
+    links = [*zip(path, path[1:]), *((399, node) for node in range(100, 200))]
+    links += [draw.sample(range(200, 399), 2) for _ in range(90)]
     roots, count = connected_components(from_rows(spark, [*links, *links[:5], (500, 500), (501, None)], "a int, b int"))
-    expected = [(node, root) for node, root in brute_force.smallest_reachable(range(400), links).items() if node != root]
+    reachable = brute_force.smallest_reachable(range(400), links)
+    expected = [(node, root) for node, root in reachable.items() if node != root]
     assert_rows(roots, expected)
     assert count == len(expected)
 
@@ -55,7 +57,8 @@ def test_hard_groups_match_brute_force(spark, tile_values):
         *["A b", "a\tB ", "a b c", "É", "é"],
     ]
     rows = list(zip(draw.sample(range(9999), len(texts)), texts))
-    assert_rows(find_near_duplicates(documents(spark, rows), tile_values=tile_values), brute_force.near_duplicates(rows))
+    found = find_near_duplicates(documents(spark, rows), tile_values=tile_values)
+    assert_rows(found, brute_force.near_duplicates(rows))
 
 
 def test_awkward_rows(spark):

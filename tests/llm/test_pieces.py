@@ -26,7 +26,8 @@ def field(number, content):
 
 def model_file(folder, character_map=None, squeeze=False, leading_space=True):
     """The default model with other normaliser settings, and one of the maps that come with the library."""
-    compiled = Path(sentencepiece.__file__).with_name("package_data").joinpath(character_map).read_bytes() if character_map else b""
+    maps = Path(sentencepiece.__file__).with_name("package_data")
+    compiled = (maps / character_map).read_bytes() if character_map else b""
     settings = field(2, compiled) + bytes([3 << 3, leading_space, 4 << 3, squeeze])
     path = folder / "variant.model"
     path.write_bytes(Path(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL_FILE).read_bytes() + field(3, settings))

@@ -47,8 +47,8 @@ def test_each_rule_sets_its_own_bit(spark):
 
 @pytest.fixture
 def ledger(spark):
-    failures = [[], [], ["symbols"], ["symbols", "shouting"], ["abusive"], ["bullet_list"], ["bullet_list", "short_lines"]]
-    rows = [(n, 10 * n, quality.mask(rules)) for n, rules in enumerate(failures)]
+    failures = ["", "", "symbols", "symbols shouting", "abusive", "bullet_list", "bullet_list short_lines"]
+    rows = [(n, 10 * n, quality.mask(rules.split())) for n, rules in enumerate(failures)]
     return from_rows(spark, rows, "doc_id int, n_words bigint, failed_bits bigint")
 
 
@@ -75,4 +75,5 @@ def test_filtering_leaves_every_column_as_it_was(spark):
     kept = quality.keep_good(docs)
     assert kept.columns == docs.columns
     assert_rows(kept, docs.where("text IS NOT NULL").collect())
-    assert quality.keep_good(docs.limit(0)).isEmpty() and quality.ablations(quality.build_ledger(docs.limit(0))).isEmpty()
+    assert quality.keep_good(docs.limit(0)).isEmpty()
+    assert quality.ablations(quality.build_ledger(docs.limit(0))).isEmpty()

@@ -38,7 +38,8 @@ def test_texts_over_a_tiny_alphabet_match_brute_force(spark, configure, window,
 def test_edges_of_passages_are_exact_even_if_a_third_of_the_corpus_quotes_one(spark, bucket_bytes):
     plain = prose(1, 60).replace("é", "e")
     texts = [plain, f"<{plain[:99]}>", f"<{plain[5:105]}>", plain[:60], plain[60:120], "z" * 105, "qw" * 50_000]
-    texts += [LONG, LONG[30_000:70_000], *[SHARED] * 30, *(f"{prose(n, 20)} {SHARED} {prose(-n, 9)}" for n in range(2, 32))]
+    texts += [LONG, LONG[30_000:70_000], *[SHARED] * 30]
+    texts += [f"{prose(n, 20)} {SHARED} {prose(f'after {n}', 9)}" for n in range(2, 32)]
     rows = list(enumerate(texts))
     assert_rows(remove_repeats(documents(spark, rows), bucket_bytes=bucket_bytes), expected_rows(rows, 100))
 

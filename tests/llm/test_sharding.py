@@ -23,7 +23,8 @@ def one_key_at_a_time(key, shards):
 def test_all_keys_at_once_land_where_each_would_alone(shards):
     draw = random.Random(0)
     keys = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(2000))]
-    assert sharding.jump_hash(np.array(keys, np.uint64), shards).tolist() == [one_key_at_a_time(k, shards) for k in keys]
+    expected = [one_key_at_a_time(key, shards) for key in keys]
+    assert sharding.jump_hash(np.array(keys, np.uint64), shards).tolist() == expected
 
 
 def test_shards_are_even_and_growth_moves_only_its_share_into_the_new_ones(spark, many_partitions, tmp_path):

@@ -35,19 +35,21 @@ def zipped(members, comment=b""):
 def foreign_package(spark, folder, records, index_name="index.cdx", index_method=0, warc_method=0):
     """A package as another tool might write it, with plain records and numbers as strings in the index."""
     offsets = [sum(map(len, records[:count])) for count in range(len(records))]
-    entries = [{"filename": "a.warc", "offset": str(at), "length": str(len(data))} for at, data in zip(offsets, records)]
+    places = zip(offsets, map(len, records))
+    entries = [{"filename": "a.warc", "offset": str(offset), "length": str(length)} for offset, length in places]
     index = "\n".join(f"org,example)/ 2020 {json.dumps(entry)}" for entry in entries).encode()
     if index_name.endswith(".gz"):
         index = gzip.compress(index[:50]) + gzip.compress(index[50:])
     path = folder / "foreign.wacz"
-    path.write_bytes(zipped({f"indexes/{index_name}": (index, index_method), "archive/a.warc": (b"".join(records), warc_method)}))
+    members = {f"indexes/{index_name}": (index, index_method), "archive/a.warc": (b"".join(records), warc_method)}
+    path.write_bytes(zipped(members))
     return from_rows(spark, [(path.as_uri(),), (path.as_uri(),), (None,)], "path string")
 
 
 def resource(payload):
     stated = base64.b32encode(hashlib.sha1(payload).digest())
-    head = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Payload-Digest: sha1:%s\r\ncontent-length: %d" % (stated, len(payload))
-    return b"%s\r\n\r\n%s\r\n\r\n" % (head, payload)
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Payload-Digest: sha1:" + stated
+    return b"%s\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (head, len(payload), payload)
 
 
 @pytest.mark.parametrize("zip64", [False, True])
@@ -68,7 +70,8 @@ def test_a_zip_file_that_is_cut_off_is_refused(kept_bytes):
 
 
 def test_pages_survive_a_round_trip_through_many_packages_and_ranges(spark, tmp_path):
-    pages = [(n, f"http://example.org/{n}", f"{prose(n, 50)}\r\n\r\nWARC/1.1\r\n") for n in range(60)] + [(60, "u", LONG)]
+    pages = [(n, f"http://example.org/{n}", f"{prose(n, 50)}\r\n\r\nWARC/1.1\r\n") for n in range(60)]
+    pages.append((60, "u", LONG))
     manifest = write_packages(with_clashes(from_rows(spark, pages, PAGES)), f"{tmp_path}/a b", package_bytes=2000)
     records = read_packages(manifest, range_bytes=300).selectExpr("int(headers['page-id'])", "payload", "error")
     assert_rows(records, [(page_id, html.encode(), None) for page_id, _, html in pages])
@@ -80,12 +83,14 @@ def test_pages_survive_a_round_trip_through_many_packages_and_ranges(spark, tmp_
 
 def test_large_equal_payloads_are_stored_once_and_awkward_pages_are_kept(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
-    pages = [(n, f"http://example.org/{n}", large) for n in range(40)] + [(None, None, large), (3, "http://example.org/3", large)]
-    pages += [(50, "a b\r\nWARC-Type: revisit", small), (51, "", small), (51, "", small), (52, "u", None), (53, "u", "")]
+    pages = [(n, f"http://example.org/{n}", large) for n in range(40)]
+    pages += [pages[3], (None, None, large), (52, "u", None), (53, "u", "")]
+    pages += [(50, "a b\r\nWARC-Type: revisit", small), (51, "", small), (51, "", small)]
     from_rows(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     expected = []
     for page_id, _, html in pages:
-        payload, link = (html or "").encode(), ("revisit", 39) if html == large and page_id != 39 else ("response", None)
+        payload = (html or "").encode()
+        link = ("revisit", 39) if html == large and page_id != 39 else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *link))
     assert_rows(page_archive(spark, str(tmp_path), f"{tmp_path}/out").drop("url"), expected)
     stored = read_packages(spark.read.parquet(f"{tmp_path}/out/manifest"))
@@ -99,9 +104,10 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 @pytest.mark.parametrize("index_name, index_method", [("index.cdx", 0), ("index.cdxj", 8), ("index.cdx.gz", 0)])
 def test_foreign_packages_are_read_and_damaged_records_reported(spark, tmp_path, index_name, index_method):
-    records = [resource(b"first"), resource(b"intact").replace(b"intact", b"broken"), b"\x1f\x8b rubbish", resource(b"")]
+    damaged = [resource(b"intact").replace(b"intact", b"broken"), b"\x1f\x8b rubbish"]
+    records = [resource(b"first"), *damaged, resource(b"")]
     found = read_packages(foreign_package(spark, tmp_path, records, index_name, index_method), range_bytes=7)
-    assert_rows(found.selectExpr("payload", "error IS NULL"), [(b"first", True), (None, False), (None, False), (b"", True)])
+    assert_rows(found.selectExpr("payload", "error IS NULL"), [(b"first", True), (b"", True), *[(None, False)] * 2])
 
 
 @pytest.mark.parametrize("flaw, message", [({"warc_method": 8}, "not stored"), ({"index_name": "notes.txt"}, "index")])
