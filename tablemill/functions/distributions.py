@@ -72,7 +72,8 @@ def _beta_below(a: np.ndarray, b: np.ndarray, odds: np.ndarray) -> np.ndarray:
         upper = denominator + numerator / upper
         result[pending] /= upper * lower
         moving = np.abs(upper * lower - 1) > 1e-15
-        pending, a, b, x, y, offset, upper, lower = (values[moving] for values in (pending, a, b, x, y, offset, upper, lower))
+        pending, a, b, x, y = (values[moving] for values in (pending, a, b, x, y))
+        offset, upper, lower = offset[moving], upper[moving], lower[moving]
 
 
 def _log_beta(a: float, b: float) -> float:

@@ -92,8 +92,8 @@ def consecutive_pairs(
     """Rows ``(*keys, earlier, later)``: the ``value`` of every two neighbours in each key's unique order."""
     rows, seen = measure(rows, count="count(*)")
     blocks = into_blocks(rows, keys, order, block_rows, seen["count"])
-    keys, place = list(map(quoted, keys)), F.struct(*map(column, order))
-    entries = blocks.select(*keys, "_block", place.alias("_place"), F.struct(column(value).alias("value")).alias("_entry"))
+    keys, place, entry = list(map(quoted, keys)), F.struct(*map(column, order)), F.struct(column(value).alias("value"))
+    entries = blocks.select(*keys, "_block", place.alias("_place"), entry.alias("_entry"))
     in_block = Window.partitionBy(*keys, "_block").orderBy("_place")
     within = entries.select(*keys, F.lag("_entry").over(in_block).alias("_before"), "_entry")
     ends = entries.where("_block > 0").groupBy(*keys, "_block")

@@ -28,8 +28,8 @@ def is_complete(rows: DataFrame, names: Sequence[str]) -> Column:
 def level_counts(rows: DataFrame, texts: Sequence[str], complete: Column) -> DataFrame:
     """For every value of the text columns: ``column_name``, ``level``, its ``row_count`` and its ``complete_rows``."""
     names, values = F.lit(list(texts)).cast("array<string>"), F.array(*map(column, texts)).cast("array<string>")
-    entries = rows.select(complete.alias("complete"), F.explode(F.map_from_arrays(names, values)).alias("column_name", "level"))
-    levels = entries.where("level IS NOT NULL").groupBy("column_name", "level")
+    entries = rows.select(complete, F.explode(F.map_from_arrays(names, values)))
+    levels = entries.toDF("complete", "column_name", "level").where("level IS NOT NULL").groupBy("column_name", "level")
     return levels.agg(F.count("*").alias("row_count"), F.count_if("complete").alias("complete_rows"))
 
 

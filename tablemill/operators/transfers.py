@@ -115,8 +115,9 @@ def _judge_in_legs(balances: DataFrame, requests: DataFrame, leg_rows: int) -> D
 def _judge_in_order(balances: DataFrame, requests: DataFrame) -> DataFrame:
     entries = triage(balances, requests)
     settled = entries.where("request_id IS NOT NULL AND NOT in_order").select(*requests.columns)
-    contested = entries.where("in_order").select(*requests.columns, "balance").sortWithinPartitions("isbn", "request_id")
-    return settled.union(contested.mapInArrow(_judge_partition, requests.schema.toNullable()))
+    contested = entries.where("in_order").select(*requests.columns, "balance")
+    ordered = contested.sortWithinPartitions("isbn", "request_id")
+    return settled.union(ordered.mapInArrow(_judge_partition, requests.schema.toNullable()))
 
 
 def _judge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

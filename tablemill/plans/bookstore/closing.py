@@ -36,8 +36,8 @@ def bookstore_closing_report(
 
 
 def _order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    sums = lines.groupBy("order_id").agg(F.expr("sum(quantity) AS units_sold"), F.expr("sum(quantity * price) AS revenue"))
-    return orders.join(sums, "order_id", "left").withColumn("order_count", F.lit(1))
+    sums = map(F.expr, ["sum(quantity) AS units_sold", "sum(quantity * price) AS revenue"])
+    return orders.join(lines.groupBy("order_id").agg(*sums), "order_id", "left").withColumn("order_count", F.lit(1))
 
 
 def _stock_per_store(ledger: StockLedger, books: DataFrame) -> DataFrame:

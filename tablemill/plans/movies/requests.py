@@ -91,7 +91,8 @@ def ambiguous_title_choices(
 ) -> DataFrame:
     """List the numbered candidates of each ambiguous search, and recommend once a reply has chosen one of them."""
     recommender = Recommender.from_folder(spark, data_dir, n, stop_words=stop_words)
-    searches, replies = parse_searches(delivered(spark, data_dir, "searches")), read_table(spark, data_dir, "search_replies")
+    searches = parse_searches(delivered(spark, data_dir, "searches"))
+    replies = read_table(spark, data_dir, "search_replies")
     return settle_choices(searches, replies, recommender, output_dir or new_folder(spark, "choices"))
 
 

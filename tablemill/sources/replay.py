@@ -13,6 +13,8 @@ from tablemill.sources.tables import read_table, table_path
 
 DEFAULT_BATCHES = 3
 
+_FILE_REGISTER = "source_file string, size bigint, modified timestamp"
+
 
 def replay(
     spark: SparkSession, data_dir: str, name: str, output_dir: str, batches: int, where: str = "true"
@@ -47,11 +49,11 @@ def _source_file(name: str) -> Column:
 
 def _register_files(spark: SparkSession, path: str, name: str, output_dir: str) -> None:
     """Check that the files of earlier runs are as they were, and record the new ones. Only listings are read."""
-    register = AppendTable(spark, f"{output_dir}/files_of_{name}", "source_file string, size bigint, modified timestamp")
+    register = AppendTable(spark, f"{output_dir}/files_of_{name}", _FILE_REGISTER)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     present = files.select(_source_file(name), "length", "modificationTime").toDF("source_file", "size", "modified")
     if register.batches():
         if altered := register.read().subtract(present).first():
-            raise ValueError(f"{altered.source_file} was changed or removed after it was streamed; use a new output folder")
+            raise ValueError(f"{altered.source_file} was streamed and then changed or removed; use a new output_dir")
         present = present.subtract(register.read())
     register.write(register.next_batch(), present)

@@ -57,7 +57,8 @@ def from_matrices(spark: SparkSession, label: str, names: Sequence[str], /, **ma
     first, second = np.indices((len(names), len(names))).reshape(2, -1)
     labels = pa.array(names, pa.string())
     values = {name: pa.array(matrix.ravel(), from_pandas=True) for name, matrix in matrices.items()}
-    return spark.createDataFrame(pa.table({f"{label}_a": labels.take(first), f"{label}_b": labels.take(second), **values}))
+    pairs = {f"{label}_a": labels.take(first), f"{label}_b": labels.take(second)}
+    return spark.createDataFrame(pa.table(pairs | values))
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

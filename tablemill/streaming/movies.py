@@ -68,7 +68,8 @@ class TagMonitor:
         changed = changes.groupBy("movie_id").agg(F.min("first_seen").alias("low"), F.max("first_seen").alias("high"))
         former, seen = measure(self._documents.read_for(changed, "movie_id", batch), late="count_if(low < last_seen)")
         if seen["late"]:
-            theirs = lookup(stored, former.where("low < last_seen").select("movie_id"), "movie_id", "semi", seen["late"])
+            late = former.where("low < last_seen").select("movie_id")
+            theirs = lookup(stored, late, "movie_id", "left_semi", seen["late"])
             changes = changes.union(theirs).groupBy(*_TAG_KEY).agg(F.min("first_seen").alias("first_seen"))
         joined = join_tags(changes, "movie_id").toDF("movie_id", "added_text", "added_count").join(changed, "movie_id")
         documents = joined.join(former.drop("low", "high"), "movie_id", "left").selectExpr(

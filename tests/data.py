@@ -90,7 +90,8 @@ def odd_tables(seed: int) -> dict[str, list]:
     times = [None, *(datetime(2020, 1, day, tzinfo=UTC) for day in range(1, 6))]
     users = [None, *range(12)]
     searches = [file[0] for file in tables["input_files"] if file[1] == "searches" and file[2] == "lines"]
-    replies = [None, "", "x", "1.0", "[2]", "-1", "9" * 25, "٣", *(form % n for n in range(45) for form in ("%d", " +0%d\t"))]
+    replies = [None, "", "x", "1.0", "[2]", "-1", "9" * 25, "٣"]
+    replies += [form % number for number in range(45) for form in ("%d", " +0%d\t")]
     return tables | {
         "books": [(*book, None, draw.choice([1, 1, 2, BIG, None])) for book in tables["books"]],
         "ratings": [(draw.choice(users), *rating[1:], draw.choice(times)) for rating in tables["ratings"]],

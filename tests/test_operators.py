@@ -81,14 +81,16 @@ def test_renaming_until_unique_matches_whole_table_passes(spark, max_family):
 def test_only_families_with_a_chain_of_collisions_need_the_loop(spark, monkeypatch):
     monkeypatch.setattr(duplicates, "_repair_family", lambda family: [(member[1], "looped", 0) for member in family])
     names = ["solo", "bo", "bo7", "ann", "Ann ", "ann", "cy", "cy", "cy2"]
-    repaired = duplicates.suffix_until_unique(from_rows(spark, enumerate(names), "id bigint, name string"), "name", "id")
+    accounts = from_rows(spark, enumerate(names), "id bigint, name string")
+    repaired = duplicates.suffix_until_unique(accounts, "name", "id")
     assert_rows(repaired.drop("renames"), enumerate(["solo", "bo", "bo7", "ann", "Ann 2", "ann3", *["looped"] * 3]))
 
 
 def test_an_employee_in_two_territories_of_a_region_counts_once(spark):
-    territories = from_rows(spark, [(1, "north"), (2, "north"), (3, "south"), (4, "east")], "territory int, region string")
+    territories = from_rows(spark, enumerate(["north", "north", "south", "east"], 1), "territory int, region string")
     links = [(1, 10), (2, 10), (2, 10), (2, 11), (3, 10), (9, 12), (None, 12), (4, None)]
-    counts = count_linked(territories, from_rows(spark, links, "territory int, employee int"), "territory", "region", "employee")
+    assignments = from_rows(spark, links, "territory int, employee int")
+    counts = count_linked(territories, assignments, "territory", "region", "employee")
     assert_rows(counts, [("north", 2, 3), ("south", 1, 1)])
 
 

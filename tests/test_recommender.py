@@ -107,7 +107,8 @@ def test_the_first_listed_number_chooses_and_earlier_replies_are_refused(spark,
 
 def test_evaluation_counts_each_users_consecutive_likes(spark, tmp_path):
     day = [datetime(2020, 1, n + 1, tzinfo=UTC) for n in range(3)]
-    likes = [(7, 1, 4, day[0]), (7, 2, 5, day[1]), (7, 1, 5, day[2]), (7, 3, 4, day[2]), (8, 1, 4, day[0]), (8, 2, 3, day[1])]
+    likes = [(7, 1, 4, day[0]), (7, 2, 5, day[1]), (7, 1, 5, day[2]), (7, 3, 4, day[2])]
+    likes += [(8, 1, 4, day[0]), (8, 2, 3, day[1])]
     folder = write_tables(tmp_path, movies=[(1, "a", "A"), (2, "b", "A"), (3, "c", "C")], ratings=likes)
     # The trials are 1 then 2, and 2 then 3. Movie 1 recommends 2, and the other two recommend 1.
     expected = [(mode, 2, 1, 0.5, 0.5, 2, 2 / 3) for mode in ("genre", "tags", "hybrid")]

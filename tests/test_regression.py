@@ -250,11 +250,13 @@ def test_every_job_handles_fifteen_hundred_districts(spark, tmp_path):
         | dict(zip(models.NUMERIC_FEATURES, values))
         for n, values in enumerate(random.integers(0, 100, (3300, 4)).tolist())
     ]
-    folder = write_tables(tmp_path, colleges=[*colleges, {**colleges[0], "row_no": -1, "district": "new", "grad_rate": None}])
+    unlabelled = colleges[0] | {"row_no": -1, "district": "new", "grad_rate": None}
+    folder = write_tables(tmp_path, colleges=[*colleges, unlabelled])
     fit = DirectFit(colleges, models.FEATURES, "grad_rate")
 
     def matrix(table, value: str) -> np.ndarray:
-        return table.toArrow().to_pandas().pivot(index="term_a", columns="term_b", values=value).loc[fit.terms, fit.terms]
+        wide = table.toArrow().to_pandas().pivot(index="term_a", columns="term_b", values=value)
+        return wide.loc[fit.terms, fit.terms]
 
     fitted = list(enumerate((fit.x @ fit.b).tolist()))
     assert_rows(models.ols_summary(spark, folder), fit.summary(), 1e-7)
@@ -285,9 +287,11 @@ def test_holdout_records_are_scored_by_a_model_that_never_saw_them(spark, folder
 
 def test_holdout_counts_what_it_cannot_score(spark, empty_dir, tmp_path):
     training = from_rows(spark, [("Yes", 60), ("Yes", 80), ("No", 50)], "private string, grad_rate int")
-    lines = [f"C,{kind}{',1' * 12},{rate}" for kind, rate in [("Yes", 73), ("No", 49), ("yes", 1), ("yes", ""), ("", 1)]]
+    records = [("Yes", 73), ("No", 49), ("yes", 1), ("yes", ""), ("", 1)]
+    lines = [f"C,{kind}{',1' * 12},{rate}" for kind, rate in records]
     files = from_rows(spark, [(1, "\n".join([COLLEGE_HEADER, *lines]))], "file_id bigint, body string")
     result = models.evaluate_on_files(training, files, ["private"], "grad_rate", str(tmp_path))
     assert_rows(result, [(3, 2, 1, 2, 1.0, math.sqrt(5), 1 - 10 / 288)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/scored_records").select("prediction", "error"), [(70.0, 3.0), (50.0, -1.0)])
+    scored = spark.read.parquet(f"{tmp_path}/scored_records")
+    assert_rows(scored.select("prediction", "error"), [(70.0, 3.0), (50.0, -1.0)])
     assert_rows(models.ols_holdout_evaluation(spark, empty_dir), [(0, 0, 0, 0, None, None, None)])

@@ -58,7 +58,8 @@ def deliver(folder: Path, path: str, ratings: list[float]) -> None:
 @pytest.mark.parametrize("first_files", [1, 2, 3])
 def test_a_new_partition_is_taken_in_even_if_its_file_has_a_familiar_name(spark, tmp_path, first_files):
     def totals():
-        return movies.rating_stats_stream(spark, str(tmp_path), 1, f"{tmp_path}/out").select("rating_count", "mean_rating")
+        stats = movies.rating_stats_stream(spark, str(tmp_path), 1, f"{tmp_path}/out")
+        return stats.select("rating_count", "mean_rating")
 
     for day in range(first_files):
         deliver(tmp_path, f"ratings.parquet/day={day}/part-0.parquet", [1.0])
@@ -98,4 +99,5 @@ def test_searches_are_answered_without_going_back_to_the_catalogue(spark, tmp_pa
     searches = "file_id bigint, line_no int, search_text string, search_mode string"
     for batch, text in enumerate(["toy", "nig"]):
         desk.add(from_rows(spark, [(batch, 1, text, "hybrid")], searches), batch)
-    assert_rows(desk.answers.read().select("file_id", "title", "weighted_rating"), [(0, "Night", 4.0), (1, "Toy", None)])
+    answers = desk.answers.read().select("file_id", "title", "weighted_rating")
+    assert_rows(answers, [(0, "Night", 4.0), (1, "Toy", None)])

@@ -70,7 +70,8 @@ def test_only_requests_whose_order_matters_are_replayed(spark):
     held = [(1, "plenty", 9), (1, "unasked", 4), (1, "scarce", 3), (3, "scarce", 1)]
     asked = [(1, 1, 2, "plenty", 4), (2, 1, 99, "plenty", 5), (3, 1, 2, "plenty", 10), (4, 1, 2, "unstocked", 0)]
     asked += [(5, 1, 2, "scarce", 2), (6, 1, 2, "scarce", 2), (7, 1, 2, "scarce", 5)]
-    requests = from_rows(spark, asked, REQUESTS).selectExpr("*", "to_store_id < 9 AS deliverable", "string(NULL) AS status")
+    flags = ["to_store_id < 9 AS deliverable", "string(NULL) AS status"]
+    requests = from_rows(spark, asked, REQUESTS).selectExpr("*", *flags)
     entries = triage(from_rows(spark, held, "store_id bigint, isbn string, quantity bigint"), requests)
     assert_rows(entries.where("in_order").select("request_id", "balance"), [(5, None), (6, None), (None, 3)])
     settled = entries.where("NOT in_order AND request_id IS NOT NULL").select("request_id", "status")
