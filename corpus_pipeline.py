@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before has kept, and th
 return exactly the columns of ``documents``; any other column is left behind. A table without rows stays empty.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,13 +82,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Prepare the folder's documents for training, and return the encoded corpus.
 
     Each stage's result is a Parquet table in ``output_dir``, or in the shared folder, which the next stage reads.
-    Given the same ``output_dir`` again, the run resumes after the last stage that was completed.
+    Given the same ``output_dir`` again, the run resumes after the last stage that was completed. Every
+    attempt at a stage writes a table of its own, so nothing is ever overwritten.
     """
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     with freeing_shuffles(spark):
         for name, stage in STAGES:
-            path = f"{folder}/{name}"
-            completed = find_paths(spark, f"{path}/_SUCCESS")
-            docs = spark.read.parquet(path) if completed else save_table(stage(spark, docs, sf_dir), path)
+            if completed := find_paths(spark, f"{folder}/{name}-*/_SUCCESS"):
+                docs = spark.read.parquet(completed[0].removesuffix("/_SUCCESS"))
+            else:
+                docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}-{uuid.uuid4().hex}", "errorifexists")
     return docs
