@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> tuple[DataFrame, int]:
     The root is the smallest node and is not listed itself. Loops and links to null are ignored.
 
     Each step needs only the smallest neighbour of every node, which is an aggregate and a join, so no task
-    gathers the neighbours of a hub. The edges never multiply, and every round ends in a checkpoint.
+    gathers the neighbours of a hub. The edges never multiply, and every pair of steps ends in a checkpoint.
     """
     ends = list(map(column, links.columns))
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")

@@ -147,4 +147,4 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_ledger(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     folder = output_dir or new_folder(spark, "quality")
-    return save_table(quality.build_ledger(_texts(spark, data_dir)).drop("text"), f"{folder}/ledger")
+    return save_table(quality.build_ledger(_texts(spark, data_dir)).drop("text"), f"{folder}/ledger", "errorifexists")

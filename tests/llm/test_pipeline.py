@@ -27,7 +27,7 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, folder, monkeypatch)
 
     expected = (clean | {0: texts[0]}).items()
     assert_rows(corpus_pipeline.run(spark, folder, f"{folder}/out").select("doc_id", "decoded"), expected)
-    stored = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    stored = [spark.read.parquet(f"{folder}/out/{name}-*") for name, _ in corpus_pipeline.STAGES]
     assert [table.count() for table in stored] == [14, 14, 13, 12, 12]
     assert all(table.dtypes == from_rows(spark, [], SCHEMAS["documents"]).dtypes for table in stored[:-1])
     assert stored[1].where("n_chars != length(text)").isEmpty()
