@@ -47,12 +47,12 @@ class TitleIndex:
 
     @classmethod
     def of(cls, movies: DataFrame) -> "TitleIndex":
-        """An index for one round of searches, computed as part of it."""
+        """An index for one batch of searches, computed as part of it."""
         titles = movies.groupBy(F.lower("title").alias("text"))
         return cls(titles.agg(F.min("movie_id").alias("movie_id"), F.count("*").alias("movies")))
 
     def stored(self, folder: str) -> "TitleIndex":
-        """The same index computed now, for many rounds."""
+        """The same index computed now, for many batches."""
         titles = save_table(self.titles, f"{folder}/titles")
         return TitleIndex(titles, store_fragments(titles, "movie_id", "text", f"{folder}/title_fragments"))
 
