@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column, quoted
 from tablemill.operators.relational import lookup
-from tablemill.sources.tables import save_table
+from tablemill.sources.tables import from_rows, save_table
 from tablemill.workspace import measure
 
 # A needle's fragments have the greatest of these widths that fits in it, so a text needs few sets of them.
@@ -56,8 +56,10 @@ def find_substrings(
     choices = _anchor_choices(needles)
     if seen["bytes"] <= max_broadcast_bytes:
         anchors = _least_shared(choices.selectExpr("*", "count(*) OVER (PARTITION BY _fragment) AS count"))
-        if stored is not None and seen["count"] <= MAX_PUSHED_ANCHORS:
-            fragments = stored.where(F.col("_fragment").isin([row["_fragment"] for row in anchors.collect()]))
+        if stored is not None and 0 < seen["count"] <= MAX_PUSHED_ANCHORS:
+            chosen = anchors.collect()
+            anchors = from_rows(texts.sparkSession, chosen, anchors.schema)
+            fragments = stored.where(f"_fragment IN ({', '.join(str(row['_fragment']) for row in chosen)})")
         candidates = fragments.join(F.broadcast(anchors), "_fragment")
     else:
         shared = lookup(choices, choices.groupBy("_fragment").count(), "_fragment")
