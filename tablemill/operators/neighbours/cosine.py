@@ -37,7 +37,7 @@ SEED_SHRINK = 16
 CALIBRATION_QUERIES = 1_000
 # A feature that more than this share of the vectors have makes a crowded region that tells little.
 COMMON_SHARE = 0.05
-MAX_LENGTH_BANDS = 32
+LENGTH_STEPS = 64
 
 _HEAVIEST_FIRST = "sort_array(arrays_zip(weights, features), false).features"
 
@@ -171,26 +171,34 @@ class CosineIndex:
 
 
 def within_reach(held: DataFrame, asked: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
-    """Drop the indexed tails that no query can use, and divide each region into about one band per shard.
+    """Drop the indexed tails that no query can use, and cut each region into shards from its longest tails down.
 
-    A query needs an indexed tail whose ``length`` times that of its own reaches its limit.
+    A query needs a tail whose ``length`` times that of its own reaches its limit, so it visits only the first
+    shards. Each shard becomes a region of its own.
     """
-    asked = asked.selectExpr("* EXCEPT (length)", f"greatest(-limit - {4 * TIE_MARGIN}D, 0) / length AS needed")
-    sides = held.selectExpr("region", "size", "NULL AS needed").union(asked.selectExpr("region", "0", "needed"))
-    regions = sides.groupBy("region").agg(
-        F.expr("min(needed) AS shortest"), F.expr(f"least(ceil(sum(size) / {capacity}), {MAX_LENGTH_BANDS}) AS bands")
+    needed = f"greatest(-limit - {4 * TIE_MARGIN}D, 0) / length"
+    held = held.selectExpr("* EXCEPT (length)", f"floor(length * {LENGTH_STEPS}) AS step")
+    asked = asked.selectExpr("* EXCEPT (length)", f"floor({needed} * {LENGTH_STEPS}) AS step")
+    demands = asked.selectExpr("region", "step", "0 AS size", "step AS wanted")
+    region = "PARTITION BY region"
+    steps, seen = measure(
+        demands.union(held.selectExpr("region", "step", "size", "NULL"))
+        .groupBy("region", "step")
+        .agg(F.sum("size").alias("mass"), F.min("wanted").alias("wanted"))
+        .selectExpr("*", f"sum(mass) OVER ({region} ORDER BY step DESC) AS reach")
+        .selectExpr("*", f"min(wanted) OVER ({region}) AS last")
+        .where("step >= last AND reach > 0")
+        .selectExpr("*", f"max(reach) OVER ({region}) AS total")
+        .selectExpr("region", "step", "mass", "reach", f"total / ceil(total / {capacity}) AS width"),
+        count="count(*)",
     )
-    regions, seen = measure(regions.where("shortest IS NOT NULL"), count="count(*)")
-    held, asked = (lookup(side, regions, "region", "inner", seen["count"]) for side in (held, asked))
 
-    def band(length: str) -> str:
-        share = f"({length} - shortest) / greatest(1 - shortest, {TIE_MARGIN}D)"
-        return f"region * {MAX_LENGTH_BANDS} + least(floor({share} * bands), bands - 1)"
+    def to_shards(side: DataFrame, shard: str) -> DataFrame:
+        placed = lookup(side, steps, ["region", "step"], "inner", seen["count"]).selectExpr("*", f"{shard} AS shard")
+        return placed.withColumn("region", F.array("region", "shard")).select(*side.drop("step").columns)
 
-    longest = f"region * {MAX_LENGTH_BANDS} + bands - 1"
-    held = held.where("length >= shortest").withColumn("region", F.expr(band("length")))
-    asked = asked.withColumn("region", F.expr(f"explode(sequence({band('needed')}, {longest}))"))
-    return held.drop("length", "shortest", "bands"), asked.drop("needed", "shortest", "bands")
+    own_shard = "floor((reach - 1 - pmod(xxhash64(id), mass)) / width)"
+    return to_shards(held, own_shard), to_shards(asked, "explode(sequence(0, floor((reach - 1) / width)))")
 
 
 def _findable_under(common: Sequence[str]) -> Column:
