@@ -22,8 +22,9 @@ from tablemill.operators.relational import lookup, union_all, with_columns_once
 from tablemill.sources.tables import from_rows
 from tablemill.workspace import materialize, measure
 
-# Window sizes in words, by the stride at which documents are scanned for them.
-WINDOW_SIZES = {1: (1, 2, 3, 4, 5, 6), 4: (7, 9, 11, 15, 19, 25, 31, 39, 49, 63), 16: (79, 99, 125)}
+# Window sizes in words, by the stride at which documents are scanned for them. The sizes of one stride are few
+# enough for their generated code to stay within what the JVM will compile.
+WINDOW_SIZES = {1: (1, 2, 3, 4, 5, 7, 9), 4: (11, 15, 19, 25, 31, 39, 49), 8: (63, 79, 99, 125)}
 
 
 @dataclass(frozen=True)

@@ -48,7 +48,7 @@ def test_some_block_matches_for_every_pair_within_the_radius(spark, radius):
 
 
 def test_verbatim_copies_of_any_length_are_found_at_any_offset(spark):
-    items = [(length, prose(f"item {length}", length)) for length in (5, 9, 10, 14, 94, 400)]
+    items = [(length, prose(f"item {length}", length)) for length in (5, 9, 10, 14, 70, 94, 400)]
     rows = [
         (100 * length + offset, f"{prose(offset, offset)} {text.upper()}!\n{prose(length, offset % 3)}")
         for length, text in items
