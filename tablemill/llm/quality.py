@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column
-from tablemill.llm.texts import SPACE, WORD, let, or_empty, pack, split_words, unpack, word_windows
+from tablemill.llm.texts import WORD, let, or_empty, pack, pack_with_fields, split_words, unpack, word_windows
 
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -83,8 +83,7 @@ def build_ledger(docs: DataFrame, text_column: str = "text", insults: Sequence[s
     A row is judged by its text alone, so null ids and repeated rows need no care. A null or empty text measures
     0 throughout and fails only ``too_short``. A value exactly on a limit of "more than" passes.
     """
-    text = or_empty(text_column)
-    measured = pack(docs, measures=F.array(_measurements(text, insults))).select("row", F.inline("measures"))
+    measured = pack_with_fields(docs, _measurements(or_empty(text_column), insults))
     failures = [F.when(F.expr(fails), mask([rule])).otherwise(0).cast("bigint") for rule, fails in RULES.items()]
     failed_bits = reduce(lambda bits, bit: bits.bitwiseOR(bit), failures)
     return unpack(measured, **{name: F.col(name) for name in measured.columns[1:]}, failed_bits=failed_bits)

@@ -49,6 +49,15 @@ def pack(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in columns.items()])
 
 
+def pack_with_fields(rows: DataFrame, costly: Column) -> DataFrame:
+    """Like ``pack``, with the fields of a struct that is evaluated once, whatever later steps do with them.
+
+    The optimizer leaves a generator's output alone. Its input must not be a named column, or that is computed a
+    second time to test that it is not empty.
+    """
+    return rows.select(F.struct("*").alias("row"), F.inline(F.array(costly)))
+
+
 def unpack(packed: DataFrame, /, **columns: Column) -> DataFrame:
     """Unfold ``row`` and add ``columns``. Each takes the place of a field with its name, in any case."""
     added = {name.lower(): value.alias(name) for name, value in columns.items()}
