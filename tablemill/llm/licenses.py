@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm import license_catalog as catalog
-from tablemill.llm.texts import let, or_empty, pack, unpack
+from tablemill.llm.texts import let, or_empty, pack_with_fields, unpack
 
 UNKNOWN = "unknown"
 
@@ -36,7 +36,7 @@ def scan_licenses(
     A row is judged by its text alone, so null ids and repeated rows need no care.
     """
     found = let(sentence_ids(or_empty(text_column)), lambda ids: F.struct(ids.alias("ids"), _match(ids, rules)))
-    scanned = pack(docs, found=F.array(found)).select("row", F.inline("found"))
+    scanned = pack_with_fields(docs, found)
     strictest = F.get(F.lit(list(catalog.CATEGORIES)), F.array_max("matched.strictness"))
     return unpack(
         scanned,
