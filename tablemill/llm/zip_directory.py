@@ -68,18 +68,24 @@ def _find_directory(file: pa.NativeFile) -> list[int]:
     """The number of entries in the central directory, its size and its offset."""
     tail_size = min(file.size(), _ZIP64_LOCATOR.size + _END.size + _MAX_COMMENT)
     tail = file.read_at(tail_size, file.size() - tail_size)
-    # The signature may also occur in the comment. The true record is one whose comment ends with the file.
-    position = len(tail) - _END.size + 1
-    while position > 0 and (position := tail.rfind(_END.signature, 0, position + len(_END.signature) - 1)) >= 0:
-        disk, *directory, comment_size = _END.unpack(tail, position)
-        if position + _END.size + comment_size != len(tail):
-            continue
-        if position >= _ZIP64_LOCATOR.size and tail.startswith(_ZIP64_LOCATOR[0], position - _ZIP64_LOCATOR.size):
-            (end_offset,) = _ZIP64_LOCATOR.unpack(tail, position - _ZIP64_LOCATOR.size)
-            disk, *directory = _ZIP64_END.unpack(file.read_at(_ZIP64_END.size, end_offset))
-        if disk:
-            raise ValueError("the ZIP file is split over several disks")
-        return directory
+    position = _find_end(tail)
+    disk, *directory, _ = _END.unpack(tail, position)
+    locator = position - _ZIP64_LOCATOR.size
+    if locator >= 0 and tail.startswith(_ZIP64_LOCATOR.signature, locator):
+        (end_offset,) = _ZIP64_LOCATOR.unpack(tail, locator)
+        disk, *directory = _ZIP64_END.unpack(file.read_at(_ZIP64_END.size, end_offset))
+    if disk:
+        raise ValueError("the ZIP file is split over several disks")
+    return directory
+
+
+def _find_end(tail: bytes) -> int:
+    """Where the end record begins. Its signature may occur in its comment too, which must end with the file."""
+    position = len(tail)
+    while (position := tail.rfind(_END.signature, 0, position)) >= 0:
+        comment_size = len(tail) - position - _END.size
+        if comment_size >= 0 and _END.unpack(tail, position)[-1] == comment_size:
+            return position
     raise ValueError("there is no end of a ZIP directory")
 
 
