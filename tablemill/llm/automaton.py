@@ -13,8 +13,9 @@ END = 1
 # The key of the empty history. The key of an n-gram extends that of its history by its last token.
 ROOT = 0
 
-# Each n-gram is an arc, which leaves the state of its history with ``weight``, and is the state that this arc
-# enters. That state's failure arc leads to the n-gram without its first token, ``suffix``, with ``backoff``.
+# Each n-gram is an arc, which leaves the state of its history with ``weight``. If it is itself the history of
+# some arc, it is also a state, whose failure arc leads with ``backoff`` to ``suffix``, the n-gram without its first
+# token. Otherwise ``backoff`` is NaN, and the arc enters the state of its longest suffix that has one.
 ARC = np.dtype([("key", "<u8"), ("suffix", "<u8"), ("weight", "<f8"), ("backoff", "<f8")])
 
 _LANE_TOKENS = 128
@@ -38,45 +39,56 @@ def gram_keys(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.n
 
 
 class Automaton:
-    """The part of a model that one block of texts can reach. State i is the n-gram of arc i, and -1 is the root."""
+    """The part of a model that one block of texts can reach. State i is the n-gram of arc i, and -1 is the root.
+
+    Arc -1 is the root's loop for unknown tokens.
+    """
 
     def __init__(self, arcs: np.ndarray, unknown_weight: float):
         self._arcs = pd.Index(arcs["key"].copy())
-        self._keys = np.append(arcs["key"], np.uint64(ROOT))
-        self._failures = np.append(self._arcs.get_indexer(arcs["suffix"].copy()), -1)
-        self._backoffs = np.append(arcs["backoff"], unknown_weight)
-        self._weights = np.append(arcs["weight"], unknown_weight)
-
-    def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read a token in each state, following failure arcs until one has an arc for it or the root is reached.
-
-        Returns the new states and the log10 probabilities. An unknown token leads to the root.
+        self._keys = self._arcs.to_numpy()
+        self._failures = self._arcs.get_indexer(arcs["suffix"].copy())
+        self._backoffs = np.nan_to_num(arcs["backoff"])
+        self.weights = np.append(arcs["weight"], unknown_weight)
+        self._targets, is_state = np.append(np.arange(len(arcs)), -1), np.append(~np.isnan(arcs["backoff"]), True)
+        while len(passing := np.flatnonzero(~is_state[self._targets])):
+            self._targets[passing] = self._failures[self._targets[passing]]
+
+    def root_arcs(self, tokens: np.ndarray) -> np.ndarray:
+        """The arc that each token takes from the root."""
+        return self._arcs.get_indexer(extend_hash(np.full_like(tokens, ROOT), tokens))
+
+    def step(self, states: np.ndarray, tokens: np.ndarray, root_arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read a token in each state, following failure arcs until a state has an arc for it, as the root always does.
+
+        Returns the new states and the log10 probabilities.
         """
-        entered, weights = np.empty_like(states), np.zeros(len(states))
-        waiting = np.arange(len(states))
+        taken, weights = root_arcs.copy(), np.zeros(len(states))
+        waiting = np.flatnonzero(states >= 0)
+        states = states[waiting]
         while len(waiting):
-            arcs = self._arcs.get_indexer(extend_hash(self._keys[states], tokens))
-            entered[waiting] = arcs
-            weights[waiting] += np.where(arcs < 0, self._backoffs[states], self._weights[arcs])
-            failed = np.flatnonzero((arcs < 0) & (states >= 0))
-            waiting, states, tokens = waiting[failed], self._failures[states[failed]], tokens[failed]
-        return entered, weights
-
-    def traverse(self, tokens: np.ndarray, order: int) -> np.ndarray:
+            arcs = self._arcs.get_indexer(extend_hash(self._keys[states], tokens[waiting]))
+            found, failed = np.flatnonzero(arcs >= 0), np.flatnonzero(arcs < 0)
+            taken[waiting[found]] = arcs[found]
+            weights[waiting[failed]] += self._backoffs[states[failed]]
+            shorter = self._failures[states[failed]]
+            waiting, states = waiting[failed][shorter >= 0], shorter[shorter >= 0]
+        return self._targets[taken], weights + self.weights[taken]
+
+    def traverse(self, tokens: np.ndarray, root_arcs: np.ndarray, order: int) -> np.ndarray:
         """Read a stream from left to right, and return the log10 probability of each token after the first.
 
         The stream is cut into lanes that advance together. A state depends on the last ``order`` - 1 tokens only,
         so a lane that sets out from the root that much earlier is in the right state when its own part begins.
         """
         run_up, count = order - 1, len(tokens) - 1
-        padded = np.pad(tokens[1:], (run_up, -count % _LANE_TOKENS), constant_values=END)
-        lanes = np.lib.stride_tricks.sliding_window_view(padded, run_up + _LANE_TOKENS)[::_LANE_TOKENS]
-        states, weights = np.full(len(lanes), -1), np.empty(lanes.T.shape)
-        for place, next_tokens in enumerate(np.ascontiguousarray(lanes.T)):
-            states, weights[place] = self.step(states, next_tokens)
-        return weights[run_up:].T.ravel()[:count]
 
-    def without_history(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether the root has an arc for each token, and the token's log10 probability there."""
-        arcs = self._arcs.get_indexer(extend_hash(np.full_like(tokens, ROOT), tokens))
-        return arcs >= 0, self._weights[arcs]
+        def by_step(stream: np.ndarray) -> np.ndarray:
+            padded = np.pad(stream, (run_up, -count % _LANE_TOKENS), "edge")[1:]
+            return np.lib.stride_tricks.sliding_window_view(padded, run_up + _LANE_TOKENS)[::_LANE_TOKENS].T.copy()
+
+        next_tokens, next_root_arcs = by_step(tokens), by_step(root_arcs)
+        states, weights = np.full(next_tokens.shape[1], -1), np.empty(next_tokens.shape)
+        for place in range(len(weights)):
+            states, weights[place] = self.step(states, next_tokens[place], next_root_arcs[place])
+        return weights[run_up:].T.ravel()[:count]

@@ -111,4 +111,4 @@ def _weigh(counts: DataFrame, min_count: int, discount: float) -> DataFrame:
     left_over = F.log10((1 - F.sum("p")) / (1 - F.sum("shorter_p")))
     backoffs = shortened.groupBy(F.col("history").alias("key")).agg(left_over.alias("backoff"))
     arcs = union_all([frequent.join(backoffs, "key", "left"), words.where(count < min_count)])
-    return arcs.withColumn("weight", F.log10("p")).drop("p").fillna({"backoff": 0})
+    return arcs.withColumn("weight", F.log10("p")).drop("p")

@@ -111,8 +111,11 @@ def _read_block(block: pa.Table, arcs: pa.Table, order: int, unknown_weight: flo
     texts = _unpack_block(block["texts"][0])
     tokens, counts = token_stream(texts["body"].to_pylist())
     automaton = Automaton(from_blobs(arcs["arcs"], ARC), unknown_weight)
-    known, base_weights = automaton.without_history(tokens[1:])
-    weights = automaton.traverse(tokens, order)
-    per_token = {"n_known": known.astype(np.int64), "base_score": base_weights, "score": weights}
+    root_arcs = automaton.root_arcs(tokens)
+    per_token = {
+        "n_known": (root_arcs[1:] >= 0).astype(np.int64),
+        "base_score": automaton.weights[root_arcs[1:]],
+        "score": automaton.traverse(tokens, root_arcs, order),
+    }
     sums = {name: np.add.reduceat(values, bounds_of(counts)[:-1]) for name, values in per_token.items()}
     return pa.table({"id": texts["id"], "n_tokens": counts, **sums})

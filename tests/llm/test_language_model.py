@@ -39,7 +39,7 @@ def test_every_state_of_a_stored_model_holds_a_distribution(spark, tmp_path):
     alphabet = np.unique(token_stream([text.encode() for text in [*training, "unseen"]])[0])
     assert END in alphabet and len(alphabet) == model.vocabulary + 1 and model.order == 3
     for state in range(-1, len(arcs)):
-        _, weights = automaton.step(np.full(len(alphabet), state), alphabet)
+        _, weights = automaton.step(np.full(len(alphabet), state), alphabet, automaton.root_arcs(alphabet))
         assert (10**weights).sum() == pytest.approx(1)
 
 
