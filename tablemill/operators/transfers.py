@@ -79,14 +79,17 @@ def triage(balances: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests and balances together, partitioned by book. Only those marked ``in_order`` have to be replayed.
 
     A balance is an entry without a ``request_id``, and matters only if a request draws on it. Every request that
-    is not marked has its ``status``.
+    is not marked has its ``status``. One sort serves all the windows.
     """
     held = balances.where("quantity IS NOT NULL").selectExpr("store_id AS from_store_id", "isbn", "quantity AS balance")
     book, source = "OVER (PARTITION BY isbn)", "OVER (PARTITION BY isbn, from_store_id)"
     return (
         union_all([requests, held])
         .repartition("isbn")
-        .selectExpr("*", f"if(quantity <= sum(if(balance < 0, 0, balance)) {book}, quantity, NULL) AS feasible")
+        .sortWithinPartitions("isbn", "from_store_id")
+        .selectExpr("*", f"sum(if(balance < 0, 0, balance)) {book} AS supply", f"count(request_id) {book} AS demands")
+        .where("demands > 0")
+        .selectExpr("*", "if(quantity <= supply, quantity, NULL) AS feasible")
         .selectExpr("*", f"sum(feasible) {source} AS outflow", f"coalesce(max(balance) {source}, -1) AS opening")
         .selectExpr("*", f"max((outflow > opening) IS TRUE) {book} AS contested")
         .selectExpr(
