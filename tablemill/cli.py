@@ -44,7 +44,7 @@ def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet table")
