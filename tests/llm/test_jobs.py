@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from tablemill import cli
 from tablemill.llm import jobs
 from tablemill.llm.pieces import DEFAULT_MODEL_FILE
 from tests.compare import assert_rows
@@ -131,3 +132,11 @@ def test_license_scan(spark, sample_dir, docs):
     }
     expected = [(doc_id, [name for notice, name in notices.items() if notice in text]) for doc_id, text in docs]
     assert_rows(jobs.license_scan(spark, sample_dir).select("doc_id", "licenses"), expected)
+
+
+def test_the_command_line_lists_the_jobs_and_runs_one(spark, sample_dir, docs, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["--help"], [jobs])
+    assert "near_duplicate_classes" in capsys.readouterr().out
+    cli.main(["shard_assignment", sample_dir, "--shards", "3", "--save", f"{tmp_path}/shards"], [jobs])
+    assert spark.read.parquet(f"{tmp_path}/shards").where("shard < 3").count() == len(docs)
