@@ -52,6 +52,18 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
+def sort_order(hashes: np.ndarray) -> np.ndarray:
+    """``np.argsort`` for unsigned hashes, and twice as fast if they repeat as words do.
+
+    A plain sort carries each position in the low bits of its hash, and leaves next to nothing for a merge to mend.
+    """
+    bits = len(hashes).bit_length()
+    carrying = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    carrying.sort()
+    order = (carrying & (1 << bits) - 1).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.llm.arrays import as_blobs, extend_hash, from_blobs, run_starts, small_batches
+from tablemill.llm.arrays import as_blobs, extend_hash, from_blobs, run_starts, small_batches, sort_order
 from tablemill.llm.automaton import ROOT, gram_keys, token_stream
 from tablemill.operators.relational import union_all
 from tablemill.workspace import materialize
@@ -66,7 +66,7 @@ def _tally(batches: Iterable[pa.RecordBatch], order: int, shards: int, wanted: r
         for n, (keys, within) in enumerate(gram_keys(tokens, order), start=1):
             shard = shard_of(keys, shards)
             starts = np.flatnonzero(within & (shard >= wanted.start) & (shard < wanted.stop))
-            starts = starts[np.argsort(keys[starts])]
+            starts = starts[sort_order(keys[starts])]
             firsts = np.flatnonzero(run_starts(keys[starts]))
             counts, starts = np.diff(firsts, append=len(starts)).astype(np.uint32), starts[firsts]
             columns = by_shard(shard[starts], grams=tokens[starts[:, None] + np.arange(n)], counts=counts)

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from tablemill.llm.arrays import sort_order
 from tablemill.llm.automaton import ARC, END, Automaton, token_stream
 from tablemill.llm.language_model import BackoffModel
 from tests.compare import assert_rows
@@ -15,6 +16,12 @@ from tests.llm.corpus import AWKWARD, documents
 PHRASES = ["the cat sat", "The dog sat down", "on the mat", "and", "a cat", "É", "é"]
 
 
+def test_hashes_are_ordered_even_if_they_differ_only_in_their_low_bits():
+    hashes = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64) & np.uint64(0xF0000000000000FF)
+    assert np.array_equal(sort_order(hashes), np.argsort(hashes, kind="stable"))
+    assert not len(sort_order(hashes[:0]))
+
+
 def sentences(seed, count):
     draw = random.Random(seed)
     return [" ".join(draw.choices([*PHRASES * 5, f"rare{draw.random()}"], k=draw.randint(0, 9))) for _ in range(count)]
