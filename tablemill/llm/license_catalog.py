@@ -1,7 +1,7 @@
 """What the licence scanner knows: equivalent wordings, known sentences and the rules over them.
 
 Patterns are regular expressions over normalised sentences: lower-case words and version numbers, separated by
-single spaces, with the ``EQUIVALENTS`` applied.
+single spaces, with the ``MARKS`` and ``EQUIVALENTS`` applied.
 """
 
 from typing import NamedTuple
@@ -15,6 +15,12 @@ CUES = (
 # Words that make a sentence legal in nature. Such a sentence is reported if it is not a known one.
 LEGAL_WORDS = r"licensed?|redistribut\w+|warrant(?:y|ies)|liable|liability"
 
+# Punctuation that carries meaning, each with the words that replace it: a "License:" label, and the plus of "GPL-2+".
+MARKS = (
+    (r"(?m)^[^\p{L}\n]{0,8}licen[cs]e ?:", " licensed under "),
+    (r"(?<=\d)\+", " or later "),
+)
+
 # Wordings that mean the same, each with the form that the patterns use, applied in this order.
 EQUIVALENTS = (
     (r"licenc", "licens"),
@@ -22,14 +28,17 @@ EQUIVALENTS = (
     (r"general public license(?: [al]?gpl\b)?", "gpl"),
     (r"(?:lesser|library) gpl", "lgpl"),
     (r"affero gpl", "agpl"),
+    (r"free documentation license", "gfdl"),
     (r"mozilla public license", "mpl"),
+    (r"common development and distribution license(?: cddl\b)?", "cddl"),
+    (r"european union public license(?: eupl\b)?", "eupl"),
     (r"eclipse public license", "epl"),
     (r"apache (?:software )?license", "apache"),
     (r" as published by the free software foundation(?: either)?", ""),
     (r"(?: version | v ?|(?<=gpl)v)(?=\d)", " "),
     (r"(?<=\d)\.0\b", ""),
     (r"(?:of the license )?or (?:at your option )?any later version", "or later"),
-    (r"creative commons(?: cc\b)?", "cc"),
+    (r"creative commons(?: cc\b)?|creativecommons org (?:licenses|publicdomain)", "cc"),
     (r"cc attribution", "cc by"),
     (r"non ?commercial", "nc"),
     (r"share ?alike", "sa"),
@@ -39,13 +48,25 @@ EQUIVALENTS = (
 # The words that put a work under a licence whose name follows in the same sentence.
 GRANT = (
     r"(?<!not )(?<!not be )(?<!never )(?<!longer )(?<!n t )(?:licensed|released|distributed|published|available) under"
-    r"|licenses this file to you under|modify it under|is subject to the terms of|spdx license identifier"
+    r"|licenses this file to you under|modify (?:it|this document) under|spdx license identifier"
+    r"|is subject to the terms of|contents of this file are subject to|bound by the terms and conditions of this"
 )
 
 # These names have other meanings, so they count only beside the word "license" or in the place of a licence.
 _SHORT_NAME = "{0} license|(?:under|under the|identifier|or) {0}"
 
-_GNU_VERSIONS = {"GPL": ("2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0"), "AGPL": ("3.0",)}
+_GNU_VERSIONS = {
+    "GPL": ("1.0", "2.0", "3.0"),
+    "LGPL": ("2.0", "2.1", "3.0"),
+    "AGPL": ("3.0",),
+    "GFDL": ("1.1", "1.2", "1.3"),
+}
+_OTHER_COPYLEFT_VERSIONS = {
+    "CDDL": ("1.0", "1.1"),
+    "EPL": ("1.0", "2.0"),
+    "EUPL": ("1.1", "1.2"),
+    "MPL": ("1.1", "2.0"),
+}
 _CC_TERMS = {
     "BY": "permissive",
     "BY-SA": "copyleft",
@@ -63,12 +84,22 @@ def _license_names() -> dict[str, tuple[str, str]]:
         "Apache-2.0": ("apache 2", "permissive"),
         "BSD-2-Clause": ("bsd 2 clause|2 clause bsd|simplified bsd", "permissive"),
         "BSD-3-Clause": ("bsd 3 clause|3 clause bsd|(?:new|modified) bsd", "permissive"),
-        "MPL-2.0": ("mpl 2", "copyleft"),
-        "EPL-1.0": ("epl 1", "copyleft"),
-        "EPL-2.0": ("epl 2", "copyleft"),
+        "0BSD": ("0bsd|zero clause bsd|bsd zero clause", "permissive"),
+        "BSL-1.0": ("boost software license|bsl 1", "permissive"),
+        "PSF-2.0": ("(?:python software foundation|psf) (?:license )?2", "permissive"),
+        "OGL-UK-3.0": ("open government license 3|ogl uk 3", "permissive"),
+        "Artistic-2.0": ("artistic (?:license )?2", "copyleft"),
+        "ODbL-1.0": ("open database license|odbl", "copyleft"),
+        "OFL-1.1": ("(?:open font license|ofl) 1.1", "copyleft"),
+        "BUSL-1.1": ("(?:business source license|busl) 1.1", "restricted"),
+        "Elastic-2.0": ("elastic (?:license )?2", "restricted"),
+        "SSPL-1.0": ("server side public license|sspl", "restricted"),
         "CC0-1.0": ("cc0|cc zero", "public_domain"),
         "Unlicense": ("unlicense", "public_domain"),
     }
+    for family, versions in _OTHER_COPYLEFT_VERSIONS.items():
+        for version in versions:
+            names[f"{family}-{version}"] = (f"{family.lower()} {version.removesuffix('.0')}", "copyleft")
     for family, versions in _GNU_VERSIONS.items():
         names[f"LicenseRef-{family}"] = (rf"{family.lower()}(?! \d)", "copyleft")
         for version in versions:
@@ -86,7 +117,7 @@ def _license_names() -> dict[str, tuple[str, str]]:
 # SPDX identifier -> how a grant names the licence, and its category. The sentence is known as "grant:<identifier>".
 LICENSE_NAMES = _license_names()
 
-# The sentences of licence texts, by identifier.
+# The sentences of licence texts, by identifier. One that begins with "#" opens a long text.
 CLAUSES = {
     "mit_permission": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}shall be included in all copies",
@@ -94,6 +125,20 @@ CLAUSES = {
         "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee "
         "is hereby granted provided that the above copyright notice"
     ),
+    "0bsd_permission": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee "
+        "is hereby granted(?= $)"
+    ),
+    "hpnd_permission": (
+        "permission to use copy modify and distribute this software and its documentation for any purpose "
+        "and without fee is hereby granted provided that the above copyright notice appears? in all copies"
+    ),
+    "boost_permission": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_notice": "the copyright notices in the software and this entire statement including the above license grant",
+    "fsf_all_permissive": (
+        "copying and distribution of this file with or without modification are permitted in any medium without royalty"
+    ),
+    "fsf_unlimited": "gives unlimited permission to copy and or distribute it .{0,40}as this notice is preserved",
     "bsd_permission": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the (?:above )?copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
@@ -115,39 +160,103 @@ CLAUSES = {
     "unencumbered": "this is free and unencumbered software",
     "public_domain": "(?<!not )(?:released into|dedicated to|placed in|work is in) the public domain",
     "rights_reserved": "all rights reserved",
+    "#apache_2": "license shall mean the terms and conditions for use reproduction and distribution as defined by",
+    "apache_indemnity": "by reason of your accepting any such warranty or additional liability",
+    "#gpl_1": "gnu gpl 1 february 1989",
+    "#gpl_2": "gnu gpl 2 june 1991",
+    "#gpl_3": "gnu gpl 3 29 june 2007",
+    "#agpl_3": "gnu agpl 3 19 november 2007",
+    "#lgpl_2": "gnu lgpl 2 june 1991",
+    "#lgpl_2.1": "gnu lgpl 2.1 february 1999",
+    "#lgpl_3": "gnu lgpl 3 29 june 2007",
+    "gnu_no_liability": "in no event unless required by applicable law or agreed to in writing will any copyright",
+    "gnu_how_to_apply": "it is safest to attach them to the start of each source file",
+    "lgpl_proxy": "a proxy can decide whether future versions of the gnu lgpl shall apply",
+    "#gfdl_1.2": "gnu gfdl 1.2 november 2002",
+    "#gfdl_1.3": "gnu gfdl 1.3 3 november 2008",
+    "gfdl_any_version": "if the document does not specify a version number of this license",
+    "gfdl_examples": "we recommend releasing these examples in parallel under your choice of free software license",
+    "#mpl_1.1": "commercial use means distribution or otherwise making the covered code available to a third party",
+    "mpl_multiple": "multiple licensed means that the initial developer permits you to utilize portions",
+    "mpl_alternative": "a recipient may use your version of this file under either the mpl or the",
+    "#mpl_2": "incompatible with secondary licenses means",
+    "mpl_secondary": "the notice described in exhibit b of this license must be attached",
+    "#artistic_1": "the intent of this document is to state the conditions under which a package may be copied",
+    "artistic_as_is": "this package is provided as is and without any express or implied warranties",
+    "#psf_2": "this license agreement is between the python software foundation",
+    "psf_acceptance": "licensee agrees to be bound by the terms and conditions of this license agreement",
+    "cnri_parties": "this license agreement is between the corporation for national research initiatives",
 }
 
+# In a rule, GAP stands for any sentences that open no long text and are not used up, and USED for the place of
+# those that an earlier rule has matched.
+GAP, USED = "...", "#used"
+
 
 class LicenseRule(NamedTuple):
-    """A text is under ``license`` if these ``sentences`` follow each other, with no other legal one between."""
+    """A text is under ``license`` if these ``sentences`` follow each other, with no other legal one between.
 
-    license: str
-    category: str
+    A rule without a licence and category only uses up its sentences, so that no later rule misreads them.
+    """
+
+    license: str | None
+    category: str | None
     sentences: tuple[str, ...]
 
 
+def _long_text(name: str, category: str, terms: tuple[str, ...], appendix: tuple[str, ...] = ()) -> list[LicenseRule]:
+    """Rules for a text that is known by landmarks. They use up the licences it mentions and its sample notice."""
+    versions = [terms + appendix, terms] if appendix else [terms]
+    spaced = [tuple(part for landmark in landmarks for part in (GAP, landmark))[1:] for landmarks in versions]
+    return [LicenseRule(name, category, sentences) for sentences in spaced]
+
+
+_GNU_APPENDIX = ("gnu_how_to_apply", "gnu_copy")
+_LONG_TEXTS = (
+    ("Apache-2.0", "permissive", ("#apache_2", "apache_indemnity")),
+    ("Python-2.0", "permissive", ("#psf_2", "cnri_parties", "psf_acceptance", "hpnd_permission")),
+    ("PSF-2.0", "permissive", ("#psf_2", "psf_acceptance")),
+    ("GPL-1.0-only", "copyleft", ("#gpl_1", "gnu_no_liability"), _GNU_APPENDIX),
+    ("GPL-2.0-only", "copyleft", ("#gpl_2", "gnu_no_liability"), _GNU_APPENDIX),
+    ("GPL-3.0-only", "copyleft", ("#gpl_3", "gnu_no_liability"), _GNU_APPENDIX),
+    ("AGPL-3.0-only", "copyleft", ("#agpl_3", "gnu_no_liability"), _GNU_APPENDIX),
+    ("LGPL-2.0-only", "copyleft", ("#lgpl_2", "gnu_no_liability"), _GNU_APPENDIX),
+    ("LGPL-2.1-only", "copyleft", ("#lgpl_2.1", "gnu_no_liability"), _GNU_APPENDIX),
+    ("LGPL-3.0-only", "copyleft", ("#lgpl_3", "lgpl_proxy")),
+    ("GFDL-1.2-only", "copyleft", ("#gfdl_1.2", "gfdl_any_version"), ("gfdl_examples",)),
+    ("GFDL-1.3-only", "copyleft", ("#gfdl_1.3", "gfdl_any_version"), ("gfdl_examples",)),
+    ("MPL-1.1", "copyleft", ("#mpl_1.1", "mpl_multiple"), ("mpl_alternative",)),
+    ("MPL-2.0", "copyleft", ("#mpl_2", "mpl_secondary")),
+    ("Artistic-1.0", "copyleft", ("#artistic_1", "artistic_as_is")),
+)
+
 _BSD = ("bsd_permission", "bsd_source", "bsd_binary")
 _DISCLAIMER = ("as_is", "no_liability")
-_FULL_TEXTS = {
+_SHORT_TEXTS = {
     "BSD-4-Clause": (*_BSD, "bsd_advertising", "bsd_endorsement", *_DISCLAIMER),
     "BSD-3-Clause": (*_BSD, "bsd_endorsement", *_DISCLAIMER),
     "BSD-2-Clause": (*_BSD, *_DISCLAIMER),
+    "0BSD": ("0bsd_permission", *_DISCLAIMER),
     "MIT": ("mit_permission", "mit_notice", *_DISCLAIMER),
+    "MIT-0": ("mit_permission", *_DISCLAIMER),
     "ISC": ("isc_permission", *_DISCLAIMER),
+    "BSL-1.0": ("boost_permission", "boost_notice", *_DISCLAIMER),
     "Zlib": (*_DISCLAIMER, "zlib_permission", "zlib_origin", "zlib_alteration", "zlib_notice"),
+    "HPND": ("hpnd_permission",),
+    "FSFAP": ("fsf_all_permissive",),
+    "FSFULLR": ("fsf_unlimited",),
 }
-_GRANTING = [
-    *(LicenseRule(name, "permissive", sentences) for name, sentences in _FULL_TEXTS.items()),
+_PERMISSIONS = [name for name in CLAUSES if name.endswith("_permission")]
+
+# Rules are tried in order and use up the sentences they match. "All rights reserved" right before a licence or any
+# other permission is part of the copyright line, so it means a refusal only if it is still there for the last rule.
+RULES = (
+    *(rule for text in _LONG_TEXTS for rule in _long_text(*text)),
+    *(LicenseRule(name, "permissive", sentences) for name, sentences in _SHORT_TEXTS.items()),
     *(LicenseRule(name, category, (f"grant:{name}",)) for name, (_, category) in LICENSE_NAMES.items()),
     LicenseRule("Unlicense", "public_domain", ("unencumbered", "public_domain")),
     LicenseRule("LicenseRef-Public-Domain", "public_domain", ("public_domain",)),
-]
-
-# Rules are tried in order and use up the sentences they match. "All rights reserved" right before a grant is
-# part of the copyright line, so it means a refusal only if it is still there for the last rule.
-RULES = (
-    *(rule._replace(sentences=("rights_reserved", *rule.sentences)) for rule in _GRANTING),
-    *_GRANTING,
+    *(LicenseRule(None, None, ("rights_reserved", following)) for following in (USED, *_PERMISSIONS)),
     LicenseRule("LicenseRef-All-Rights-Reserved", "proprietary", ("rights_reserved",)),
 )
 

@@ -2,11 +2,13 @@
 
 A text is cut into sentences, each sentence is normalised and mapped to the identifiers of the known licence
 sentences in it, and ordered rules are matched against the sequence of identifiers. A mere mention of a licence
-matches no known sentence, and a licence text with a condition added matches no rule. The scan is one pass of
-Spark's own functions, without a shuffle.
+matches no known sentence, and a short licence text with a condition added matches no rule. A long one, such as
+the GPL, is known by its opening and closing sentences, so a change between them goes unnoticed. The scan is one
+pass of Spark's own functions, without a shuffle.
 """
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -40,7 +42,7 @@ def scan_licenses(
     strictest = F.get(F.lit(list(catalog.CATEGORIES)), F.array_max("matched.strictness"))
     return unpack(
         scanned,
-        licenses=F.array_sort(F.array_distinct("matched.license")),
+        licenses=F.array_sort(F.array_distinct(F.array_compact("matched.license"))),
         license_category=F.coalesce(strictest, F.when(F.size("ids") > 0, "unrecognised").otherwise("none")),
         license_sentences=F.col("ids"),
     )
@@ -55,9 +57,13 @@ def sentence_ids(text: Column) -> Column:
 
 def normalize(sentence: Column) -> Column:
     """A sentence without case, punctuation, comment markers or variant wordings, and with a space at each end."""
-    words = F.regexp_extract_all(F.lower(sentence), F.lit(r"[\p{L}\p{N}]++(?:(?<=\d)\.\d++)?"), 0)
-    plain = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    return reduce(lambda text, wording: F.regexp_replace(text, *wording), catalog.EQUIVALENTS, plain)
+    spelled_out = _rewritten(F.lower(sentence), catalog.MARKS)
+    words = F.regexp_extract_all(spelled_out, F.lit(r"[\p{L}\p{N}]++(?:(?<=\d)\.\d++)?"), 0)
+    return _rewritten(F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" ")), catalog.EQUIVALENTS)
+
+
+def _rewritten(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
+    return reduce(lambda so_far, replacement: F.regexp_replace(so_far, *replacement), replacements, text)
 
 
 def _has_cue(text: Column) -> Column:
@@ -89,19 +95,28 @@ def _identify(sentence: Column) -> Column:
 
 
 def _match(ids: Column, rules: Sequence[catalog.LicenseRule]) -> Column:
-    """The rules that match, each leaving a gap where its sentences were."""
+    """The rules that match, each leaving a mark where its sentences were. A run of equal identifiers counts as one."""
 
     def step(state: Column, rule: Column) -> Column:
-        rest = F.replace(state["rest"], rule["sentences"], F.lit("<>"))
+        rest = F.regexp_replace(state["rest"], rule["pattern"], F.lit(f"<{catalog.USED}>"))
         after = F.struct(rest.alias("rest"), F.array_append(state["matched"], rule).alias("matched"))
-        return F.when(state["rest"].contains(rule["sentences"]), after).otherwise(state)
+        # The plain search spares nearly every rule the compiling of its pattern.
+        matches = state["rest"].contains(rule["opening"]) & F.regexp_like(state["rest"], rule["pattern"])
+        return F.when(matches, after).otherwise(state)
 
-    rule_list = "array<struct<license: string, strictness: int, sentences: string>>"
+    rule_list = "array<struct<license: string, strictness: int, opening: string, pattern: string>>"
     table = F.arrays_zip(
         F.lit([rule.license for rule in rules]),
-        F.lit([catalog.CATEGORIES.index(rule.category) for rule in rules]),
-        F.lit([f"<{'><'.join(rule.sentences)}>" for rule in rules]),
+        F.lit([catalog.CATEGORIES.index(rule.category) if rule.category else None for rule in rules]),
+        F.lit([f"<{rule.sentences[0]}>" for rule in rules]),
+        F.lit(list(map(_sequence_pattern, rules))),
     ).cast(rule_list)
     nothing = F.array().cast(rule_list)
-    start = F.struct(F.format_string("<%s>", F.array_join(ids, "><")).alias("rest"), nothing.alias("matched"))
+    changes = F.filter(ids, lambda name, place: ~name.eqNullSafe(F.get(ids, place - 1)))
+    start = F.struct(F.format_string("<%s>", F.array_join(changes, "><")).alias("rest"), nothing.alias("matched"))
     return F.when(F.size(ids) > 0, F.aggregate(table, start, step)["matched"]).otherwise(nothing).alias("matched")
+
+
+def _sequence_pattern(rule: catalog.LicenseRule) -> str:
+    """A rule as a regular expression over identifiers in angle brackets."""
+    return "".join("[^#]*?" if name == catalog.GAP else re.escape(f"<{name}>") for name in rule.sentences)
