@@ -2,13 +2,12 @@
 
 1. Tasks parse each package's central directory, ZIP64 included, and locate its WARC files and CDXJ indexes.
 2. The indexes are read in byte ranges, which gives the place of every record in its package.
-3. The places are dealt out by stretch of package, and each stretch is fetched with one range read.
+3. The places are dealt out by stretch of package, and neighbouring records are fetched with one range read.
 
-So a package of any size is read by many tasks, and only places are shuffled, never payloads.
+So a package of any size is read by many tasks, and only places are shuffled, never payloads. To fetch only some
+records, filter or join the result of ``read_index`` and hand it to ``read_records``.
 """
 
-import base64
-import hashlib
 import json
 import posixpath
 import zlib
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablemill.llm.warc_record import GZIP, parse_record
 from tablemill.llm.zip_directory import DEFLATED, STORED, list_members
 from tablemill.operators.relational import lookup
 from tablemill.workspace import materialize
@@ -29,14 +29,18 @@ RANGE_BYTES = 4 << 20
 
 _WARC_SUFFIXES = (".warc", ".warc.gz")
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
-_GZIP_MAGIC, _GZIP, _RAW_DEFLATE = b"\x1f\x8b", 16 + zlib.MAX_WBITS, -zlib.MAX_WBITS
+_RAW_DEFLATE = -zlib.MAX_WBITS
 _READ_BYTES = 1 << 18
 
+# Reading over this many unwanted bytes is cheaper than another request.
+_GAP_BYTES = 1 << 16
+
 _NAMED = [("path", pa.string()), ("name", pa.string())]
 _MEMBERS = pa.schema(
     [*_NAMED, ("method", pa.int32()), ("offset", pa.int64()), ("size", pa.int64()), ("is_index", pa.bool_())]
 )
-_ENTRIES = pa.schema([*_NAMED, ("start", pa.int64()), ("length", pa.int64())])
+_DESCRIPTION = [(name, pa.string()) for name in ("timestamp", "url", "mime")]
+_ENTRIES = pa.schema([*_NAMED, ("start", pa.int64()), ("length", pa.int64()), *_DESCRIPTION])
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -50,12 +54,16 @@ _RECORDS = pa.schema(
 
 
 def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """One row for each indexed record of the packages whose URIs are in the column ``path``.
+    """Every indexed record of the packages: ``read_records`` for the whole of ``read_index``."""
+    return read_records(read_index(packages, range_bytes), range_bytes)
 
-    A row has the record's ``path`` and ``offset``, its ``headers`` by lower-case name, its ``payload`` without the
-    HTTP header, and the ``payload_sha1`` of those bytes. A record that is damaged, or does not match the digest it
-    states, has only its place and an ``error``. Null and repeated paths are ignored. A package that cannot be read
-    by range, because it lacks a directory or an index or has compressed a WARC file again, fails the job.
+
+def read_index(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """One row for each index entry of the packages whose URIs are in the column ``path``. No record is read.
+
+    A row has the record's ``path``, its ``offset`` and ``length`` in the package, and the ``timestamp``, ``url`` and
+    ``mime`` that the index states, or null. Null and repeated paths are ignored. A package that cannot be read by
+    range, because it lacks a directory or an index or has compressed a WARC file again, fails the job.
     """
     paths = packages.select("path").dropna().distinct()
     members = materialize(_spread(paths, "path").mapInArrow(_locate_members, from_arrow_schema(_MEMBERS)))
@@ -69,8 +77,17 @@ def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     located = lookup(entries, members.where("NOT is_index").select("path", "name", "offset", "size"), ["path", "name"])
     outside = F.raise_error(F.format_string("%s: the index points outside the member %s", "path", "name"))
     offset = F.when(F.expr("start >= 0 AND start + length <= size"), F.expr("offset + start")).otherwise(outside)
-    places = located.select("path", offset.alias("offset"), "length")
-    places = places.withColumn("stretch", F.expr(f"offset div {range_bytes}"))
+    return located.select("path", offset.alias("offset"), "length", *dict(_DESCRIPTION))
+
+
+def read_records(entries: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The record at each distinct ``path``, ``offset`` and ``length``. Entries with a null among these are ignored.
+
+    A row has the record's ``path`` and ``offset``, its ``headers`` by lower-case name, its ``payload`` without the
+    HTTP header, and the ``payload_sha1`` of those bytes. A record that is damaged, or does not match the digest it
+    states, has only its place and an ``error``.
+    """
+    places = entries.selectExpr("path", "offset", "length", f"offset div {range_bytes} AS stretch").dropna()
     stretches = _spread(places, "path", "stretch").groupBy("path", "stretch")
     return stretches.applyInArrow(_read_stretch, from_arrow_schema(_RECORDS))
 
@@ -78,44 +95,29 @@ def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The ``headers`` of each response and revisit, with the size and SHA-1 of the full payload that it stands for.
 
-    ``original_headers`` are those of the response that a revisit refers to. If that is not among the records, they
-    are null, like the size and the digest. A damaged record fails the job.
+    ``original_headers`` are those of the response that a revisit refers to. A revisit that names no record refers
+    to the response with its payload digest; of several, that with the lowest record id. If the response is not
+    among the records, they are null, like the size and the digest. A damaged record fails the job.
     """
     headers = F.when(F.isnull("error"), F.col("headers")).otherwise(
         F.raise_error(F.format_string("%s at %d: %s", "path", "offset", "error"))
     )
     sized = records.select(headers.alias("headers"), F.length("payload").cast("bigint").alias("bytes"), "payload_sha1")
     described = materialize(sized)
-    kind = F.col("headers")["warc-type"]
+    kind, record_id, refers_to, stated = (
+        F.col("headers")[f"warc-{name}"] for name in ("type", "record-id", "refers-to", "payload-digest")
+    )
     responses = described.where(kind == "response")
-    originals = responses.select(F.col("headers")["warc-record-id"].alias("id"), F.struct("*").alias("original"))
-    revisits = described.where(kind == "revisit").select("headers", F.col("headers")["warc-refers-to"].alias("id"))
-    resolved = lookup(revisits, originals.dropDuplicates(["id"]), "id").select(
+    revisits = described.where(kind == "revisit").select("headers", F.coalesce(refers_to, stated).alias("id"))
+    known_as = responses.select(F.explode(F.array(record_id, stated)).alias("id"), F.struct("*").alias("original"))
+    lowest = F.min_by("original", F.struct(F.col("original.headers")["warc-record-id"])).alias("original")
+    originals = lookup(known_as, revisits.select("id").distinct(), "id", "semi").groupBy("id").agg(lowest)
+    resolved = lookup(revisits, originals, "id").select(
         "headers", "original.bytes", "original.payload_sha1", F.col("original.headers").alias("original_headers")
     )
     return responses.unionByName(resolved, allowMissingColumns=True).withColumnRenamed("bytes", "payload_bytes")
 
 
-def parse_record(data: bytes) -> dict:
-    """The ``headers``, ``payload`` and ``payload_sha1`` of one record, compressed or not."""
-    head, _, rest = (zlib.decompress(data, _GZIP) if data.startswith(_GZIP_MAGIC) else data).partition(b"\r\n\r\n")
-    version, *lines = head.decode().replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
-    headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    length = int(headers.get("content-length", -1))
-    if not version.startswith("WARC/") or not 0 <= length <= len(rest):
-        raise ValueError("not a whole WARC record")
-    payload = rest[:length]
-    if headers.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(b"\r\n\r\n")[2]
-
-    sha1 = hashlib.sha1(payload).digest()
-    algorithm, _, stated = headers.get("warc-payload-digest", "").lower().partition(":")
-    if algorithm == "sha1" and headers.get("warc-type") != "revisit":
-        if stated not in (sha1.hex(), base64.b32encode(sha1).decode().lower()):
-            raise ValueError("the payload does not match its digest")
-    return {"headers": headers, "payload": payload, "payload_sha1": sha1.hex()}
-
-
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out small rows that each stand for much work. Left to itself, Spark would merge them into few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
@@ -175,7 +177,7 @@ def _index_lines(file: pa.NativeFile, split: dict) -> Iterator[bytes]:
     if split["method"] == DEFLATED:
         chunks = _inflated(chunks, _RAW_DEFLATE)
     if split["name"].endswith(".gz"):
-        chunks = _inflated(chunks, _GZIP)
+        chunks = _inflated(chunks, GZIP)
     consumed, is_last = 0, begin + split["step"] >= end
     for line in _lines(chunks):
         if consumed > split["step"] and not is_last:
@@ -185,26 +187,44 @@ def _index_lines(file: pa.NativeFile, split: dict) -> Iterator[bytes]:
         consumed += len(line) + 1
 
 
+def _parse_entry(path: str, line: bytes) -> tuple:
+    """A row of ``_ENTRIES`` from a line of an index: a sort key, a timestamp and a JSON object."""
+    _, timestamp, fields = line.split(b" ", 2)
+    entry = json.loads(fields)
+    place = posixpath.basename(entry["filename"]), int(entry["offset"]), int(entry["length"])
+    return path, *place, timestamp.decode(), entry.get("url"), entry.get("mime")
+
+
 def _read_indexes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split in (split for batch in batches for split in batch.to_pylist()):
         with _open(split["path"]) as file:
             lines = (line for line in _index_lines(file, split) if line.strip() and not line.startswith(b"!meta "))
-            for entries in batched((json.loads(line.split(b" ", 2)[2]) for line in lines), 10_000):
-                names = [posixpath.basename(entry["filename"]) for entry in entries]
-                numbers = [[int(entry[field]) for entry in entries] for field in ("offset", "length")]
-                yield pa.record_batch([[split["path"]] * len(entries), names, *numbers], _ENTRIES)
+            for entries in batched((_parse_entry(split["path"], line) for line in lines), 10_000):
+                yield pa.record_batch(list(zip(*entries)), _ENTRIES)
+
+
+def fetch_spans(file: pa.NativeFile, spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, bytes]]:
+    """The offset and content of each distinct ``(offset, length)``, with one read for spans that lie close together."""
+    reads, end = [], 0
+    for offset, length in sorted(set(spans)):
+        if not reads or offset > end + _GAP_BYTES:
+            reads.append([])
+        reads[-1].append((offset, length))
+        end = max(end, offset + length)
+    for neighbours in reads:
+        begin = neighbours[0][0]
+        data = file.read_at(max(map(sum, neighbours)) - begin, begin)
+        for offset, length in neighbours:
+            yield offset, data[offset - begin : offset - begin + length]
 
 
 def _read_stretch(places: pa.Table) -> pa.Table:
-    spans = sorted(set(zip(places["offset"].to_pylist(), places["length"].to_pylist())))
-    path, begin = places["path"][0].as_py(), spans[0][0]
+    path, records = places["path"][0].as_py(), []
     with _open(path) as file:
-        data = file.read_at(max(map(sum, spans)) - begin, begin)
-    records = []
-    for offset, length in spans:
-        try:
-            record = parse_record(data[offset - begin : offset - begin + length])
-        except (ValueError, zlib.error) as error:
-            record = {"error": str(error)}
-        records.append({"path": path, "offset": offset, **record})
+        for offset, data in fetch_spans(file, zip(places["offset"].to_pylist(), places["length"].to_pylist())):
+            try:
+                record = parse_record(data)
+            except (ValueError, zlib.error) as error:
+                record = {"error": str(error)}
+            records.append({"path": path, "offset": offset, **record})
     return pa.Table.from_pylist(records, _RECORDS)

@@ -7,13 +7,15 @@ import io
 import json
 import zipfile
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from tablemill.llm.jobs import page_archive
-from tablemill.llm.warc_reader import read_packages
+from tablemill.llm.warc_reader import fetch_spans, read_index, read_packages, read_records, resolve_revisits
+from tablemill.llm.warc_record import parse_record
 from tablemill.llm.warc_writer import write_packages
 from tablemill.llm.zip_directory import list_members
 from tablemill.sources.tables import from_rows
@@ -52,6 +54,16 @@ def resource(payload):
     return b"%s\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (head, len(payload), payload)
 
 
+def http_record(kind, name, body, digested, http_header=b"Server: test"):
+    """A record that states the SHA-256 of ``digested``, and names no other record."""
+    block = b"HTTP/1.1 200 OK\r\n%s\r\n\r\n%s" % (http_header, body)
+    head = (
+        f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nContent-Type: application/http\r\n"
+        f"WARC-Payload-Digest: sha256:{hashlib.sha256(digested).hexdigest()}\r\nContent-Length: {len(block)}"
+    )
+    return b"%s\r\n\r\n%s\r\n\r\n" % (head.encode(), block)
+
+
 @pytest.mark.parametrize("zip64", [False, True])
 def test_members_are_located_from_the_directories(monkeypatch, zip64):
     if zip64:
@@ -114,3 +126,36 @@ def test_foreign_packages_are_read_and_damaged_records_reported(spark, tmp_path,
 def test_a_package_that_cannot_be_read_by_range_is_refused(spark, tmp_path, flaw, message):
     with pytest.raises(PythonException, match=f"foreign.wacz: .*{message}"):
         read_packages(foreign_package(spark, tmp_path, [resource(b"x")], **flaw))
+
+
+def test_records_chosen_from_the_index_are_fetched_alone(spark, tmp_path):
+    pages = [(n, f"http://{'example.org' if n % 5 else 'example.com'}/{n}", prose(n, 20)) for n in range(20)]
+    index = read_index(write_packages(from_rows(spark, pages, PAGES), f"{tmp_path}/out"))
+    chosen = index.where("url LIKE 'http://example.com/%' AND mime = 'text/html' AND timestamp > '2020'")
+    entries = with_clashes(chosen.union(chosen).unionByName(chosen.drop("offset"), allowMissingColumns=True))
+    assert_rows(read_records(entries).select("payload"), [(html.encode(),) for _, _, html in pages[::5]])
+
+
+def test_neighbouring_spans_share_a_read_and_long_gaps_are_skipped():
+    data = LONG.encode()
+    file, spans = Mock(wraps=pa.BufferReader(data)), [(10, 50), (20, 5), (100, 7), (300_000, 9)]
+    assert list(fetch_spans(file, spans[::-1] * 2)) == [(at, data[at : at + size]) for at, size in spans]
+    assert [call.args for call in file.read_at.call_args_list] == [(97, 10), (9, 300_000)]
+
+
+def test_a_chunked_body_is_joined_whichever_form_was_stored_and_digested():
+    chunked, joined = b"4;x=y\r\nab\r\n\r\nA\r\n0123456789\r\n0\r\n\r\n", b"ab\r\n0123456789"
+    header = b"Transfer-Encoding: chunked"
+    for body, digested in [(chunked, joined), (chunked, chunked), (joined, joined)]:
+        assert parse_record(http_record("response", "a", body, digested, header))["payload"] == joined
+    assert parse_record(http_record("response", "a", chunked, chunked))["payload"] == chunked
+    with pytest.raises(ValueError, match="digest"):
+        parse_record(http_record("response", "a", chunked, b"other", header))
+
+
+def test_a_revisit_that_names_no_record_is_resolved_by_its_digest(spark, tmp_path):
+    records = [http_record("response", name, b"shared", b"shared") for name in "cab"]
+    records += [http_record("revisit", "d", b"", b"shared"), http_record("revisit", "e", b"", b"absent")]
+    resolved = resolve_revisits(read_packages(foreign_package(spark, tmp_path, records)))
+    named = resolved.selectExpr("headers['warc-record-id']", "payload_bytes", "original_headers['warc-record-id']")
+    assert_rows(named, [*[(name, 6, None) for name in "abc"], ("d", 6, "a"), ("e", None, None)])
