@@ -1,5 +1,7 @@
 """The text normalisation of a SentencePiece model, with a record of where each byte came from."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,13 +12,20 @@ SPACE_MARK = "▁".encode()
 
 
 class CharacterMap:
-    """A compiled character map: a double-array trie over UTF-8 strings, whose leaves point to replacements."""
+    """A compiled character map: a double-array trie over UTF-8 strings, whose leaves point to replacements.
 
-    def __init__(self, compiled: bytes):
+    A model's own ``symbols`` take precedence over the map, and are their own replacements.
+    """
+
+    def __init__(self, compiled: bytes, symbols: Sequence[bytes] = ()):
         trie_end = 4 + int.from_bytes(compiled[:4], "little")
         self._units = np.frombuffer(compiled[4:trie_end], "<u4").astype(np.int64)
-        self._replacements = np.frombuffer(compiled[trie_end:], np.uint8)
+        replacements = [compiled[trie_end:], *(symbol + b"\0" for symbol in symbols)]
+        self._replacements = np.frombuffer(b"".join(replacements), np.uint8)
         self._terminators = np.flatnonzero(self._replacements == 0)
+        self._symbol_targets = dict(zip(symbols, bounds_of([len(part) for part in replacements])[1:].tolist()))
+        longest_first = sorted(symbols, key=len, reverse=True)
+        self._symbol_starts = re.compile(b"(?=(%s))" % b"|".join(map(re.escape, longest_first)))
 
     def rewrite(self, data: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace the longest known prefix at each point, from the left. New bytes come from the start of the old."""
@@ -49,6 +58,10 @@ class CharacterMap:
             lengths[walking[is_key]] = depth
             targets[walking[is_key]] = self._units[bases[is_key]] & 0x7FFFFFFF
 
+        if self._symbol_targets:
+            for found in self._symbol_starts.finditer(data.tobytes()):
+                lengths[found.start()], targets[found.start()] = len(found[1]), self._symbol_targets[found[1]]
+
         chosen, free_from = [], 0
         for start in np.flatnonzero(lengths).tolist():
             if start >= free_from:

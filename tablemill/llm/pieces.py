@@ -30,11 +30,14 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 _BATCH_BYTES = 2 << 20
 _REMEMBERED_WORDS = 400_000
 
-# Field numbers in the model file: of the model, of its trainer settings, and of its normaliser settings.
-_TRAINER, _NORMALIZER = 2, 3
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _USER_SYMBOLS = 3, 24, 31
+# Field numbers in the model file: of the model, of a piece, of the trainer settings, and of the normaliser settings.
+_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECE_TEXT, _PIECE_TYPE = 1, 3
+_MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _LEADING_SPACE, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
-_BPE = 2
+
+# The values of a model's type and of a piece's type that matter here.
+_BPE, _USER_DEFINED = 2, 4
 
 # Appended to a model file, these settings override its own: no character map, no leading space, no squeezing.
 _SWITCHED_OFF = bytes([_CHARACTER_MAP << 3 | 2, 0, _LEADING_SPACE << 3, 0, _SQUEEZE_SPACES << 3, 0])
@@ -55,15 +58,14 @@ class PieceModel:
         """Read a model file, by default ``DEFAULT_MODEL_FILE`` in the folder that TOKENIZER_DIR names."""
         proto = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)).read_bytes()
         trainer, settings = _settings(proto, _TRAINER), _settings(proto, _NORMALIZER)
-        compiled = settings.get(_CHARACTER_MAP, b"")
         if trainer.get(_SPACE_AS_SUFFIX) or not settings.get(_MARK_SPACES, True):
             raise ValueError("only models that mark the space before a word are supported")
-        if compiled and _USER_SYMBOLS in trainer:
-            raise ValueError("models with both a character map and user-defined symbols are not supported")
         spacing = [bool(settings.get(number, True)) for number in (_LEADING_SPACE, _SQUEEZE_SPACES)]
-        normalizer = Normalizer(CharacterMap(compiled), *spacing)
+        normalizer = Normalizer(CharacterMap(settings.get(_CHARACTER_MAP, b""), _user_symbols(proto)), *spacing)
 
         processor = SentencePieceProcessor(model_proto=proto)
+        if processor.eos_id() < 0:
+            raise ValueError("the model has no end id")
         ids = list(range(processor.piece_size()))
         surfaces = list(map(_surface, processor.id_to_piece(ids)))
         piece_bytes = np.where(processor.is_byte(ids), 1, [len(surface) for surface in surfaces]).astype(np.int32)
@@ -171,6 +173,12 @@ def _surface(piece: str) -> bytes:
     return piece.encode().replace(SPACE_MARK, b" ")
 
 
+def _user_symbols(proto: bytes) -> list[bytes]:
+    """The pieces that a model's author has declared, which are neither normalised nor split."""
+    vocabulary = (dict(_fields(value)) for number, value in _fields(proto) if number == _PIECE)
+    return [piece[_PIECE_TEXT] for piece in vocabulary if piece.get(_PIECE_TYPE) == _USER_DEFINED]
+
+
 def _settings(proto: bytes, part: int) -> dict[int, int | bytes]:
     """The fields of one part of a model file. If the part occurs again, its later values win."""
     return dict(_fields(b"".join(value for number, value in _fields(proto) if number == part)))

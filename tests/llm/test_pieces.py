@@ -24,17 +24,33 @@ def field(number, content):
     return bytes([number << 3 | 2, *size]) + content
 
 
-def model_file(folder, character_map=None, squeeze=False, leading_space=True):
-    """The default model with other normaliser settings, and one of the maps that come with the library."""
+def model_file(folder, character_map=None, squeeze=False, leading_space=True, more=b""):
+    """The default model with other normaliser settings, one of the library's own maps, and ``more`` fields."""
     maps = Path(sentencepiece.__file__).with_name("package_data")
     compiled = (maps / character_map).read_bytes() if character_map else b""
     settings = field(2, compiled) + bytes([3 << 3, leading_space, 4 << 3, squeeze])
     path = folder / "variant.model"
-    path.write_bytes(Path(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL_FILE).read_bytes() + field(3, settings))
+    original = Path(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL_FILE).read_bytes()
+    path.write_bytes(original + field(3, settings) + more)
     return str(path)
 
 
-@pytest.mark.parametrize("settings", [(), ("nmt_nfkc.bin", True), ("nfkc_cf.bin", False), (None, True, False)], ids=str)
+def user_symbols(*texts):
+    return b"".join(field(1, field(1, text.encode()) + bytes([3 << 3, 4])) for text in texts)
+
+
+AS_UNIGRAM = field(2, bytes([3 << 3, 1]))
+VARIANTS = {
+    "plain": (),
+    "nfkc": ("nmt_nfkc.bin", True),
+    "case folding": ("nfkc_cf.bin", False),
+    "no leading space": (None, True, False),
+    "own symbols": ("nmt_nfkc.bin", True, True, user_symbols("Ｆ①", "Ｆ①ﬁ", "①ｶ", "㍿")),
+    "unigram": ("nmt_nfkc.bin", True, True, AS_UNIGRAM + user_symbols("ﬁword")),
+}
+
+
+@pytest.mark.parametrize("settings", VARIANTS.values(), ids=list(VARIANTS))
 def test_ids_spans_and_decoded_texts_equal_the_librarys(spark, configure, tmp_path, settings):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
     draw, path = random.Random(0), model_file(tmp_path, *settings)
