@@ -6,7 +6,8 @@ the stride, so a verbatim copy always has a window at distance 0, and a lightly
 within the radius. A multi-index of fingerprint blocks finds every pair within the radius. Each pair proposes a
 window of exactly the item's length, which an exact weighted similarity of word shingles confirms or refutes.
 
-The index is broadcast in parts of bounded size, one scan of the corpus for each. Only proposals are shuffled.
+The index is broadcast in parts of bounded size, one scan of the corpus for each. An entry of it is nothing but a
+fingerprint, so one part holds several thousand items. Only proposals are shuffled.
 """
 
 import math
@@ -35,13 +36,14 @@ class Matching:
     similarity is the weighted Jaccard index of the shingles of item and window. A shingle of the item weighs 1
     divided by the number of distinct items that have it, so a template that many items share counts for little;
     any other shingle weighs 1. Items under ``min_words`` words would match by chance and are not searched for.
+    ``index_entries`` bounds each part of the index, and has no effect on the result.
     """
 
     shingle_words: int = 5
     similarity: float = 0.75
     radius: int = 7
     min_words: int = 5
-    index_rows: int = 1_000_000
+    index_entries: int = 8_000_000
 
 
 def find_contamination(
@@ -122,7 +124,7 @@ def _proposals(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFr
         sizes = sorted(windows)
         fingerprints = materialize(_item_fingerprints(sized.where(F.col("stride") == stride), sizes))
         probes = _document_keys(texts, sizes, stride)
-        parts = math.ceil(sum(windows.values()) * entries_per_window / matching.index_rows)
+        parts = math.ceil(sum(windows.values()) * entries_per_window / matching.index_entries)
         for part in range(parts):
             share = fingerprints.where(F.pmod(F.xxhash64("item", "offset"), parts) == part)
             found.append(_probe(probes, share, matching.radius))
@@ -152,11 +154,14 @@ def _probe(probes: DataFrame, fingerprints: DataFrame, radius: int) -> DataFrame
     index = (
         fingerprints.withColumn("block", F.explode(F.lit(list(range(simhash.BLOCKS)))))
         .withColumn("error", F.explode(F.lit(simhash.block_errors(radius))))
-        .withColumn("block_key", exact_key.bitwiseXOR(F.col("error")))
+        .groupBy(exact_key.bitwiseXOR(F.col("error")).alias("block_key"))
+        .agg(F.collect_set("item_fingerprint").alias("bucket"))
     )
-    close = f"bit_count(fingerprint ^ item_fingerprint) <= {radius} AND start + size <= size(words)"
-    near = probes.join(F.broadcast(index), "block_key").where(close)
-    aligned = near.withColumn("start", F.expr("greatest(0, least(start - offset, size(words) - length))"))
+    met = probes.join(F.broadcast(index), "block_key").withColumn("item_fingerprint", F.explode("bucket"))
+    near = met.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+    fitting = f"rung = table div {simhash.BLOCKS} AND start + size <= size(words)"
+    named = near.join(F.broadcast(fingerprints), "item_fingerprint").where(fitting)
+    aligned = named.withColumn("start", F.expr("greatest(0, least(start - offset, size(words) - length))"))
     return aligned.selectExpr("key", "item", "start", "slice(words, start + 1, length) AS words")
 
 

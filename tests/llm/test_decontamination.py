@@ -65,7 +65,7 @@ def test_edited_copies_are_found_with_high_recall_and_nothing_else_is(spark):
     rows = [(n, f"{prose(n, draw.randint(0, 30))} {copy} {prose(-n, 9)}") for n, copy in enumerate(copies)]
     expected = brute_force.contamination(rows, items)
     # So small a limit makes the index go out in several parts.
-    matching = Matching(index_rows=20_000)
+    matching = Matching(index_entries=20_000)
     found = similarities(find_contamination(documents(spark, rows), benchmark(spark, items), matching))
     assert len(expected) >= 120 and len(found) >= 0.9 * len(expected)
     assert found == pytest.approx({pair: expected.get(pair) for pair in found})
