@@ -116,7 +116,7 @@ def _judge_in_legs(balances: DataFrame, requests: DataFrame, leg_rows: int) -> D
 
 
 def _judge_in_order(balances: DataFrame, requests: DataFrame) -> DataFrame:
-    entries = triage(balances, requests)
+    entries = materialize(triage(balances, requests))
     settled = entries.where("request_id IS NOT NULL AND NOT in_order").select(*requests.columns)
     contested = entries.where("in_order").select(*requests.columns, "balance")
     ordered = contested.sortWithinPartitions("isbn", "request_id")
