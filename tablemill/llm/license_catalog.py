@@ -28,13 +28,14 @@ EQUIVALENTS = (
     (r"general public license(?: [al]?gpl\b)?", "gpl"),
     (r"(?:lesser|library) gpl", "lgpl"),
     (r"affero gpl", "agpl"),
-    (r"free documentation license", "gfdl"),
+    (r"free documentation license(?: g?fdl\b)?", "gfdl"),
     (r"mozilla public license", "mpl"),
     (r"common development and distribution license(?: cddl\b)?", "cddl"),
     (r"european union public license(?: eupl\b)?", "eupl"),
     (r"eclipse public license", "epl"),
     (r"apache (?:software )?license", "apache"),
-    (r" as published by the free software foundation(?: either)?", ""),
+    (r" as published by the free software foundation| either(?= version)| dated \p{L}+ \d{4}\b", ""),
+    (r" version (\d(?:\.\d)?(?: or later)?) of the (?:gnu )?([al]?gpl|gfdl)\b", " gnu $2 $1"),
     (r"(?: version | v ?|(?<=gpl)v)(?=\d)", " "),
     (r"(?<=\d)\.0\b", ""),
     (r"(?:of the license )?or (?:at your option )?any later version", "or later"),
@@ -159,6 +160,7 @@ CLAUSES = {
     "gnu_copy": "you should have received a copy of the gnu [al]?gpl",
     "unencumbered": "this is free and unencumbered software",
     "public_domain": "(?<!not )(?:released into|dedicated to|placed in|work is in) the public domain",
+    "cc0_waiver": "to the extent possible under law .{0,80}all copyright and related (?:and|or) neighboring rights",
     "rights_reserved": "all rights reserved",
     "#apache_2": "license shall mean the terms and conditions for use reproduction and distribution as defined by",
     "apache_indemnity": "by reason of your accepting any such warranty or additional liability",
@@ -254,6 +256,7 @@ RULES = (
     *(rule for text in _LONG_TEXTS for rule in _long_text(*text)),
     *(LicenseRule(name, "permissive", sentences) for name, sentences in _SHORT_TEXTS.items()),
     *(LicenseRule(name, category, (f"grant:{name}",)) for name, (_, category) in LICENSE_NAMES.items()),
+    LicenseRule("CC0-1.0", "public_domain", ("cc0_waiver",)),
     LicenseRule("Unlicense", "public_domain", ("unencumbered", "public_domain")),
     LicenseRule("LicenseRef-Public-Domain", "public_domain", ("public_domain",)),
     *(LicenseRule(None, None, ("rights_reserved", following)) for following in (USED, *_PERMISSIONS)),
