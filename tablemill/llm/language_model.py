@@ -43,16 +43,17 @@ class BackoffModel:
         docs: DataFrame,
         path: str | None = None,
         order: int = 3,
-        min_count: int = 5,
+        min_count: int = 1,
         discount: float = 0.75,
         text_column: str = "text",
         passes: int = 2,
     ) -> "BackoffModel":
         """Count the n-grams of all texts and store the smoothed model at a new ``path``, or in the shared folder.
 
-        Every word gets an arc, with half a count added to each and to the unknown word. A longer n-gram gets one
-        if it occurs ``min_count`` times, with ``discount`` taken off its count. The failure arc of each history
-        passes on exactly the probability that is left, so every state holds a proper distribution.
+        Every word gets an arc, with half a count added to each and to the unknown word. Every longer n-gram gets
+        one too, with ``discount`` taken off its count. The failure arc of each history passes on exactly the
+        probability that is left, so every state holds a proper distribution. A ``min_count`` above 1 leaves out
+        the longer n-grams that are rarer, which gives a smaller and less accurate model.
 
         Repeated rows count each time, and a null or empty text is one end. Without rows every score is 0.
         More ``passes`` need less disk, and give the same model.

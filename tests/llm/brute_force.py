@@ -80,7 +80,7 @@ def near_duplicates(docs, percent=75):
 class BackoffModel:
     """The model's definition, evaluated by recursion."""
 
-    def __init__(self, texts, order=3, min_count=5, discount=0.75):
+    def __init__(self, texts, order=3, min_count=1, discount=0.75):
         self.order, self.discount = order, discount
         self.counts, self.followers, self.backoffs = Counter(), defaultdict(dict), {}
         for text in texts:

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from tablemill.llm import jobs
 from tablemill.llm.arrays import sort_order
 from tablemill.llm.automaton import ARC, END, Automaton, token_stream
 from tablemill.llm.language_model import BackoffModel
@@ -50,6 +51,16 @@ def test_every_state_of_a_stored_model_holds_a_distribution(spark, tmp_path):
         assert (10**weights).sum() == pytest.approx(1)
 
 
+def test_the_job_learns_word_sequences_that_it_sees_only_once(spark, tmp_path):
+    rows = [(1, "red green blue"), (3, "blue green red")]
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    seen, reordered = sorted(jobs.language_model_scores(spark, str(tmp_path), model_dir=f"{tmp_path}/model").collect())
+    assert not seen.held_out and reordered.held_out
+    assert_rows(spark.read.parquet(f"{tmp_path}/model").groupBy("n").count(), [(1, 4), (2, 4), (3, 3)])
+    assert seen.score == pytest.approx(4 * math.log10(0.25))
+    assert seen.score > seen.base_score > reordered.score
+
+
 def test_awkward_rows(spark):
     docs, plain = documents(spark, AWKWARD), brute_force.BackoffModel([text for _, text in AWKWARD], min_count=2)
     model = BackoffModel.train(docs, min_count=2, passes=1)
