@@ -1,13 +1,14 @@
-"""Finding benchmark items in a corpus with SimHash, using only Spark's own functions.
+"""Finding benchmark items in a corpus with SimHash and shared shingles, using only Spark's own functions.
 
 Each item is assigned the largest window size that its length allows, and its windows of that size are
 fingerprinted at every offset. Documents are fingerprinted in the same sizes at a stride. The sizes leave room for
-the stride, so a verbatim copy always has a window at distance 0, and a lightly edited one nearly always has one
-within the radius. A multi-index of fingerprint blocks finds every pair within the radius. Each pair proposes a
-window of exactly the item's length, which an exact weighted similarity of word shingles confirms or refutes.
+the stride, so a verbatim copy always has a window at distance 0. A multi-index of fingerprint blocks finds every
+pair within the radius. Partial copies and edited short items often lie beyond it, so every word shingle of a
+document is also looked up among those of the items. Each hit of either kind proposes a window of exactly the item's
+length, which its exact weighted similarity and containment confirm or refute.
 
-The index is broadcast in parts of bounded size, one scan of the corpus for each. An entry of it is nothing but a
-fingerprint, so one part holds several thousand items. Only proposals are shuffled.
+The indexes are broadcast in parts of bounded size, one scan of the corpus for each. An entry of the multi-index is
+nothing but a fingerprint, so one part holds several thousand items. Only proposals are shuffled.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import ColumnOrName, column
 from tablemill.llm import simhash
-from tablemill.llm.texts import digest, or_empty, pack, row_key, unpack, word_windows
+from tablemill.llm.texts import digest, let, or_empty, pack, row_key, unpack, word_windows
 from tablemill.operators.relational import lookup, union_all, with_columns_once
 from tablemill.sources.tables import from_rows
 from tablemill.workspace import materialize, measure
@@ -27,6 +28,9 @@ from tablemill.workspace import materialize, measure
 # enough for their generated code to stay within what the JVM will compile.
 WINDOW_SIZES = {1: (1, 2, 3, 4, 5, 7, 9), 4: (11, 15, 19, 25, 31, 39, 49), 8: (63, 79, 99, 125)}
 
+# An indexed shingle names its item and place, so it takes about the room of this many fingerprints.
+_ENTRIES_PER_SHINGLE = 8
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -35,8 +39,15 @@ class Matching:
     Words are runs of letters and digits in lower case, so punctuation and layout do not hide a copy. The
     similarity is the weighted Jaccard index of the shingles of item and window. A shingle of the item weighs 1
     divided by the number of distinct items that have it, so a template that many items share counts for little;
-    any other shingle weighs 1. Items under ``min_words`` words would match by chance and are not searched for.
-    ``index_entries`` bounds each part of the index, and has no effect on the result.
+    any other shingle weighs 1.
+
+    One changed word spoils every shingle around it, which in a short item is most of them. So a window is also a
+    copy if it shares a shingle with the item and reaches the ``containment``: the weighted share of the item's
+    words that it has, either in their places or within a shared shingle. A word weighs as much as its lightest
+    shingle. The default admits three quarters of an item, rounded down to whole words, from 14 words on.
+
+    Items under ``min_words`` words would match by chance and are not searched for. ``index_entries`` bounds each
+    part of an index, and has no effect on the result.
     """
 
     shingle_words: int = 5
@@ -44,6 +55,7 @@ class Matching:
     radius: int = 7
     min_words: int = 5
     index_entries: int = 8_000_000
+    containment: float = 0.7
 
 
 def find_contamination(
@@ -56,8 +68,9 @@ def find_contamination(
     """For each row its id, whether it is ``contaminated``, the ``item_ids`` found in it and their ``matches``.
 
     ``items`` has ``item_id`` and ``text``. A match is an item's best window: its first word, from 0, and its
-    similarity; of equally good windows the first. A row is judged by its text alone, so null ids and repeated rows
-    need no care. Null or empty texts match nothing, and equal items are all reported, a null id included.
+    similarity; of equally good windows the first. A copy that is known by its containment may have a low
+    similarity. A row is judged by its text alone, so null ids and repeated rows need no care. Null or empty texts
+    match nothing, and equal items are all reported, a null id included.
     """
     found = _matches(docs, items, matching, id_column, text_column)
     listed = found.groupBy("key").agg(F.expr("sort_array(collect_set(struct(item_id, start, similarity))) AS matches"))
@@ -97,18 +110,37 @@ def _matches(docs: DataFrame, items: DataFrame, matching: Matching, id_column: s
     distinct = materialize(named.select("item", "words").distinct())
     texts = docs.select(row_key(id_column, text_column).alias("key"), plain_words(text_column).alias("words"))
 
-    proposals = materialize(_proposals(texts, distinct, matching).distinct())
-    shingled = proposals.select("key", "item", "start", _shingles(F.col("words"), matching).alias("shingles"))
+    hits = _fingerprint_proposals(texts, distinct, matching).unionByName(_shingle_proposals(texts, distinct, matching))
+    proposals = materialize(hits.distinct())
+    shingled = proposals.withColumn("shingles", F.array_distinct(_shingles(F.col("words"), matching)))
     paired = lookup(shingled, _weighted_shingles(distinct, matching), "item", "inner")
-    confirmed = with_columns_once(paired, similarity=_similarity()).where(F.col("similarity") >= matching.similarity)
+    is_copy = (F.col("similarity") >= matching.similarity) | (_containment(matching) >= matching.containment)
+    confirmed = with_columns_once(paired, similarity=_similarity()).where(is_copy)
     best = confirmed.groupBy("key", "item").agg(
         F.expr("min_by(start, struct(-similarity, start)) AS start"), F.max("similarity").alias("similarity")
     )
     return lookup(best, named.select("item", "item_id").distinct(), "item", "inner")
 
 
-def _proposals(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The ``words`` from ``start`` in document ``key`` that may be a copy of ``item``."""
+def _shingle_proposals(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """A proposal for each place at which a document has a shingle of an item."""
+    hashed = _shingle_hashes(items, matching).selectExpr("item", "size(words) AS length", "start AS offset", "shingle")
+    index, seen = measure(hashed, shingles="count(*)")
+    parts = max(1, math.ceil(seen["shingles"] * _ENTRIES_PER_SHINGLE / matching.index_entries))
+    shares = [index.where(F.pmod(F.xxhash64("item", "offset"), parts) == part) for part in range(parts)]
+    probes = _shingle_hashes(texts, matching)
+    return union_all([_line_up(probes.join(F.broadcast(share), "shingle")) for share in shares])
+
+
+def _shingle_hashes(rows: DataFrame, matching: Matching) -> DataFrame:
+    """A row for each ``start`` in the array ``words``, with the hash of the ``shingle`` that begins there."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - matching.shingle_words, F.lit(0)))
+    members = [F.get("words", F.col("start") + step) for step in range(matching.shingle_words)]
+    return rows.withColumn("start", F.explode(starts)).withColumn("shingle", F.xxhash64(*members))
+
+
+def _fingerprint_proposals(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """A proposal for each window of a document whose fingerprint lies within the radius of an item's."""
     fitting = [
         F.when(F.size("words") >= size + stride - 1, F.struct(F.lit(size).alias("size"), F.lit(stride).alias("stride")))
         for stride, sizes in WINDOW_SIZES.items()
@@ -118,7 +150,7 @@ def _proposals(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFr
     in_use = sized.groupBy("stride", "size").agg(F.sum(F.size("words") - F.col("size") + 1).alias("windows")).collect()
     entries_per_window = simhash.BLOCKS * len(simhash.block_errors(matching.radius))
 
-    found = [from_rows(texts.sparkSession, [], "key binary, item binary, start int, words array<string>")]
+    found = [from_rows(texts.sparkSession, [], "key binary, item binary, start int, shift int, words array<string>")]
     for stride in sorted({row.stride for row in in_use}):
         windows = {row["size"]: row.windows for row in in_use if row.stride == stride}
         sizes = sorted(windows)
@@ -160,24 +192,42 @@ def _probe(probes: DataFrame, fingerprints: DataFrame, radius: int) -> DataFrame
     met = probes.join(F.broadcast(index), "block_key").withColumn("item_fingerprint", F.explode("bucket"))
     near = met.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
     fitting = f"rung = table div {simhash.BLOCKS} AND start + size <= size(words)"
-    named = near.join(F.broadcast(fingerprints), "item_fingerprint").where(fitting)
-    aligned = named.withColumn("start", F.expr("greatest(0, least(start - offset, size(words) - length))"))
-    return aligned.selectExpr("key", "item", "start", "slice(words, start + 1, length) AS words")
+    return _line_up(near.join(F.broadcast(fingerprints), "item_fingerprint").where(fitting))
+
+
+def _line_up(hits: DataFrame) -> DataFrame:
+    """Turn hits into proposals: the ``words`` from ``start`` in document ``key`` that may be a copy of ``item``.
+
+    A window stays within its document, so where an item overhangs, its word i faces the window's word i + ``shift``.
+    """
+    placed = hits.withColumn("origin", F.expr("start - offset"))
+    aligned = placed.withColumn("start", F.expr("greatest(0, least(origin, size(words) - length))"))
+    return aligned.selectExpr(
+        "key", "item", "start", "origin - start AS shift", "slice(words, start + 1, length) AS words"
+    )
 
 
 def _shingles(words: Column, matching: Matching) -> Column:
-    """The distinct shingles. Fewer words than a shingle has are one shingle."""
+    """The shingles in order. Fewer words than a shingle has are one shingle."""
     shingles = word_windows(words, matching.shingle_words, lambda window, _: F.concat_ws(" ", *window))
     whole = F.array(F.array_join(words, " "))
-    return F.when(F.size(words) < matching.shingle_words, whole).otherwise(F.array_distinct(shingles))
+    return F.when(F.size(words) < matching.shingle_words, whole).otherwise(shingles)
 
 
 def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's shingles, in ``groups`` of equal weight."""
-    held = items.select("item", F.explode(_shingles(F.col("words"), matching)).alias("shingle"))
-    weighed = lookup(held, held.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle", "inner")
-    groups = weighed.groupBy("item", "weight").agg(F.collect_list("shingle").alias("members"))
-    return groups.groupBy("item").agg(F.expr("sort_array(collect_list(struct(weight, members))) AS groups"))
+    """Each item's shingles in ``groups`` of equal weight, and its ``item_words``, ``item_shingles`` and ``weights``."""
+    held = items.select("item", F.posexplode(_shingles(F.col("words"), matching)).alias("offset", "shingle"))
+    weights = held.groupBy("shingle").agg((1 / F.count_distinct("item")).alias("weight"))
+    weighed = lookup(held, weights, "shingle", "inner")
+    listed = weighed.groupBy("item").agg(F.expr("sort_array(collect_list(struct(offset, shingle, weight))) AS held"))
+    members = "array_distinct(filter(held, h -> h.weight = w).shingle)"
+    return listed.join(items, "item").selectExpr(
+        "item",
+        f"transform(sort_array(array_distinct(held.weight)), w -> struct(w AS weight, {members} AS members)) AS groups",
+        "words AS item_words",
+        "held.shingle AS item_shingles",
+        "held.weight AS weights",
+    )
 
 
 def _similarity() -> Column:
@@ -185,3 +235,25 @@ def _similarity() -> Column:
     shared = "aggregate(groups, 0D, (total, g) -> total + g.weight * size(array_intersect(g.members, shingles)))"
     of_item = "aggregate(groups, 0D, (total, g) -> total + g.weight * size(g.members))"
     return F.expr(f"round({shared} / ({of_item} + size(array_except(shingles, flatten(groups.members)))), 9)")
+
+
+def _containment(matching: Matching) -> Column:
+    """The weighted share of an item's words that a window has, at 9 decimals. It is 0 without a shared shingle."""
+
+    def around(name: str, place: Column) -> Column:
+        first = F.greatest(place - matching.shingle_words + 1, F.lit(0))
+        return F.slice(name, first + 1, place - first + 1)
+
+    def weight_of(places: Column) -> Column:
+        return F.aggregate(places, F.lit(0.0), lambda total, place: total + F.array_min(around("weights", place)))
+
+    def share(shared: Column) -> Column:
+        def is_present(place: Column) -> Column:
+            in_place = F.get("item_words", place).eqNullSafe(F.get("words", place + F.col("shift")))
+            return in_place | F.arrays_overlap(around("item_shingles", place), shared)
+
+        places = F.sequence(F.lit(0), F.size("item_words") - 1)
+        present = weight_of(F.filter(places, is_present)) / weight_of(places)
+        return F.when(F.size(shared) > 0, F.round(present, 9)).otherwise(0.0)
+
+    return let(F.array_intersect("item_shingles", "shingles"), share)

@@ -118,8 +118,20 @@ def plain_words(text):
     return ["".join(run) for is_word, run in groupby((text or "").lower(), str.isalnum) if is_word]
 
 
-def contamination(docs, items, similarity=0.75):
-    """(doc_id, item_id) -> the similarity of the best item-sized window, where that reaches the threshold."""
+def contained_share(item, holders, doc, origin, window):
+    """The weighted share of an item, laid at ``origin``, that is in its place or in the shingles of ``window``."""
+    runs, present, total = windows(item, 5), 0, 0
+    for place, word in enumerate(item):
+        around = runs[max(0, place - 4) : place + 1]
+        weight = 1 / max(holders[shingle] for shingle in around)
+        in_place = 0 <= origin + place < len(doc) and doc[origin + place] == word
+        present += weight * (in_place or not window.isdisjoint(around))
+        total += weight
+    return present / total
+
+
+def contamination(docs, items, similarity=0.75, containment=0.7):
+    """(doc_id, item_id) -> the best similarity of the item-sized windows that reach either threshold."""
     items = [(item_id, tuple(plain_words(text))) for item_id, text in items if len(plain_words(text)) >= 5]
     holders = Counter(shingle for item in {item for _, item in items} for shingle in shingles(item))
     found = {}
@@ -131,10 +143,11 @@ def contamination(docs, items, similarity=0.75):
             if own.isdisjoint(present):
                 continue
             total = sum(1 / holders[shingle] for shingle in own)
-            best = max(
-                sum(1 / holders[shingle] for shingle in own & window) / (total + len(window - own))
-                for window in map(shingles, windows(doc, min(len(item), len(doc))))
-            )
-            if round(best, 9) >= similarity:
-                found[doc_id, item_id] = best
+            for origin in range(-len(item), len(doc)):
+                start = max(0, min(origin, len(doc) - len(item)))
+                window = shingles(doc[start : start + len(item)])
+                score = sum(1 / holders[shingle] for shingle in own & window) / (total + len(window - own))
+                share = contained_share(item, holders, doc, origin, window) if score else 0
+                if round(score, 9) >= similarity or round(share, 9) >= containment:
+                    found[doc_id, item_id] = max(score, found.get((doc_id, item_id), 0))
     return found

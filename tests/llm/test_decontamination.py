@@ -71,6 +71,23 @@ def test_edited_copies_are_found_with_high_recall_and_nothing_else_is(spark):
     assert found == pytest.approx({pair: expected.get(pair) for pair in found})
 
 
+def test_edited_and_partial_copies_of_short_and_long_items_are_all_found(spark):
+    items, copies = [(length, prose(f"item {length}", length)) for length in (16, 17, 25, 38, 60)], []
+    for length, text in items:
+        words, middle, most = text.split(" "), length // 2, 3 * length // 4
+        copies += [(length, edited(text, place)) for place in range(length)]
+        copies += [(length, edited(text, place, (place + middle) % length)) for place in range(length)]
+        inserted, deleted = [*words[:middle], "new", *words[middle:]], words[:middle] + words[middle + 1 :]
+        copies += [(length, " ".join(copy)) for copy in (inserted, deleted, words[:most], words[-most:])]
+        copies += [(None, " ".join(copy)) for copy in (words[:5], words[:middle], reversed(words))]
+    placed = [(item, f"{prose(0, pad)} {copy} {prose(1, pad)}") for item, copy in copies for pad in (0, 23)]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(placed)])
+    report = find_contamination(docs, benchmark(spark, items)).select("doc_id", "item_ids")
+    assert_rows(report, [(n, [item] if item else []) for n, (item, _) in enumerate(placed)])
+    clean = drop_contaminated(docs, benchmark(spark, items)).select("doc_id")
+    assert_rows(clean, [(n,) for n, (item, _) in enumerate(placed) if not item])
+
+
 def test_a_template_that_items_share_is_no_evidence(spark):
     template = prose("template", 50)
     items = [(n, f"{template} {prose(n, 5)}") for n in range(10)]
