@@ -6,10 +6,12 @@ single spaces, with the ``MARKS`` and ``EQUIVALENTS`` applied.
 
 from typing import NamedTuple
 
-# Every known sentence contains one of these as written, so a text without any needs no further look.
+# Every known sentence contains one of these as written, so a text without any needs no further look. Each lies
+# within one word, since line breaks and comment markers may come between two.
 CUES = (
     "licen", "copyright", "reserved", "distribut", "permission", "warrant", "liab", "domain", "misrepresent",
-    "acknowledg", "released", "published", "available",
+    "acknowledg", "released", "published", "available", "subject", "modify", "conditions", "gpl", "gfdl",
+    "unencumbered", "safest", "recipient",
 )
 
 # Words that make a sentence legal in nature. Such a sentence is reported if it is not a known one.
