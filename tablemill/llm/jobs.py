@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.llm import boilerplate, licenses, pieces, quality, repeats, sharding, warc_reader, warc_writer
+from tablemill.llm import boilerplate, licenses, pieces, quality, repeats, secrets, sharding, warc_reader, warc_writer
+from tablemill.llm.alignment import LinkStatistics, align
 from tablemill.llm.decontamination import find_contamination
 from tablemill.llm.language_model import BackoffModel
 from tablemill.llm.near_duplicates import find_near_duplicates
+from tablemill.llm.spelling import group_variants, letter_runs
 from tablemill.llm.tables import read_corpus_table
 from tablemill.llm.texts import or_empty
+from tablemill.llm.tokenizer_pair import TokenizerPair
 from tablemill.sources.tables import save_table
 from tablemill.workspace import new_folder
 
@@ -141,6 +144,49 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(_texts(spark, data_dir)).drop("text")
 
 
+def secret_scan(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Report where each document holds secrets, without repeating them.
+
+    ``spans`` lists all findings as ``kind:start:end``. Those of the three patterns are also counted by kind, and
+    ``base_sha256`` is a digest of their part of the list, which does not depend on the vocabulary.
+    """
+
+    def listed(findings: str) -> str:
+        return f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.start, found.stop)), ',')"
+
+    announced = listed(f"filter(secrets, found -> found.kind != '{secrets.RANDOM}')")
+    return secrets.scan_secrets(_texts(spark, data_dir), secrets.EfficiencyTest.load(ranks_path)).selectExpr(
+        "doc_id",
+        *[f"bigint(size(filter(secrets, found -> found.kind = '{kind}'))) AS n_{kind}" for kind in secrets.PATTERNS],
+        f"sha2({announced}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each word of the documents to a much commoner spelling one edit away, and on to the root of its group."""
+    return group_variants(letter_runs(_texts(spark, data_dir)))
+
+
+def token_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    a_path: str | None = None,
+    b_path: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Align each document's byte-level BPE tokens with its SentencePiece ones, and report how usual its links are.
+
+    How many documents link each pair of ids is stored in ``pair_counts``.
+    """
+    folder = output_dir or new_folder(spark, "alignment")
+    aligned = align(_texts(spark, data_dir), TokenizerPair.load(a_path, b_path))
+    digested = aligned.withColumn("groups", F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise(""))
+    statistics = LinkStatistics.gather(digested, f"{folder}/links")
+    save_table(statistics.pair_counts(), f"{folder}/pair_counts", "errorifexists")
+    return statistics.documents().selectExpr("* EXCEPT (groups)", "groups AS groups_sha256")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents", "doc_id", "text")
 

@@ -115,12 +115,13 @@ class BackoffModel:
 
 
 def plain_words(text):
-    return ["".join(run) for is_word, run in groupby((text or "").lower(), str.isalnum) if is_word]
+    spaced = re.sub("([\u3040-\u30ff\u4e00-\u9fff])", r" \1 ", (text or "").lower())
+    return ["".join(run) for is_word, run in groupby(spaced, str.isalnum) if is_word]
 
 
 def contained_share(item, holders, doc, origin, window):
     """The weighted share of an item, laid at ``origin``, that is in its place or in the shingles of ``window``."""
-    runs, present, total = windows(item, 5), 0, 0
+    runs, present, total = windows(item, 5) or [item], 0, 0
     for place, word in enumerate(item):
         around = runs[max(0, place - 4) : place + 1]
         weight = 1 / max(holders[shingle] for shingle in around)
@@ -132,7 +133,7 @@ def contained_share(item, holders, doc, origin, window):
 
 def contamination(docs, items, similarity=0.75, containment=0.7):
     """(doc_id, item_id) -> the best similarity of the item-sized windows that reach either threshold."""
-    items = [(item_id, tuple(plain_words(text))) for item_id, text in items if len(plain_words(text)) >= 5]
+    items = [(item_id, tuple(plain_words(text))) for item_id, text in items if plain_words(text)]
     holders = Counter(shingle for item in {item for _, item in items} for shingle in shingles(item))
     found = {}
     for doc_id, text in docs:
@@ -140,14 +141,55 @@ def contamination(docs, items, similarity=0.75, containment=0.7):
         present = shingles(doc)
         for item_id, item in items:
             own = shingles(item)
-            if own.isdisjoint(present):
+            if len(item) >= 5 and own.isdisjoint(present):
                 continue
             total = sum(1 / holders[shingle] for shingle in own)
+            as_common = {mine: sum(1 / holders[s] for s in own if holders[s] >= holders[mine]) for mine in own}
+            telling = {shingle for shingle in own if round(as_common[shingle] / total, 9) >= similarity}
             for origin in range(-len(item), len(doc)):
                 start = max(0, min(origin, len(doc) - len(item)))
                 window = shingles(doc[start : start + len(item)])
                 score = sum(1 / holders[shingle] for shingle in own & window) / (total + len(window - own))
-                share = contained_share(item, holders, doc, origin, window) if score else 0
+                share = contained_share(item, holders, doc, origin, window) if telling & window else 0
                 if round(score, 9) >= similarity or round(share, 9) >= containment:
                     found[doc_id, item_id] = max(score, found.get((doc_id, item_id), 0))
     return found
+
+
+def announced_secrets(text):
+    """(kind, start, end) of the secrets that a pattern finds, in the order in which they are reported."""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    matches = {
+        "assign": [match for match in re.finditer(assign, text or "", re.ASCII | re.IGNORECASE) if len(match[2]) >= 6],
+        "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20],
+        "hex": [match for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 24],
+    }
+    return sorted(((kind, *match.span()) for kind in matches for match in matches[kind]), key=lambda span: span[1])
+
+
+def single_edits(word, alphabet):
+    cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
+    edits = {head + new + tail[skipped:] for head, tail in cuts for new in ("", *alphabet) for skipped in (0, 1)}
+    return edits - {word}
+
+
+def spelling_groups(occurrences, min_length=6, min_count=5):
+    """Rows of word, form, root, n, n_near and form_n, from trying every edit of every word."""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word or "") >= min_length and n >= min_count}
+    alphabet = set("".join(counts))
+    near = {word: single_edits(word, alphabet) & counts.keys() for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 5 * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def jump_hash(key, shards):
+    shard, target = -1, 0
+    while target < shards:
+        shard, key = target, (key * 2862933555777941757 + 1) % 2**64
+        target = int((shard + 1) * (2**31 / ((key >> 33) + 1)))
+    return shard
