@@ -1,22 +1,23 @@
 """A backoff n-gram model as a weighted automaton, and the token streams that it reads."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
 from tablemill.llm.arrays import bounds_of, extend_hash, word_hashes
+from tablemill.llm.gram_table import distinct_keys
 
-# The token that ends a text, and is the history of the next one's first word.
+# In place of a word's hash: the token that ends a text, and is the history of the next one's first word.
 END = 1
 
-# The key of the empty history. The key of an n-gram extends that of its history by its last token.
-ROOT = 0
+PSEUDO_COUNT = 0.5
 
-# Each n-gram is an arc, which leaves the state of its history with ``weight``. If it is itself the history of
-# some arc, it is also a state, whose failure arc leads with ``backoff`` to ``suffix``, the n-gram without its first
-# token. Otherwise ``backoff`` is NaN, and the arc enters the state of its longest suffix that has one.
-ARC = np.dtype([("key", "<u8"), ("suffix", "<u8"), ("weight", "<f8"), ("backoff", "<f8")])
+# What is stored for an n-gram. Its followers are the longer n-grams that extend it by a token: ``followers`` is
+# their number, ``shorter`` the summed counts of their suffixes, and ``unused`` its own count less theirs.
+# The longest n-grams have only a count.
+VALUES = ("count", "followers", "shorter", "unused")
 
 _LANE_TOKENS = 128
 
@@ -27,36 +28,59 @@ def token_stream(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, bounds_of(counts), END), counts + 1
 
 
-def gram_keys(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length up to ``order``: the key of the n-gram at each start, and whether it lies within one text."""
-    keys = extend_hash(np.full_like(tokens, ROOT), tokens)
-    yield keys, np.arange(len(tokens)) > 0
-    within = np.ones(len(tokens), bool)
-    for last in range(1, order):
-        keys, within = extend_hash(keys[:-1], tokens[last:]), within[:-1]
-        yield keys, within
-        within = within & (tokens[last:] != END)
+@dataclass(frozen=True)
+class Smoothing:
+    """How counts become probabilities, in a model learnt from ``tokens`` tokens with ``vocabulary`` distinct ones."""
+
+    tokens: int
+    vocabulary: int
+    discount: float
+
+    @property
+    def total(self) -> float:
+        """The count of the empty history: the tokens, and a pseudo-count for each word and for the unknown one."""
+        return self.tokens + PSEUDO_COUNT * (self.vocabulary + 1)
 
 
 class Automaton:
-    """The part of a model that one block of texts can reach. State i is the n-gram of arc i, and -1 is the root.
+    """The part of a model that one stream can reach. Each n-gram is an arc, which leaves the state of its history.
 
-    Arc -1 is the root's loop for unknown tokens.
+    An n-gram with followers is also a state, whose failure arc leads to its suffix, the n-gram without its first
+    token. Any other arc enters the state of its longest suffix that has one. State i is the n-gram of arc i. State -1
+    is the root, and arc -1 its loop for unknown tokens.
     """
 
-    def __init__(self, arcs: np.ndarray, unknown_weight: float):
-        self._arcs = pd.Index(arcs["key"].copy())
-        self._keys = self._arcs.to_numpy()
-        self._failures = self._arcs.get_indexer(arcs["suffix"].copy())
-        self._backoffs = np.nan_to_num(arcs["backoff"])
-        self.weights = np.append(arcs["weight"], unknown_weight)
-        self._targets, is_state = np.append(np.arange(len(arcs)), -1), np.append(~np.isnan(arcs["backoff"]), True)
+    def __init__(self, stream: np.ndarray, values: Sequence[np.ndarray], smoothing: Smoothing):
+        """``values`` has, for each length, the ``VALUES`` of the ``distinct_keys`` of the stream's n-grams."""
+        keys, arc_at, first_arc, levels = np.zeros(len(stream) + 1, np.uint64), np.full(len(stream) + 1, -1), 0, []
+        for last, level in enumerate(values):
+            keys = extend_hash(keys[:-1], stream[last:])
+            (starts, places), known = distinct_keys(keys), level[0] > 0
+            starts, padded = starts[known], np.pad(level.compress(known, axis=1), ((0, len(VALUES) - len(level)), (0, 0)))
+            levels.append((keys[starts], arc_at[starts], arc_at[starts + 1], *padded))
+            arc_at = np.where(known, np.cumsum(known) + (first_arc - 1), -1)[places]
+            first_arc += len(starts)
+        self._keys, histories, self._failures, counts, followers, shorter, unused = map(np.concatenate, zip(*levels))
+        self._arcs = pd.Index(self._keys)
+
+        totals, states = np.append(counts, smoothing.total), np.flatnonzero(followers)
+        smoothed = counts + np.where(histories < 0, PSEUDO_COUNT, -smoothing.discount)
+        self.weights = np.log10(np.append(smoothed / totals[histories], PSEUDO_COUNT / smoothing.total))
+
+        # A failure arc spreads what a state's own arcs leave over what the same tokens leave in its suffix.
+        left = (unused[states] + smoothing.discount * followers[states]) / counts[states]
+        suffixes = self._failures[states]
+        taken = shorter[states] + followers[states] * np.where(suffixes < 0, PSEUDO_COUNT, -smoothing.discount)
+        self._backoffs = np.zeros(len(counts))
+        self._backoffs[states] = np.log10(left * totals[suffixes] / (totals[suffixes] - taken))
+
+        self._targets, is_state = np.append(np.arange(len(counts)), -1), np.append(followers > 0, True)
         while len(passing := np.flatnonzero(~is_state[self._targets])):
             self._targets[passing] = self._failures[self._targets[passing]]
 
     def root_arcs(self, tokens: np.ndarray) -> np.ndarray:
         """The arc that each token takes from the root."""
-        return self._arcs.get_indexer(extend_hash(np.full_like(tokens, ROOT), tokens))
+        return self._arcs.get_indexer(extend_hash(np.zeros_like(tokens), tokens))
 
     def step(self, states: np.ndarray, tokens: np.ndarray, root_arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read a token in each state, following failure arcs until a state has an arc for it, as the root always does.

@@ -78,7 +78,7 @@ def language_model_scores(
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        F.lit(model.smoothing.tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
         F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),

@@ -1,41 +1,59 @@
 """Training a backoff n-gram model on a corpus, and scoring texts by running it as a weighted automaton.
 
-The model grows with the corpus, so it is a table of arcs and is never broadcast or collected.
+The model grows with the corpus, so it is never broadcast or collected. It is a lexicon and one sharded table for each
+length of n-gram, which holds sorted word ids and whole-number counts at about four bytes an arc. To be scored, a block
+of texts asks the shards for the n-grams that it has, makes that part of the automaton from their counts, and reads its
+texts from left to right. Each shard is read and shuffled once.
 """
 
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column
-from tablemill.llm.ngram_counts import BLOCK_BYTES, count_grams
-from tablemill.llm.scoring import ShardedAutomaton
-from tablemill.llm.scratch import freeing_shuffles
+from tablemill.llm.arrays import bounds_of
+from tablemill.llm.automaton import VALUES, Automaton, Smoothing
+from tablemill.llm.gram_table import (
+    SHARD_GRAMS,
+    GramTable,
+    Layout,
+    Part,
+    distinct_keys,
+    keys_of,
+    pack_matrix,
+    shard_entries,
+    store,
+    unpack_matrix,
+    with_replies,
+)
+from tablemill.llm.scratch import freeing_shuffles, scratch_folder
 from tablemill.llm.texts import or_empty
-from tablemill.operators.relational import lookup, union_all
-from tablemill.sources.tables import save_table
+from tablemill.llm.token_blocks import BLOCK_BYTES, SplitTexts, grams_in, within_texts
+from tablemill.operators.relational import union_all
+from tablemill.sources.tables import from_rows
 from tablemill.workspace import materialize, new_folder
 
-PSEUDO_COUNT = 0.5
-
-_TOKENS_AND_VOCABULARY = ("coalesce(sum(if(n = 1, count, 0)), 0)", "count_if(n = 1)")
+_SUMMARY = (
+    "order int, tokens bigint, vocabulary bigint, discount double, dtype string, word_shards bigint, gram_shards bigint"
+)
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """A stored table of ``size`` ``arcs``, learnt from ``tokens`` tokens of which ``vocabulary`` were distinct.
+    """The ``lexicon`` of word ids, and the ``tables`` of the n-grams of each length from 1 on.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. Words and
-    n-grams are known by 64-bit hashes.
+    n-grams are told apart by 64-bit hashes.
     """
 
-    arcs: DataFrame
-    size: int
-    order: int
-    tokens: int
-    vocabulary: int
+    lexicon: GramTable
+    tables: tuple[GramTable, ...]
+    smoothing: Smoothing
 
     @classmethod
     def train(
@@ -47,69 +65,138 @@ class BackoffModel:
         discount: float = 0.75,
         text_column: str = "text",
         passes: int = 2,
+        block_bytes: int = BLOCK_BYTES,
+        shard_grams: int = SHARD_GRAMS,
     ) -> "BackoffModel":
-        """Count the n-grams of all texts and store the smoothed model at a new ``path``, or in the shared folder.
+        """Count the n-grams of all texts and store the model at a new ``path``, or in the shared folder.
 
         Every word gets an arc, with half a count added to each and to the unknown word. Every longer n-gram gets
         one too, with ``discount`` taken off its count. The failure arc of each history passes on exactly the
         probability that is left, so every state holds a proper distribution. A ``min_count`` above 1 leaves out
         the longer n-grams that are rarer, which gives a smaller and less accurate model.
 
-        Repeated rows count each time, and a null or empty text is one end. Without rows every score is 0.
-        More ``passes`` need less disk, and give the same model.
+        Repeated rows count each time, and a null or empty text is one end. A text is counted whole in one task,
+        which takes about thirty times its size in memory. Without rows every score is 0. No other column is read.
+        More ``passes`` need less disk, smaller blocks and shards less memory, and none of them changes a score.
         """
         if order < 1 or not 0 < discount < 1:
             raise ValueError("the order must be positive and the discount between 0 and 1")
         spark = docs.sparkSession
         path = path or new_folder(spark, "language-model")
-        texts = docs.select(or_empty(text_column).cast("binary").alias("body"))
-        with freeing_shuffles(spark):
-            counts = count_grams(texts, order, min_count, passes)
-            save_table(_weigh(counts, min_count, discount), path, "errorifexists")
+        texts = docs.select(F.lit(0).alias("id"), or_empty(text_column).cast("binary").alias("body"))
+        with freeing_shuffles(spark), scratch_folder(spark) as counted:
+            with scratch_folder(spark) as numbered:
+                with scratch_folder(spark) as split:
+                    corpus = SplitTexts.of(texts, f"{split}/blocks", block_bytes)
+                    dtype = "int32" if corpus.tokens < 2**31 else "int64"
+                    lexicon = corpus.learn_lexicon(f"{path}/lexicon", Layout.fitting(spark, corpus.words, 1, shard_grams))
+                    blocks = corpus.with_ids(lexicon, f"{numbered}/blocks", dtype).select("sizes", "stream")
+                layout, counts = Layout.fitting(spark, corpus.tokens, passes, shard_grams), []
+                for n in range(1, order + 1):
+                    source, target = (blocks, partial(_occurrences, n=n)), f"{path if n == order else counted}/{n}-grams"
+                    settings = (layout, max(min_count, 1)) if n > 1 else (lexicon.layout, 1)
+                    counts.append(GramTable.tally([source], target, n, 1, dtype, *settings))
+            for n in range(1, order):
+                _store_states(counts[n - 1], counts[n], f"{path}/{n}-grams")
+        vocabulary = lexicon.rows.agg(F.sum("size")).first()[0] or 0
+        summary = order, corpus.tokens, vocabulary, discount, dtype, lexicon.layout.shards, layout.shards
+        from_rows(spark, [summary], _SUMMARY).write.parquet(f"{path}/summary")
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BackoffModel":
         """A model that ``train`` has stored."""
-        arcs = spark.read.parquet(path)
-        return cls(arcs, *arcs.selectExpr("count(*)", "coalesce(max(n), 1)", *_TOKENS_AND_VOCABULARY).first())
+        summary = spark.read.schema(_SUMMARY).parquet(f"{path}/summary").first()
+        lexicon = GramTable.load(spark, f"{path}/lexicon", 1, 1, "int64", summary.word_shards)
+        tables = []
+        for n in range(1, summary.order + 1):
+            width, shards = len(VALUES) if n < summary.order else 1, summary.gram_shards if n > 1 else summary.word_shards
+            tables.append(GramTable.load(spark, f"{path}/{n}-grams", n, width, summary.dtype, shards))
+        return cls(lexicon, tuple(tables), Smoothing(summary.tokens, summary.vocabulary, summary.discount))
+
+    def arc_counts(self) -> DataFrame:
+        """For each length ``n``: the number of ``arcs``, and the ``bytes`` that they take."""
+        shards = union_all(table.rows.withColumn("n", F.lit(table.n)) for table in self.tables)
+        return shards.groupBy("n").agg(F.sum("size").alias("arcs"), F.sum(F.length("records")).alias("bytes"))
 
     def score(
         self,
         docs: DataFrame,
         id_column: str = "doc_id",
         text_column: str = "text",
-        passes: int = 4,
+        passes: int = 2,
         block_bytes: int = BLOCK_BYTES,
+        shard_grams: int = SHARD_GRAMS,
     ) -> DataFrame:
         """For each row its id, ``n_tokens``, ``n_known`` of them seen in training, ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that of its tokens without their
         histories. A row is scored by its text alone, so null ids and repeated rows need no care. A null or empty
-        text is one end. More ``passes`` need less disk, and give the same scores.
+        text is one end, and an empty table stays empty. A text is read whole in one task, which takes about fifty
+        times its size in memory. No other column is read or returned. The last three parameters are as in ``train``.
         """
+        spark = docs.sparkSession
         texts = docs.select(column(id_column).alias("id"), or_empty(text_column).cast("binary").alias("body"))
-        unknown_weight = math.log10(PSEUDO_COUNT / _smoothed_total(self.tokens, self.vocabulary))
-        automaton = ShardedAutomaton(self.arcs, self.size, self.order, unknown_weight)
-        with freeing_shuffles(docs.sparkSession):
-            return automaton.score(texts, passes, block_bytes).withColumnRenamed("id", id_column)
-
-
-def _smoothed_total(tokens: int, vocabulary: int) -> float:
-    return tokens + PSEUDO_COUNT * (vocabulary + 1)
-
-
-def _weigh(counts: DataFrame, min_count: int, discount: float) -> DataFrame:
-    """Turn counts into arcs. An n-gram's history and suffix are at least as frequent, so they have arcs too."""
-    count, total = F.col("count"), _smoothed_total(*counts.selectExpr(*_TOKENS_AND_VOCABULARY).first())
-    words = counts.where("n = 1").withColumn("p", (count + PSEUDO_COUNT) / total)
-    histories = counts.where(count >= min_count).selectExpr("key AS history", "count AS history_count")
-    longer = lookup(counts.where("n > 1"), histories, "history", "inner")
-    longer = materialize(longer.withColumn("p", (count - discount) / F.col("history_count")).drop("history_count"))
-
-    frequent = words.where(count >= min_count).unionByName(longer)
-    shortened = lookup(longer, frequent.selectExpr("key AS suffix", "p AS shorter_p"), "suffix", "inner")
-    left_over = F.log10((1 - F.sum("p")) / (1 - F.sum("shorter_p")))
-    backoffs = shortened.groupBy(F.col("history").alias("key")).agg(left_over.alias("backoff"))
-    arcs = union_all([frequent.join(backoffs, "key", "left"), words.where(count < min_count)])
-    return arcs.withColumn("weight", F.log10("p")).drop("p")
+        read = partial(_read_block, order=len(self.tables), smoothing=self.smoothing)
+        with freeing_shuffles(spark), scratch_folder(spark) as scratch:
+            with scratch_folder(spark) as split:
+                corpus = SplitTexts.of(texts, f"{split}/blocks", block_bytes)
+                passes = Layout.fitting(spark, corpus.tokens, passes, shard_grams).passes
+                blocks = corpus.with_ids(self.lexicon.in_passes(passes), f"{scratch}/blocks", self.tables[0].dtype)
+            # The longest n-grams make the most requests and get the shortest replies, so they go first.
+            replies = [
+                table.in_passes(passes).fetch(
+                    blocks.select("part", "stream"), partial(grams_in, n=table.n), f"{scratch}/{table.n}-grams"
+                )
+                for table in reversed(self.tables)
+            ]
+            schema = f"{texts.select('id').schema.toNullable().toDDL()}, {_SCORES}"
+            scores = [materialize(rows) for rows in with_replies(blocks, replies, read, schema, 2 * passes - 1)]
+        return union_all(scores).withColumnRenamed("id", id_column)
+
+
+def _occurrences(block: Part, n: int) -> np.ndarray:
+    """An entry for each position. One that reaches across the end of a text counts 0."""
+    return np.vstack([grams_in(block, n), within_texts(block, n)])
+
+
+def _store_states(histories: GramTable, followers: GramTable, path: str) -> None:
+    """Store the ``VALUES`` of counted n-grams. Each shard of their followers asks them for its suffixes' counts."""
+    n = histories.n
+
+    def suffixes(shard: Part) -> np.ndarray:
+        return shard_entries(shard)[1 : n + 1]
+
+    def as_followers(shard: pa.Table, suffix_counts: np.ndarray) -> pa.Table:
+        entries = shard_entries(shard.to_pylist()[0])
+        shorter = suffix_counts[0, distinct_keys(keys_of(entries[1 : n + 1]))[1]]
+        firsts = np.flatnonzero(np.append(True, np.diff(entries[:n]).any(axis=0)))
+        sums = np.add.reduceat([np.ones_like(shorter), shorter, entries[-1]], firsts, axis=1, dtype=entries.dtype)
+        return pa.table({"records": [pack_matrix(np.vstack([entries[:n, firsts], sums]))]})
+
+    def spent(part: Part) -> np.ndarray:
+        *gram, number, shorter, used = unpack_matrix(part["records"])
+        return np.stack([*gram, np.zeros_like(number), number, shorter, -used])
+
+    def counted(shard: Part) -> np.ndarray:
+        *gram, count = shard_entries(shard)
+        return np.stack([*gram, count, np.zeros_like(count), np.zeros_like(count), count])
+
+    with scratch_folder(histories.rows.sparkSession) as scratch:
+        replies = histories.in_passes(1).fetch(followers.rows, suffixes, f"{scratch}/suffixes")
+        sums = store(with_replies(followers.rows, [replies], as_followers, "records binary", 1), f"{scratch}/sums")
+        sources = [(histories.rows, counted), (sums, spent)]
+        GramTable.tally(sources, path, n, len(VALUES), histories.dtype, histories.layout)
+
+
+def _read_block(block: pa.Table, *values: np.ndarray, order: int, smoothing: Smoothing) -> pa.Table:
+    stream, sizes = unpack_matrix(block["stream"][0].as_py())[0].astype(np.uint64), block["sizes"][0].values.to_numpy()
+    automaton = Automaton(stream, values, smoothing)
+    root_arcs = automaton.root_arcs(stream)
+    per_token = {
+        "n_known": (root_arcs[1:] >= 0).astype(np.int64),
+        "base_score": automaton.weights[root_arcs[1:]],
+        "score": automaton.traverse(stream, root_arcs, order),
+    }
+    sums = {name: np.add.reduceat(values, bounds_of(sizes)[:-1]) for name, values in per_token.items()}
+    return pa.table({"id": block["ids"][0].values, "n_tokens": sizes.astype(np.int64), **sums})

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from tablemill.workspace import new_folder
+
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -20,3 +22,16 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_CLEANUP_SETTING, before)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder of a new name in the shared one, for tables that nothing reads afterwards, and then remove it."""
+    name = new_folder(spark, "scratch")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(name)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    try:
+        yield name
+    finally:
+        files.delete(folder, True)

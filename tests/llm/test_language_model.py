@@ -5,11 +5,15 @@ import random
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tablemill.llm import jobs
 from tablemill.llm.arrays import sort_order
-from tablemill.llm.automaton import ARC, END, Automaton, token_stream
+from tablemill.llm.automaton import Automaton
+from tablemill.llm.gram_table import distinct_keys, keys_of, pack_matrix, shard_entries, unpack_matrix
 from tablemill.llm.language_model import BackoffModel
+from tablemill.sources.tables import find_paths
+from tablemill.workspace import shared_folder
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import AWKWARD, documents
@@ -28,25 +32,39 @@ def sentences(seed, count):
     return [" ".join(draw.choices([*PHRASES * 5, f"rare{draw.random()}"], k=draw.randint(0, 9))) for _ in range(count)]
 
 
+@pytest.mark.parametrize("dtype", ["int32", "int64"])
+@pytest.mark.parametrize("size", [0, 1, 1000])
+def test_a_packed_matrix_comes_back_unchanged(dtype, size):
+    matrix = np.random.default_rng(0).integers(np.iinfo(dtype).min, np.iinfo(dtype).max, (3, size), dtype)
+    unpacked = unpack_matrix(pack_matrix(matrix))
+    assert np.array_equal(unpacked, matrix) and unpacked.dtype == dtype
+
+
 @pytest.mark.parametrize("order, min_count", [(1, 1), (2, 1), (4, 3)])
-def test_scores_match_the_definition_however_the_texts_are_cut_into_blocks(spark, order, min_count):
+def test_scores_match_the_definition_however_texts_and_model_are_cut(spark, configure, order, min_count):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     training, texts = sentences(0, 150), [*sentences(1, 60), " ".join(sentences(2, 200))]
-    model = BackoffModel.train(documents(spark, enumerate(training)), order=order, min_count=min_count)
+    sizes = {"block_bytes": 500, "shard_grams": 60}
+    model = BackoffModel.train(documents(spark, enumerate(training)), order=order, min_count=min_count, **sizes)
     plain = brute_force.BackoffModel(training, order, min_count)
-    scores = model.score(documents(spark, enumerate(texts)), passes=2, block_bytes=500)
+    scores = model.score(documents(spark, enumerate(texts)), **sizes)
     assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in enumerate(texts)])
+    assert not find_paths(spark, f"{shared_folder(spark)}/scratch-*")
 
 
 def test_every_state_of_a_stored_model_holds_a_distribution(spark, tmp_path):
-    training = sentences(0, 100)
-    BackoffModel.train(documents(spark, enumerate(training)), f"{tmp_path}/model", min_count=2, passes=1)
+    BackoffModel.train(documents(spark, enumerate(sentences(0, 100))), f"{tmp_path}/model", min_count=2)
     model = BackoffModel.load(spark, f"{tmp_path}/model")
-    table = model.arcs.toArrow()
-    arcs = np.rec.fromarrays([table[name].to_numpy().view(ARC[name]) for name in ARC.names], ARC)
-    automaton = Automaton(arcs, math.log10(0.5 / (model.tokens + 0.5 * (model.vocabulary + 1))))
-    alphabet = np.unique(token_stream([text.encode() for text in [*training, "unseen"]])[0])
-    assert END in alphabet and len(alphabet) == model.vocabulary + 1 and model.order == 3
-    for state in range(-1, len(arcs)):
+    tables = [np.hstack([shard_entries(shard) for shard in table.rows.collect()]) for table in model.tables]
+    every_gram, values = np.concatenate([table[:n].T.ravel() for n, table in enumerate(tables, 1)]), []
+    for n, table in enumerate(tables, start=1):
+        stored, grams = {tuple(entry[:n]): entry[n:] for entry in table.T}, sliding_window_view(every_gram, n)
+        asked = grams[distinct_keys(keys_of(grams.T))[0]]
+        values.append(np.array([stored.get(tuple(gram), 0 * table[n:, 0]) for gram in asked]).T)
+    automaton = Automaton(every_gram.astype(np.uint64), values, model.smoothing)
+    alphabet = np.arange(model.smoothing.vocabulary + 1, dtype=np.uint64)
+    assert len(tables) == 3 and len(automaton.weights) == 1 + sum(table.shape[1] for table in tables)
+    for state in range(-1, len(automaton.weights) - 1):
         _, weights = automaton.step(np.full(len(alphabet), state), alphabet, automaton.root_arcs(alphabet))
         assert (10**weights).sum() == pytest.approx(1)
 
@@ -56,18 +74,18 @@ def test_the_job_learns_word_sequences_that_it_sees_only_once(spark, tmp_path):
     documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     seen, reordered = sorted(jobs.language_model_scores(spark, str(tmp_path), model_dir=f"{tmp_path}/model").collect())
     assert not seen.held_out and reordered.held_out
-    assert_rows(spark.read.parquet(f"{tmp_path}/model").groupBy("n").count(), [(1, 4), (2, 4), (3, 3)])
+    assert_rows(BackoffModel.load(spark, f"{tmp_path}/model").arc_counts().drop("bytes"), [(1, 4), (2, 4), (3, 3)])
     assert seen.score == pytest.approx(4 * math.log10(0.25))
     assert seen.score > seen.base_score > reordered.score
 
 
 def test_awkward_rows(spark):
-    docs, plain = documents(spark, AWKWARD), brute_force.BackoffModel([text for _, text in AWKWARD], min_count=2)
-    model = BackoffModel.train(docs, min_count=2, passes=1)
-    assert_rows(model.score(docs, passes=1), [(doc_id, *plain.score(text)) for doc_id, text in AWKWARD])
-    assert model.score(docs.limit(0), passes=1).isEmpty()
+    docs, plain = documents(spark, AWKWARD), brute_force.BackoffModel([text for _, text in AWKWARD])
+    model = BackoffModel.train(docs)
+    assert_rows(model.score(docs), [(doc_id, *plain.score(text)) for doc_id, text in AWKWARD])
+    assert model.score(docs.limit(0)).isEmpty()
 
 
 def test_a_model_without_training_rows_scores_zero(spark):
-    model = BackoffModel.train(documents(spark, []), passes=1)
-    assert_rows(model.score(documents(spark, [(1, "two words")]), passes=1), [(1, 3, 0, 0.0, 0.0)])
+    model = BackoffModel.train(documents(spark, []))
+    assert_rows(model.score(documents(spark, [(1, "two words")])), [(1, 3, 0, 0.0, 0.0)])
