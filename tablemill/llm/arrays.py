@@ -52,16 +52,20 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
-def sort_order(hashes: np.ndarray) -> np.ndarray:
-    """``np.argsort`` for unsigned hashes, and twice as fast if they repeat as words do.
+def sort_with_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned hashes in order, and their stable ``np.argsort``, in a third of its time.
 
-    A plain sort carries each position in the low bits of its hash, and leaves next to nothing for a merge to mend.
+    A plain sort carries each position in the low bits of its hash, and rarely leaves anything for a merge to mend.
     """
-    bits = len(hashes).bit_length()
-    carrying = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    carrying = hashes & ~low_bits
+    carrying |= np.arange(len(hashes), dtype=np.uint64)
     carrying.sort()
-    order = (carrying & (1 << bits) - 1).view(np.int64)
-    return order[np.argsort(hashes[order], kind="stable")]
+    carrying &= low_bits
+    order = carrying.view(np.int64)
+    ascending = hashes.take(order)
+    mended = np.argsort(ascending, kind="stable") if (ascending[1:] < ascending[:-1]).any() else slice(None)
+    return ascending[mended], order[mended]
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from tablemill.llm.arrays import bounds_of, extend_hash, word_hashes
-from tablemill.llm.gram_table import distinct_keys
+from tablemill.llm.arrays import bounds_of, word_hashes
+from tablemill.llm.gram_table import distinct_keys, extend_keys, keys_of
 
 # In place of a word's hash: the token that ends a text, and is the history of the next one's first word.
 END = 1
@@ -52,13 +52,15 @@ class Automaton:
 
     def __init__(self, stream: np.ndarray, values: Sequence[np.ndarray], smoothing: Smoothing):
         """``values`` has, for each length, the ``VALUES`` of the ``distinct_keys`` of the stream's n-grams."""
-        keys, arc_at, first_arc, levels = np.zeros(len(stream) + 1, np.uint64), np.full(len(stream) + 1, -1), 0, []
+        keys, arc_at = np.zeros(len(stream) + 1, np.uint64), np.full(len(stream) + 1, -1, np.int32)
+        first_arc, levels = 0, []
         for last, level in enumerate(values):
-            keys = extend_hash(keys[:-1], stream[last:])
+            keys = extend_keys(keys[:-1], stream[last:])
             (starts, places), known = distinct_keys(keys), level[0] > 0
-            starts, padded = starts[known], np.pad(level.compress(known, axis=1), ((0, len(VALUES) - len(level)), (0, 0)))
-            levels.append((keys[starts], arc_at[starts], arc_at[starts + 1], *padded))
-            arc_at = np.where(known, np.cumsum(known) + (first_arc - 1), -1)[places]
+            starts, stored = starts.compress(known), [row.compress(known) for row in level]
+            stored += [np.zeros_like(stored[0])] * (len(VALUES) - len(stored))
+            levels.append((keys[starts], arc_at[starts], arc_at[starts + 1], *stored))
+            arc_at = np.where(known, np.cumsum(known, dtype=np.int32) + (first_arc - 1), -1).take(places)
             first_arc += len(starts)
         self._keys, histories, self._failures, counts, followers, shorter, unused = map(np.concatenate, zip(*levels))
         self._arcs = pd.Index(self._keys)
@@ -80,7 +82,7 @@ class Automaton:
 
     def root_arcs(self, tokens: np.ndarray) -> np.ndarray:
         """The arc that each token takes from the root."""
-        return self._arcs.get_indexer(extend_hash(np.zeros_like(tokens), tokens))
+        return self._arcs.get_indexer(keys_of(tokens[None]))
 
     def step(self, states: np.ndarray, tokens: np.ndarray, root_arcs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read a token in each state, following failure arcs until a state has an arc for it, as the root always does.
@@ -91,7 +93,7 @@ class Automaton:
         waiting = np.flatnonzero(states >= 0)
         states = states[waiting]
         while len(waiting):
-            arcs = self._arcs.get_indexer(extend_hash(self._keys[states], tokens[waiting]))
+            arcs = self._arcs.get_indexer(extend_keys(self._keys[states], tokens[waiting]))
             found, failed = np.flatnonzero(arcs >= 0), np.flatnonzero(arcs < 0)
             taken[waiting[found]] = arcs[found]
             weights[waiting[failed]] += self._backoffs[states[failed]]

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.llm.arrays import as_blobs, extend_hash, from_blobs, run_starts, sort_order
+from tablemill.llm.arrays import GOLDEN, as_blobs, from_blobs, run_starts, sort_with_order
 from tablemill.operators.relational import union_all
 
 SHARD_GRAMS = 500_000
@@ -56,17 +56,26 @@ def shard_entries(shard: Part) -> np.ndarray:
     return entries
 
 
+def extend_keys(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The 64-bit hashes of grams, from those of their histories and their last tokens. The empty gram has 0."""
+    mixed = keys >> 29
+    mixed ^= keys
+    np.add(mixed, tokens, out=mixed, dtype=np.uint64, casting="unsafe")
+    mixed *= GOLDEN
+    return mixed
+
+
 def keys_of(grams: np.ndarray) -> np.ndarray:
-    """The 64-bit hash of each gram. It extends that of the gram without its last token, and is 0 for no tokens."""
-    return reduce(extend_hash, (tokens.astype(np.uint64) for tokens in grams), np.zeros(grams.shape[1], np.uint64))
+    """The hash of each gram."""
+    return reduce(extend_keys, grams[1:], np.multiply(grams[0], GOLDEN, dtype=np.uint64, casting="unsafe"))
 
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A position of each distinct key, by ascending key, and the place of every key among them."""
-    order = sort_order(keys)
-    opens, places = run_starts(keys[order]), np.empty(len(keys), np.int64)
-    places[order] = np.cumsum(opens) - 1
-    return order[opens], places
+    ascending, order = sort_with_order(keys)
+    opens, places = run_starts(ascending), np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return order.compress(opens), places
 
 
 def each_part(batches: Iterable[pa.RecordBatch]) -> Iterator[Part]:
@@ -144,18 +153,19 @@ class GramTable:
             def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for entries in map(entries_of, each_part(batches)):
                     keys = keys_of(entries[:n])
-                    keys, entries = _add_up(keys, entries.astype(dtype, copy=False), n, layout.in_pass(keys, number))
-                    yield pa.record_batch(layout.deal(keys, entries.T))
+                    chosen = layout.in_pass(keys, number)
+                    records = np.stack([row.take(chosen) for row in entries], axis=1, dtype=dtype)
+                    yield pa.record_batch(layout.deal(*_add_up(keys.take(chosen), records, n)))
 
             return parts.mapInArrow(deal, "shard bigint, records binary")
 
         def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, pieces in _by_shard(batches):
-                total = np.empty((n + width, 0), dtype)
+                total = np.empty((0, n + width), dtype)
                 for piece in pieces:
-                    total = np.hstack([total, from_blobs(piece["records"], dtype).reshape(-1, n + width).T])
-                    _, total = _add_up(keys_of(total[:n]), total, n, np.arange(total.shape[1]))
-                yield _stored_shard(shard, total.compress(total[n] >= min_count, axis=1), n)
+                    total = np.vstack([total, from_blobs(piece["records"], dtype).reshape(-1, n + width)])
+                    _, total = _add_up(keys_of(total.T[:n]), total, n)
+                yield _stored_shard(shard, total.compress(total[:, n] >= min_count, axis=0), n)
 
         sent = (union_all(send(*source, number) for source in sources) for number in range(layout.passes))
         steps = (rows.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, _SHARDS) for rows in sent)
@@ -195,9 +205,8 @@ class GramTable:
                 for piece in pieces:
                     if not piece["part"][0].is_valid:
                         entries, piece = shard_entries(next(each_part([piece]))), piece.slice(1)
-                        keys = np.append(np.uint64(0), keys_of(entries[:n]))
-                        order = sort_order(keys)
-                        keys, values = keys[order], np.hstack([missing, entries[n:]]).take(order, axis=1).T.copy()
+                        keys, order = sort_with_order(np.append(np.uint64(0), keys_of(entries[:n])))
+                        values = np.hstack([missing, entries[n:]]).T.take(order, axis=0)
                     wanted = from_blobs(piece["records"], np.uint64)
                     places = np.searchsorted(keys, wanted, "right") - 1
                     found = values.take(np.where(keys[places] == wanted, places, 0), axis=0)
@@ -225,22 +234,30 @@ def with_replies(
         return use(part, *values)
 
     for number in range(passes):
-        chosen = F.pmod(F.xxhash64("part"), passes) == number
+        # Parts may be numbered within partitions, whose own numbers then lie above the low 33 bits.
+        chosen = F.pmod(F.col("part") % (1 << 33) + F.shiftright("part", 33), passes) == number
         sides = [side.where(chosen).groupBy("part") for side in (parts, union_all(replies))]
         yield sides[0].cogroup(sides[1]).applyInArrow(deliver, schema)
 
 
-def _add_up(keys: np.ndarray, entries: np.ndarray, n: int, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of the chosen entries, ascending, and one entry with the summed values for each."""
-    order = chosen[sort_order(keys[chosen])]
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    sums = np.add.reduceat(entries[n:].take(order, axis=1), firsts, axis=1, dtype=entries.dtype)
-    return keys[order[firsts]], np.vstack([entries[:n].take(order[firsts], axis=1), sums])
-
-
-def _stored_shard(shard: int, entries: np.ndarray, n: int) -> pa.RecordBatch:
-    leading = entries[0] if n == 1 else entries[0].astype(np.int64) << 32 | entries[1]
-    entries = entries.take(np.argsort(leading), axis=1)
+def _add_up(keys: np.ndarray, records: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and one record with the summed values for each. A record is an entry as a row."""
+    keys, order = sort_with_order(keys)
+    opens = run_starts(keys)
+    sums, repeats = records.take(order.compress(opens), axis=0), np.flatnonzero(~opens)
+    into, added = repeats - np.arange(1, len(repeats) + 1), records.take(order[repeats], axis=0)
+    for value in range(n, records.shape[1]):
+        np.add.at(sums[:, value], into, added[:, value])
+    return keys.compress(opens), sums
+
+
+def _stored_shard(shard: int, records: np.ndarray, n: int) -> pa.RecordBatch:
+    """A row of a table, sorted by the first two tokens. The order serves only to make it smaller."""
+    leading = records[:, 0].astype(np.uint64)
+    if n > 1:
+        leading = leading << int(records[:, 1].max(initial=0)).bit_length() | records[:, 1].astype(np.uint64)
+    _, order = sort_with_order(leading << 64 - int(leading.max(initial=1)).bit_length())
+    entries = records.take(order, axis=0).T.copy()
     entries[0, 1:] = np.diff(entries[0])
     row = pa.record_batch({"part": [shard], "size": [entries.shape[1]], "records": [pack_matrix(entries)]})
     return row if entries.size else row.slice(0, 0)

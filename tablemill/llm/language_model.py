@@ -89,13 +89,14 @@ class BackoffModel:
                 with scratch_folder(spark) as split:
                     corpus = SplitTexts.of(texts, f"{split}/blocks", block_bytes)
                     dtype = "int32" if corpus.tokens < 2**31 else "int64"
-                    lexicon = corpus.learn_lexicon(f"{path}/lexicon", Layout.fitting(spark, corpus.words, 1, shard_grams))
+                    word_layout = Layout.fitting(spark, corpus.words, 1, shard_grams)
+                    lexicon = corpus.learn_lexicon(f"{path}/lexicon", word_layout)
                     blocks = corpus.with_ids(lexicon, f"{numbered}/blocks", dtype).select("sizes", "stream")
                 layout, counts = Layout.fitting(spark, corpus.tokens, passes, shard_grams), []
                 for n in range(1, order + 1):
-                    source, target = (blocks, partial(_occurrences, n=n)), f"{path if n == order else counted}/{n}-grams"
-                    settings = (layout, max(min_count, 1)) if n > 1 else (lexicon.layout, 1)
-                    counts.append(GramTable.tally([source], target, n, 1, dtype, *settings))
+                    sources, folder = [(blocks, partial(_occurrences, n=n))], path if n == order else counted
+                    settings = (layout, max(min_count, 1)) if n > 1 else (word_layout, 1)
+                    counts.append(GramTable.tally(sources, f"{folder}/{n}-grams", n, 1, dtype, *settings))
             for n in range(1, order):
                 _store_states(counts[n - 1], counts[n], f"{path}/{n}-grams")
         vocabulary = lexicon.rows.agg(F.sum("size")).first()[0] or 0
@@ -110,7 +111,8 @@ class BackoffModel:
         lexicon = GramTable.load(spark, f"{path}/lexicon", 1, 1, "int64", summary.word_shards)
         tables = []
         for n in range(1, summary.order + 1):
-            width, shards = len(VALUES) if n < summary.order else 1, summary.gram_shards if n > 1 else summary.word_shards
+            width = len(VALUES) if n < summary.order else 1
+            shards = summary.gram_shards if n > 1 else summary.word_shards
             tables.append(GramTable.load(spark, f"{path}/{n}-grams", n, width, summary.dtype, shards))
         return cls(lexicon, tuple(tables), Smoothing(summary.tokens, summary.vocabulary, summary.discount))
 
@@ -151,7 +153,7 @@ class BackoffModel:
                 for table in reversed(self.tables)
             ]
             schema = f"{texts.select('id').schema.toNullable().toDDL()}, {_SCORES}"
-            scores = [materialize(rows) for rows in with_replies(blocks, replies, read, schema, 2 * passes - 1)]
+            scores = [materialize(rows) for rows in with_replies(blocks, replies, read, schema, passes**2)]
         return union_all(scores).withColumnRenamed("id", id_column)
 
 
@@ -190,7 +192,7 @@ def _store_states(histories: GramTable, followers: GramTable, path: str) -> None
 
 
 def _read_block(block: pa.Table, *values: np.ndarray, order: int, smoothing: Smoothing) -> pa.Table:
-    stream, sizes = unpack_matrix(block["stream"][0].as_py())[0].astype(np.uint64), block["sizes"][0].values.to_numpy()
+    stream, sizes = unpack_matrix(block["stream"][0].as_py())[0], block["sizes"][0].values.to_numpy()
     automaton = Automaton(stream, values, smoothing)
     root_arcs = automaton.root_arcs(stream)
     per_token = {

@@ -99,7 +99,7 @@ def _split(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
         firsts, places = distinct_keys(keys_of(hashes[None]))
         words, whole = np.stack([hashes[firsts].view(np.int64), np.bincount(places[1:])]), np.array([0, len(batch)])
         rows = {"ids": as_lists(batch["id"], whole), "sizes": as_lists(sizes.astype(np.int32), whole)}
-        packed = {"words": [pack_matrix(words)], "stream": [pack_matrix(places[None].astype(np.int32))]}
+        packed = {"words": [pack_matrix(words)], "stream": [pack_matrix(places[None])]}
         yield pa.record_batch({**rows, "n_words": [len(firsts)], **packed})
 
 

@@ -8,7 +8,7 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tablemill.llm import jobs
-from tablemill.llm.arrays import sort_order
+from tablemill.llm.arrays import sort_with_order
 from tablemill.llm.automaton import Automaton
 from tablemill.llm.gram_table import distinct_keys, keys_of, pack_matrix, shard_entries, unpack_matrix
 from tablemill.llm.language_model import BackoffModel
@@ -23,8 +23,9 @@ PHRASES = ["the cat sat", "The dog sat down", "on the mat", "and", "a cat", "É"
 
 def test_hashes_are_ordered_even_if_they_differ_only_in_their_low_bits():
     hashes = np.random.default_rng(0).integers(0, 2**64, 5000, np.uint64) & np.uint64(0xF0000000000000FF)
-    assert np.array_equal(sort_order(hashes), np.argsort(hashes, kind="stable"))
-    assert not len(sort_order(hashes[:0]))
+    ascending, order = sort_with_order(hashes)
+    assert np.array_equal(order, np.argsort(hashes, kind="stable")) and np.array_equal(ascending, np.sort(hashes))
+    assert not len(sort_with_order(hashes[:0])[1])
 
 
 def sentences(seed, count):
