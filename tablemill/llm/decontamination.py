@@ -1,61 +1,33 @@
-"""Finding benchmark items in a corpus with SimHash and shared shingles, using only Spark's own functions.
-
-Each item is assigned the largest window size that its length allows, and its windows of that size are
-fingerprinted at every offset. Documents are fingerprinted in the same sizes at a stride. The sizes leave room for
-the stride, so a verbatim copy always has a window at distance 0. A multi-index of fingerprint blocks finds every
-pair within the radius. Partial copies and edited short items often lie beyond it, so every word shingle of a
-document is also looked up among those of the items. Each hit of either kind proposes a window of exactly the item's
-length, which its exact weighted similarity and containment confirm or refute.
-
-The indexes are broadcast in parts of bounded size, one scan of the corpus for each. An entry of the multi-index is
-nothing but a fingerprint, so one part holds several thousand items. Only proposals are shuffled.
+"""Finding benchmark items in a corpus by the SimHash of item-sized windows, using only Spark's own functions.
+
+1. A screen reads the corpus once and keeps the stretches around telling shingles, since no other window can be a
+   copy. It knows only which lengths of item have a shingle, not which items, so a phrase costs the same however many
+   items share it. Only these stretches are shuffled.
+2. In each stretch, the window of that length at every word is fingerprinted.
+3. A multi-index of Hamming blocks pairs each window with all items of its length within the radius.
+4. The exact weighted shingle measures confirm or refute each pair. Most false pairs share no telling shingle, and are
+   refuted by that before any words are attached to them.
+
+A copy that lacks much of its item can lie beyond the radius. As an extra, such windows are proposed by lining up an
+item's telling shingle with the stretch, and their matches are labelled accordingly.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import ColumnOrName, column
+from tablemill.functions.columns import column
 from tablemill.llm import simhash
-from tablemill.llm.texts import digest, let, or_empty, pack, row_key, unpack, word_windows
+from tablemill.llm.scratch import freeing_shuffles
+from tablemill.llm.shingle_weights import Matching, containment, plain_words, shingles_of, similarity, weigh_items
+from tablemill.llm.texts import digest, pack, row_key, unpack
 from tablemill.operators.relational import lookup, union_all, with_columns_once
-from tablemill.sources.tables import from_rows
 from tablemill.workspace import materialize, measure
 
-# Window sizes in words, by the stride at which documents are scanned for them. The sizes of one stride are few
-# enough for their generated code to stay within what the JVM will compile.
-WINDOW_SIZES = {1: (1, 2, 3, 4, 5, 7, 9), 4: (11, 15, 19, 25, 31, 39, 49), 8: (63, 79, 99, 125)}
-
-# An indexed shingle names its item and place, so it takes about the room of this many fingerprints.
-_ENTRIES_PER_SHINGLE = 8
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a copy of an item, and how far to look for one.
-
-    Words are runs of letters and digits in lower case, so punctuation and layout do not hide a copy. The
-    similarity is the weighted Jaccard index of the shingles of item and window. A shingle of the item weighs 1
-    divided by the number of distinct items that have it, so a template that many items share counts for little;
-    any other shingle weighs 1.
-
-    One changed word spoils every shingle around it, which in a short item is most of them. So a window is also a
-    copy if it shares a shingle with the item and reaches the ``containment``: the weighted share of the item's
-    words that it has, either in their places or within a shared shingle. A word weighs as much as its lightest
-    shingle. The default admits three quarters of an item, rounded down to whole words, from 14 words on.
-
-    Items under ``min_words`` words would match by chance and are not searched for. ``index_entries`` bounds each
-    part of an index, and has no effect on the result.
-    """
-
-    shingle_words: int = 5
-    similarity: float = 0.75
-    radius: int = 7
-    min_words: int = 5
-    index_entries: int = 8_000_000
-    containment: float = 0.7
+# A stretch has the windows for items of one ``length`` that start in document ``key`` from the word ``first`` on.
+_STRETCH = ["key", "length", "first"]
 
 
 def find_contamination(
@@ -67,16 +39,20 @@ def find_contamination(
 ) -> DataFrame:
     """For each row its id, whether it is ``contaminated``, the ``item_ids`` found in it and their ``matches``.
 
-    ``items`` has ``item_id`` and ``text``. A match is an item's best window: its first word, from 0, and its
-    similarity; of equally good windows the first. A copy that is known by its containment may have a low
-    similarity. A row is judged by its text alone, so null ids and repeated rows need no care. Null or empty texts
-    match nothing, and equal items are all reported, a null id included.
+    ``items`` has ``item_id`` and ``text``, and every item with a word is searched for. A match is an item's best
+    window: its first word, from 0, and its similarity; of equally good windows the first. A copy that is known by its
+    containment may have a low similarity. ``found_by`` is 'fingerprint', or 'shingle' for an item of which the
+    document has only partial copies beyond the radius.
+
+    A row is judged by its text alone, so null ids and repeated rows need no care. Null or empty texts match nothing,
+    equal items are all reported, a null id included, and without items every row is clean. An empty table stays
+    empty. A text is searched whole, which takes about ten times its size in memory. No other column is read.
     """
     found = _matches(docs, items, matching, id_column, text_column)
-    listed = found.groupBy("key").agg(F.expr("sort_array(collect_set(struct(item_id, start, similarity))) AS matches"))
+    matches = F.expr("sort_array(collect_set(struct(item_id, start, similarity, found_by))) AS matches")
     rows = docs.select(column(id_column).alias("id"), row_key(id_column, text_column).alias("key"))
-    judged = lookup(rows, listed, "key").withColumn("matches", F.coalesce("matches", F.array()))
-    return judged.select(
+    judged = lookup(rows, found.groupBy("key").agg(matches), "key")
+    return judged.withColumn("matches", F.coalesce("matches", F.array())).select(
         F.col("id").alias(id_column),
         (F.size("matches") > 0).alias("contaminated"),
         F.array_distinct("matches.item_id").alias("item_ids"),
@@ -91,169 +67,98 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, unchanged."""
+    """The rows in which ``find_contamination`` finds nothing, with all their columns unchanged."""
     found = _matches(docs, items, matching, id_column, text_column)
     keys, seen = measure(found.select("key").distinct(), keys="count(*)")
     return unpack(lookup(pack(docs, key=row_key(id_column, text_column)), keys, "key", "anti", seen["keys"]))
 
 
-def plain_words(text: ColumnOrName) -> Column:
-    """The runs of letters and digits, in lower case."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
-
-
 def _matches(docs: DataFrame, items: DataFrame, matching: Matching, id_column: str, text_column: str) -> DataFrame:
-    """A row for each document ``key`` and ``item_id`` found in it, with the best ``start`` and ``similarity``."""
-    worded = items.select("item_id", plain_words("text").alias("words"))
-    searched = worded.where(F.size("words") >= max(1, matching.min_words))
-    named = searched.withColumn("item", digest(F.array_join("words", " ")))
-    distinct = materialize(named.select("item", "words").distinct())
+    """A row for each document ``key`` and ``item_id`` found in it, with ``start``, ``similarity`` and ``found_by``."""
+    worded = items.select("item_id", plain_words("text").alias("words")).where("size(words) > 0")
+    named = worded.withColumn("item", digest(F.array_join("words", " ")))
     texts = docs.select(row_key(id_column, text_column).alias("key"), plain_words(text_column).alias("words"))
-
-    hits = _fingerprint_proposals(texts, distinct, matching).unionByName(_shingle_proposals(texts, distinct, matching))
-    proposals = materialize(hits.distinct())
-    shingled = proposals.withColumn("shingles", F.array_distinct(_shingles(F.col("words"), matching)))
-    paired = lookup(shingled, _weighted_shingles(distinct, matching), "item", "inner")
-    is_copy = (F.col("similarity") >= matching.similarity) | (_containment(matching) >= matching.containment)
-    confirmed = with_columns_once(paired, similarity=_similarity()).where(is_copy)
-    best = confirmed.groupBy("key", "item").agg(
-        F.expr("min_by(start, struct(-similarity, start)) AS start"), F.max("similarity").alias("similarity")
-    )
+    with freeing_shuffles(docs.sparkSession):
+        weighed, seen = measure(
+            weigh_items(named.select("item", "words").distinct(), matching),
+            items="count(*)",
+            shingles="coalesce(sum(size(weights)), 0)",
+            longest="coalesce(max(size(item_words)), 0)",
+            sizes=f"collect_set(least(size(item_words), {matching.shingle_words}))",
+        )
+        wanted = weighed.selectExpr("*", "item_words AS words", "size(item_words) AS length", "length AS size")
+        shingles = _shingle_hashes(wanted, [matching.shingle_words]).where("get(weights, place) >= telling_from")
+        telling = shingles.selectExpr("item", "length", "place AS offset", "shingle")
+        sizes, parts = seen["sizes"] or [1], max(1, math.ceil(seen["shingles"] / matching.index_entries))
+        stretches = materialize(_screen(_shingle_hashes(texts, sizes), telling, parts))
+        lined_up, lined = measure(_line_up(stretches, sizes, telling, seen["shingles"]), rows="count(*)")
+
+        windows = materialize(simhash.window_fingerprints(stretches, _STRETCH, seen["longest"]))
+        targets = simhash.window_fingerprints(wanted, ["item", "length"], seen["longest"])
+        targets = targets.selectExpr("item", "length", "fingerprint AS target")
+        near = simhash.within_radius(windows, targets, "length", matching.radius, seen["items"])
+        plausible = lookup(near, lined_up.select(*_STRETCH, "item"), [*_STRETCH, "item"], "semi", lined["rows"])
+        proposals = plausible.selectExpr(*_STRETCH, "start", "item", "0 AS shift", "'fingerprint' AS found_by")
+        if matching.partial_copies:
+            compared = lookup(lined_up.join(windows, [*_STRETCH, "start"]), targets, ["item", "length"], "inner")
+            far = compared.where(f"bit_count(fingerprint ^ target) > {matching.radius} OR shift != 0")
+            proposals = proposals.union(far.selectExpr(*_STRETCH, "start", "item", "shift", "'shingle'"))
+        best = materialize(_best_copies(proposals, stretches, weighed, matching))
     return lookup(best, named.select("item", "item_id").distinct(), "item", "inner")
 
 
-def _shingle_proposals(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """A proposal for each place at which a document has a shingle of an item."""
-    hashed = _shingle_hashes(items, matching).selectExpr("item", "size(words) AS length", "start AS offset", "shingle")
-    index, seen = measure(hashed, shingles="count(*)")
-    parts = max(1, math.ceil(seen["shingles"] * _ENTRIES_PER_SHINGLE / matching.index_entries))
-    shares = [index.where(F.pmod(F.xxhash64("item", "offset"), parts) == part) for part in range(parts)]
-    probes = _shingle_hashes(texts, matching)
-    return union_all([_line_up(probes.join(F.broadcast(share), "shingle")) for share in shares])
-
-
-def _shingle_hashes(rows: DataFrame, matching: Matching) -> DataFrame:
-    """A row for each ``start`` in the array ``words``, with the hash of the ``shingle`` that begins there."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - matching.shingle_words, F.lit(0)))
-    members = [F.get("words", F.col("start") + step) for step in range(matching.shingle_words)]
-    return rows.withColumn("start", F.explode(starts)).withColumn("shingle", F.xxhash64(*members))
+def _shingle_hashes(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """A row for each ``place`` in the array ``words`` and each size, with the hash of the ``shingle`` from there."""
+    members = [f"get(words, place + {step})" for step in range(max(sizes))]
+    hashes = ", ".join(f"xxhash64({', '.join(members[:size])})" for size in sorted(sizes))
+    placed = rows.selectExpr("*", "explode(sequence(0, greatest(size(words) - 1, 0))) AS place")
+    return placed.selectExpr("*", f"{f'explode(array({hashes}))' if len(sizes) > 1 else hashes} AS shingle")
 
 
-def _fingerprint_proposals(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """A proposal for each window of a document whose fingerprint lies within the radius of an item's."""
-    fitting = [
-        F.when(F.size("words") >= size + stride - 1, F.struct(F.lit(size).alias("size"), F.lit(stride).alias("stride")))
-        for stride, sizes in WINDOW_SIZES.items()
-        for size in sizes
-    ]
-    sized = items.select("*", F.greatest(*fitting).alias("window")).select("item", "words", "window.*")
-    in_use = sized.groupBy("stride", "size").agg(F.sum(F.size("words") - F.col("size") + 1).alias("windows")).collect()
-    entries_per_window = simhash.BLOCKS * len(simhash.block_errors(matching.radius))
-
-    found = [from_rows(texts.sparkSession, [], "key binary, item binary, start int, shift int, words array<string>")]
-    for stride in sorted({row.stride for row in in_use}):
-        windows = {row["size"]: row.windows for row in in_use if row.stride == stride}
-        sizes = sorted(windows)
-        fingerprints = materialize(_item_fingerprints(sized.where(F.col("stride") == stride), sizes))
-        probes = _document_keys(texts, sizes, stride)
-        parts = math.ceil(sum(windows.values()) * entries_per_window / matching.index_entries)
-        for part in range(parts):
-            share = fingerprints.where(F.pmod(F.xxhash64("item", "offset"), parts) == part)
-            found.append(_probe(probes, share, matching.radius))
-    return union_all(found)
-
-
-def _item_fingerprints(items: DataFrame, sizes: list[int]) -> DataFrame:
-    """The windows of each item in its own size, which is the ``rung``-th of ``sizes``."""
-    windows = simhash.window_fingerprints(items, sizes, 1).where("start + size <= size(words)")
-    rung = (F.array_position(F.lit(sizes), F.col("size")) - 1).cast("int")
-    return windows.withColumn("rung", rung).selectExpr(
-        "item", "size(words) AS length", "size", "rung", "start AS offset", "fingerprints[rung] AS item_fingerprint"
-    )
-
+def _screen(shingles: DataFrame, telling: DataFrame, parts: int) -> DataFrame:
+    """The stretches that hold, each once, all windows with a telling shingle of an item of their length.
 
-def _document_keys(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
-    """A row for each window and each table of the multi-index for its size."""
-    tables = F.explode(F.lit(list(range(len(sizes) * simhash.BLOCKS))))
-    probes = simhash.window_fingerprints(texts, sizes, stride).withColumn("table", tables)
-    chosen = probes.withColumn("fingerprint", F.expr(f"fingerprints[table div {simhash.BLOCKS}]"))
-    return chosen.withColumn("block_key", simhash.block_key(F.col("fingerprint"), F.col("table")))
-
-
-def _probe(probes: DataFrame, fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Pair the documents' windows with all item fingerprints within the radius, and line the items up with them."""
-    exact_key = simhash.block_key(F.col("item_fingerprint"), F.col("rung") * simhash.BLOCKS + F.col("block"))
-    index = (
-        fingerprints.withColumn("block", F.explode(F.lit(list(range(simhash.BLOCKS)))))
-        .withColumn("error", F.explode(F.lit(simhash.block_errors(radius))))
-        .groupBy(exact_key.bitwiseXOR(F.col("error")).alias("block_key"))
-        .agg(F.collect_set("item_fingerprint").alias("bucket"))
-    )
-    met = probes.join(F.broadcast(index), "block_key").withColumn("item_fingerprint", F.explode("bucket"))
-    near = met.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-    fitting = f"rung = table div {simhash.BLOCKS} AND start + size <= size(words)"
-    return _line_up(near.join(F.broadcast(fingerprints), "item_fingerprint").where(fitting))
-
-
-def _line_up(hits: DataFrame) -> DataFrame:
-    """Turn hits into proposals: the ``words`` from ``start`` in document ``key`` that may be a copy of ``item``.
+    A window has ``size`` words, which is less than the length only in a shorter document, and none starts after the
+    word ``last``. The hashes are broadcast in ``parts`` of bounded size, each with a scan of its own.
+    """
+    lengths = telling.select("shingle", "length").distinct()
+    shares = (F.broadcast(lengths.where(F.pmod(F.xxhash64("shingle", "length"), parts) == n)) for n in range(parts))
+    return union_all(
+        shingles.join(share, "shingle")
+        .selectExpr("key", "length", "words", "place", "least(length, size(words)) AS size")
+        .selectExpr("*", "size(words) - size AS last")
+        .selectExpr("*", "explode(sequence(greatest(place - size + 1, 0) div size, least(place, last) div size)) AS cell")
+        .selectExpr("key", "length", "int(cell * size) AS first", "size", "last", "words")
+        .withColumn("words", F.expr("slice(words, first + 1, 2 * size - 1)"))
+        for share in shares
+    ).distinct()
+
+
+def _line_up(stretches: DataFrame, sizes: Sequence[int], telling: DataFrame, telling_rows: int) -> DataFrame:
+    """The windows in which a telling shingle has the same place as in its ``item``.
 
     A window stays within its document, so where an item overhangs, its word i faces the window's word i + ``shift``.
     """
-    placed = hits.withColumn("origin", F.expr("start - offset"))
-    aligned = placed.withColumn("start", F.expr("greatest(0, least(origin, size(words) - length))"))
-    return aligned.selectExpr(
-        "key", "item", "start", "origin - start AS shift", "slice(words, start + 1, length) AS words"
-    )
-
-
-def _shingles(words: Column, matching: Matching) -> Column:
-    """The shingles in order. Fewer words than a shingle has are one shingle."""
-    shingles = word_windows(words, matching.shingle_words, lambda window, _: F.concat_ws(" ", *window))
-    whole = F.array(F.array_join(words, " "))
-    return F.when(F.size(words) < matching.shingle_words, whole).otherwise(shingles)
-
-
-def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's shingles in ``groups`` of equal weight, and its ``item_words``, ``item_shingles`` and ``weights``."""
-    held = items.select("item", F.posexplode(_shingles(F.col("words"), matching)).alias("offset", "shingle"))
-    weights = held.groupBy("shingle").agg((1 / F.count_distinct("item")).alias("weight"))
-    weighed = lookup(held, weights, "shingle", "inner")
-    listed = weighed.groupBy("item").agg(F.expr("sort_array(collect_list(struct(offset, shingle, weight))) AS held"))
-    members = "array_distinct(filter(held, h -> h.weight = w).shingle)"
-    return listed.join(items, "item").selectExpr(
-        "item",
-        f"transform(sort_array(array_distinct(held.weight)), w -> struct(w AS weight, {members} AS members)) AS groups",
-        "words AS item_words",
-        "held.shingle AS item_shingles",
-        "held.weight AS weights",
-    )
-
-
-def _similarity() -> Column:
-    """The weighted Jaccard index of an item's ``groups`` and a window's ``shingles``, at 9 decimals."""
-    shared = "aggregate(groups, 0D, (total, g) -> total + g.weight * size(array_intersect(g.members, shingles)))"
-    of_item = "aggregate(groups, 0D, (total, g) -> total + g.weight * size(g.members))"
-    return F.expr(f"round({shared} / ({of_item} + size(array_except(shingles, flatten(groups.members)))), 9)")
-
-
-def _containment(matching: Matching) -> Column:
-    """The weighted share of an item's words that a window has, at 9 decimals. It is 0 without a shared shingle."""
-
-    def around(name: str, place: Column) -> Column:
-        first = F.greatest(place - matching.shingle_words + 1, F.lit(0))
-        return F.slice(name, first + 1, place - first + 1)
-
-    def weight_of(places: Column) -> Column:
-        return F.aggregate(places, F.lit(0.0), lambda total, place: total + F.array_min(around("weights", place)))
-
-    def share(shared: Column) -> Column:
-        def is_present(place: Column) -> Column:
-            in_place = F.get("item_words", place).eqNullSafe(F.get("words", place + F.col("shift")))
-            return in_place | F.arrays_overlap(around("item_shingles", place), shared)
-
-        places = F.sequence(F.lit(0), F.size("item_words") - 1)
-        present = weight_of(F.filter(places, is_present)) / weight_of(places)
-        return F.when(F.size(shared) > 0, F.round(present, 9)).otherwise(0.0)
-
-    return let(F.array_intersect("item_shingles", "shingles"), share)
+    shingles = _shingle_hashes(stretches, sizes).drop("words")
+    hits = lookup(shingles, telling, ["shingle", "length"], "inner", telling_rows)
+    placed = hits.selectExpr("*", "greatest(-first, least(place - offset, last - first)) AS start")
+    own = placed.where("start >= 0 AND start < size")
+    return own.selectExpr(*_STRETCH, "start", "item", "place - offset - start AS shift").distinct()
+
+
+def _best_copies(proposals: DataFrame, stretches: DataFrame, weighed: DataFrame, matching: Matching) -> DataFrame:
+    """Verify the proposals. The costlier containment is measured only where similarity has not settled the match."""
+
+    def with_both_sides(rows: DataFrame) -> DataFrame:
+        windows = lookup(rows, stretches, _STRETCH, "inner").withColumn("words", F.expr("slice(words, start + 1, size)"))
+        paired = lookup(windows, weighed, "item", "inner")
+        return with_columns_once(paired, shingles=F.array_distinct(shingles_of(F.col("words"), matching)))
+
+    scored = materialize(with_both_sides(proposals).select(*proposals.columns, similarity().alias("similarity")))
+    similar = F.col("similarity") >= matching.similarity
+    unsettled = lookup(scored, scored.where(similar).select("key", "item").distinct(), ["key", "item"], "anti")
+    measured = with_columns_once(with_both_sides(unsettled), containment=containment(matching))
+    contained = measured.where(F.col("containment") >= matching.containment).select(*scored.columns)
+    best_start = F.expr("min_by(first + start, struct(-similarity, first + start)) AS start")
+    copies = scored.where(similar).union(contained).groupBy("key", "item")
+    return copies.agg(best_start, F.max("similarity").alias("similarity"), F.min("found_by").alias("found_by"))

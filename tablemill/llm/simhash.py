@@ -1,51 +1,63 @@
-"""SimHash fingerprints of word windows, and multi-index keys for finding those within a Hamming radius."""
+"""SimHash fingerprints of word windows, and a multi-index that finds all those within a Hamming radius."""
 
 from collections.abc import Sequence
-from itertools import batched, combinations, pairwise
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCKS = 4
-BLOCK_BITS = 16
+from tablemill.operators.relational import lookup
 
-# Votes are counted in the bytes of signed 64-bit sums, eight bit positions at a time.
-MAX_WINDOW_WORDS = 127
-_EACH_BYTE, _EACH_NIBBLE = 0x0101010101010101, 0x1111111111111111
+BLOCKS = 5
+BLOCK_BITS = 13
 
 
-def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
-    """A row for every ``stride``-th word of the array ``words``, with the windows that begin at this ``start``.
+def window_fingerprints(rows: DataFrame, keys: Sequence[str], largest: int) -> DataFrame:
+    """The ``keys``, ``start`` and ``fingerprint`` of every window of ``size`` words in each row's array ``words``.
 
-    ``fingerprints`` has one for each of the ascending ``sizes``. A bit of a fingerprint is set if it is set in the
-    hashes of more than half of the window's words. Windows that run past the last word mean nothing.
+    The keys identify a row, and no size is above ``largest``. A bit of a fingerprint is set if it is set in the
+    hashes of more than half of the window's words.
 
-    The sums are spelled out rather than folded with a lambda, which lets Spark compile them, and each window
-    extends the sums of the next smaller one. Byte i of tally b holds 63, plus the votes for bit 8i + b, less half
-    of the words so far, so its bit 6 tells whether these votes are a majority.
+    The votes are running sums, to which each word adds as it enters the window and from which it takes as it leaves,
+    so a window costs the same at any size. A 64-bit sum is divided into lanes that count for several bits at once.
     """
-    if sizes[-1] > MAX_WINDOW_WORDS:
-        raise ValueError(f"a window can have at most {MAX_WINDOW_WORDS} words")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - sizes[0], F.lit(0)), F.lit(stride))
-    hashed = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    windows = hashed.withColumn("start", F.explode(starts))
-
-    carried, tallies = windows.columns, [f"{63 * _EACH_BYTE}L"] * 8
-    for counted, size in pairwise([0, *sizes]):
-        quorum = (size // 2 - counted // 2) * _EACH_BYTE
-        updated = [f"({tally} - {quorum}L + {_votes(range(counted, size), bit)})" for bit, tally in enumerate(tallies)]
-        signs = [f"shiftleft(shiftright({tally}, 6) & {_EACH_BYTE}L, {bit})" for bit, tally in enumerate(updated)]
-        tallies = [f"tally_{size}_{bit}" for bit in range(8)]
-        named = [f"{tally} AS {name}" for tally, name in zip(updated, tallies)]
-        windows = windows.selectExpr(*carried, f"{' | '.join(signs)} AS fingerprint_{size}", *named)
-        carried = [*carried, f"fingerprint_{size}"]
-    return windows.select(*rows.columns, "start", F.array(*carried[-len(sizes) :]).alias("fingerprints"))
-
-
-def block_key(fingerprint: Column, table: Column) -> Column:
-    """The key of a fingerprint in a numbered table of the multi-index. Table t looks at block t mod ``BLOCKS``."""
-    block = F.call_function("shiftright", fingerprint, table.bitwiseAND(BLOCKS - 1) * BLOCK_BITS)
-    return F.shiftleft(table.cast("bigint"), BLOCK_BITS).bitwiseOR(block.bitwiseAND((1 << BLOCK_BITS) - 1))
+    lane = next(bits for bits in (8, 16, 32) if largest < 1 << bits - 1)
+    ones = f"{sum(1 << at for at in range(0, 64, lane))}L"
+    hashed = rows.select(*keys, "size", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    steps = hashed.selectExpr("*", "posexplode_outer(hashes) AS (place, entering)").selectExpr(
+        *keys, "size", "place", "entering", "coalesce(get(hashes, place - size), 0L) AS leaving"
+    )
+    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    # With this head start, the second highest bit of a lane is set exactly if its votes are a majority.
+    head_start = f"({(1 << lane - 2) - 1} - size div 2) * {ones}"
+    majorities = []
+    for bit in range(lane):
+        votes = f"sum((shiftright(entering, {bit}) & {ones}) - (shiftright(leaving, {bit}) & {ones})) {so_far}"
+        majorities.append(f"shiftleft(shiftright({votes} + {head_start}, {lane - 2}) & {ones}, {bit})")
+    windows = steps.selectExpr(*keys, "place - size + 1 AS start", f"{' | '.join(majorities)} AS fingerprint")
+    return windows.where("start >= 0")
+
+
+def within_radius(probes: DataFrame, targets: DataFrame, on: str, radius: int, target_rows: int) -> DataFrame:
+    """Join each probe to all targets with the same ``on`` whose ``target`` is within ``radius`` of its ``fingerprint``.
+
+    Each target is listed under every value that one of its blocks can have in such a probe. A pair that meets under
+    several blocks is returned only for the first of them.
+    """
+    errors, blocks = block_errors(radius), F.explode(F.lit(list(range(BLOCKS))))
+    listed = targets.withColumn("block", blocks).withColumn("error", F.explode(F.lit(errors)))
+    index = listed.withColumn("bits", block_of(F.col("target"), F.col("block")).bitwiseXOR(F.col("error")))
+    asking = probes.withColumn("block", blocks).withColumn("bits", block_of(F.col("fingerprint"), F.col("block")))
+    met = lookup(asking, index.drop("error"), [on, "block", "bits"], "inner", target_rows * BLOCKS * len(errors))
+
+    flips = F.col("fingerprint").bitwiseXOR(F.col("target"))
+    close = [F.when(F.bit_count(block_of(flips, F.lit(block))) <= radius // BLOCKS, block) for block in range(BLOCKS)]
+    return met.where((F.bit_count(flips) <= radius) & (F.col("block") == F.coalesce(*close))).drop("block", "bits")
+
+
+def block_of(fingerprint: Column, block: Column) -> Column:
+    """The bits of a fingerprint in one of its ``BLOCKS``."""
+    return F.call_function("shiftrightunsigned", fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
 
 
 def block_errors(radius: int) -> list[int]:
@@ -55,16 +67,3 @@ def block_errors(radius: int) -> list[int]:
     """
     counts = range(radius // BLOCKS + 1)
     return [sum(1 << bit for bit in bits) for count in counts for bits in combinations(range(BLOCK_BITS), count)]
-
-
-def _votes(offsets: range, bit: int) -> str:
-    """SQL that counts, in each byte, the words at these offsets whose hash has ``bit`` set in that byte.
-
-    Seven words at a time are summed in half bytes, and Spark shares such a sum between two values of ``bit``.
-    """
-    upper, shift = divmod(bit, 4)
-    sums = [
-        " + ".join(f"(shiftright(coalesce(get(hashes, start + {at}), 0L), {shift}) & {_EACH_NIBBLE}L)" for at in group)
-        for group in batched(offsets, 7)
-    ]
-    return " + ".join(f"(shiftright({total}, {4 * upper}) & {15 * _EACH_BYTE}L)" for total in sums)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tablemill.llm import simhash
+from tablemill.llm import decontamination, simhash
 from tablemill.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tablemill.sources.tables import from_rows
 from tests.compare import assert_rows
@@ -25,50 +25,63 @@ def signed(value):
     return value - (value >> 63 << 64)
 
 
-def test_fingerprints_are_bitwise_majorities(spark):
-    words, sizes = prose(0, 140).split(" ") + ["same"] * 130, [2, 9, 127]
-    table = from_rows(spark, [(words,)], "words array<string>")
+@pytest.mark.parametrize("sizes", [(1, 2, 9, 127), (9, 128, 270)])
+def test_fingerprints_are_bitwise_majorities(spark, sizes):
+    words = prose(0, 140).split(" ") + ["same"] * 130
+    table = from_rows(spark, [(size, size, words) for size in sizes], "row int, size int, words array<string>")
     hashes = table.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
-    for row in simhash.window_fingerprints(table, sizes, 3).drop("words").collect():
-        for size, fingerprint in zip(sizes, row.fingerprints):
-            window = hashes[row.start : row.start + size]
-            majority = sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in window) > size)
-            assert fingerprint == signed(majority)
+    expected = [
+        (size, start, signed(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in window) > size)))
+        for size in sizes
+        for start, window in enumerate(brute_force.windows(hashes, size))
+    ]
+    assert_rows(simhash.window_fingerprints(table, ["row"], max(sizes)), expected)
 
 
-@pytest.mark.parametrize("radius", [3, 7, 11])
-def test_some_block_matches_for_every_pair_within_the_radius(spark, radius):
+@pytest.mark.parametrize("radius", [3, 7, 14])
+def test_the_multi_index_finds_each_pair_within_the_radius_once_and_no_other(spark, radius):
     draw = random.Random(radius)
-    trials = [(draw.getrandbits(64), sum(1 << bit for bit in draw.sample(range(64), radius))) for _ in range(500)]
-    pairs = [(signed(value), signed(value ^ flips)) for value, flips in trials]
-    keys = [simhash.block_key(F.col(side), F.lit(table)) for table in range(4, 8) for side in "ab"]
-    errors = set(simhash.block_errors(radius))
-    for row in from_rows(spark, pairs, "a bigint, b bigint").select(*keys).collect():
-        assert any(a ^ b in errors for a, b in zip(row[::2], row[1::2]))
+    targets = [draw.getrandbits(64) for _ in range(300)]
+    probes = [t ^ sum(1 << bit for bit in draw.sample(range(64), n)) for t in targets for n in (0, radius, radius + 1)]
+    sides = [
+        from_rows(spark, [(0, signed(value)) for value in values], f"length int, {name} bigint")
+        for name, values in (("fingerprint", probes), ("target", targets))
+    ]
+    expected = [(0, signed(p), signed(t)) for p in probes for t in targets if (p ^ t).bit_count() <= radius]
+    assert_rows(simhash.within_radius(*sides, "length", radius, len(targets)), expected)
 
 
-def test_verbatim_copies_of_any_length_are_found_at_any_offset(spark):
-    items = [(length, prose(f"item {length}", length)) for length in (5, 9, 10, 14, 70, 94, 400)]
+def test_verbatim_copies_of_any_length_are_found_at_any_offset_by_their_fingerprints(spark):
+    items = [(length, prose(f"item {length}", length)) for length in (1, 2, 4, 5, 9, 10, 14, 70, 94, 400)]
     rows = [
         (100 * length + offset, f"{prose(offset, offset)} {text.upper()}!\n{prose(length, offset % 3)}")
         for length, text in items
         for offset in range(17)
     ]
     report = find_contamination(documents(spark, rows), benchmark(spark, items))
-    assert_rows(report, [(doc_id, True, [doc_id // 100], [(doc_id // 100, doc_id % 100, 1.0)]) for doc_id, _ in rows])
+    assert_rows(report, [(n, True, [n // 100], [(n // 100, n % 100, 1.0, "fingerprint")]) for n, _ in rows])
+
+
+def test_without_the_fingerprint_search_a_verbatim_copy_is_lost(spark, monkeypatch):
+    search = simhash.within_radius
+    monkeypatch.setattr(simhash, "within_radius", lambda *arguments: search(*arguments).limit(0))
+    docs = documents(spark, [(1, f"{prose(1, 9)} {SHARED} {prose(2, 9)}")])
+    assert similarities(find_contamination(docs, benchmark(spark, [(1, SHARED)]))) == {}
 
 
-def test_edited_copies_are_found_with_high_recall_and_nothing_else_is(spark):
+def test_edited_copies_match_brute_force_and_fingerprints_alone_find_nearly_all(spark):
     draw = random.Random(0)
-    items = [(n, prose(f"item {n}", draw.randint(42, 60))) for n in range(60)]
-    copies = [edited(text, *draw.sample(range(42), edits)) for _, text in items for edits in (1, 1, 2, 6)]
+    items = [(n, prose(f"item {n}", n)) for n in range(15, 61)]
+    copies = [edited(text, *draw.sample(range(n), edits)) for n, text in items for edits in (1, 1, 2, 6)]
     rows = [(n, f"{prose(n, draw.randint(0, 30))} {copy} {prose(-n, 9)}") for n, copy in enumerate(copies)]
     expected = brute_force.contamination(rows, items)
-    # So small a limit makes the index go out in several parts.
-    matching = Matching(index_entries=20_000)
-    found = similarities(find_contamination(documents(spark, rows), benchmark(spark, items), matching))
-    assert len(expected) >= 120 and len(found) >= 0.9 * len(expected)
-    assert found == pytest.approx({pair: expected.get(pair) for pair in found})
+    # So small a limit makes the screen go out in several parts.
+    report = find_contamination(documents(spark, rows), benchmark(spark, items), Matching(index_entries=1_000))
+    assert len(expected) >= 160 and similarities(report) == pytest.approx(expected)
+    alone = find_contamination(documents(spark, rows), benchmark(spark, items), Matching(partial_copies=False))
+    labelled = report.selectExpr("doc_id", "inline(matches)").where("found_by = 'fingerprint'")
+    assert_rows(labelled.select("doc_id", "item_id"), found := similarities(alone))
+    assert len(found) >= 0.95 * len(expected)
 
 
 def test_edited_and_partial_copies_of_short_and_long_items_are_all_found(spark):
@@ -95,15 +108,32 @@ def test_a_template_that_items_share_is_no_evidence(spark):
     assert similarities(find_contamination(docs, benchmark(spark, items))) == {(2, 3): 1.0}
 
 
+def test_a_phrase_that_many_items_and_documents_share_proposes_nothing(spark, monkeypatch):
+    items = [(n, f"Which of the following is {prose(f'item {n}', 12)}?") for n in range(1000)]
+    rows = [(n, f"{prose(n, 20)} which of the following is {prose(-n, 20)}") for n in range(1, 1000)]
+    verify, proposed = decontamination._best_copies, []
+
+    def counting(proposals, *arguments):
+        proposed.append(proposals.count())
+        return verify(proposals, *arguments)
+
+    monkeypatch.setattr(decontamination, "_best_copies", counting)
+    report = find_contamination(documents(spark, [*rows, (0, items[7][1])]), benchmark(spark, items))
+    assert similarities(report) == {(0, 7): 1.0} and proposed[0] < 50
+
+
 def test_awkward_rows(spark):
-    docs, ending = documents(spark, AWKWARD), " ".join(LONG.split(" ")[-60:])
-    items = benchmark(spark, [(1, SHARED), (1, SHARED), (None, SHARED), (2, ending), (3, None), (4, ""), (5, "one")])
-    found = {SHARED: [None, 1], LONG: [2]}
-    expected = [(doc_id, text in found, found.get(text, [])) for doc_id, text in AWKWARD]
+    question, ending = "下列哪一项是光合作用的主要产物？", " ".join(LONG.split(" ")[-60:])
+    rows = [*AWKWARD, (9, f"今天的作业是{question[:-1]}请大家认真回答")]
+    texts = [SHARED, SHARED, SHARED, ending, None, "", "one", question]
+    docs, items = documents(spark, rows), benchmark(spark, zip([1, 1, None, 2, 3, 4, 5, 6], texts))
+    found = {SHARED: [None, 1], LONG: [2], "one": [5], rows[-1][1]: [6]}
+    found[LONG] += [5] * ("one" in LONG.split(" "))
+    expected = [(doc_id, text in found, found.get(text, [])) for doc_id, text in rows]
     assert_rows(find_contamination(docs, items).drop("matches"), expected)
 
     clean = drop_contaminated(docs, items)
     assert clean.columns == docs.columns
-    assert_rows(clean.select("doc_id", "text"), [row for row in AWKWARD if row[1] not in found])
-    assert drop_contaminated(docs, items.limit(0)).count() == len(AWKWARD)
+    assert_rows(clean.select("doc_id", "text"), [row for row in rows if row[1] not in found])
+    assert drop_contaminated(docs, items.limit(0)).count() == len(rows)
     assert find_contamination(docs.limit(0), items).isEmpty()
