@@ -19,7 +19,7 @@ from tablemill.workspace import new_folder
 def quality_ledger(
     spark: SparkSession,
     data_dir: str,
-    policy_version: int = quality.POLICIES[-1].version,
+    policy_version: int = quality.DEFAULT_POLICY.version,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Measure every document, store the ledger of failed rules, and judge the stored ledger by a policy.

@@ -20,6 +20,10 @@ from tablemill.llm.texts import WORD, let, or_empty, pack, pack_with_fields, spl
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 
+# Both patterns are anchored, so each is tried once for a line, however long the line or its padding.
+_BULLET = r"\A\s*+[-*•‣▪]\s"
+_TRAILS_OFF = r"(?s)\A(?>.*\S)(?<=\.\.\.|…)"
+
 # Everyday English terms of abuse. Most have harmless senses too, so the rule looks at their density.
 INSULTS = (
     "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumb", "dumbass", "filth", "idiot", "imbecile",
@@ -76,12 +80,17 @@ PROSE_POLICY = Policy(
 CIVIL_PROSE_POLICY = Policy(3, (*PROSE_POLICY.fatal, "abusive"), PROSE_POLICY.minor)
 POLICIES = (BASE_POLICY, PROSE_POLICY, CIVIL_PROSE_POLICY)
 
+# A word list misses much abuse, so the policy that rests on it has to be asked for.
+DEFAULT_POLICY = PROSE_POLICY
+
 
 def build_ledger(docs: DataFrame, text_column: str = "text", insults: Sequence[str] = INSULTS) -> DataFrame:
     """Add the measurements of each text, and ``failed_bits`` with a bit for each of the ``RULES`` that it fails.
 
     A row is judged by its text alone, so null ids and repeated rows need no care. A null or empty text measures
-    0 throughout and fails only ``too_short``. A value exactly on a limit of "more than" passes.
+    0 throughout and fails only ``too_short``. A value exactly on a limit of "more than" passes. A text is measured
+    whole, which takes up to fifty times its size in memory. An empty table stays empty. A column with the name of
+    an added one is replaced, and all others are left as they are.
     """
     measured = pack_with_fields(docs, _measurements(or_empty(text_column), insults))
     failures = [F.when(F.expr(fails), mask([rule])).otherwise(0).cast("bigint") for rule, fails in RULES.items()]
@@ -89,12 +98,12 @@ def build_ledger(docs: DataFrame, text_column: str = "text", insults: Sequence[s
     return unpack(measured, **{name: F.col(name) for name in measured.columns[1:]}, failed_bits=failed_bits)
 
 
-def apply_policy(ledger: DataFrame, policy: Policy = POLICIES[-1]) -> DataFrame:
+def apply_policy(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add ``kept`` and the ``policy_version`` that decided it."""
     return ledger.withColumns({"kept": policy.keeps(F.col("failed_bits")), "policy_version": F.lit(policy.version)})
 
 
-def keep_good(docs: DataFrame, policy: Policy = POLICIES[-1], text_column: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, policy: Policy = DEFAULT_POLICY, text_column: str = "text") -> DataFrame:
     """The rows that the policy keeps, with their own columns unchanged."""
     ledger = build_ledger(pack(docs, text=column(text_column)))
     return unpack(apply_policy(ledger, policy).where("kept"))
@@ -141,8 +150,8 @@ def _measurements(text: Column, insults: Sequence[str]) -> Column:
             "n_lines": F.size(lines),
             "n_capital_words": F.size(F.filter(not_lower, lambda word: word.rlike(r"\p{Lu}"))),
             "n_letterless_words": F.size(F.filter(not_lower, lambda word: ~word.rlike(r"\p{L}"))),
-            "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
-            "n_bullet_lines": F.size(F.filter(lines, lambda line: F.left(line, F.lit(8)).rlike(r"^\s*[-*•‣▪]\s"))),
+            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_TRAILS_OFF))),
+            "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET))),
             "n_insults": _count_terms(text, insults),
         }
         return F.struct(*[count.cast("bigint").alias(name) for name, count in found.items()])
@@ -167,10 +176,6 @@ def _count_terms(text: Column, terms: Sequence[str]) -> Column:
     return let(F.lower(text), count)
 
 
-def _trails_off(line: Column) -> Column:
-    return F.right(line, F.lit(8)).rlike(r"(?:\.\.\.|…)\s*$")
-
-
 def _repeat_words(words: Column) -> Column:
     """The number of words that lie in a window found twice or more. Distinct hashes prove that there are none."""
 

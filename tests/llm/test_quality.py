@@ -45,6 +45,13 @@ def test_each_rule_sets_its_own_bit(spark):
     assert_rows(ledger.select("doc_id", "failed_bits"), [(bit, 1 << bit if bit >= 0 else 0) for bit, _ in rows])
 
 
+def test_padding_a_line_changes_neither_line_count(spark):
+    lines = ["- first point...", "• second point…", "-no bullet..", "not... at - the end\N{LINE SEPARATOR}", "* 🎬..."]
+    rows = [(size, "\n".join(f"{' ' * size}{line}{' \t\r' * size}" for line in lines)) for size in (0, 6, 7, 5000)]
+    ledger = quality.build_ledger(documents(spark, rows))
+    assert_rows(ledger.select("n_bullet_lines", "n_ellipsis_lines"), [(3, 3)] * len(rows))
+
+
 @pytest.fixture
 def ledger(spark):
     failures = ["", "", "symbols", "symbols shouting", "abusive", "bullet_list", "bullet_list short_lines"]
@@ -58,6 +65,10 @@ def test_policies_need_only_the_bits(ledger, policy, kept):
     assert_rows(judged, [(doc_id, policy.version) for doc_id in kept])
 
 
+def test_the_word_list_decides_nothing_by_default(ledger):
+    assert quality.apply_policy(ledger).where("doc_id = 4").first().kept
+
+
 def test_ablations_count_what_each_rule_alone_decides(ledger):
     failed = quality.ablations(ledger).where("policy_version = 2 AND docs_failing > 0").drop("policy_version")
     expected = [
