@@ -3,6 +3,8 @@
 Counting sites rather than occurrences spares a line that one large site repeats, however often. Each task
 sketches the sites of each line with HyperLogLog, and the aggregation merges the sketches, so the commonest line
 costs one small sketch per task. Only the lines whose estimate is too close to call get an exact count.
+
+An article that many sites mirror is content and not boilerplate, so all copies of a text count for one site.
 """
 
 import math
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import column
 from tablemill.llm.scratch import freeing_shuffles
-from tablemill.llm.texts import SPACE, digest, let, or_empty, pack, row_key, unpack
+from tablemill.llm.texts import SPACE, digest, let, or_empty, pack, row_key, split_words, unpack, word_windows
 from tablemill.operators.relational import lookup
 from tablemill.workspace import materialize, measure
 
@@ -21,15 +23,25 @@ SKETCH_BITS = 12
 
 # An estimate decides alone if it is more than this many standard errors from the threshold.
 _CERTAINTY = 6
+_SHINGLE_WORDS = 5
 
 
 def line_occurrences(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", site_column: str = "source"
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    site_column: str = "source",
+    with_minimum: bool = False,
 ) -> DataFrame:
-    """A row for each line with a word: ``id`` and ``key`` of its document, ``site``, ``line_no`` and ``line``.
+    """A row for each line with a word: ``id``, ``key``, ``text`` and ``site`` of its document, ``line_no``, ``line``.
 
-    Sites and lines are hashed, lines without the white space at their ends. Null sites count as one site.
+    Texts, sites and lines are hashed, lines without the white space at their ends. Null sites count as one site.
+    ``with_minimum`` fills in ``minimum``, the least hash of the text's word shingles, which near copies mostly share.
     """
+
+    def least_hash(words: Column) -> Column:
+        return F.array_min(word_windows(words, _SHINGLE_WORDS, lambda window, _: F.xxhash64(*window)))
+
     trimmed = F.transform(
         F.split(or_empty(text_column), "\n"),
         lambda line: digest(F.regexp_extract(line, rf"(?s)[^{SPACE}](?:.*[^{SPACE}])?", 0)),
@@ -37,10 +49,12 @@ def line_occurrences(
     keyed = docs.select(
         column(id_column).alias("id"),
         row_key(id_column, text_column).alias("key"),
+        digest(text_column).alias("text"),
         F.xxhash64(column(site_column)).alias("site"),
+        F.when(F.lit(with_minimum), let(split_words(text_column), least_hash)).alias("minimum"),
         trimmed.alias("lines"),
     )
-    lines = keyed.select("id", "key", "site", F.posexplode_outer("lines").alias("line_no", "line"))
+    lines = keyed.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
     return lines.where(F.col("line") != digest(F.lit("")))
 
 
@@ -67,18 +81,28 @@ def remove_boilerplate(
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
+    spare_near_copies: bool = False,
 ) -> DataFrame:
     """Remove from every text the lines that ``min_sites`` or more sites carry, and add ``n_removed_lines``.
 
-    With ``keep_first``, each such line stays once: at its first place in the document with the lowest id. The
-    corpus then loses no content, even that of an article which many sites mirror. Null ids come last, and ties
-    between texts are broken by a hash. Repeated rows are one document, so they all get the same result.
+    Equal texts count for the site of the one with the lowest id, so a mirrored article stays, and all its copies
+    lose the same lines. ``spare_near_copies`` also leaves a line alone if most of the distinct texts that have it
+    are near copies of one another, which keeps them recognisable for a near-duplicate search that follows.
+
+    With ``keep_first``, each such line stays once: at its first place in the document with the lowest id. Null ids
+    come last, and ties are broken by a hash. Repeated rows are one document, so they all get the same result.
 
-    Blank lines stay, a null text stays null, and a text of nothing but boilerplate becomes empty.
+    Blank lines stay, a null text stays null, and a text of nothing but boilerplate becomes empty. A text is read
+    whole, which takes a few times its size in memory. An empty table stays empty. A column named
+    ``n_removed_lines`` is replaced, and all others but the text are left as they are.
     """
     with freeing_shuffles(docs.sparkSession):
-        occurrences = materialize(line_occurrences(docs, id_column, text_column, site_column))
-        widespread, seen = measure(widespread_lines(occurrences, min_sites, sketch_bits), lines="count(*)")
+        occurrences = materialize(line_occurrences(docs, id_column, text_column, site_column, spare_near_copies))
+        widespread = widespread_lines(_at_home_sites(occurrences), min_sites, sketch_bits)
+        widespread, seen = measure(widespread, lines="count(*)")
+        if spare_near_copies:
+            carriers = lookup(occurrences, widespread.select("line"), "line", "semi", seen["lines"])
+            widespread = materialize(_among_unrelated_texts(carriers))
         doomed = lookup(occurrences, widespread.select("line"), "line", "semi", seen["lines"])
         if keep_first:
             doomed = doomed.withColumn("place", F.struct(F.isnull("id").alias("last"), "id", "key", "line_no"))
@@ -94,6 +118,21 @@ def remove_boilerplate(
     return unpack(joined, **{text_column: cleaned}, n_removed_lines=removed)
 
 
+def _at_home_sites(occurrences: DataFrame) -> DataFrame:
+    """Move all copies of a text to the site of its first."""
+    home = F.expr("min_by(site, struct(isnull(id), id, site)) AS home")
+    texts = occurrences.select("text", "id", "site").distinct().groupBy("text").agg(home, F.count("*").alias("copies"))
+    mirrored, seen = measure(texts.where("copies > 1").drop("copies"), texts="count(*)")
+    return lookup(occurrences, mirrored, "text", table_rows=seen["texts"]).withColumn("site", F.coalesce("home", "site"))
+
+
+def _among_unrelated_texts(occurrences: DataFrame) -> DataFrame:
+    """The lines of which at most half of the distinct texts agree in their ``minimum``."""
+    kin = F.coalesce("minimum", F.xxhash64("text"))
+    families = occurrences.groupBy("line", kin).agg(F.count_distinct("text").alias("texts"))
+    return families.groupBy("line").agg(F.expr("2 * max(texts) <= sum(texts) AS unrelated")).where("unrelated")
+
+
 def _without(lines: Column, line_numbers: Column) -> Column:
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
     return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")

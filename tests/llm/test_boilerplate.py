@@ -4,7 +4,7 @@ import pytest
 
 from tablemill.llm.boilerplate import remove_boilerplate, widespread_lines
 from tests.compare import assert_rows
-from tests.llm.corpus import AWKWARD, SHARED, documents
+from tests.llm.corpus import AWKWARD, SHARED, documents, edited, prose
 
 PAGES = [
     (1, "Cookies\nOwn one\n\nHouse style\nCookies", "a"),
@@ -42,9 +42,21 @@ def test_exact_counts_correct_a_coarse_sketch_near_the_threshold(spark):
     assert any(row.sites != row.line for row in rows)
 
 
+@pytest.mark.parametrize("spare_near_copies", [False, True])
+def test_mirrored_articles_stay_and_lose_only_their_boilerplate(spark, spare_near_copies):
+    mirrored, opening, body = f"{prose(1, 30)}\n{prose(2, 30)}", prose(3, 200), prose(4, 200)
+    texts = [mirrored] * 12 + [f"{opening}\n{edited(body, n)}" for n in range(12)] + [prose(n + 9, 9) for n in range(30)]
+    docs = documents(spark, [(n, f"{text}\nCookies", f"site{n}") for n, text in enumerate(texts)], ", source string")
+    expected = texts if spare_near_copies else [text.removeprefix(f"{opening}\n") for text in texts]
+    cleaned = remove_boilerplate(docs, spare_near_copies=spare_near_copies)
+    assert_rows(cleaned.select("doc_id", "text"), enumerate(expected))
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_awkward_rows(spark, keep_first):
-    docs = documents(spark, [(*row, str(row[0])) for row in AWKWARD], ", source string")
+    quoting = [(9, f"{SHARED}\nnine"), (10, f"ten\n{SHARED}")]
+    docs = documents(spark, [(*row, str(row[0])) for row in AWKWARD + quoting], ", source string")
     expected = [(i, "", 1) if text == SHARED and not (keep_first and i == 6) else (i, text, 0) for i, text in AWKWARD]
-    assert_rows(remove_boilerplate(docs, 3, keep_first).select("doc_id", "text", "n_removed_lines"), expected)
+    cleaned = remove_boilerplate(docs, 3, keep_first).select("doc_id", "text", "n_removed_lines")
+    assert_rows(cleaned, [*expected, (9, "nine", 1), (10, "ten", 1)])
     assert remove_boilerplate(docs.limit(0), keep_first=keep_first).isEmpty()

@@ -3,14 +3,16 @@
 import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from sentencepiece import SentencePieceProcessor
 
 from tablemill import cli
-from tablemill.llm import jobs
+from tablemill.llm import jobs, quality
 from tablemill.llm.pieces import DEFAULT_MODEL_FILE
 from tests.compare import assert_rows
 from tests.llm import brute_force
@@ -43,6 +45,21 @@ def test_quality_ledger_measures_exactly_and_agrees_with_the_labels(spark, sampl
     assert sum(row.kept for row in junk) <= 0.05 * len(junk)
 
 
+def test_quality_ablations_match_judging_every_document_again(spark, sample_dir, tmp_path):
+    def keeps(policy, failed):
+        return failed.isdisjoint(policy.fatal) and len(failed & set(policy.minor)) <= policy.tolerance
+
+    report, expected = jobs.quality_ablations(spark, sample_dir, str(tmp_path)), []
+    ledger = spark.read.parquet(f"{tmp_path}/ledger").select("failed_bits", "n_words").collect()
+    rows = [({rule for bit, rule in enumerate(quality.RULES) if bits >> bit & 1}, words) for bits, words in ledger]
+    for policy, rule in product(quality.POLICIES, quality.RULES):
+        kept = [failed for failed, _ in rows if keeps(policy, failed)]
+        regained = [words for failed, words in rows if keeps(policy, failed - {rule}) and not keeps(policy, failed)]
+        failing, at_stake = sum(rule in failed for failed, _ in rows), sum(rule in failed for failed in kept)
+        expected.append((policy.version, rule, len(kept), failing, len(regained), sum(regained), at_stake))
+    assert_rows(report.drop("implies"), expected)
+
+
 def test_repeated_passages(spark, sample_dir, docs):
     expected = []
     for doc_id, (spans, kept) in brute_force.without_repeats(docs, 100).items():
@@ -57,7 +74,7 @@ def test_near_duplicate_classes(spark, sample_dir, docs):
 
 def test_boilerplate_removal(spark, sample_dir):
     rows, sites = stored(sample_dir, "documents", "doc_id", "source", "text"), defaultdict(set)
-    for _, source, text in rows:
+    for text, source in {text: source for _, source, text in sorted(rows, reverse=True)}.items():
         for line in filter(str.strip, text.split("\n")):
             sites[line.strip()].add(source)
     expected = []
@@ -114,12 +131,14 @@ def test_shard_assignment(spark, sample_dir, docs):
         ("slot", "bigint"),
         ("grown_shard", "int"),
     ]
-    rows = assigned.collect()
-    assert sorted(row[:4] for row in rows) == [(i, len(t.encode()) + 1, zlib.crc32(t.encode()), "key") for i, t in docs]
-    assert all(row.grown_shard in (row.shard, 16) for row in rows)
-    for shard in range(16):
-        slots = sorted(row.slot for row in rows if row.shard == shard)
-        assert slots and slots == list(range(len(slots)))
+    keys = {doc_id: xxhash.xxh64_intdigest(str(doc_id), seed=42) for doc_id, _ in docs}
+    expected, filled = [], Counter()
+    for doc_id, text in sorted(docs, key=lambda doc: keys[doc[0]] ^ 1 << 63):
+        shard, grown = (brute_force.jump_hash(keys[doc_id], shards) for shards in (16, 17))
+        expected.append((doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "key", shard, filled[shard], grown))
+        filled[shard] += 1
+    assert len(filled) == 16 and all(row[-1] in (row[-3], 16) for row in expected)
+    assert_rows(assigned, expected)
 
 
 def test_license_scan(spark, sample_dir, docs):
