@@ -11,7 +11,8 @@ from typing import NamedTuple
 CUES = (
     "licen", "copyright", "reserved", "distribut", "permission", "warrant", "liab", "domain", "misrepresent",
     "acknowledg", "released", "published", "available", "subject", "modify", "conditions", "gpl", "gfdl",
-    "unencumbered", "safest", "recipient",
+    "unencumbered", "safest", "recipient", "covered", "governed", "commercial", "personal", "academic", "educational",
+    "research",
 )
 
 # Words that make a sentence legal in nature. Such a sentence is reported if it is not a known one.
@@ -43,18 +44,58 @@ EQUIVALENTS = (
     (r"(?:of the license )?or (?:at your option )?any later version", "or later"),
     (r"creative commons(?: cc\b)?|creativecommons org (?:licenses|publicdomain)", "cc"),
     (r"cc attribution", "cc by"),
-    (r"non ?commercial", "nc"),
+    (r"non commercial", "noncommercial"),
+    (r"noncommercial(?! use | purposes )", "nc"),
     (r"share ?alike", "sa"),
     (r"no ?deriv(?:s|atives|ative works)", "nd"),
 )
 
 # The words that put a work under a licence whose name follows in the same sentence.
 GRANT = (
-    r"(?<!not )(?<!not be )(?<!never )(?<!longer )(?<!n t )(?:licensed|released|distributed|published|available) under"
+    r"(?:licensed|released|distributed|published|available) under"
     r"|licenses this file to you under|modify (?:it|this document) under|spdx license identifier"
     r"|is subject to the terms of|contents of this file are subject to|bound by the terms and conditions of this"
+    r"|(?:covered|governed) by"
 )
 
+# A grant counts only as a whole sentence: an OPENING, the GRANT, licence names among FILLER words, and a CLOSING.
+# The subject of the opening and the words of the closing are free, except for those that deny, limit or report.
+_DOUBTS = (
+    "not|no|never|nothing|none|neither|nor|t|cannot|without|if|unless|whether|until|except|but|only|provided|was|were"
+    "|formerly|previously|once|will|would|could|might|should|must|uses|includes|contains|(?:non)?commercial(?:ly)?"
+)
+_PLAIN_WORD = rf"(?:(?!(?:{_DOUBTS}) )\S++ )"
+OPENING = (
+    rf"(?:(?:copyright|c) {_PLAIN_WORD}{{0,20}}?)??"
+    rf"(?:(?!(?:is|are|be|been|which|that|who) ){_PLAIN_WORD}){{0,12}}?"
+    r"(?:(?:is|are|has been|have been|may be|can be) "
+    r"(?:(?:hereby|now|currently|also|freely|made|dual|free|open|source|software|and) )*+)?"
+    r"(?:(?:you (?:can|may)|granted to) (?:(?:use|copy|redistribute|distribute|it|and|or) )*+)?"
+)
+FILLER = (
+    "the|a|an|either|of|and|or|at|your|option|choice|terms|conditions|licenses?|gnu|public|open|source|software"
+    "|international|unported|generic|universal|only|https?|www"
+)
+CLOSING = (
+    r"(?:you may not use this file except in compliance with the license "
+    r"|not (?:under )?(?:the )?(?:gnu )?(?:[al]?gpl|mpl|epl|mit|bsd|apache) (?:[\d.]++ )?(?:license )?"
+    rf"|(?:see|(?:which|that) can be found|(?:as )?found|a copy of which) {_PLAIN_WORD}*+)"
+)
+
+_LIMITED_USES = ("noncommercial", "personal", "educational", "academic", "research")
+
+# Wordings that forbid some use of a work, whatever licence it names elsewhere.
+RESTRICTION = (
+    r"not (?:be )?(?:used? |for |sold )(?:\S++ ){0,3}?commercial(?:ly)?"
+    r"|commercial (?:\S++ ){1,4}?(?:prohibited|forbidden|not allowed|not permitted)"
+    + "".join(f"|{kind} (?:use|purposes) only" for kind in _LIMITED_USES)
+)
+
+# An ordinary sentence is prose, unless it is part of a copyright notice or too short to be more than a name.
+# These patterns are for the sentence as it is written.
+CREDIT = r"(?i)copyright|\(c\)|©|@|contributed|written by|derived from"
+PROSE = r"(?:\p{L}++\P{L}++){5}\p{L}"
+
 # These names have other meanings, so they count only beside the word "license" or in the place of a licence.
 _SHORT_NAME = "{0} license|(?:under|under the|identifier|or) {0}"
 
@@ -164,6 +205,7 @@ CLAUSES = {
     "public_domain": "(?<!not )(?:released into|dedicated to|placed in|work is in) the public domain",
     "cc0_waiver": "to the extent possible under law .{0,80}all copyright and related (?:and|or) neighboring rights",
     "rights_reserved": "all rights reserved",
+    "restriction": RESTRICTION,
     "#apache_2": "license shall mean the terms and conditions for use reproduction and distribution as defined by",
     "apache_indemnity": "by reason of your accepting any such warranty or additional liability",
     "#gpl_1": "gnu gpl 1 february 1989",
@@ -196,16 +238,22 @@ CLAUSES = {
 # those that an earlier rule has matched.
 GAP, USED = "...", "#used"
 
+# What stands for a legal sentence that is not in the catalogue; for one of those that names a licence, and so may
+# deny or change it; and for ordinary sentences.
+UNKNOWN, UNKNOWN_TERMS, ORDINARY = "unknown", "unknown:terms", "prose"
+
 
 class LicenseRule(NamedTuple):
     """A text is under ``license`` if these ``sentences`` follow each other, with no other legal one between.
 
-    A rule without a licence and category only uses up its sentences, so that no later rule misreads them.
+    If they must be ``adjacent``, no prose may come between either. A rule without a licence and category only uses
+    up its sentences, so that no later rule misreads them.
     """
 
     license: str | None
     category: str | None
     sentences: tuple[str, ...]
+    adjacent: bool = False
 
 
 def _long_text(name: str, category: str, terms: tuple[str, ...], appendix: tuple[str, ...] = ()) -> list[LicenseRule]:
@@ -253,7 +301,7 @@ _SHORT_TEXTS = {
 _PERMISSIONS = [name for name in CLAUSES if name.endswith("_permission")]
 
 # Rules are tried in order and use up the sentences they match. "All rights reserved" right before a licence or any
-# other permission is part of the copyright line, so it means a refusal only if it is still there for the last rule.
+# other permission is part of the copyright line, so it means a refusal only if it is still there for its own rule.
 RULES = (
     *(rule for text in _LONG_TEXTS for rule in _long_text(*text)),
     *(LicenseRule(name, "permissive", sentences) for name, sentences in _SHORT_TEXTS.items()),
@@ -261,9 +309,11 @@ RULES = (
     LicenseRule("CC0-1.0", "public_domain", ("cc0_waiver",)),
     LicenseRule("Unlicense", "public_domain", ("unencumbered", "public_domain")),
     LicenseRule("LicenseRef-Public-Domain", "public_domain", ("public_domain",)),
-    *(LicenseRule(None, None, ("rights_reserved", following)) for following in (USED, *_PERMISSIONS)),
+    *(LicenseRule(None, None, ("rights_reserved", following), adjacent=True) for following in (USED, *_PERMISSIONS)),
     LicenseRule("LicenseRef-All-Rights-Reserved", "proprietary", ("rights_reserved",)),
+    LicenseRule("LicenseRef-Restricted-Use", "restricted", ("restriction",)),
+    LicenseRule(None, "unrecognised", (UNKNOWN_TERMS,)),
 )
 
-# From the fewest conditions on reuse to the most.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "proprietary")
+# From the fewest conditions on reuse to the most. Terms that nobody has read count as more than a free licence.
+CATEGORIES = ("public_domain", "permissive", "copyleft", "unrecognised", "restricted", "proprietary")

@@ -1,10 +1,11 @@
 """Licence scanning by sentence rules (after German, Manabe and Inoue, 2010).
 
 A text is cut into sentences, each sentence is normalised and mapped to the identifiers of the known licence
-sentences in it, and ordered rules are matched against the sequence of identifiers. A mere mention of a licence
-matches no known sentence, and a short licence text with a condition added matches no rule. A long one, such as
-the GPL, is known by its opening and closing sentences, so a change between them goes unnoticed. The scan is one
-pass of Spark's own functions, without a shuffle.
+sentences in it, and ordered rules are matched against the sequence of identifiers. A grant is known only as a
+whole sentence, so one that is denied, qualified or about another work is unknown, like a mere mention, and keeps the
+text from being called free. A short licence text with a condition added matches no rule. A long one, such as the
+GPL, is known by its opening and closing sentences, so a change between them goes unnoticed. The scan is one pass of
+Spark's own functions, without a shuffle.
 """
 
 import operator
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from tablemill.llm import license_catalog as catalog
 from tablemill.llm.texts import let, or_empty, pack_with_fields, unpack
 
-UNKNOWN = "unknown"
-
-# A sentence ends at a blank line, or at a stop before white space that closes no abbreviation. A single line
-# break ends nothing, because licence texts are wrapped.
-_SENTENCE_END = r"""[.!?](?<!\b[vV]\.)(?<!\b(?:Inc|INC|Ltd|LTD)\.)["')\]]*+\s|\n[ \t\r]*+\n"""
+# A sentence ends at a blank line, or at a stop before white space that closes no abbreviation. Licence texts are
+# wrapped, so a single line break ends one only if the next line opens like a notice, or its own was a labelled one.
+SENTENCE_END = (
+    r"""[.!?](?<!\b[vV]\.)(?<!\b(?:Inc|INC|Ltd|LTD)\.)["')\]]*+\s|\n[ \t\r]*+\n"""
+    r"|\n(?=[^\p{L}\n]{0,8}+(?:Licen[cs]ed |Released |Distributed |Available |Published |This |Licen[cs]e ?:|SPDX))"
+)
+LABELLED_LINE = r"(?:SPDX-License-Identifier|Licen[cs]e) ?:[ \t]*+\S[^\n]*+\n"
 
 
 def scan_licenses(
@@ -33,26 +36,35 @@ def scan_licenses(
     ``licenses`` holds the distinct SPDX identifiers in alphabetical order, and ``license_category`` the strictest
     of their categories. Without a licence the category is "unrecognised" if the text has legal sentences, and
     "none" if it has not, as for a null or empty text. ``license_sentences`` is the evidence: the identifiers of
-    the legal sentences in text order, with "unknown" for one that is not in the catalogue.
+    the legal sentences in text order, with "unknown" for one that is not in the catalogue, and "unknown:terms" if
+    it also names a licence. The latter makes the category "unrecognised" or stricter.
 
-    A row is judged by its text alone, so null ids and repeated rows need no care.
+    A row is judged by its text alone, so null ids and repeated rows need no care. A text is scanned whole, in linear
+    time and a few times its size in memory. An empty table stays empty. A column with the name of an added one is
+    replaced, and all others are left as they are.
     """
     found = let(sentence_ids(or_empty(text_column)), lambda ids: F.struct(ids.alias("ids"), _match(ids, rules)))
     scanned = pack_with_fields(docs, found)
     strictest = F.get(F.lit(list(catalog.CATEGORIES)), F.array_max("matched.strictness"))
+    legal = F.array_remove("ids", catalog.ORDINARY)
     return unpack(
         scanned,
         licenses=F.array_sort(F.array_distinct(F.array_compact("matched.license"))),
-        license_category=F.coalesce(strictest, F.when(F.size("ids") > 0, "unrecognised").otherwise("none")),
-        license_sentences=F.col("ids"),
+        license_category=F.coalesce(strictest, F.when(F.size(legal) > 0, "unrecognised").otherwise("none")),
+        license_sentences=legal,
     )
 
 
 def sentence_ids(text: Column) -> Column:
-    """The identifiers of a text's legal sentences, in order."""
-    sentences = F.filter(F.split(text, _SENTENCE_END), _has_cue)
-    identified = F.flatten(F.transform(sentences, lambda sentence: let(normalize(sentence), _identify)))
-    return F.when(_has_cue(text), identified).otherwise(F.array())
+    """The identifiers of a text's legal sentences, in order, with a mark for each sentence of prose between them."""
+
+    def of_sentence(sentence: Column) -> Column:
+        legal = F.when(_has_cue(sentence), let(normalize(sentence), _identify))
+        is_prose = sentence.rlike(catalog.PROSE) & ~sentence.rlike(catalog.CREDIT)
+        return F.coalesce(legal, F.when(is_prose, F.lit([catalog.ORDINARY])), F.array())
+
+    sentences = F.split(F.regexp_replace(text, LABELLED_LINE, "$0\n"), SENTENCE_END)
+    return F.when(_has_cue(text), F.flatten(F.transform(sentences, of_sentence))).otherwise(F.array())
 
 
 def normalize(sentence: Column) -> Column:
@@ -71,7 +83,10 @@ def _has_cue(text: Column) -> Column:
 
 
 def _identify(sentence: Column) -> Column:
-    """The known sentences within a normalised one, by position. Lists and headers run several together."""
+    """The known sentences within a normalised one, by position; null if it is not legal in nature.
+
+    Lists and headers run several together.
+    """
 
     def position(text: Column, pattern: str) -> Column:
         return F.regexp_instr(text, F.lit(f" (?:{pattern}) "))
@@ -84,14 +99,32 @@ def _identify(sentence: Column) -> Column:
             lambda start, name: F.when(start > 0, F.struct((start + shift).alias("start"), name.alias("id"))),
         )
 
+    names = {f"grant:{name}": pattern for name, (pattern, _) in catalog.LICENSE_NAMES.items()}
+    any_name = "|".join(names.values())
+
     def grants(start: Column) -> Column:
-        names = {f"grant:{name}": pattern for name, (pattern, _) in catalog.LICENSE_NAMES.items()}
-        named = let(F.substr(sentence, start), lambda rest: places(rest, names, start))
-        return F.when(start > 0, named).otherwise(F.array())
+        def granted(terms: Column) -> Column:
+            explained = F.regexp_replace(terms, f"^ (?:{catalog.GRANT})(?= )", " under")
+            is_whole = explained.rlike(f"^(?: (?:{any_name}|under|{catalog.FILLER})(?= ))*+ $")
+            return F.when(is_whole, F.array_compact(places(terms, names, start)))
+
+        opens_plainly = (start > 0) & F.left(sentence, start).rlike(f"^ {catalog.OPENING}$")
+        terms = F.regexp_replace(F.substr(sentence, start), f" {catalog.CLOSING}$", " ")
+        return F.coalesce(F.when(opens_plainly, let(terms, granted)), F.array())
+
+    def with_clauses(named: Column) -> Column:
+        known = F.sort_array(F.array_compact(F.concat(places(sentence, catalog.CLAUSES, F.lit(0)), named)))["id"]
+        refused = (F.size(named) == 0) & (position(sentence, catalog.GRANT) > 0)
+
+        def with_unknown(ids: Column) -> Column:
+            unexplained = (refused | (F.size(ids) == 0)) & (position(sentence, any_name) > 0)
+            strange = F.when(position(sentence, catalog.LEGAL_WORDS) > 0, F.lit([catalog.UNKNOWN]))
+            marked = F.when(unexplained, F.array_append(ids, catalog.UNKNOWN_TERMS))
+            return marked.when(F.size(ids) > 0, ids).otherwise(strange)
+
+        return let(known, with_unknown)
 
-    known = F.concat(places(sentence, catalog.CLAUSES, F.lit(0)), let(position(sentence, catalog.GRANT), grants))
-    strange = F.when(position(sentence, catalog.LEGAL_WORDS) > 0, F.lit([UNKNOWN])).otherwise(F.array())
-    return let(F.sort_array(F.array_compact(known))["id"], lambda ids: F.when(F.size(ids) > 0, ids).otherwise(strange))
+    return let(let(position(sentence, catalog.GRANT), grants), with_clauses)
 
 
 def _match(ids: Column, rules: Sequence[catalog.LicenseRule]) -> Column:
@@ -114,9 +147,11 @@ def _match(ids: Column, rules: Sequence[catalog.LicenseRule]) -> Column:
     nothing = F.array().cast(rule_list)
     changes = F.filter(ids, lambda name, place: ~name.eqNullSafe(F.get(ids, place - 1)))
     start = F.struct(F.format_string("<%s>", F.array_join(changes, "><")).alias("rest"), nothing.alias("matched"))
-    return F.when(F.size(ids) > 0, F.aggregate(table, start, step)["matched"]).otherwise(nothing).alias("matched")
+    is_legal = F.exists(ids, lambda name: name != catalog.ORDINARY)
+    return F.when(is_legal, F.aggregate(table, start, step)["matched"]).otherwise(nothing).alias("matched")
 
 
 def _sequence_pattern(rule: catalog.LicenseRule) -> str:
     """A rule as a regular expression over identifiers in angle brackets."""
-    return "".join("[^#]*?" if name == catalog.GAP else re.escape(f"<{name}>") for name in rule.sentences)
+    between = "" if rule.adjacent or catalog.GAP in rule.sentences else f"(?:<{catalog.ORDINARY}>)?"
+    return between.join("[^#]*?" if name == catalog.GAP else re.escape(f"<{name}>") for name in rule.sentences)
