@@ -1,44 +1,53 @@
 """From raw documents to token ids: filter, strip boilerplate, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before has kept, and the data folder. All but the last
-return exactly the columns of ``documents``; any other column is left behind. A table without rows stays empty.
+return exactly the columns of ``documents``; any other column is left behind, whatever its name. A table without
+rows stays empty. Every stage reads texts whole, so a task needs up to fifty times its longest text in memory.
 """
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.llm import pieces
-from tablemill.llm.boilerplate import remove_boilerplate
+import tablemill
+from tablemill.llm import boilerplate, pieces, quality
 from tablemill.llm.decontamination import drop_contaminated
+from tablemill.llm.minhash import MinHash
 from tablemill.llm.near_duplicates import drop_near_duplicates
-from tablemill.llm.quality import keep_good
 from tablemill.llm.scratch import freeing_shuffles
-from tablemill.llm.tables import read_corpus_table
+from tablemill.llm.shingle_weights import Matching
+from tablemill.llm.tables import files_digest, read_corpus_table
 from tablemill.llm.texts import WORD
 from tablemill.sources.tables import find_paths, save_table
 from tablemill.workspace import new_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# The settings of the stages.
+POLICY = quality.DEFAULT_POLICY
+MIN_SITES = boilerplate.MIN_SITES
+MINHASH = MinHash()
+MATCHING = Matching()
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the latest quality policy rejects, which include null and empty texts.
+    """Drop the documents that the quality policy rejects, which include null and empty texts.
 
     Only the text is judged, so rows with other nulls, and repeated rows, stay or go as their texts do.
     """
-    return keep_good(docs.select(*COLUMNS))
+    return quality.keep_good(docs.select(*COLUMNS), POLICY)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources carry, recount ``n_chars`` where any went, and drop texts emptied by that.
 
-    Each such line stays once, in its first document. Near duplicates are still present here, and an article that
-    many sources mirror would otherwise vanish from all of them. Null sources count as one, texts that were null or
-    empty before stay so, and repeated rows are treated alike.
+    Near duplicates are still present here. The lines of an article that many sources mirror, verbatim or edited,
+    stay, so that the next stage recognises its copies. Null sources count as one, texts that were null or empty
+    before stay so, and repeated rows are treated alike.
     """
-    cleaned = remove_boilerplate(docs.select(*COLUMNS), keep_first=True)
+    cleaned = boilerplate.remove_boilerplate(docs.select(*COLUMNS), MIN_SITES, spare_near_copies=True)
     untouched = F.col("n_removed_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     return cleaned.where(untouched | F.col("text").rlike(WORD)).withColumn("n_chars", n_chars).select(*COLUMNS)
@@ -49,7 +58,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Repeated rows become one. Null texts and texts without words belong to no group and stay.
     """
-    return drop_near_duplicates(docs.select(*COLUMNS))
+    return drop_near_duplicates(docs.select(*COLUMNS), MINHASH)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +66,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Only the text is judged. Null and empty texts stay, and repeated rows stay or go together.
     """
-    return drop_contaminated(docs.select(*COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs.select(*COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"), MATCHING)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,15 +91,25 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Prepare the folder's documents for training, and return the encoded corpus.
 
     Each stage's result is a Parquet table in ``output_dir``, or in the shared folder, which the next stage reads.
-    Given the same ``output_dir`` again, the run resumes after the last stage that was completed. Every
-    attempt at a stage writes a table of its own, so nothing is ever overwritten.
+    Given the same ``output_dir`` again, the run resumes after the last stage that was completed from the same input
+    files and settings; if any of these has changed, it starts anew. Every attempt at a stage writes a table of its
+    own, so nothing is ever overwritten.
     """
-    folder = output_dir or new_folder(spark, "corpus")
+    folder, origin = output_dir or new_folder(spark, "corpus"), _origin(spark, sf_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     with freeing_shuffles(spark):
         for name, stage in STAGES:
-            if completed := find_paths(spark, f"{folder}/{name}-*/_SUCCESS"):
+            origin = hashlib.sha256(f"{origin} {name}".encode()).hexdigest()[:16]
+            attempts = f"{folder}/{name}-{origin}"
+            if completed := find_paths(spark, f"{attempts}-*/_SUCCESS"):
                 docs = spark.read.parquet(completed[0].removesuffix("/_SUCCESS"))
             else:
-                docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}-{uuid.uuid4().hex}", "errorifexists")
+                docs = save_table(stage(spark, docs, sf_dir), f"{attempts}-{uuid.uuid4().hex}", "errorifexists")
     return docs
+
+
+def _origin(spark: SparkSession, sf_dir: str) -> str:
+    """Everything that decides the result: the input files with their sizes and times, the tokenizer, the settings."""
+    files = [files_digest(spark, sf_dir, name) for name in ("documents", "benchmark")]
+    tokenizer = hashlib.sha256(pieces.PieceModel.load().proto).hexdigest()
+    return repr((files, tokenizer, tablemill.__version__, quality.RULES, POLICY, MIN_SITES, MINHASH, MATCHING))

@@ -14,3 +14,9 @@ SCHEMAS = {
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """One of the tables, read with its declared schema: the named columns, or all of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(*columns or "*")
+
+
+def files_digest(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A number that changes when a file of the table is added, removed or written again. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+    return files.selectExpr("coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]

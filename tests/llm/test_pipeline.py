@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from tablemill.llm.quality import BASE_POLICY
 from tablemill.llm.tables import SCHEMAS
 from tablemill.sources.tables import from_rows
 from tests.compare import assert_rows
@@ -25,7 +26,7 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, folder, monkeypatch)
     rows = [(n, text, "en", f"site{n}", len(text or "")) for n, text in texts.items()]
     from_rows(spark, rows, SCHEMAS["documents"]).write.parquet(f"{folder}/documents.parquet")
 
-    expected = (clean | {0: texts[0]}).items()
+    expected = clean.items()
     assert_rows(corpus_pipeline.run(spark, folder, f"{folder}/out").select("doc_id", "decoded"), expected)
     stored = [spark.read.parquet(f"{folder}/out/{name}-*") for name, _ in corpus_pipeline.STAGES]
     assert [table.count() for table in stored] == [14, 14, 13, 12, 12]
@@ -36,6 +37,20 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, folder, monkeypatch)
     assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == 12
 
 
+def test_changed_input_or_settings_never_return_old_rows(spark, folder, monkeypatch):
+    def deliver(*texts):
+        rows = [(n, text, "en", "site", len(text)) for n, text in enumerate(texts)]
+        from_rows(spark, rows, SCHEMAS["documents"]).write.parquet(f"{folder}/documents.parquet", mode="append")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    deliver(prose(1, 30))
+    assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == 1
+    deliver(prose(2, 30), prose(3, 30).upper())
+    assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == 2
+    monkeypatch.setattr(corpus_pipeline, "POLICY", BASE_POLICY)
+    assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == 3
+
+
 SURVIVORS = {
     "quality_rules": [row for row in AWKWARD if len((row[1] or "").split(" ")) >= 10],
     "line_dedup": AWKWARD,
