@@ -1,19 +1,15 @@
 """Moving stock between stores, where each request is judged against what the earlier ones left.
 
 A refused request changes nothing, so balances are not a running sum: one book's requests have to be judged
-in order. Different books are independent. Window functions first settle all that order cannot affect: requests
-for more than a book's whole stock, and books whose sources can all meet their requests from what they start with.
-For the rest, Spark sorts each partition by book and request, and a task streams through it holding only the
-current book's balance per store. Once judged, transfers are simply summed.
+in order. Different books are independent. One aggregate gathers each book's requests and balances, and a fold
+inside the JVM goes through the sorted requests with the balances of their sources as its state. Once judged,
+transfers are simply summed.
 
 A book with more than ``leg_rows`` requests is cut into legs of that size. Each leg is a job of its own that
 starts from the stored balances of the one before, so no task gets, or has to redo, an unbounded history.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.text import strip
@@ -26,7 +22,10 @@ from tablemill.workspace import materialize, measure, new_folder
 BALANCE_KEY = ["store_id", "isbn"]
 REQUEST_COLUMNS = ["request_id", "from_store_id", "to_store_id", "isbn", "quantity"]
 DEFAULT_QUANTITY = 1
-LEG_ROWS = 1_000_000
+LEG_ROWS = 250_000
+
+# Verdicts are gathered as the bits of a long, so that the list of them grows only once for this many requests.
+_VERDICT_BITS = 64
 
 
 def opening_balances(stock: DataFrame) -> DataFrame:
@@ -75,33 +74,6 @@ def apply_transfers(balances: DataFrame, receipts: DataFrame) -> DataFrame:
     return union_all([balances, movements(receipts)]).groupBy(*BALANCE_KEY).agg(F.sum("quantity").alias("quantity"))
 
 
-def triage(balances: DataFrame, requests: DataFrame) -> DataFrame:
-    """Requests and balances together, partitioned by book. Only those marked ``in_order`` have to be replayed.
-
-    A balance is an entry without a ``request_id``, and matters only if a request draws on it. Every request that
-    is not marked has its ``status``. One sort serves all the windows.
-    """
-    held = balances.where("quantity IS NOT NULL").selectExpr("store_id AS from_store_id", "isbn", "quantity AS balance")
-    book, source = "OVER (PARTITION BY isbn)", "OVER (PARTITION BY isbn, from_store_id)"
-    return (
-        union_all([requests, held])
-        .repartition("isbn")
-        .sortWithinPartitions("isbn", "from_store_id")
-        .selectExpr("*", f"sum(if(balance < 0, 0, balance)) {book} AS supply", f"count(request_id) {book} AS demands")
-        .where("demands > 0")
-        .selectExpr("*", "if(quantity <= supply, quantity, NULL) AS feasible")
-        .selectExpr("*", f"sum(feasible) {source} AS outflow", f"coalesce(max(balance) {source}, -1) AS opening")
-        .selectExpr("*", f"max((outflow > opening) IS TRUE) {book} AS contested")
-        .selectExpr(
-            *requests.drop("status").columns,
-            "balance",
-            "contested AND nvl2(request_id, feasible, outflow) IS NOT NULL AS in_order",
-            """CASE WHEN feasible IS NULL THEN 'insufficient_stock'
-                    WHEN NOT contested THEN if(deliverable, 'ok', 'unknown_store') END AS status""",
-        )
-    )
-
-
 def _judge_in_legs(balances: DataFrame, requests: DataFrame, leg_rows: int) -> DataFrame:
     spark = requests.sparkSession
     folder = new_folder(spark, "transfer-legs")
@@ -116,38 +88,50 @@ def _judge_in_legs(balances: DataFrame, requests: DataFrame, leg_rows: int) -> D
 
 
 def _judge_in_order(balances: DataFrame, requests: DataFrame) -> DataFrame:
-    entries = materialize(triage(balances, requests))
-    settled = entries.where("request_id IS NOT NULL AND NOT in_order").select(*requests.columns)
-    contested = entries.where("in_order").select(*requests.columns, "balance")
-    ordered = contested.sortWithinPartitions("isbn", "request_id")
-    return settled.union(ordered.mapInArrow(_judge_partition, requests.schema.toNullable()))
-
-
-def _judge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    book, balances = None, {}
-    for batch in batches:
-        is_request, statuses = batch["request_id"].is_valid(), []
-        columns = (
-            batch["isbn"],
-            is_request,
-            batch["from_store_id"],
-            batch["to_store_id"].fill_null(0),
-            batch["deliverable"].fill_null(False),
-            batch["balance"].fill_null(batch["quantity"].cast(pa.int64())),
+    """Judge the requests of books that have at most a leg's worth. Only the balances of sources enter the fold."""
+    asked = requests.selectExpr("isbn", "struct(request_id, from_store_id, to_store_id, quantity, deliverable) AS asked")
+    held = balances.where("quantity IS NOT NULL").selectExpr("isbn", "struct(store_id, bigint(quantity)) AS held")
+    gathered = F.sort_array(F.collect_list("asked")).alias("asked"), F.collect_list("held").alias("held")
+    books = union_all([asked, held]).repartition("isbn").groupBy("isbn").agg(*gathered).where("size(asked) > 0")
+    books = books.withColumns({"sources": F.array_distinct("asked.from_store_id"), "held": F.map_from_entries("held")})
+    opening = F.transform("sources", lambda store: F.try_element_at("held", store))
+    judged = books.select("isbn", F.inline(_fold(F.col("asked"), F.col("sources"), opening)))
+    return judged.select(*requests.columns)
+
+
+def _fold(asked: Column, sources: Column, opening: Column) -> Column:
+    """The sorted requests of a book, each with its ``status``. ``opening`` has the balance, or null, of each source."""
+
+    def state(balances: Column, covered: Column) -> Column:
+        return F.struct(balances.alias("balances"), covered.alias("covered"))
+
+    def step(before: Column, place: Column) -> Column:
+        request, balances = asked[place], before["balances"]
+
+        def moved(balance: Column, slot: Column) -> Column:
+            gained = F.when(sources[slot] == request["to_store_id"], F.coalesce(balance, F.lit(0)) + request["quantity"])
+            lost = F.when(sources[slot] == request["from_store_id"], request["quantity"]).otherwise(0)
+            return gained.otherwise(balance) - lost
+
+        available = F.element_at(balances, F.array_position(sources, request["from_store_id"]).cast("int"))
+        after = F.when(request["deliverable"], F.transform(balances, moved)).otherwise(balances)
+        covered = before["covered"].bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place % _VERDICT_BITS))
+        return F.when(available >= request["quantity"], state(after, covered)).otherwise(before)
+
+    def stride(before: Column, first: Column) -> Column:
+        places = F.sequence(first, F.least(first + _VERDICT_BITS, F.size(asked)) - 1)
+        start = state(before["balances"], F.lit(0).cast("long"))
+        return F.aggregate(
+            places, start, step, lambda end: state(end["balances"], F.array_append(before["covered"], end["covered"]))
         )
-        values = [column.to_numpy(zero_copy_only=False).tolist() for column in columns]
-        for isbn, requested, source, target, deliverable, quantity in zip(*values):
-            if isbn != book:
-                book, balances = isbn, {}
-            if not requested:
-                balances[source] = quantity
-            elif balances.get(source, -1) < quantity:
-                statuses.append("insufficient_stock")
-            elif not deliverable:
-                statuses.append("unknown_store")
-            else:
-                balances[source] -= quantity
-                balances[target] = balances.get(target, 0) + quantity
-                statuses.append("ok")
-        requests = batch.filter(is_request).drop_columns(["status", "balance"])
-        yield requests.append_column("status", pa.array(statuses, batch["status"].type))
+
+    def with_statuses(end: Column) -> Column:
+        def judged(request: Column, place: Column) -> Column:
+            covered = F.getbit(end["covered"][(place / _VERDICT_BITS).cast("int")], place % _VERDICT_BITS) == 1
+            status = F.when(~covered, "insufficient_stock").when(request["deliverable"], "ok").otherwise("unknown_store")
+            return request.withField("status", status)
+
+        return F.transform(asked, judged)
+
+    firsts = F.sequence(F.lit(0), F.size(asked) - 1, F.lit(_VERDICT_BITS))
+    return F.aggregate(firsts, state(opening, F.array().cast("array<long>")), stride, with_statuses)

@@ -1,10 +1,11 @@
 """Stock transfers against a one-at-a-time replay, and the ledger across reruns, stops and late requests."""
 
 import random
+import re
 
 import pytest
 
-from tablemill.operators.transfers import apply_transfers, judge_transfers, triage
+from tablemill.operators.transfers import apply_transfers, judge_transfers
 from tablemill.plans.bookstore.stock import StockLedger, stock_upsert
 from tablemill.sources.batches import SnapshotTable, UpsertTable
 from tablemill.sources.schemas import SCHEMAS
@@ -55,8 +56,7 @@ def open_ledger(spark, stores, tmp_path):
 
 
 @pytest.mark.parametrize("leg_rows", [1000, 200, 45])
-def test_transfers_match_a_replay_however_the_history_is_cut(spark, configure, stores, leg_rows):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+def test_transfers_match_a_replay_however_the_history_is_cut(spark, stores, leg_rows):
     opening, requests = random_history(300)
     closing, receipts = one_at_a_time(opening, requests)
     held = [(*key, quantity) for key, quantity in opening.items()]
@@ -66,16 +66,14 @@ def test_transfers_match_a_replay_however_the_history_is_cut(spark, configure, s
     assert_rows(apply_transfers(balances, judged), closing)
 
 
-def test_only_requests_whose_order_matters_are_replayed(spark):
-    held = [(1, "plenty", 9), (1, "unasked", 4), (1, "scarce", 3), (3, "scarce", 1)]
-    asked = [(1, 1, 2, "plenty", 4), (2, 1, 99, "plenty", 5), (3, 1, 2, "plenty", 10), (4, 1, 2, "unstocked", 0)]
-    asked += [(5, 1, 2, "scarce", 2), (6, 1, 2, "scarce", 2), (7, 1, 2, "scarce", 5)]
-    flags = ["to_store_id < 9 AS deliverable", "string(NULL) AS status"]
-    requests = from_rows(spark, asked, REQUESTS).selectExpr("*", *flags)
-    entries = triage(from_rows(spark, held, "store_id bigint, isbn string, quantity bigint"), requests)
-    assert_rows(entries.where("in_order").select("request_id", "balance"), [(5, None), (6, None), (None, 3)])
-    settled = entries.where("NOT in_order AND request_id IS NOT NULL").select("request_id", "status")
-    assert_rows(settled, [(1, "ok"), (2, "unknown_store"), *[(n, "insufficient_stock") for n in (3, 4, 7)]])
+def test_a_long_contested_history_is_folded_without_python(spark, stores, capsys):
+    draw, opening = random.Random(0), {(1, "book"): 6}
+    requests = [(n, draw.choice(STORES), draw.choice([*STORES, 99]), "book", draw.randint(0, 4)) for n in range(50_000)]
+    balances = from_rows(spark, [(1, "book", 6)], "store_id bigint, isbn string, quantity bigint")
+    judged = judge_transfers(balances, from_rows(spark, requests, REQUESTS), stores)
+    judged.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    assert sorted(map(tuple, judged.collect())) == one_at_a_time(opening, requests)[1]
 
 
 def test_a_late_request_replays_only_those_after_it(spark, open_ledger, tmp_path):
