@@ -1,7 +1,7 @@
 """The most similar sparse vectors by cosine.
 
 If the distinct vectors fit in one tile or the queries are few, that side is sent to every part of the other.
-Otherwise the index is inverted, with one region per feature, and searched in two passes:
+Otherwise the index is inverted, with one region per feature, and searched in up to three passes:
 
 1. Vectors meet under their few heaviest features. This finds most true neighbours, and gives each query a
    similarity that its last neighbour is sure to reach.
@@ -10,7 +10,9 @@ Otherwise the index is inverted, with one region per feature, and searched in tw
    under the features where its tail is still long enough, and the crowded common features drop out
    (prefix filtering, after Bayardo et al., WWW 2007, and Anastasiu and Karypis, CIKM 2015). Likewise, a
    tail is not indexed if it is too short for every query of its feature, and a crowded feature is divided by
-   tail length, so that a query visits only the parts that are long enough for it.
+   tail length, so that a query visits only the parts that are long enough for it. Postings carry ids and
+   ``sketches`` in place of tails, and only the few pairs that these leave are joined to their vectors and scored.
+3. Where a feature leaves a query many pairs, as ties do, they are not listed: the tails themselves meet in tiles.
 
 At any size, an approximate search is the first pass alone, made as broad as a sample of the queries shows it must be.
 """
@@ -23,7 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.numbers import RANKING_DECIMALS
 from tablemill.operators.neighbours.shortlist import TIE_MARGIN, Shortlist
+from tablemill.operators.neighbours.sketches import find_candidates, postings
 from tablemill.operators.neighbours.sparse_tile import offer_most_similar
 from tablemill.operators.neighbours.tiles import Sized, TileSearch, result_schema
 from tablemill.operators.ordering import row_index, top_k_per_group
@@ -38,6 +42,8 @@ CALIBRATION_QUERIES = 1_000
 # A feature that more than this share of the vectors have makes a crowded region that tells little.
 COMMON_SHARE = 0.05
 LENGTH_STEPS = 64
+# A tile lists at most this many pairs for each neighbour that a query needs.
+LISTED_PER_NEIGHBOUR = 8
 
 _HEAVIEST_FIRST = "sort_array(arrays_zip(weights, features), false).features"
 
@@ -105,7 +111,7 @@ class CosineIndex:
     def _search_exactly(self, probes: Sized) -> DataFrame:
         if self.search.needs_no_regions(self.entries, probes):
             return self._search_everywhere(probes)
-        return self._search_by_tails(probes)
+        return self._search_inverted(probes)
 
     def _search_roughly(self, probes: Sized, recall: float) -> DataFrame:
         found = materialize(self._search_heaviest(self.search, probes.rows, *self._calibrate(probes, recall)))
@@ -129,7 +135,7 @@ class CosineIndex:
         held = post(self.entries.rows, _findable_under(common), "id")
         return search.merge(search.by_region(held, post(probes, F.expr(_HEAVIEST_FIRST), "key", "0D AS limit")))
 
-    def _search_by_tails(self, probes: Sized) -> DataFrame:
+    def _search_inverted(self, probes: Sized) -> DataFrame:
         quick = replace(self.search, capacity=self.search.capacity // SEED_SHRINK, every_shard=False)
         seeds, entries = run_together(
             self.vectors.sparkSession,
@@ -142,10 +148,29 @@ class CosineIndex:
                 'rest', so_far.rest - weight * weight,
                 'count', so_far.count + int(so_far.rest >= limit * limit - {4 * TIE_MARGIN}D)
             )).count"""
-        bounded = entries.where("copy = 1").join(limits, "key").selectExpr("*", f"{worth_asking} AS heads")
-        asked = _tails(materialize(bounded), "heads", "key", "limit")
-        held, asked = within_reach(_tails(entries, "size(features)", "id"), asked, self.search.capacity)
-        return self.search.merge(self.search.by_region(held, asked).where("size(found) > 0"))
+        bounded = materialize(entries.where("copy = 1").join(limits, "key").selectExpr("*", f"{worth_asking} AS heads"))
+        screened, seen = measure(self._screen(entries, bounded), unlisted="count_if(candidates IS NULL)")
+        found = seeds.union(_score_pairs(_new_pairs(screened, seeds), bounded, entries))
+        if seen["unlisted"]:
+            unlisted = screened.where("candidates IS NULL").selectExpr("key", "feature AS region")
+            wanting = bounded.join(unlisted.groupBy("key").agg(F.collect_set("region").alias("regions")), "key")
+            asked = _tails(wanting, "heads", "key", "limit", "regions").where("array_contains(regions, region)")
+            held = _tails(entries, "size(features)", "id")
+            sides = within_reach(held, materialize(asked.drop("regions")), self.search.capacity)
+            found = found.union(self.search.by_region(*sides))
+        return self.search.merge(found.where("size(found) > 0"))
+
+    def _screen(self, entries: DataFrame, bounded: DataFrame) -> DataFrame:
+        """Rows ``(key, feature, candidates)``: the ids that the sketches leave a query in a tile, or null if many."""
+        k, most = self.search.k, LISTED_PER_NEIGHBOUR * self.search.k
+        held, asked = run_together(
+            entries.sparkSession,
+            lambda: materialize(postings(entries, "size(features)", "id")),
+            lambda: materialize(postings(bounded, "heads", "key", "limit").withColumn("feature", F.col("region"))),
+        )
+        layout = entries.selectExpr("key", "0L AS feature", "array(id) AS candidates").schema.toNullable()
+        screen = replace(self.search, kernel=lambda *tile: find_candidates(*tile, k, most), schema=layout)
+        return screen.by_region(*within_reach(held, asked, screen.capacity))
 
     def _calibrate(self, probes: Sized, recall: float) -> tuple[int, list[str]]:
         """From an exact search of a sample: how many features to post, and which common ones can be skipped."""
@@ -201,6 +226,22 @@ def within_reach(held: DataFrame, asked: DataFrame, capacity: int) -> tuple[Data
     return to_shards(held, own_shard), to_shards(asked, "explode(sequence(0, floor((reach - 1) / width)))")
 
 
+def _new_pairs(screened: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The distinct ``key`` and ``id`` of the candidates that the first pass has not found already."""
+    known = seeds.selectExpr("key", "explode(found.id) AS id")
+    return screened.selectExpr("key", "explode(candidates) AS id").subtract(known)
+
+
+def _score_pairs(pairs: DataFrame, queries: DataFrame, entries: DataFrame) -> DataFrame:
+    """Rows ``(key, found)`` with the exact cost of one pair each."""
+    vector = "map_from_arrays(features, weights)"
+    paired = lookup(pairs, entries.selectExpr("id", f"{vector} AS other"), "id", "inner")
+    products = "map_values(map_zip_with(own, other, (feature, a, b) -> coalesce(a * b, 0)))"
+    cost = F.expr(f"aggregate({products}, 0D, (total, product) -> total - product)")
+    scored = with_columns_once(paired.join(queries.selectExpr("key", f"{vector} AS own"), "key"), cost=cost)
+    return scored.selectExpr("key", f"array(struct(bround(cost, {RANKING_DECIMALS}) AS rank, id, cost)) AS found")
+
+
 def _findable_under(common: Sequence[str]) -> Column:
     """A vector's features, heaviest first. The common ones are left out unless one of them is its heaviest."""
     features, skipped = F.expr(_HEAVIEST_FIRST), F.lit(list(common)).cast("array<string>")
