@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from tablemill.operators.neighbours import cells, euclidean
+from tablemill.operators.neighbours import cells, cosine, euclidean
 from tablemill.operators.neighbours.cosine import CosineIndex, within_reach
 from tablemill.operators.neighbours.euclidean import nearest_neighbours
+from tablemill.operators.neighbours.quantised import Grid
 from tablemill.plans.movies.features import hybrid_features
 from tablemill.plans.movies.recommend import similar_movies_approximate
 from tablemill.plans.points.vectors import nearest_vectors_approximate
@@ -85,6 +86,30 @@ def test_euclidean_search_between_tables_is_exact(spark, dimensions, query_count
     assert_rows(flat(found), best(distances(queries, vectors), 40, exclude_self=False))
 
 
+def test_codes_never_overstate_a_distance():
+    vectors, grid = awkward_points(16, 300), Grid(np.full(16, 0.3), 0.02)
+    codes, errors = grid.encode(vectors)
+    bounds = grid.step * (distances(codes.astype(float), codes.astype(float)) - errors - errors[:, None])
+    assert (bounds <= distances(vectors, vectors)).all()
+
+
+def test_evenly_spread_vectors_are_settled_by_their_codes_and_a_clump_by_its_cells(spark, monkeypatch):
+    random, scan, uncertain = np.random.default_rng(0), euclidean.search_by_codes, []
+    clump, far = 1 + random.normal(0, 1e-4, (100, 64)), random.normal(0, 1e3, (1, 64))
+    vectors = random.permutation(np.vstack([random.normal(size=(900, 64)), clump, far]))
+
+    def counting(*arguments):
+        certain, others = scan(*arguments)
+        uncertain.append(others.count)
+        return certain, others
+
+    monkeypatch.setattr(euclidean, "search_by_codes", counting)
+    points = dense_table(spark, vectors)
+    found = nearest_neighbours(points, points, 10, exclude_self=True, tile_rows=250)
+    assert_rows(flat(found), best(distances(vectors, vectors), 10))
+    assert 100 <= uncertain[0] < 130
+
+
 @pytest.mark.parametrize("trial_queries", [500, 80])
 def test_approximate_euclidean_search_reaches_its_recall(spark, monkeypatch, trial_queries):
     # A large table has as many centres as trial queries. Were they the same rows, the trial would be too easy.
@@ -128,6 +153,22 @@ def test_cosine_search_is_exact_in_every_space(spark, asked, tile_entries):
     assert_rows(cosine_search(spark, spaces, asked, tile_entries), [row for row in expected if row[1] in asked])
 
 
+def test_sketches_leave_few_pairs_to_score_even_if_a_third_of_all_vectors_tie(spark, monkeypatch):
+    tying = np.hstack([np.tile(np.eye(150)[7], (200, 1)), np.eye(200)])
+    others = np.pad(sparse_vectors(400, seed=4), ((0, 0), (0, 200)))
+    vectors = np.random.default_rng(0).permutation(np.vstack([others, tying]))
+    score, counts = cosine._score_pairs, []
+
+    def counting(pairs, *sides):
+        counts.append(pairs.count())
+        return score(pairs, *sides)
+
+    monkeypatch.setattr(cosine, "_score_pairs", counting)
+    found = cosine_search(spark, {"a": vectors}, range(600), 2_000).drop("space")
+    assert_rows(found, best(negative_cosines(vectors), 5))
+    assert 0 < counts[0] < 20 * len(vectors)
+
+
 def test_approximate_cosine_search_reaches_its_recall(spark):
     vectors = sparse_vectors(1200, seed=3) * np.log(np.arange(3, 153))
     found = cosine_search(spark, {"a": vectors}, range(1200), 2_000, recall=0.9).drop("space")
@@ -144,7 +185,7 @@ def test_the_approximate_vector_job_keeps_its_promise_on_small_tables(spark, dat
     vectors = {row["vec_id"]: np.array(row["embedding"], float) for row in rows}
     ids = sorted(key for key, vector in vectors.items() if np.isfinite(vector).all())
     points = np.array([vectors[key] for key in ids])
-    assert share_of_hits_by_id(nearest_vectors_approximate(spark, data_dir), ids, distances(points, points), 10) >= 0.7
+    assert share_of_hits_by_id(nearest_vectors_approximate(spark, data_dir), ids, distances(points, points), 10) >= 0.9
 
 
 def test_the_approximate_movie_job_keeps_its_promise_on_small_tables(spark, data_dir):
