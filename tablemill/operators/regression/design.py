@@ -46,7 +46,8 @@ class Design:
         """The design that a fit would use, without fitting: the levels are the values in the complete rows."""
         complete = is_complete(rows, [*features, label])
         levels = {name: [] for name in features if dict(rows.dtypes)[name] == "string"}
-        for name, level, *_ in sorted(level_counts(rows.where(complete), list(levels), F.lit(True)).collect()):
+        found = level_counts(rows.where(complete), list(levels), F.lit(True)).collect() if levels else []
+        for name, level, *_ in sorted(found):
             levels[name].append(level)
         return cls(list(features), levels, intercept)
 
@@ -76,26 +77,7 @@ class Design:
                 parts.append(F.array(column(name).cast("double")))
         return F.concat(*parts)
 
-    def weighted_sum(self, weights: Sequence[float]) -> Column:
-        """The sum of a row's terms times ``weights``; null if the row has a level that the design lacks."""
-        by_source = dict(zip(self.sources, weights[self.intercept :], strict=True))
-        total = F.lit(weights[0] if self.intercept else 0.0)
-        for name in self.features:
-            if name in self.levels:
-                levels = list(self.levels[name])
-                effects = F.lit([by_source.get((name, level), 0.0) for level in levels])
-                table = F.map_from_arrays(F.lit(levels).cast("array<string>"), effects.cast("array<double>"))
-                total += F.try_element_at(table, column(name))
-            else:
-                total += column(name).cast("double") * by_source[name, None]
-        return total
-
     def level_table(self, spark: SparkSession) -> DataFrame:
         """Rows ``(column_name, position, level)``. The level at position 0 is the one without a term."""
         entries = [(name, *entry) for name, levels in self.levels.items() for entry in enumerate(levels)]
         return from_rows(spark, entries, "column_name string, position int, level string")
-
-    def unseen_levels(self, rows: DataFrame) -> DataFrame:
-        """Rows ``(column_name, level, row_count)`` for the text values in ``rows`` that the design lacks."""
-        present = level_counts(rows, list(self.levels), F.lit(True)).drop("complete_rows")
-        return present.join(self.level_table(rows.sparkSession), ["column_name", "level"], "left_anti")

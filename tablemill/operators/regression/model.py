@@ -14,6 +14,7 @@ from tablemill.functions.columns import column, quoted
 from tablemill.functions.distributions import check_alpha, f_tail, t_critical, t_two_sided
 from tablemill.operators.regression.design import Design, is_complete
 from tablemill.operators.regression.moments import Moments, design_moments, moment_aggregates
+from tablemill.operators.regression.predictor import EFFECTS, Predictor
 from tablemill.operators.regression.solve import MIN_TOTAL_SQUARES, Solution, solve
 from tablemill.sources.tables import from_matrices, from_rows
 
@@ -50,33 +51,40 @@ class LinearModel:
         """Fit by least squares over the complete rows. Text features are dummy-coded."""
         design, moments, removed = design_moments(rows, features, label, intercept)
         fit = solve(moments, intercept)
-        model = cls(design, label, fit, removed)
         raw_squares = fit.sst + fit.n * moments.means[-1] ** 2
-        if fit.sse >= NEAR_PERFECT_FIT * (fit.sst if intercept else raw_squares):
-            return model
-        sse = model.residuals(rows).selectExpr("sum(residual * residual)").first()[0]
-        return replace(model, solution=replace(fit, sse=sse if sse > PERFECT_FIT * raw_squares else 0.0))
+        model = cls(design, label, fit, removed)
+        return model.with_checked_error(rows, fit.sst if intercept else raw_squares, raw_squares)
+
+    def with_checked_error(self, rows: DataFrame, taken_from: float, raw_squares: float) -> "LinearModel":
+        """The model with its error sum taken again from ``rows``, if it is a tiny remainder of ``taken_from``."""
+        if self.solution.sse >= NEAR_PERFECT_FIT * taken_from:
+            return self
+        sse = self.residuals(rows).selectExpr("sum(residual * residual)").first()[0]
+        return replace(self, solution=replace(self.solution, sse=sse if sse > PERFECT_FIT * raw_squares else 0.0))
+
+    def predictor(self, spark: SparkSession) -> Predictor:
+        """What scoring needs of the model."""
+        design, weights = self.design, self.solution.coefficients.tolist()
+        by_source = dict(zip(design.sources, weights[design.intercept :], strict=True))
+        slopes = {name: weight for (name, level), weight in by_source.items() if level is None}
+        levels = [(name, level) for name, own in design.levels.items() for level in own]
+        effects = from_rows(spark, [(*level, by_source.get(level, 0.0)) for level in levels], EFFECTS)
+        return Predictor(weights[0] if design.intercept else 0.0, slopes, list(design.levels), effects)
 
     def predict(self, rows: DataFrame, strict: bool = False) -> DataFrame:
-        """Add ``status`` ('missing_feature', 'unseen_level' or 'ok') and, where it is 'ok', ``prediction``.
-
-        With ``strict``, a level that the fit never saw fails the job instead.
-        """
-        complete = is_complete(rows, self.design.features)
-        value = self.design.weighted_sum(self.solution.coefficients.tolist())
-        unseen = F.raise_error("a text feature has a level that the fit never saw") if strict else "unseen_level"
-        status = F.when(~complete, "missing_feature").when(value.isNull(), unseen).otherwise("ok")
-        return rows.withColumns({"status": status, "prediction": F.when(complete, value)})
+        """Add ``status`` and ``prediction``, as ``Predictor.predict`` does."""
+        return self.predictor(rows.sparkSession).predict(rows, strict)
 
     def residuals(self, rows: DataFrame) -> DataFrame:
         """The complete rows, with their ``fitted`` value and ``residual``."""
-        complete = rows.where(is_complete(rows, [*self.design.features, self.label]))
-        fitted = complete.withColumn("fitted", self.design.weighted_sum(self.solution.coefficients.tolist()))
+        predictor = self.predictor(rows.sparkSession)
+        complete = rows.where(is_complete(rows, [*predictor.slopes, *predictor.factors, self.label]))
+        fitted = predictor.with_value(complete, "fitted")
         return fitted.withColumn("residual", column(self.label).cast("double") - F.col("fitted"))
 
     def errors(self, rows: DataFrame) -> DataFrame:
         """Score labelled rows: add ``status`` ('incomplete', 'unseen_level' or 'ok'), ``prediction`` and ``error``."""
-        complete = is_complete(rows, [*self.design.features, self.label])
+        complete = is_complete(rows, [self.label]) & (F.col("status") != "missing_feature")
         return self.predict(rows).withColumns(
             {
                 "status": F.when(complete, F.col("status")).otherwise("incomplete"),
@@ -144,12 +152,12 @@ class LinearModel:
         return cls(Design(**stored["design"]), stored["label"], solution, stored["removed_rows"])
 
     def _overall(self) -> dict[str, float | None]:
-        fit, slopes = self.solution, len(self.design.sources)
+        fit, slopes = self.solution, len(self.design.sources) + max(self.solution.absorbed - 1, 0)
         msr = (fit.sst - fit.sse) / slopes if slopes else None
         f_value = msr / fit.mse if slopes and fit.mse else None
         return {
             "n": fit.n,
-            "p": len(fit.coefficients),
+            "p": fit.n - fit.df_error,
             "removed_rows": self.removed_rows,
             "sse": fit.sse,
             "sst": fit.sst,

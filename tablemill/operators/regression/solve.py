@@ -17,24 +17,28 @@ MIN_TOTAL_SQUARES = 1e-8
 
 @dataclass(frozen=True)
 class Solution:
-    """A fit to ``n`` rows. ``gram_inverse`` is the inverse of X'X, or its pseudo-inverse if it is singular."""
+    """A fit to ``n`` rows. ``gram_inverse`` is the inverse of X'X, or its pseudo-inverse if it is singular.
+
+    ``absorbed`` counts the intercepts that were fitted as well but have no place among the coefficients.
+    """
 
     n: int
     coefficients: np.ndarray
     gram_inverse: np.ndarray
     sse: float
     sst: float
+    absorbed: int = 0
 
     @property
     def df_error(self) -> int:
         """Rows minus terms. Every term counts, whatever the rank."""
-        return self.n - len(self.coefficients)
+        return self.n - len(self.coefficients) - self.absorbed
 
     @property
     def mse(self) -> float:
         """The residual variance."""
         if self.df_error <= 0:
-            raise ValueError(f"{self.n} rows leave no degrees of freedom for {len(self.coefficients)} terms")
+            raise ValueError(f"{self.n} rows leave no degrees of freedom for {self.n - self.df_error} terms")
         return self.sse / self.df_error
 
     @property

@@ -254,3 +254,27 @@ SELECT s.key AS store_id, store_name, count(orders) AS order_count, coalesce(sum
 FROM s LEFT JOIN entries ON entries.store_id = s.key LEFT JOIN b ON b.key = isbn AND b.fate = 'loaded'
 WHERE s.fate = 'loaded' GROUP BY s.key, store_name
 """
+
+PREDICTED_DEMAND_SQL = """
+WITH lines AS (
+    SELECT line.isbn, line.price::DOUBLE AS price, line.quantity::DOUBLE AS quantity
+    FROM (SELECT unnest(order_lines) AS line FROM (SELECT DISTINCT order_id, order_lines FROM book_orders))
+    WHERE line.isbn IS NOT NULL AND line.price IS NOT NULL AND line.quantity IS NOT NULL),
+levels AS (
+    SELECT isbn, count(*) AS line_count, avg(price) AS mean_price, avg(quantity) AS mean_quantity,
+           min(price) < max(price) AS varies
+    FROM lines GROUP BY isbn),
+centred AS (SELECT *, price - mean_price AS x, quantity - mean_quantity AS y FROM lines JOIN levels USING (isbn)),
+fit AS (
+    SELECT sum(x * y) / sum(x * x) AS slope, sum(x * x) AS spread, count(*) - count(DISTINCT isbn) - 1 AS freedom
+    FROM centred HAVING bool_or(varies) AND freedom > 0),
+judged AS (
+    SELECT slope, sqrt(sum((y - slope * x) ** 2) / freedom / spread) AS std_error
+    FROM centred, fit GROUP BY slope, spread, freedom)
+SELECT row_no,
+       CASE WHEN isbn IS NULL OR price IS NULL THEN 'missing_feature'
+            WHEN line_count IS NULL THEN 'unseen_level' ELSE 'ok' END AS status,
+       coalesce(line_count, 0) AS line_count, mean_quantity - slope * mean_price AS book_intercept, slope, std_error,
+       if(abs(book_intercept + slope * price) < 1e-7, 0, book_intercept + slope * price) AS prediction
+FROM books LEFT JOIN levels USING (isbn), judged
+"""

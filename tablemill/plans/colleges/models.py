@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.distributions import check_alpha
 from tablemill.operators.regression import correlation
+from tablemill.operators.regression.absorbed import fit_model
 from tablemill.operators.regression.design import Design, is_complete, level_counts
 from tablemill.operators.regression.model import DEFAULT_ALPHA, LinearModel, fit_per_group
+from tablemill.operators.regression.predictor import Predictor
 from tablemill.plans.colleges.columns import CATEGORIES, MEASURES
 from tablemill.plans.colleges.ingest import load_college_files
 from tablemill.sources.landing import delivered
@@ -35,14 +37,16 @@ def ols_summary(
 ) -> DataFrame:
     """Fit a linear model and report each term's coefficient, standard error, t test and interval.
 
-    The model is stored as ``model``, for later scoring, and its overall fit as ``model_statistics``.
+    The fit is stored as ``fit``, its overall figures as ``model_statistics``, and the table that later scoring needs
+    as ``model``. One text feature may have any number of levels.
     """
     check_alpha(alpha)
     output_dir = output_dir or new_folder(spark, "model")
-    model = LinearModel.fit(read_table(spark, data_dir, "colleges"), features, label, intercept)
+    model = fit_model(read_table(spark, data_dir, "colleges"), features, label, intercept)
     run_together(
         spark,
-        lambda: model.save(spark, f"{output_dir}/model"),
+        lambda: model.save(spark, f"{output_dir}/fit"),
+        lambda: model.predictor(spark).save(f"{output_dir}/model"),
         lambda: save_table(model.statistics(spark), f"{output_dir}/model_statistics"),
     )
     return model.summary(spark, alpha)
@@ -50,7 +54,7 @@ def ols_summary(
 
 def ols_model_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the graduation-rate model as a whole: sums of squares, explained variance and the F test."""
-    return LinearModel.fit(read_table(spark, data_dir, "colleges"), FEATURES, LABEL).statistics(spark)
+    return fit_model(read_table(spark, data_dir, "colleges"), FEATURES, LABEL).statistics(spark)
 
 
 def ols_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +73,11 @@ def ols_predict(
     colleges = read_table(spark, data_dir, "colleges")
     output_dir = output_dir or new_folder(spark, "model")
     if model_path is None:
-        model = LinearModel.fit(colleges, FEATURES, LABEL)
-        model.save(spark, f"{output_dir}/model")
+        predictor = fit_model(colleges, FEATURES, LABEL).predictor(spark).save(f"{output_dir}/model")
     else:
-        model = LinearModel.load(spark, model_path)
-    save_table(model.design.unseen_levels(colleges), f"{output_dir}/unseen_levels")
-    return model.predict(colleges).select("row_no", "status", "prediction")
+        predictor = Predictor.load(spark, model_path)
+    save_table(predictor.unseen_levels(colleges), f"{output_dir}/unseen_levels")
+    return predictor.predict(colleges).select("row_no", "status", "prediction")
 
 
 def ols_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def ols_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def ols_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each college that the model was fitted on its fitted graduation rate and residual."""
     colleges = read_table(spark, data_dir, "colleges")
-    residuals = LinearModel.fit(colleges, FEATURES, LABEL).residuals(colleges)
+    residuals = fit_model(colleges, FEATURES, LABEL).residuals(colleges)
     residual = f"if(abs(residual) < {SMALLEST_RESIDUAL}D, 0, residual) AS residual"
     return residuals.selectExpr("row_no", LABEL, "fitted", residual)
 
@@ -130,7 +133,7 @@ def evaluate_on_files(
     """
     model, records = run_together(
         training.sparkSession,
-        lambda: LinearModel.fit(training, features, label),
+        lambda: fit_model(training, features, label),
         lambda: load_college_files(files, output_dir),
     )
     errors = model.errors(records)

@@ -103,7 +103,7 @@ def test_worked_example(spark):
 
 def test_summary_is_stored_with_its_model_and_statistics(spark, folder, graduation, tmp_path):
     assert_rows(models.ols_summary(spark, folder, output_dir=str(tmp_path)), graduation.summary())
-    assert_rows(LinearModel.load(spark, f"{tmp_path}/model").summary(spark, 0.2), graduation.summary(0.2))
+    assert_rows(LinearModel.load(spark, f"{tmp_path}/fit").summary(spark, 0.2), graduation.summary(0.2))
     assert spark.read.parquet(f"{tmp_path}/model_statistics").first().r2 == pytest.approx(graduation.r2)
 
 
