@@ -179,8 +179,8 @@ def test_the_standard_dosing_chart(spark, tmp_path):
     assert_rows(dose_patients(spark, f"{tmp_path}/patients").select("rule_no", "dose"), doses)
 
 
-def test_a_long_rule_table_keeps_its_order_across_pages(spark, monkeypatch):
-    monkeypatch.setattr(classification, "RULES_PER_PASS", 3)
+def test_a_long_rule_table_keeps_its_order_in_the_range_join(spark, monkeypatch):
+    monkeypatch.setattr(classification, "INLINE_RULES", 3)
     rules = from_rows(spark, [(n, None, n + 1, None, None, f"dose {n}") for n in reversed(range(7))], RULE_LAYOUT)
     dosed = assign_doses(spark.range(8).selectExpr("id AS weight", "NULL AS age"), rules, default="ask")
     assert_rows(dosed.drop("age"), [(n, n, f"dose {n}") for n in range(7)] + [(7, None, "ask")])
