@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.operators.maintenance import upsert_add
+from tablemill.operators.maintenance import sum_entries
 from tablemill.operators.ordering import first_per_key
 from tablemill.operators.relational import lookup, lookup_or_default, union_all
 from tablemill.operators.transfers import (
@@ -14,7 +14,8 @@ from tablemill.operators.transfers import (
     movements,
     opening_balances,
 )
-from tablemill.sources.batches import AppendTable, SnapshotTable, UpsertTable
+from tablemill.sources.batches import AppendTable, UpsertTable
+from tablemill.sources.bucketed import BucketedTable
 from tablemill.sources.tables import read_tables
 from tablemill.workspace import materialize, measure, new_folder
 
@@ -126,23 +127,28 @@ def stock_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Merge deliveries into a stored stock table: add to the row of a store and book, or insert it.
 
     Each request counts as a delivery to its destination, unless its ISBN is missing, its quantity negative or
-    the store unknown. The merged ids are stored with each version of the table, so a rerun adds none twice.
-    ``merge_action`` tells what the latest merge did to the row.
+    the store unknown. ``merge_action`` tells what the latest merge did to the row.
+
+    The table is bucketed by store and book, and a merge appends only its own sums to the buckets. So the stored
+    stock is neither shuffled nor rewritten. The merged ids are stored too, and a rerun adds none twice.
     """
     stock, stores, requests = read_tables(spark, data_dir, "stock", "stores", "transfer_requests")
     output_dir = output_dir or new_folder(spark, "deliveries")
-    layout = "store_id bigint, isbn string, quantity bigint, merge_action string"
-    table = SnapshotTable(spark, f"{output_dir}/delivered_stock", layout)
+    layout = "store_id bigint, isbn string, quantity bigint"
+    table = BucketedTable.open(spark, f"{output_dir}/delivered_stock", layout, BALANCE_KEY)
     merged_ids = AppendTable(spark, f"{output_dir}/merged_deliveries", "request_id bigint")
     if not table.batches():
-        table.write(0, opening_balances(stock).withColumn("merge_action", F.lit("unchanged")))
+        table.write(0, opening_balances(stock))
 
     batch = table.next_batch()
     sound = clean_requests(requests).where("isbn IS NOT NULL AND quantity >= 0")
-    unseen = sound.join(merged_ids.read(before=batch), "request_id", "left_anti")
-    deliverable = lookup(unseen.withColumnRenamed("to_store_id", "store_id"), stores, "store_id", "left_semi")
-    deliveries, seen = measure(deliverable, count="count(*)")
+    deliverable = lookup(sound.withColumnRenamed("to_store_id", "store_id"), stores, "store_id", "left_semi")
+    deliveries, seen = measure(deliverable, count="count(*)", earliest="min(request_id)")
+    if batch > 1:
+        # Older deliveries cannot be among these, and file statistics skip them.
+        recent = merged_ids.read(before=batch).where(F.col("request_id") >= seen["earliest"])
+        deliveries, seen = measure(deliveries.join(recent, "request_id", "left_anti"), count="count(*)")
     if seen["count"]:
         merged_ids.write(batch, deliveries.select("request_id"))
-        table.write(batch, upsert_add(table.read(), deliveries, BALANCE_KEY, "quantity"))
-    return table.read()
+        table.write(batch, deliveries.groupBy(*BALANCE_KEY).agg(F.sum("quantity").alias("quantity")))
+    return sum_entries(table.by_bucket(), BALANCE_KEY, "quantity", F.col("batch") < max(1, *table.batches()))

@@ -5,9 +5,11 @@ import re
 
 import pytest
 
+from tablemill.operators.maintenance import upsert_add
 from tablemill.operators.transfers import apply_transfers, judge_transfers
 from tablemill.plans.bookstore.stock import StockLedger, stock_upsert
-from tablemill.sources.batches import SnapshotTable, UpsertTable
+from tablemill.sources.batches import UpsertTable
+from tablemill.sources.bucketed import BucketedTable
 from tablemill.sources.schemas import SCHEMAS
 from tablemill.sources.tables import from_rows
 from tests.compare import assert_rows
@@ -124,7 +126,7 @@ def test_deliveries_are_merged_once_despite_a_stop_and_reruns(spark, tmp_path, s
     tables = {"stores": list(zip(STORES)), "stock": [(1, 1, "book", 5), (2, 3, "book", 1)]}
     deliveries = [(1, None, None, 1, "book", 2), (2, None, None, 2, "book", None)]
     folder, output = write_tables(tmp_path / "first", transfer_requests=deliveries, **tables), f"{tmp_path}/out"
-    stop_once(SnapshotTable, batch=1)
+    stop_once(BucketedTable, batch=1)
     with pytest.raises(InterruptedError):
         stock_upsert(spark, folder, output)
     for _ in range(2):
@@ -133,3 +135,21 @@ def test_deliveries_are_merged_once_despite_a_stop_and_reruns(spark, tmp_path, s
 
     grown = write_tables(tmp_path / "second", transfer_requests=[*deliveries, (3, None, None, 2, "book", 4)], **tables)
     assert_rows(stock_upsert(spark, grown, output).select("store_id", "quantity"), [(1, 7), (2, 5), (3, 1)])
+
+
+def test_a_small_delivery_neither_shuffles_nor_rewrites_the_stored_stock(spark, tmp_path, configure, capsys):
+    stock = [(n, 1 + n % 3, f"book{n}", 5) for n in range(3000)]
+    tables, output = {"stores": list(zip(STORES)), "stock": stock}, tmp_path / "out"
+    assert stock_upsert(spark, write_tables(tmp_path / "opening", **tables), str(output)).count() == len(stock)
+    written = {path: path.stat().st_mtime_ns for path in output.rglob("*.parquet")}
+
+    configure({"spark.sql.shuffle.partitions": "5"})
+    folder = write_tables(tmp_path / "later", transfer_requests=[(1, None, None, 2, "book7", 2)], **tables)
+    merged = stock_upsert(spark, folder, str(output))
+    merged.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert all(path.stat().st_mtime_ns == time for path, time in written.items())
+    assert spark.read.parquet(f"{output}/delivered_stock/*/batch=1").count() == 1
+    opening, delivery = (from_rows(spark, rows, SCHEMAS["stock"]) for rows in (stock, [(0, 2, "book7", 2)]))
+    assert_rows(merged, upsert_add(opening, delivery, ["store_id", "isbn"], "quantity").collect())
+    assert_rows(merged.where("merge_action != 'unchanged'"), [(2, "book7", 7, "updated")])
