@@ -1,5 +1,6 @@
 """Sparse item features as long tables ``(key, feature, weight)``: categories, and TF-IDF over tags."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
@@ -10,6 +11,7 @@ from tablemill.functions.columns import column, quoted
 from tablemill.functions.text import split_at, strip
 from tablemill.operators.ordering import BLOCK_ROWS, into_blocks, top_k
 from tablemill.operators.relational import lookup, union_all, with_columns_once
+from tablemill.sources.tables import from_rows
 from tablemill.workspace import measure
 
 # A token is a run of two or more letters, numbers or underscores, in any script.
@@ -46,6 +48,29 @@ def multi_hot(items: DataFrame, key: str, text: str, separator: str = "|") -> Da
     )
 
 
+def multi_hot_wide(
+    items: DataFrame, key: str, text: str, levels: Sequence[str] | None = None, separator: str = "|"
+) -> DataFrame:
+    """One row per item, with a column for each of the ``levels`` that counts it among the pieces of the text.
+
+    Without stated levels, these are all pieces that occur, by code point. Column names cannot tell pieces apart
+    that differ only in case or padding, so each name begins with its position, and the exact piece is the column's
+    metadata ``level``, which Parquet keeps. A null text gives zeros, and a piece that is no level is not counted.
+    """
+    long_form = multi_hot(items, key, text, separator)
+    if levels is None:
+        levels = sorted(row.feature for row in long_form.select("feature").dropna().distinct().collect())
+    if not levels:
+        return items.select(column(key))
+    positions = from_rows(items.sparkSession, enumerate(levels), "position int, feature string")
+    placed = lookup(long_form, positions, "feature", table_rows=len(levels))
+    wide = placed.groupBy(column(key)).pivot("position", list(range(len(levels)))).sum("occurrences")
+    names = [f"n{position}_{re.sub('[^a-z0-9]+', '_', level.lower())[:40]}" for position, level in enumerate(levels)]
+    counts = (F.expr(f"int(coalesce(`{position}`, 0))") for position in range(len(levels)))
+    cells = [count.alias(name, metadata={"level": level}) for count, name, level in zip(counts, names, levels)]
+    return wide.select(column(key), *cells)
+
+
 def distinct_tags(tags: DataFrame, key: str, tag: str = "tag", order: str = "row_no") -> DataFrame:
     """Each item's distinct tags, stripped and in lower case, as ``(key, tag, first_seen)``."""
     cleaned = tags.where(column(key).isNotNull() & column(tag).isNotNull())

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemill.operators import features
 from tablemill.operators.relational import lookup
-from tablemill.sources.tables import read_table, read_tables, save_table
+from tablemill.sources.tables import from_rows, read_table, read_tables, save_table
 from tablemill.workspace import materialize, new_folder, run_together
 
 VOCABULARY_SIZE = 2000
@@ -25,6 +26,22 @@ def genre_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_weights(read_table(spark, data_dir, "movies")).withColumnRenamed("feature", "genre")
 
 
+def genre_matrix_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the movie-by-genre matrix with one count column for every genre, and list each stored row's cells.
+
+    Genres count exactly as written, so 'Drama' and 'drama' have a column each. The table is ``genre_matrix``, and
+    ``genre_columns`` tells which genre each column stands for. ``present_genres`` names a row's non-zero cells.
+    """
+    folder = output_dir or new_folder(spark, "features")
+    wide = features.multi_hot_wide(read_table(spark, data_dir, "movies"), "movie_id", "genres")
+    legend = [(place, field.name, field.metadata["level"]) for place, field in enumerate(wide.schema[1:])]
+    save_table(from_rows(spark, legend, "position int, column_name string, genre string"), f"{folder}/genre_columns")
+    stored = save_table(wide, f"{folder}/genre_matrix")
+    genres = F.lit([genre for *_, genre in legend]).cast("array<string>")
+    listed = stored.select("movie_id", F.array(*stored.columns[1:]).cast("array<int>").alias("cells"))
+    return listed.withColumn("present_genres", F.filter(genres, lambda _, place: F.col("cells")[place] > 0))
+
+
 def tag_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each movie's distinct cleaned tags into one text; an untagged movie gets an empty one."""
     movies, tags = read_tables(spark, data_dir, "movies", "movie_tags")

@@ -20,6 +20,15 @@ FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) G
 UNION ALL SELECT movie_id, NULL, 0, 0 FROM movies WHERE genres IS NULL
 """
 
+WIDE_GENRE_ROWS_SQL = """
+WITH pieces AS (SELECT movie_id, coalesce(string_split(genres, '|'), []) AS own FROM movies),
+     header AS (SELECT coalesce(list(DISTINCT genre ORDER BY genre), []) AS genres
+                 FROM (SELECT unnest(own) AS genre FROM pieces))
+SELECT movie_id, [len([piece FOR piece IN own IF piece = genre])::INT FOR genre IN genres] AS cells,
+       list_sort(list_distinct(own)) AS present_genres
+FROM pieces, header
+"""
+
 TAGGED_DOCUMENTS_SQL = f"""
 SELECT movie_id, string_agg(cleaned, ' ' ORDER BY first_row) AS tag_text, count(*) AS tag_count
 FROM (SELECT movie_id, lower(regexp_replace(tag, {STRIP})) AS cleaned, min(row_no) AS first_row

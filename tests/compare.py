@@ -6,7 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-_SPARK_TYPES = {"varchar": "string", "integer": "int", "double[]": "array<double>"}
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "double": "double"}
+_SPARK_TYPES |= {f"{name}[]": f"array<{kind}>" for name, kind in _SPARK_TYPES.items()}
 
 
 def rows_of(table: DataFrame) -> list[tuple]:
