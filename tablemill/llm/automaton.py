@@ -52,17 +52,7 @@ class Automaton:
 
     def __init__(self, stream: np.ndarray, values: Sequence[np.ndarray], smoothing: Smoothing):
         """``values`` has, for each length, the ``VALUES`` of the ``distinct_keys`` of the stream's n-grams."""
-        keys, arc_at = np.zeros(len(stream) + 1, np.uint64), np.full(len(stream) + 1, -1, np.int32)
-        first_arc, levels = 0, []
-        for last, level in enumerate(values):
-            keys = extend_keys(keys[:-1], stream[last:])
-            (starts, places), known = distinct_keys(keys), level[0] > 0
-            starts, stored = starts.compress(known), [row.compress(known) for row in level]
-            stored += [np.zeros_like(stored[0])] * (len(VALUES) - len(stored))
-            levels.append((keys[starts], arc_at[starts], arc_at[starts + 1], *stored))
-            arc_at = np.where(known, np.cumsum(known, dtype=np.int32) + (first_arc - 1), -1).take(places)
-            first_arc += len(starts)
-        self._keys, histories, self._failures, counts, followers, shorter, unused = map(np.concatenate, zip(*levels))
+        self._keys, histories, self._failures, counts, followers, shorter, unused = _known_grams(stream, values)
         self._arcs = pd.Index(self._keys)
 
         totals, states = np.append(counts, smoothing.total), np.flatnonzero(followers)
@@ -118,3 +108,18 @@ class Automaton:
         for place in range(len(weights)):
             states, weights[place] = self.step(states, next_tokens[place], next_root_arcs[place])
         return weights[run_up:].T.ravel()[:count]
+
+
+def _known_grams(stream: np.ndarray, values: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Of the n-grams with a count: their keys, the positions of their histories and suffixes, and their ``VALUES``."""
+    keys, arc_at = np.zeros(len(stream) + 1, np.uint64), np.full(len(stream) + 1, -1, np.int32)
+    first_arc, levels = 0, []
+    for last, level in enumerate(values):
+        keys = extend_keys(keys[:-1], stream[last:])
+        (starts, places), known = distinct_keys(keys), level[0] > 0
+        starts, stored = starts.compress(known), [row.compress(known) for row in level]
+        stored += [np.zeros_like(stored[0])] * (len(VALUES) - len(stored))
+        levels.append((keys[starts], arc_at[starts], arc_at[starts + 1], *stored))
+        arc_at = np.where(known, np.cumsum(known, dtype=np.int32) + (first_arc - 1), -1).take(places)
+        first_arc += len(starts)
+    return [np.concatenate(parts) for parts in zip(*levels)]

@@ -30,7 +30,7 @@ from tablemill.llm.gram_table import (
 from tablemill.llm.scratch import scratch_folder
 from tablemill.operators.ordering import row_index
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 5 << 20
 
 
 @dataclass(frozen=True)
