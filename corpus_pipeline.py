@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before has kept, and the data folder. All but the last
 return exactly the columns of ``documents``; any other column is left behind, whatever its name. A table without
-rows stays empty. Every stage reads texts whole, so a task needs up to fifty times its longest text in memory.
+rows stays empty. Every stage reads a text of any length whole, in one task, with memory in proportion to it.
 """
 
 import hashlib

@@ -50,8 +50,8 @@ def align(
     Both sides encode a space and the text, and the strings of special tokens are plain text. A null or empty text,
     or one that either side does not reproduce byte for byte, such as invalid UTF-8, has no tokens: its counts are 0
     and its groups empty. A row is aligned from its text alone, so null ids and repeated rows need no care, and an
-    empty table stays empty. A text is aligned whole in one task, which takes about a hundred times its size in
-    memory. No other column is read or returned.
+    empty table stays empty. A text of any length is aligned whole by one task, with memory in proportion to it.
+    No other column is read or returned.
     """
     body = or_empty(F.try_validate_utf8(column(text_column))).cast("binary")
     texts = docs.select(column(id_column).alias("id"), body.alias("body"))

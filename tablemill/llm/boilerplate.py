@@ -92,8 +92,8 @@ def remove_boilerplate(
     With ``keep_first``, each such line stays once: at its first place in the document with the lowest id. Null ids
     come last, and ties are broken by a hash. Repeated rows are one document, so they all get the same result.
 
-    Blank lines stay, a null text stays null, and a text of nothing but boilerplate becomes empty. A text is read
-    whole, which takes a few times its size in memory. An empty table stays empty. A column named
+    Blank lines stay, a null text stays null, and a text of nothing but boilerplate becomes empty. A text of any
+    length is read whole by one task. An empty table stays empty. A column named
     ``n_removed_lines`` is replaced, and all others but the text are left as they are.
     """
     with freeing_shuffles(docs.sparkSession):
@@ -123,7 +123,8 @@ def _at_home_sites(occurrences: DataFrame) -> DataFrame:
     home = F.expr("min_by(site, struct(isnull(id), id, site)) AS home")
     texts = occurrences.select("text", "id", "site").distinct().groupBy("text").agg(home, F.count("*").alias("copies"))
     mirrored, seen = measure(texts.where("copies > 1").drop("copies"), texts="count(*)")
-    return lookup(occurrences, mirrored, "text", table_rows=seen["texts"]).withColumn("site", F.coalesce("home", "site"))
+    placed = lookup(occurrences, mirrored, "text", table_rows=seen["texts"])
+    return placed.withColumn("site", F.coalesce("home", "site"))
 
 
 def _among_unrelated_texts(occurrences: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def find_contamination(
 
     A row is judged by its text alone, so null ids and repeated rows need no care. Null or empty texts match nothing,
     equal items are all reported, a null id included, and without items every row is clean. An empty table stays
-    empty. A text is searched whole, which takes about ten times its size in memory. No other column is read.
+    empty. A text of any length is searched whole by one task. No other column is read.
     """
     found = _matches(docs, items, matching, id_column, text_column)
     matches = F.expr("sort_array(collect_set(struct(item_id, start, similarity, found_by))) AS matches")
@@ -123,11 +123,12 @@ def _screen(shingles: DataFrame, telling: DataFrame, parts: int) -> DataFrame:
     """
     lengths = telling.select("shingle", "length").distinct()
     shares = (F.broadcast(lengths.where(F.pmod(F.xxhash64("shingle", "length"), parts) == n)) for n in range(parts))
+    cells = "sequence(greatest(place - size + 1, 0) div size, least(place, last) div size)"
     return union_all(
         shingles.join(share, "shingle")
         .selectExpr("key", "length", "words", "place", "least(length, size(words)) AS size")
         .selectExpr("*", "size(words) - size AS last")
-        .selectExpr("*", "explode(sequence(greatest(place - size + 1, 0) div size, least(place, last) div size)) AS cell")
+        .withColumn("cell", F.expr(f"explode({cells})"))
         .selectExpr("key", "length", "int(cell * size) AS first", "size", "last", "words")
         .withColumn("words", F.expr("slice(words, first + 1, 2 * size - 1)"))
         for share in shares
@@ -150,8 +151,8 @@ def _best_copies(proposals: DataFrame, stretches: DataFrame, weighed: DataFrame,
     """Verify the proposals. The costlier containment is measured only where similarity has not settled the match."""
 
     def with_both_sides(rows: DataFrame) -> DataFrame:
-        windows = lookup(rows, stretches, _STRETCH, "inner").withColumn("words", F.expr("slice(words, start + 1, size)"))
-        paired = lookup(windows, weighed, "item", "inner")
+        windows = lookup(rows, stretches, _STRETCH, "inner")
+        paired = lookup(windows.withColumn("words", F.expr("slice(words, start + 1, size)")), weighed, "item", "inner")
         return with_columns_once(paired, shingles=F.array_distinct(shingles_of(F.col("words"), matching)))
 
     scored = materialize(with_both_sides(proposals).select(*proposals.columns, similarity().alias("similarity")))

@@ -75,8 +75,8 @@ class BackoffModel:
         probability that is left, so every state holds a proper distribution. A ``min_count`` above 1 leaves out
         the longer n-grams that are rarer, which gives a smaller and less accurate model.
 
-        Repeated rows count each time, and a null or empty text is one end. A text is counted whole in one task,
-        which takes about thirty times its size in memory. Without rows every score is 0. No other column is read.
+        Repeated rows count each time, and a null or empty text is one end. A text of any length is counted
+        whole by one task. Without rows every score is 0. No other column is read.
         More ``passes`` need less disk, smaller blocks and shards less memory, and none of them changes a score.
         """
         if order < 1 or not 0 < discount < 1:
@@ -134,8 +134,8 @@ class BackoffModel:
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that of its tokens without their
         histories. A row is scored by its text alone, so null ids and repeated rows need no care. A null or empty
-        text is one end, and an empty table stays empty. A text is read whole in one task, which takes about fifty
-        times its size in memory. No other column is read or returned. The last three parameters are as in ``train``.
+        text is one end, and an empty table stays empty. A text of any length is read whole by one task.
+        No other column is read or returned. The last three parameters are as in ``train``.
         """
         spark = docs.sparkSession
         texts = docs.select(column(id_column).alias("id"), or_empty(text_column).cast("binary").alias("body"))

@@ -39,8 +39,8 @@ def scan_licenses(
     the legal sentences in text order, with "unknown" for one that is not in the catalogue, and "unknown:terms" if
     it also names a licence. The latter makes the category "unrecognised" or stricter.
 
-    A row is judged by its text alone, so null ids and repeated rows need no care. A text is scanned whole, in linear
-    time and a few times its size in memory. An empty table stays empty. A column with the name of an added one is
+    A row is judged by its text alone, so null ids and repeated rows need no care. A text of any length is
+    scanned whole by one task. An empty table stays empty. A column with the name of an added one is
     replaced, and all others are left as they are.
     """
     found = let(sentence_ids(or_empty(text_column)), lambda ids: F.struct(ids.alias("ids"), _match(ids, rules)))

@@ -39,6 +39,8 @@ def find_near_duplicates(
     The document with that id is kept. A text without words, or a null one, is linked with nothing and kept.
     Links depend on texts alone: null ids come last, so a component of only those has a null id, and different
     texts under one id are ordered by their digests. Repeated rows get the same result.
+
+    A text of any length is shingled whole by one task. An empty table stays empty. No other column is read or returned.
     """
     rows = docs.select(column(id_column).alias("id"), digest(text_column).alias("digest"))
     judged = _judge(rows, _classes(docs, minhash, id_column, text_column, tile_values))

@@ -84,6 +84,7 @@ def encode(
 
     A row is encoded from its text alone, so null ids and repeated rows need no care. A null or empty text gives
     only the end id. Invalid UTF-8 is repaired first, and the offsets then refer to the repaired text.
+    A text of any length is encoded whole by one task. An empty table stays empty. No other column is read or returned.
     """
     body = F.make_valid_utf8(or_empty(text_column)).cast("binary")
     texts = docs.select(column(id_column).alias("id"), body.alias("body"))

@@ -88,8 +88,8 @@ def build_ledger(docs: DataFrame, text_column: str = "text", insults: Sequence[s
     """Add the measurements of each text, and ``failed_bits`` with a bit for each of the ``RULES`` that it fails.
 
     A row is judged by its text alone, so null ids and repeated rows need no care. A null or empty text measures
-    0 throughout and fails only ``too_short``. A value exactly on a limit of "more than" passes. A text is measured
-    whole, which takes up to fifty times its size in memory. An empty table stays empty. A column with the name of
+    0 throughout and fails only ``too_short``. A value exactly on a limit of "more than" passes. A text of any
+    length is measured whole by one task. An empty table stays empty. A column with the name of
     an added one is replaced, and all others are left as they are.
     """
     measured = pack_with_fields(docs, _measurements(or_empty(text_column), insults))

@@ -66,6 +66,8 @@ def remove_repeats(
 
     A null text is empty, and a text shorter than ``window`` stays whole. Null ids come last. Different texts
     under one id are ordered by a hash, and repeated rows are one document, so they all get the same result.
+
+    A text of any length is read whole by one task. An empty table stays empty. No other column is read or returned.
     """
     body = or_empty(text_column).cast("binary")
     texts = docs.select(

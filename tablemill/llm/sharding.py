@@ -49,6 +49,9 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     Slots follow the hash of the key, so a shard reads as a repeatable shuffle of its rows. Rows with equal keys,
     null included, share a shard and take neighbouring slots in the order of a hash of the whole row. The
     numbering runs over ranges of rows, so no task holds a whole shard.
+
+    The length of a text has no effect on its shard, and an empty table stays empty. A column named ``shard`` or
+    ``slot`` is replaced, and all others are left as they are.
     """
     keyed = pack(rows, shard=shard_of(key, shards), key=_stable_key(key))
     keyed = keyed.withColumn("tie", F.xxhash64(F.col("row").cast("string")))

@@ -10,7 +10,9 @@ from tablemill.llm.texts import let, or_empty, word_windows
 from tablemill.operators.relational import lookup
 
 # The scripts that are written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
-_UNSPACED = r"฀-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+_UNSPACED = (
+    r"\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
 _WORDY = r"\p{L}\p{N}\p{M}"
 _WORD = rf"[a-z[{_WORDY}&&[^{_UNSPACED}]]]+|[{_WORDY}]"
 
@@ -73,12 +75,9 @@ def weigh_items(items: DataFrame, matching: Matching) -> DataFrame:
         "held.weight AS weights",
     )
     share = f"round({_mass('filter(groups, other -> other.weight <= w)')} / {_mass('groups')}, 9)"
-    return grouped.withColumns(
-        {
-            "word_weights": F.transform("item_words", lambda _, place: F.array_min(_around("weights", place, matching))),
-            "telling_from": F.expr(f"array_min(filter(groups.weight, w -> {share} >= {min(matching.similarity, 1)}D))"),
-        }
-    )
+    word_weights = F.transform("item_words", lambda _, place: F.array_min(_around("weights", place, matching)))
+    telling_from = F.expr(f"array_min(filter(groups.weight, w -> {share} >= {min(matching.similarity, 1)}D))")
+    return grouped.withColumns({"word_weights": word_weights, "telling_from": telling_from})
 
 
 def similarity() -> Column:

@@ -54,6 +54,8 @@ def write_packages(
 
     Every attempt of a task writes under names of its own. The manifest, a table of ``path`` and ``records`` that
     is stored in the folder, lists those that Spark accepted, so a lost executor neither loses nor repeats a record.
+
+    A page of any length is one record. An empty table gives an empty manifest. No other column is read.
     """
     payload = or_empty("html").cast("binary")
     described = pages.select("page_id", "url", payload.alias("payload"), digest("html").alias("content"))

@@ -69,14 +69,16 @@ def plain_result(docs):
 
 
 def tricky_texts():
-    blanks = [" "] * 12 + ["  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", " ", " ", "　"]
+    blanks = [" "] * 12 + ["  ", *map(chr, (0x09, 0x0A, 0x1C, 0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x3000))]
     words = ["the", "it's", "'ll", "tokenisation", "12345", "é", "ß", "霧", "🎬", "…", "\0", "<s>", "<|endoftext|>", "?!"]
     draw = random.Random(0)
     mixes = ["".join(draw.choices(blanks + words * 2, k=draw.randint(1, 25))) for _ in range(600)]
     return [*mixes, " ", "a ", "a  ", " a", "the space▁mark is read as a space", "<0x41>"]
 
 
-@pytest.mark.parametrize("by_word, batch_bytes, broadcast_rows", [(True, 1 << 20, 10**6), (True, 90, 0), (False, 900, 0)])
+@pytest.mark.parametrize(
+    "by_word, batch_bytes, broadcast_rows", [(True, 1 << 20, 10**6), (True, 90, 0), (False, 900, 0)]
+)
 def test_every_route_matches_the_plain_version(spark, pair, monkeypatch, by_word, batch_bytes, broadcast_rows):
     monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", broadcast_rows)
     docs = list(enumerate(tricky_texts()))

@@ -45,7 +45,8 @@ def test_exact_counts_correct_a_coarse_sketch_near_the_threshold(spark):
 @pytest.mark.parametrize("spare_near_copies", [False, True])
 def test_mirrored_articles_stay_and_lose_only_their_boilerplate(spark, spare_near_copies):
     mirrored, opening, body = f"{prose(1, 30)}\n{prose(2, 30)}", prose(3, 200), prose(4, 200)
-    texts = [mirrored] * 12 + [f"{opening}\n{edited(body, n)}" for n in range(12)] + [prose(n + 9, 9) for n in range(30)]
+    texts = [mirrored] * 12 + [f"{opening}\n{edited(body, n)}" for n in range(12)]
+    texts += [prose(n + 9, 9) for n in range(30)]
     docs = documents(spark, [(n, f"{text}\nCookies", f"site{n}") for n, text in enumerate(texts)], ", source string")
     expected = texts if spare_near_copies else [text.removeprefix(f"{opening}\n") for text in texts]
     cleaned = remove_boilerplate(docs, spare_near_copies=spare_near_copies)

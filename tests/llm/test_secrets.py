@@ -18,6 +18,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import AWKWARD, documents
 
 KEY = "zQ8vX2kLp9WfT4rB7yNc1HsD"
+ALPHABETS = [ascii_letters + digits + "+/", ascii_letters + digits, ascii_uppercase + "234567"]
 
 
 @pytest.fixture(scope="module")
@@ -41,10 +42,11 @@ def test_patterns_match_a_plain_scan_on_mixes_of_near_misses(spark, efficiency):
     assert [[span for span in spans if span[0] != RANDOM] for spans in found] == expected
 
 
-@pytest.mark.parametrize("alphabet", [ascii_letters + digits + "+/", ascii_letters + digits, ascii_uppercase + "234567"])
+@pytest.mark.parametrize("alphabet", ALPHABETS)
 def test_random_keys_are_found_without_any_keyword(spark, efficiency, alphabet):
     draw = random.Random(alphabet)
-    keys = [draw.choice(["", "sk_", "xb-"]) + "".join(draw.choices(alphabet, k=draw.randint(24, 60))) for _ in range(500)]
+    prefixes = ["", "sk_", "xb-"]
+    keys = [draw.choice(prefixes) + "".join(draw.choices(alphabet, k=draw.randint(24, 60))) for _ in range(500)]
     found = spans_in(spark, efficiency, [f"Café: ({key})." for key in keys])
     assert sum(spans == [(RANDOM, 7, 7 + len(key))] for key, spans in zip(keys, found)) >= 0.98 * len(keys)
 
