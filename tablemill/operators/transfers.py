@@ -89,7 +89,8 @@ def _judge_in_legs(balances: DataFrame, requests: DataFrame, leg_rows: int) -> D
 
 def _judge_in_order(balances: DataFrame, requests: DataFrame) -> DataFrame:
     """Judge the requests of books that have at most a leg's worth. Only the balances of sources enter the fold."""
-    asked = requests.selectExpr("isbn", "struct(request_id, from_store_id, to_store_id, quantity, deliverable) AS asked")
+    request = F.struct("request_id", "from_store_id", "to_store_id", "quantity", "deliverable")
+    asked = requests.select("isbn", request.alias("asked"))
     held = balances.where("quantity IS NOT NULL").selectExpr("isbn", "struct(store_id, bigint(quantity)) AS held")
     gathered = F.sort_array(F.collect_list("asked")).alias("asked"), F.collect_list("held").alias("held")
     books = union_all([asked, held]).repartition("isbn").groupBy("isbn").agg(*gathered).where("size(asked) > 0")
@@ -107,16 +108,16 @@ def _fold(asked: Column, sources: Column, opening: Column) -> Column:
 
     def step(before: Column, place: Column) -> Column:
         request, balances = asked[place], before["balances"]
+        source, target, quantity = (request[name] for name in ("from_store_id", "to_store_id", "quantity"))
 
         def moved(balance: Column, slot: Column) -> Column:
-            gained = F.when(sources[slot] == request["to_store_id"], F.coalesce(balance, F.lit(0)) + request["quantity"])
-            lost = F.when(sources[slot] == request["from_store_id"], request["quantity"]).otherwise(0)
-            return gained.otherwise(balance) - lost
+            gained = F.when(sources[slot] == target, F.coalesce(balance, F.lit(0)) + quantity).otherwise(balance)
+            return gained - F.when(sources[slot] == source, quantity).otherwise(0)
 
-        available = F.element_at(balances, F.array_position(sources, request["from_store_id"]).cast("int"))
+        available = F.element_at(balances, F.array_position(sources, source).cast("int"))
         after = F.when(request["deliverable"], F.transform(balances, moved)).otherwise(balances)
-        covered = before["covered"].bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place % _VERDICT_BITS))
-        return F.when(available >= request["quantity"], state(after, covered)).otherwise(before)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % _VERDICT_BITS)
+        return F.when(available >= quantity, state(after, before["covered"].bitwiseOR(bit))).otherwise(before)
 
     def stride(before: Column, first: Column) -> Column:
         places = F.sequence(first, F.least(first + _VERDICT_BITS, F.size(asked)) - 1)
@@ -128,8 +129,8 @@ def _fold(asked: Column, sources: Column, opening: Column) -> Column:
     def with_statuses(end: Column) -> Column:
         def judged(request: Column, place: Column) -> Column:
             covered = F.getbit(end["covered"][(place / _VERDICT_BITS).cast("int")], place % _VERDICT_BITS) == 1
-            status = F.when(~covered, "insufficient_stock").when(request["deliverable"], "ok").otherwise("unknown_store")
-            return request.withField("status", status)
+            refusal = F.when(~covered, "insufficient_stock").when(~request["deliverable"], "unknown_store")
+            return request.withField("status", refusal.otherwise("ok"))
 
         return F.transform(asked, judged)
 

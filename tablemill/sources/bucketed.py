@@ -42,7 +42,7 @@ class BucketedTable(AppendTable):
             f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}, batch bigint) USING parquet PARTITIONED BY (batch) "
             f"CLUSTERED BY ({', '.join(map(quoted, self.keys))}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
-        if batches:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(f'PARTITION (batch={n})' for n in batches)}")
+        if partitions := " ".join(f"PARTITION (batch={batch})" for batch in batches):
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name).where(F.col("batch").isin(batches))
