@@ -94,7 +94,7 @@ RESTRICTION = (
 # An ordinary sentence is prose, unless it is part of a copyright notice or too short to be more than a name.
 # These patterns are for the sentence as it is written.
 CREDIT = r"(?i)copyright|\(c\)|©|@|contributed|written by|derived from"
-PROSE = r"(?:\p{L}++\P{L}++){5}\p{L}"
+PROSE = r"\A\P{L}*+(?:\p{L}++\P{L}++){5}\p{L}"
 
 # These names have other meanings, so they count only beside the word "license" or in the place of a licence.
 _SHORT_NAME = "{0} license|(?:under|under the|identifier|or) {0}"

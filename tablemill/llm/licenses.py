@@ -25,7 +25,7 @@ SENTENCE_END = (
     r"""[.!?](?<!\b[vV]\.)(?<!\b(?:Inc|INC|Ltd|LTD)\.)["')\]]*+\s|\n[ \t\r]*+\n"""
     r"|\n(?=[^\p{L}\n]{0,8}+(?:Licen[cs]ed |Released |Distributed |Available |Published |This |Licen[cs]e ?:|SPDX))"
 )
-LABELLED_LINE = r"(?:SPDX-License-Identifier|Licen[cs]e) ?:[ \t]*+\S[^\n]*+\n"
+LABELLED_LINE = r"(?:SPDX-License-Identifier|Licen[cs]e) ?:[ \t]*+\S[^\n]*+\n?"
 
 
 def scan_licenses(
