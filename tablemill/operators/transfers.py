@@ -9,7 +9,7 @@ A book with more than ``leg_rows`` requests is cut into legs of that size. Each
 starts from the stored balances of the one before, so no task gets, or has to redo, an unbounded history.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.text import strip
@@ -24,8 +24,30 @@ REQUEST_COLUMNS = ["request_id", "from_store_id", "to_store_id", "isbn", "quanti
 DEFAULT_QUANTITY = 1
 LEG_ROWS = 250_000
 
-# Verdicts are gathered as the bits of a long, so that the list of them grows only once for this many requests.
-_VERDICT_BITS = 64
+# The fold over the sorted requests ``asked`` of one book. Its state is the balance, or null, of each of the
+# ``sources``, and whether each request so far was ``covered``. These verdicts are the bits of one long for every 64
+# requests, so that their list does not have to be copied at each step.
+_MOVE = """transform(state.balances, (balance, slot) ->
+    if(sources[slot] = asked[place].to_store_id, coalesce(balance, 0) + asked[place].quantity, balance)
+    - if(sources[slot] = asked[place].from_store_id, asked[place].quantity, 0))"""
+_STEP = f"""if(
+    element_at(state.balances, int(array_position(sources, asked[place].from_store_id))) >= asked[place].quantity,
+    named_struct(
+        'balances', if(asked[place].deliverable, {_MOVE}, state.balances),
+        'covered', state.covered | shiftleft(1L, place % 64)),
+    state)"""
+_STRIDE = f"""aggregate(
+    sequence(head, least(head + 64, size(asked)) - 1),
+    named_struct('balances', so_far.balances, 'covered', 0L),
+    (state, place) -> {_STEP},
+    state -> named_struct('balances', state.balances, 'covered', array_append(so_far.covered, state.covered)))"""
+_STATUS = """CASE WHEN getbit(whole.covered[int(place div 64)], place % 64) = 0 THEN 'insufficient_stock'
+    WHEN request.deliverable THEN 'ok' ELSE 'unknown_store' END"""
+_FOLD = f"""aggregate(
+    sequence(0, size(asked) - 1, 64),
+    named_struct('balances', transform(sources, store -> held[store]), 'covered', CAST(array() AS array<bigint>)),
+    (so_far, head) -> {_STRIDE},
+    whole -> transform(asked, (request, place) -> named_struct('request', request, 'status', {_STATUS})))"""
 
 
 def opening_balances(stock: DataFrame) -> DataFrame:
@@ -95,44 +117,4 @@ def _judge_in_order(balances: DataFrame, requests: DataFrame) -> DataFrame:
     gathered = F.sort_array(F.collect_list("asked")).alias("asked"), F.collect_list("held").alias("held")
     books = union_all([asked, held]).repartition("isbn").groupBy("isbn").agg(*gathered).where("size(asked) > 0")
     books = books.withColumns({"sources": F.array_distinct("asked.from_store_id"), "held": F.map_from_entries("held")})
-    opening = F.transform("sources", lambda store: F.try_element_at("held", store))
-    judged = books.select("isbn", F.inline(_fold(F.col("asked"), F.col("sources"), opening)))
-    return judged.select(*requests.columns)
-
-
-def _fold(asked: Column, sources: Column, opening: Column) -> Column:
-    """The sorted requests of a book, each with its ``status``. ``opening`` has the balance, or null, of each source."""
-
-    def state(balances: Column, covered: Column) -> Column:
-        return F.struct(balances.alias("balances"), covered.alias("covered"))
-
-    def step(before: Column, place: Column) -> Column:
-        request, balances = asked[place], before["balances"]
-        source, target, quantity = (request[name] for name in ("from_store_id", "to_store_id", "quantity"))
-
-        def moved(balance: Column, slot: Column) -> Column:
-            gained = F.when(sources[slot] == target, F.coalesce(balance, F.lit(0)) + quantity).otherwise(balance)
-            return gained - F.when(sources[slot] == source, quantity).otherwise(0)
-
-        available = F.element_at(balances, F.array_position(sources, source).cast("int"))
-        after = F.when(request["deliverable"], F.transform(balances, moved)).otherwise(balances)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % _VERDICT_BITS)
-        return F.when(available >= quantity, state(after, before["covered"].bitwiseOR(bit))).otherwise(before)
-
-    def stride(before: Column, first: Column) -> Column:
-        places = F.sequence(first, F.least(first + _VERDICT_BITS, F.size(asked)) - 1)
-        start = state(before["balances"], F.lit(0).cast("long"))
-        return F.aggregate(
-            places, start, step, lambda end: state(end["balances"], F.array_append(before["covered"], end["covered"]))
-        )
-
-    def with_statuses(end: Column) -> Column:
-        def judged(request: Column, place: Column) -> Column:
-            covered = F.getbit(end["covered"][(place / _VERDICT_BITS).cast("int")], place % _VERDICT_BITS) == 1
-            refusal = F.when(~covered, "insufficient_stock").when(~request["deliverable"], "unknown_store")
-            return request.withField("status", refusal.otherwise("ok"))
-
-        return F.transform(asked, judged)
-
-    firsts = F.sequence(F.lit(0), F.size(asked) - 1, F.lit(_VERDICT_BITS))
-    return F.aggregate(firsts, state(opening, F.array().cast("array<long>")), stride, with_statuses)
+    return books.selectExpr("isbn", f"inline({_FOLD})").select("isbn", "request.*", "status").select(*requests.columns)

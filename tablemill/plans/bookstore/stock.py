@@ -51,7 +51,7 @@ class StockLedger:
         book is wound back to just before it and those are judged again, which can revise their receipts.
         """
         batch, requests = self._stock.next_batch(), clean_requests(requests)
-        start, requests = self._resume(requests, batch) if batch else (materialize(self._opening), requests)
+        start, requests = self._resume(requests, batch) if batch else (self._opening, requests)
         receipts = judge_transfers(start, requests, self._stores)
         self._receipts.write(batch, receipts.selectExpr("*", f"{batch}L AS revision"))
         moved = movements(self._receipts.read_batch(batch)).withColumnRenamed("request_id", "first_moved")
