@@ -130,7 +130,8 @@ def stock_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     the store unknown. ``merge_action`` tells what the latest merge did to the row.
 
     The table is bucketed by store and book, and a merge appends only its own sums to the buckets. So the stored
-    stock is neither shuffled nor rewritten. The merged ids are stored too, and a rerun adds none twice.
+    stock is neither shuffled nor rewritten, except that its totals are stored anew after every fifteen merges, which
+    keeps reads short. The merged ids are stored too, and a rerun adds none twice.
     """
     stock, stores, requests = read_tables(spark, data_dir, "stock", "stores", "transfer_requests")
     output_dir = output_dir or new_folder(spark, "deliveries")
@@ -149,6 +150,7 @@ def stock_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
         recent = merged_ids.read(before=batch).where(F.col("request_id") >= seen["earliest"])
         deliveries, seen = measure(deliveries.join(recent, "request_id", "left_anti"), count="count(*)")
     if seen["count"]:
+        batch = table.begin_batch()
         merged_ids.write(batch, deliveries.select("request_id"))
         table.write(batch, deliveries.groupBy(*BALANCE_KEY).agg(F.sum("quantity").alias("quantity")))
     return sum_entries(table.by_bucket(), BALANCE_KEY, "quantity", F.col("batch") < max(1, *table.batches()))

@@ -12,10 +12,16 @@ from tablemill.functions.columns import quoted
 from tablemill.sources.batches import AppendTable
 from tablemill.sources.tables import find_paths
 
+# Part of the stored layout: a table must be read with the value that it was written with.
+TOTALS_EVERY = 16
+
 
 @dataclass(frozen=True)
 class BucketedTable(AppendTable):
-    """Each batch adds rows, dealt into the same ``buckets`` by their ``keys``."""
+    """Each batch adds amounts to their ``keys``, and is dealt into the same ``buckets`` by them.
+
+    Every ``TOTALS_EVERY``-th batch holds the totals so far instead, so a read never sums more than that many.
+    """
 
     keys: Sequence[str]
     buckets: int
@@ -34,8 +40,23 @@ class BucketedTable(AppendTable):
         writer.saveAsTable(name, "parquet", "overwrite", path=self.folder(batch))
         self.spark.sql(f"DROP TABLE {name}")
 
+    def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of the complete batches from the latest totals on, ascending."""
+        complete = super().batches(before)
+        return [batch for batch in complete if batch // TOTALS_EVERY == complete[-1] // TOTALS_EVERY]
+
+    def begin_batch(self) -> int:
+        """The number for the next batch of amounts. If totals are due before it, they are stored first."""
+        batch = self.next_batch()
+        if batch == 0 or batch % TOTALS_EVERY:
+            return batch
+        entries = self.by_bucket().drop("batch")
+        sums = [F.sum(quoted(name)).alias(name) for name in entries.columns if name not in self.keys]
+        self.write(batch, entries.groupBy(*map(quoted, self.keys)).agg(*sums))
+        return batch + 1
+
     def by_bucket(self) -> DataFrame:
-        """The rows of all complete batches with their ``batch``, read through a table in the session's catalogue."""
+        """The rows of ``batches`` with their ``batch``, read through a table in the session's catalogue."""
         name, batches = f"tablemill_{hashlib.sha256(self.path.encode()).hexdigest()[:32]}", self.batches()
         location = self.path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(

@@ -153,3 +153,25 @@ def test_a_small_delivery_neither_shuffles_nor_rewrites_the_stored_stock(spark,
     opening, delivery = (from_rows(spark, rows, SCHEMAS["stock"]) for rows in (stock, [(0, 2, "book7", 2)]))
     assert_rows(merged, upsert_add(opening, delivery, ["store_id", "isbn"], "quantity").collect())
     assert_rows(merged.where("merge_action != 'unchanged'"), [(2, "book7", 7, "updated")])
+
+
+@pytest.mark.parametrize("stopped_at", [3, 4], ids=["in_the_totals", "after_the_totals"])
+def test_many_merges_are_read_from_their_latest_totals(spark, tmp_path, monkeypatch, stop_once, stopped_at):
+    monkeypatch.setattr("tablemill.sources.bucketed.TOTALS_EVERY", 3)
+    stop_once(BucketedTable, batch=stopped_at)
+    tables = {"stores": list(zip(STORES)), "stock": [(1, 1, "book", 5), (2, 3, "book", 1)]}
+    held, deliveries, output = {1: 5, 3: 1}, [], f"{tmp_path}/out"
+    for number, store in enumerate([1, 1, 2, 1, 3], start=1):
+        deliveries.append((number, None, None, store, "book", 10**number))
+        folder = write_tables(tmp_path / f"feed{number}", transfer_requests=deliveries, **tables)
+        if number == 3:
+            with pytest.raises(InterruptedError):
+                stock_upsert(spark, folder, output)
+        actions = {store: "updated" if store in held else "inserted"}
+        held[store] = held.get(store, 0) + 10**number
+        merged = stock_upsert(spark, folder, output).drop("isbn")
+        assert_rows(merged, [(key, units, actions.get(key, "unchanged")) for key, units in held.items()])
+
+    layout = "store_id bigint, isbn string, quantity bigint"
+    table = BucketedTable.open(spark, f"{output}/delivered_stock", layout, ["store_id", "isbn"])
+    assert_rows(table.by_bucket().groupBy("batch").count(), [(6, 3), (7, 1)])
