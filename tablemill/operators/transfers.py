@@ -2,8 +2,8 @@
 
 A refused request changes nothing, so balances are not a running sum: one book's requests have to be judged
 in order. Different books are independent. One aggregate gathers each book's requests and balances, and a fold
-inside the JVM goes through the sorted requests with the balances of their sources as its state. Once judged,
-transfers are simply summed.
+inside the JVM goes through the sorted requests with the balances of their sources as its state. The aggregate also
+drops copies, so requests are shuffled only once. When they are judged, transfers are simply summed.
 
 A book with more than ``leg_rows`` requests is cut into legs of that size. Each leg is a job of its own that
 starts from the stored balances of the one before, so no task gets, or has to redo, an unbounded history.
@@ -17,7 +17,7 @@ from tablemill.operators.ordering import first_per_key, number_rows
 from tablemill.operators.relational import flag_known, union_all
 from tablemill.operators.skew import hot_keys
 from tablemill.sources.tables import save_table
-from tablemill.workspace import materialize, measure, new_folder
+from tablemill.workspace import materialize, new_folder
 
 BALANCE_KEY = ["store_id", "isbn"]
 REQUEST_COLUMNS = ["request_id", "from_store_id", "to_store_id", "isbn", "quantity"]
@@ -58,29 +58,36 @@ def opening_balances(stock: DataFrame) -> DataFrame:
     )
 
 
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """The requests of a raw feed, copies included, with ISBNs stripped and the default for a missing quantity."""
+    return requests.withColumn("isbn", strip("isbn")).fillna({"quantity": DEFAULT_QUANTITY}).select(*REQUEST_COLUMNS)
+
+
 def clean_requests(requests: DataFrame) -> DataFrame:
-    """Each request of a raw feed once, with its ISBN stripped and the default for a missing quantity."""
-    cleaned = requests.withColumn("isbn", strip("isbn")).fillna({"quantity": DEFAULT_QUANTITY})
-    return cleaned.select(*REQUEST_COLUMNS).distinct()
+    """Each parsed request of a raw feed once."""
+    return parse_requests(requests).distinct()
 
 
 def judge_transfers(balances: DataFrame, requests: DataFrame, stores: DataFrame, leg_rows: int = LEG_ROWS) -> DataFrame:
-    """Add the ``status`` that each clean request gets when all are applied in ``request_id`` order.
+    """Each parsed request once, with the ``status`` that it gets when all are applied in ``request_id`` order.
 
     It is the first that applies: 'invalid_quantity' if that is negative; 'insufficient_stock' if the source
     has no balance or too small a one; 'unknown_store' for the destination; 'ok'.
+
+    ``requests`` is scanned several times, so materialize it first if it is costly to compute.
     """
-    flagged = flag_known(requests, "to_store_id", stores.select("store_id"), "deliverable").selectExpr(
-        "*",
+    screened = requests.selectExpr(
+        *REQUEST_COLUMNS,
         """CASE WHEN quantity < 0 THEN 'invalid_quantity'
                 WHEN isbn IS NULL OR from_store_id IS NULL THEN 'insufficient_stock' END AS status""",
     )
-    flagged, seen = measure(flagged, count="count(*)")
-    judged, undecided = [flagged.where("status IS NOT NULL")], flagged.where("status IS NULL")
-    if bestsellers := hot_keys(undecided, ["isbn"], leg_rows, seen["count"]):
+    judged, undecided = [screened.where("status IS NOT NULL").distinct()], screened.where("status IS NULL")
+    bestsellers = hot_keys(undecided, ["isbn"], leg_rows, requests.count())
+    undecided = flag_known(undecided, "to_store_id", stores.select("store_id"), "deliverable")
+    if bestsellers:
         hot_balances, balances = bestsellers.split(balances, ["isbn"])
         hot_requests, undecided = bestsellers.split(undecided, ["isbn"])
-        judged.append(_judge_in_legs(hot_balances, hot_requests, leg_rows))
+        judged.append(_judge_in_legs(hot_balances, materialize(hot_requests.distinct()), leg_rows))
     judged.append(_judge_in_order(balances, undecided))
     return union_all(judged).select(*REQUEST_COLUMNS, "status")
 
@@ -114,7 +121,7 @@ def _judge_in_order(balances: DataFrame, requests: DataFrame) -> DataFrame:
     request = F.struct("request_id", "from_store_id", "to_store_id", "quantity", "deliverable")
     asked = requests.select("isbn", request.alias("asked"))
     held = balances.where("quantity IS NOT NULL").selectExpr("isbn", "struct(store_id, bigint(quantity)) AS held")
-    gathered = F.sort_array(F.collect_list("asked")).alias("asked"), F.collect_list("held").alias("held")
+    gathered = F.sort_array(F.collect_set("asked")).alias("asked"), F.collect_list("held").alias("held")
     books = union_all([asked, held]).repartition("isbn").groupBy("isbn").agg(*gathered).where("size(asked) > 0")
     books = books.withColumns({"sources": F.array_distinct("asked.from_store_id"), "held": F.map_from_entries("held")})
     return books.selectExpr("isbn", f"inline({_FOLD})").select("isbn", "request.*", "status").select(*requests.columns)

@@ -13,6 +13,7 @@ from tablemill.operators.transfers import (
     judge_transfers,
     movements,
     opening_balances,
+    parse_requests,
 )
 from tablemill.sources.batches import AppendTable, UpsertTable
 from tablemill.sources.bucketed import BucketedTable
@@ -50,7 +51,7 @@ class StockLedger:
         A book continues from its current balances. If a request is older than some that were already applied, the
         book is wound back to just before it and those are judged again, which can revise their receipts.
         """
-        batch, requests = self._stock.next_batch(), clean_requests(requests)
+        batch, requests = self._stock.next_batch(), parse_requests(requests)
         start, requests = self._resume(requests, batch) if batch else (self._opening, requests)
         receipts = judge_transfers(start, requests, self._stores)
         self._receipts.write(batch, receipts.selectExpr("*", f"{batch}L AS revision"))
@@ -81,7 +82,8 @@ class StockLedger:
         # A balance that was created later restarts as null. If it is not created again, that null hides it.
         existed = F.expr("opening_quantity IS NOT NULL OR first_moved < resume_at")
         start = wound_back.withColumns({name: F.when(existed, F.col(name)) for name in ("quantity", "first_moved")})
-        return materialize(start.drop("resume_at")), new.unionByName(overtaken.select(*REQUEST_COLUMNS))
+        pending = new.unionByName(overtaken.select(*REQUEST_COLUMNS))
+        return materialize(start.drop("resume_at")), materialize(pending)
 
 
 def _latest(receipts: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def transfer_stock(spark: SparkSession, data_dir: str, output_dir: str | None =
 def transfer_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each transfer request which title it concerned, and whether it succeeded or why not."""
     stock, stores, books, requests = read_tables(spark, data_dir, "stock", "stores", "books", "transfer_requests")
-    receipts = judge_transfers(opening_balances(stock), clean_requests(requests), stores)
+    receipts = judge_transfers(opening_balances(stock), parse_requests(requests), stores)
     titled = lookup_or_default(receipts, first_per_key(books, ["isbn"], "row_no"), "isbn", "title", UNKNOWN_TITLE)
     return titled.select("request_id", "isbn", "quantity", "title", "status")
 

@@ -68,6 +68,15 @@ def test_transfers_match_a_replay_however_the_history_is_cut(spark, stores, leg_
     assert_rows(apply_transfers(balances, judged), closing)
 
 
+def test_copies_count_once_even_if_they_make_their_book_a_bestseller(spark, stores):
+    opening, requests = random_history(60)
+    arrived = requests * 2 + [(10_000, 1, 2, "a", 1)] * 200
+    held = [(*key, quantity) for key, quantity in opening.items()]
+    balances = from_rows(spark, held, "store_id bigint, isbn string, quantity bigint")
+    judged = judge_transfers(balances, from_rows(spark, arrived, REQUESTS), stores, leg_rows=150)
+    assert_rows(judged, one_at_a_time(opening, arrived)[1])
+
+
 def test_a_long_contested_history_is_folded_without_python(spark, stores, capsys):
     draw, opening = random.Random(0), {(1, "book"): 6}
     requests = [(n, draw.choice(STORES), draw.choice([*STORES, 99]), "book", draw.randint(0, 4)) for n in range(50_000)]
