@@ -15,7 +15,7 @@ the edges of a passage that a third of all documents quote, each of their window
 128-bit hash.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablemill.functions.columns import column
-from tablemill.llm.arrays import GOLDEN, LOW_BYTES, bounds_of, eight_grams, run_starts, small_batches
+from tablemill.llm.arrays import GOLDEN, LOW_BYTES, as_blobs, bounds_of, eight_grams, ranges, run_starts, small_batches
+from tablemill.llm.byte_windows import first_sightings, widen, window_hashes
 from tablemill.llm.scratch import freeing_shuffles
 from tablemill.llm.suffix_array import repeated_spans
 from tablemill.llm.texts import digest, or_empty
@@ -116,22 +117,14 @@ def _suspect_runs(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame
     )
 
 
-def _widen(values: np.ndarray, covered: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From values that each sum up ``covered`` positions, make ones for ``wanted`` positions by doubling."""
-    while covered < wanted:
-        step = min(covered, wanted - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _block_runs(pieces: list[bytes], window: int) -> list[np.ndarray]:
     """Each run of windows with one anchor: its piece, start and stop, the anchor, and whether that recurs in it."""
     size, bounds = max(1, min(ANCHOR_BYTES, window // 3)), bounds_of([len(piece) for piece in pieces])
     limits = bounds[1:] - window + 1
     grams = eight_grams(b"".join(pieces)) & LOW_BYTES[min(size, 8)]
     grams *= GOLDEN
-    grams = _widen(grams, 8, size, lambda left, right: (left ^ (left >> 29)) * GOLDEN + right)
-    anchors = _widen(grams, 1, window - size + 1, np.minimum)[: limits[-1]]
+    grams = widen(grams, 8, size, lambda left, right: (left ^ (left >> 29)) * GOLDEN + right)
+    anchors = widen(grams, 1, window - size + 1, np.minimum)[: limits[-1]]
 
     opens = run_starts(anchors)
     opens[bounds[:-1]] = opens[limits[:-1]] = True
@@ -177,24 +170,15 @@ class _Cutter:
         if not runs.is_valid:
             known.append([0, len(body)])
         else:
-            for start, stop, bucket, content, hashed in self._excerpts(body, runs.values):
-                if self._is_new(bucket, content):
-                    yield rank, tie, start, stop, bucket, content, hashed
+            fields = [field.to_numpy(zero_copy_only=False).tolist() for field in runs.values.flatten()]
+            for start, stop, anchor, crowded in zip(*fields):
+                if self._is_new(anchor, content := body[start:stop]):
+                    yield rank, tie, start, stop, anchor, content, crowded
                 else:
                     _add_span(known, start, stop)
         for start, stop in known:
             yield rank, tie, start, stop, rank ^ tie, None, False
 
-    def _excerpts(self, body: bytes, runs: pa.StructArray) -> Iterator[tuple[int, int, int, bytes, bool]]:
-        fields = [field.to_numpy(zero_copy_only=False).tolist() for field in runs.flatten()]
-        for start, stop, anchor, crowded in zip(*fields):
-            if crowded:
-                for at in range(start, stop - self._window + 1):
-                    hashed = xxhash.xxh3_128_digest(body[at : at + self._window])
-                    yield at, at + self._window, int.from_bytes(hashed[:8], signed=True), hashed[8:], True
-            else:
-                yield start, stop, anchor, body[start:stop], False
-
     def _is_new(self, bucket: int, content: bytes) -> bool:
         mark = (bucket, xxhash.xxh3_128_intdigest(content))
         if mark in self._seen:
@@ -205,8 +189,31 @@ class _Cutter:
         return True
 
 
+class _Scatterer:
+    """Breaks crowded excerpts that come in corpus order into hashed windows, and remembers those of the last batch."""
+
+    def __init__(self, window: int):
+        self._window, self._latest = window, np.empty((2, 0), np.uint64)
+
+    def scatter(self, excerpts: pa.RecordBatch) -> pa.RecordBatch:
+        """A row of ``_EXCERPTS`` for each new window, and one without content for each stretch of known ones."""
+        sizes = pc.binary_length(excerpts["content"]).to_numpy()
+        counts, data = sizes - self._window + 1, b"".join(excerpts["content"].to_pylist())
+        hashes = window_hashes(data, self._window, ranges(bounds_of(sizes)[:-1], counts))
+        new, self._latest = first_sightings(hashes, self._latest), hashes
+
+        owners, starts = np.repeat(np.arange(len(excerpts)), counts), ranges(excerpts["start"].to_numpy(), counts)
+        firsts = np.flatnonzero(new | run_starts(new) | run_starts(owners))
+        stops = starts[np.append(firsts[1:], len(new)) - 1] + self._window
+        ranks, ties = (excerpts[name].to_numpy()[owners[firsts]] for name in _DOCUMENT)
+        buckets = np.where(new[firsts], hashes[0, firsts].view(np.int64), ranks ^ ties)
+        halves = as_blobs(hashes[1, firsts], np.arange(len(firsts) + 1))
+        contents = pc.if_else(new[firsts], halves, pa.scalar(None, pa.binary()))
+        return pa.record_batch([ranks, ties, starts[firsts], stops, buckets, contents, new[firsts]], _EXCERPTS)
+
+
 def _cut_excerpts(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    cutter, previous = _Cutter(window), None
+    cutter, scatterer, previous = _Cutter(window), _Scatterer(window), None
     for batch in small_batches(batches, "body", _BATCH_BYTES):
         rows = []
         for rank, tie, body, runs in zip(*[batch[name].to_pylist() for name in (*_DOCUMENT, "body")], batch["runs"]):
@@ -214,7 +221,10 @@ def _cut_excerpts(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
                 rows += cutter.cut(rank, tie, body, runs)
             previous = (rank, tie)
         if rows:
-            yield pa.record_batch(list(zip(*rows)), _EXCERPTS)
+            excerpts = pa.record_batch(list(zip(*rows)), _EXCERPTS)
+            crowded = excerpts.filter(excerpts["hashed"])
+            yield excerpts.filter(pc.invert(excerpts["hashed"]))
+            yield from map(scatterer.scatter, small_batches([crowded], "content", _BATCH_BYTES))
 
 
 def _find_repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tablemill.llm.byte_windows import first_sightings, window_hashes
 from tablemill.llm.repeats import remove_repeats
 from tablemill.llm.suffix_array import bucket_pointers
 from tests.compare import assert_rows
@@ -25,6 +27,14 @@ def test_pointers_are_positions_in_the_suffix_array(text, depth):
     assert bucket_pointers(text.encode(), depth).tolist() == [ordered.index(prefix) for prefix in prefixes]
 
 
+@given(st.text("a\0", min_size=40, max_size=300), st.integers(1, 40), st.integers(0, 30))
+def test_hashes_tell_the_first_sighting_of_each_window(text, window, remembered):
+    windows = [text[start : start + window] for start in range(len(text) - window + 1)]
+    hashes = window_hashes(text.encode(), window, np.arange(len(windows)))
+    expected = [windows.index(content) == start for start, content in enumerate(windows)]
+    assert first_sightings(hashes[:, remembered:], hashes[:, :remembered]).tolist() == expected[remembered:]
+
+
 @pytest.mark.parametrize("window, bucket_bytes", [(5, 1 << 19), (12, 1 << 19), (12, 40), (30, 300)])
 def test_texts_over_a_tiny_alphabet_match_brute_force(spark, configure, window, bucket_bytes):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
