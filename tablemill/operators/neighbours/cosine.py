@@ -1,7 +1,10 @@
 """The most similar sparse vectors by cosine.
 
 If the distinct vectors fit in one tile or the queries are few, that side is sent to every part of the other.
-Otherwise the index is inverted, with one region per feature, and searched in up to three passes:
+If features are crowded, as those of a fixed vocabulary are in any large catalogue, the vectors meet in ``blocks``, and
+each tile inverts its own (``sketch_tile``). What is shuffled and stored then grows only with the number of weights.
+If features are rare, most blocks would share little. The index is then inverted as a whole, with one region per
+feature, and searched in up to three passes:
 
 1. Vectors meet under their few heaviest features. This finds most true neighbours, and gives each query a
    similarity that its last neighbour is sure to reach.
@@ -18,7 +21,7 @@ At any size, an approximate search is the first pass alone, made as broad as a s
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -26,7 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.numbers import RANKING_DECIMALS
+from tablemill.operators.neighbours.blocks import search_by_blocks
 from tablemill.operators.neighbours.shortlist import TIE_MARGIN, Shortlist
+from tablemill.operators.neighbours.sketch_tile import SKETCH_SIZE, offer_by_sketches
 from tablemill.operators.neighbours.sketches import find_candidates, postings
 from tablemill.operators.neighbours.sparse_tile import offer_most_similar
 from tablemill.operators.neighbours.tiles import Sized, TileSearch, result_schema
@@ -35,6 +40,10 @@ from tablemill.operators.relational import lookup, with_columns_once
 from tablemill.workspace import materialize, measure, run_together
 
 TILE_ENTRIES = 1_500_000
+# Features are crowded if the average weight belongs to one that more than this many vectors have.
+CROWDED_VECTORS = 500
+# A task holds postings beside the vectors of its two blocks, so a block is smaller than the side of another tile.
+BLOCK_SHRINK = 2
 # An exact search needs only a good bound from its first pass: few features per vector, and smaller tiles.
 SEED_BREADTH = 4
 SEED_SHRINK = 16
@@ -86,14 +95,16 @@ class CosineIndex:
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be in (0, 1], not {recall}")
         keyed = queries.select("space", "id").join(self.vectors, ["space", "id"], "left")
-        keyed, seen = measure(keyed, count="approx_count_distinct(key)")
-        asked = keyed.where("key IS NOT NULL").drop("id").dropDuplicates(["key"])
+        keyed, seen = measure(keyed.drop("features", "weights"), count="approx_count_distinct(key)")
+        wanted = keyed.select("key", "size").distinct()
+        asked = self.entries.rows.where("copy = 1").drop("id", "copy").join(wanted, "key", "left_semi")
         if recall < 1:
             found = self._search_roughly(Sized.of(asked), recall)
         elif self.entries.size <= self.search.capacity:
             found = self._search_everywhere(Sized(asked, seen["count"], self.entries.size))
         else:
-            found = self._search_exactly(Sized.of(asked))
+            count, size = wanted.selectExpr("count(key)", "coalesce(sum(size), 0)").first()
+            found = self._search_exactly(Sized(asked, count, size))
 
         unrelated = """transform(array_except(lowest_ids, found.id),
             other -> named_struct('rank', 0D, 'id', other, 'cost', 0D))"""
@@ -111,7 +122,9 @@ class CosineIndex:
     def _search_exactly(self, probes: Sized) -> DataFrame:
         if self.search.needs_no_regions(self.entries, probes):
             return self._search_everywhere(probes)
-        return self._search_inverted(probes)
+        posted = self.entries.rows.selectExpr("space", "explode(features) AS feature")
+        crowd = posted.groupBy("space", "feature").count().selectExpr("sum(double(count) * count) / sum(count)")
+        return self._search_blocks(probes) if crowd.first()[0] > CROWDED_VECTORS else self._search_inverted(probes)
 
     def _search_roughly(self, probes: Sized, recall: float) -> DataFrame:
         found = materialize(self._search_heaviest(self.search, probes.rows, *self._calibrate(probes, recall)))
@@ -125,6 +138,12 @@ class CosineIndex:
         asked = probes.rows.selectExpr("space AS region", "key", "features", "weights", "0D AS limit")
         return self.search.against_all(replace(self.entries, rows=held), replace(probes, rows=asked))
 
+    def _search_blocks(self, probes: Sized) -> DataFrame:
+        vector = ["space AS region", "features", "weights", f"size + {SKETCH_SIZE} AS size"]
+        held, asked = self.entries.rows.selectExpr(*vector, "id"), probes.rows.selectExpr(*vector, "key", "0D AS limit")
+        search = _tile_search(self.vectors, self.search.k, self.search.capacity // BLOCK_SHRINK, offer_by_sketches)
+        return search_by_blocks(search, held, asked)
+
     def _search_heaviest(
         self, search: TileSearch, probes: DataFrame, breadth: int, common: Sequence[str] = ()
     ) -> DataFrame:
@@ -293,11 +312,11 @@ def _tails(vectors: DataFrame, heads: str, *carried: str) -> DataFrame:
     )
 
 
-def _tile_search(vectors: DataFrame, k: int, tile_entries: int) -> TileSearch:
+def _tile_search(vectors: DataFrame, k: int, tile_entries: int, offer: Callable = offer_most_similar) -> TileSearch:
     def search_tile(index: pa.Table, probes: pa.Table) -> pa.Table:
         shortlist = Shortlist(index["id"], probes["limit"], k)
         if len(index) and len(probes):
-            offer_most_similar(shortlist, index, probes)
+            offer(shortlist, index, probes)
         return pa.table({"key": probes["key"], "found": shortlist.found()})
 
     return TileSearch(search_tile, result_schema(vectors.select("key"), vectors), k, tile_entries)

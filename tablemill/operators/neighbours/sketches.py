@@ -22,7 +22,7 @@ POSTING_SIZE = BUCKETS // 16
 
 _TOP_CODE = 255
 # Bounds are multiplied in single precision, and raised by this much to cover its error.
-_SLACK = 1e-4
+SLACK = 1e-4
 
 
 def postings(vectors: DataFrame, heads: str, *carried: str) -> DataFrame:
@@ -52,7 +52,7 @@ def find_candidates(index: pa.Table, probes: pa.Table, k: int, most: int) -> pa.
         held, asking, weights = _bounding_rows(index), _bounding_rows(probes), np.sort(index["weight"].to_numpy())
         # Whatever else they share, k vectors are sure to score the probe's weight times the k-th largest one.
         assured = probes["weight"].to_numpy() * (weights[-k] if len(weights) >= k else 0)
-        needed = np.maximum(-probes["limit"].to_numpy(), assured) - _SLACK
+        needed = np.maximum(-probes["limit"].to_numpy(), assured) - SLACK
         depths = np.searchsorted(-index["scale"].to_numpy(), -needed / probes["scale"].to_numpy(), side="right")
         by_depth = np.argsort(-depths)[: np.count_nonzero(depths)]
         for piece in np.split(by_depth, np.flatnonzero(np.diff(np.cumsum(depths[by_depth]) // PIECE_ENTRIES)) + 1):

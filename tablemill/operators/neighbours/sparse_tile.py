@@ -48,7 +48,7 @@ def offer_most_similar(shortlist: Shortlist, index: pa.Table, probes: pa.Table)
 
 
 @dataclass(frozen=True)
-class _Entries:
+class Entries:
     """One side of a tile as parallel arrays with an element per non-zero weight."""
 
     count: int
@@ -59,28 +59,33 @@ class _Entries:
     def lengths(self) -> np.ndarray:
         return np.sqrt(np.bincount(self.rows, self.weights**2, self.count))
 
-    def split(self, order: np.ndarray, dense_column: np.ndarray) -> tuple[np.ndarray, "_Entries"]:
+    def split(self, order: np.ndarray, dense_column: np.ndarray) -> tuple[np.ndarray, "Entries"]:
         """With rows renumbered by ``order``: a matrix of the dense features, and the other entries."""
         rows, columns = np.argsort(order)[self.rows], dense_column[self.features]
         dense, rest = np.zeros((self.count, dense_column.max() + 1)), columns < 0
         dense[rows[~rest], columns[~rest]] = self.weights[~rest]
-        return dense, _Entries(self.count, rows[rest], self.features[rest], self.weights[rest])
+        return dense, Entries(self.count, rows[rest], self.features[rest], self.weights[rest])
 
-    def sorted_by(self, keys: np.ndarray) -> "_Entries":
+    def sorted_by(self, keys: np.ndarray) -> "Entries":
         order = np.argsort(keys)
-        return _Entries(self.count, self.rows[order], self.features[order], self.weights[order])
+        return Entries(self.count, self.rows[order], self.features[order], self.weights[order])
 
 
-def _read_sides(index: pa.Table, probes: pa.Table) -> tuple[_Entries, _Entries, np.ndarray]:
-    """Both sides with common feature numbers, and each feature's dense column, or -1 if it has none."""
+def read_entries(index: pa.Table, probes: pa.Table) -> tuple[Entries, Entries, int]:
+    """Both sides with common feature numbers, and how many of these there are."""
     lists = [side["features"].combine_chunks() for side in (index, probes)]
     encoded = pa.concat_arrays([features.flatten() for features in lists]).dictionary_encode()
     numbers = np.split(encoded.indices.to_numpy().astype(np.int64), [len(lists[0].flatten())])
     held, asking = [
-        _Entries(len(side), np.asarray(pc.list_parent_indices(rows)), ids, np.asarray(pc.list_flatten(side["weights"])))
+        Entries(len(side), np.asarray(pc.list_parent_indices(rows)), ids, np.asarray(pc.list_flatten(side["weights"])))
         for side, rows, ids in zip((index, probes), lists, numbers)
     ]
-    width = len(encoded.dictionary)
+    return held, asking, len(encoded.dictionary)
+
+
+def _read_sides(index: pa.Table, probes: pa.Table) -> tuple[Entries, Entries, np.ndarray]:
+    """Both sides with common feature numbers, and each feature's dense column, or -1 if it has none."""
+    held, asking, width = read_entries(index, probes)
     shares = np.prod([np.bincount(side.features, minlength=width) / side.count for side in (held, asking)], axis=0)
     commonest = np.argsort(-shares)[: MAX_DENSE_ENTRIES // max(held.count, asking.count)]
     commonest = commonest[shares[commonest] > DENSE_SHARE]

@@ -1,16 +1,19 @@
 """Neighbour searches against brute force. Tiny tiles force the routes that large tables take."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablemill.operators.neighbours import cells, cosine, euclidean
+from tablemill.operators.neighbours import cells, cosine, euclidean, sketch_tile
 from tablemill.operators.neighbours.cosine import CosineIndex, within_reach
 from tablemill.operators.neighbours.euclidean import nearest_neighbours
 from tablemill.operators.neighbours.quantised import Grid
+from tablemill.operators.neighbours.shortlist import Shortlist
 from tablemill.plans.movies.features import hybrid_features
 from tablemill.plans.movies.recommend import similar_movies_approximate
 from tablemill.plans.points.vectors import nearest_vectors_approximate
 from tablemill.sources.tables import from_rows
+from tablemill.workspace import shared_folder
 from tests.compare import assert_rows
 from tests.data import read_rows
 
@@ -169,6 +172,56 @@ def test_sketches_leave_few_pairs_to_score_even_if_a_third_of_all_vectors_tie(sp
     assert 0 < counts[0] < 20 * len(vectors)
 
 
+def crowded_vectors(count: int, seed: int) -> np.ndarray:
+    """Distinct vectors that each have about half of a small vocabulary."""
+    random = np.random.default_rng(seed)
+    return random.random((count, 12)) * (random.random((count, 12)) < 0.5)
+
+
+def test_a_search_of_crowded_features_stores_each_weight_only_a_few_times(spark, tmp_path):
+    vectors, usual = crowded_vectors(1500, seed=5), shared_folder(spark)
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        found = cosine_search(spark, {"a": vectors}, range(1500), 6_000).drop("space")
+        stored = sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
+    finally:
+        spark.sparkContext.setCheckpointDir(usual)
+    assert_rows(found, best(negative_cosines(vectors), 5))
+    assert stored < 300 * np.count_nonzero(vectors)
+
+
+@pytest.mark.parametrize("asked", [range(400), range(0, 400, 3)])
+def test_cosine_search_by_blocks_is_exact_in_every_space(spark, monkeypatch, asked):
+    monkeypatch.setattr(cosine, "CROWDED_VECTORS", 0)
+    spaces = {"a": sparse_vectors(400, seed=1), "b": sparse_vectors(400, seed=2), "unrelated": np.eye(400)}
+    expected = [(name, *row) for name, vectors in spaces.items() for row in best(negative_cosines(vectors), 5)]
+    assert_rows(cosine_search(spark, spaces, asked, 900), [row for row in expected if row[1] in asked])
+
+
+@pytest.mark.parametrize("buckets", [3, 255])
+def test_a_sketched_tile_is_exact_with_long_vectors_and_ties(monkeypatch, buckets):
+    monkeypatch.setattr(sketch_tile, "BUCKETS", buckets)
+    monkeypatch.setattr(sketch_tile, "BATCH_PAIRS", 500)
+    random = np.random.default_rng(0)
+    long = random.random((60, 150)) * (random.random((60, 150)) < np.linspace(0.2, 0.9, 60)[:, None])
+    vectors = random.permutation(np.vstack([sparse_vectors(500, seed=6), long]))
+    vectors = vectors[vectors.any(axis=1)]
+    tile = pa.table(
+        {
+            "id": np.arange(len(vectors)),
+            "features": [np.flatnonzero(vector) for vector in vectors],
+            "weights": [vector[vector > 0] / np.linalg.norm(vector) for vector in vectors],
+            "limit": np.zeros(len(vectors)),
+        }
+    )
+    shortlist = Shortlist(tile["id"], tile["limit"], 5)
+    sketch_tile.offer_by_sketches(shortlist, tile, tile)
+    expected = [row for row in best(negative_cosines(vectors), 5, exclude_self=False) if row[3] < 0]
+    _, ids, costs = shortlist.found().flatten().flatten()
+    assert ids.to_pylist() == [row[2] for row in expected]
+    assert costs.to_pylist() == pytest.approx([row[3] for row in expected], abs=1e-12)
+
+
 def test_approximate_cosine_search_reaches_its_recall(spark):
     vectors = sparse_vectors(1200, seed=3) * np.log(np.arange(3, 153))
     found = cosine_search(spark, {"a": vectors}, range(1200), 2_000, recall=0.9).drop("space")
