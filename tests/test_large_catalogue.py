@@ -34,3 +34,7 @@ def small_tiles(monkeypatch):
 
 def test_every_movie_by_tags_and_genres(spark, catalogue):
     assert_matches_sql(recommend.recommend_hybrid(spark, catalogue), sql.SIMILAR_BY_BOTH_SQL, catalogue)
+
+
+def test_every_movie_by_tags(spark, catalogue):
+    assert_matches_sql(recommend.recommend_tags(spark, catalogue), sql.SIMILAR_BY_TAGS_SQL, catalogue)
