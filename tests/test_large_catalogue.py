@@ -38,3 +38,7 @@ def test_every_movie_by_tags_and_genres(spark, catalogue):
 
 def test_every_movie_by_tags(spark, catalogue):
     assert_matches_sql(recommend.recommend_tags(spark, catalogue), sql.SIMILAR_BY_TAGS_SQL, catalogue)
+
+
+def test_many_requests_by_id(spark, catalogue):
+    assert_matches_sql(requests.recommend_for_ids(spark, catalogue), sql.SIMILAR_TO_LAST_RATED_SQL, catalogue)
