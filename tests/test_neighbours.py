@@ -1,5 +1,7 @@
 """Neighbour searches against brute force. Tiny tiles force the routes that large tables take."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from tablemill.operators.neighbours.cosine import CosineIndex, within_reach
 from tablemill.operators.neighbours.euclidean import nearest_neighbours
 from tablemill.operators.neighbours.quantised import Grid
 from tablemill.operators.neighbours.shortlist import Shortlist
+from tablemill.operators.neighbours.tiles import TileSearch
 from tablemill.plans.movies.features import hybrid_features
 from tablemill.plans.movies.recommend import similar_movies_approximate
 from tablemill.plans.points.vectors import nearest_vectors_approximate
@@ -113,6 +116,33 @@ def test_evenly_spread_vectors_are_settled_by_their_codes_and_a_clump_by_its_cel
     assert 100 <= uncertain[0] < 130
 
 
+def test_a_scan_of_codes_needs_little_more_memory_than_its_result(spark, monkeypatch):
+    scans, against_all = [], TileSearch.against_all
+
+    def recording(search, *sides):
+        scans.append(search)
+        return against_all(search, *sides)
+
+    monkeypatch.setattr(TileSearch, "against_all", recording)
+    random = np.random.default_rng(0)
+    points = dense_table(spark, random.normal(size=(300, 64)))
+    nearest_neighbours(points, points, 10, exclude_self=True, tile_rows=250)
+    scan, count = scans[-1], 30_000
+
+    codes, ids = random.integers(-127, 128, (count, 64), np.int8), np.arange(count)
+    columns = {"id": ids, "key": ids, "code": [code.tobytes() for code in codes]}
+    tile = pa.table(columns | {"error": np.zeros(count), "limit": np.full(count, np.inf)})
+    tracemalloc.start()
+    try:
+        found = scan.kernel(tile.slice(0, 500), tile)["found"]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * found.nbytes
+    expected = best(distances(codes[::97].astype(float), codes[:500].astype(float)), scan.k, exclude_self=False)
+    assert [entry["id"] for own in found.take(ids[::97]).to_pylist() for entry in own] == [row[2] for row in expected]
+
+
 @pytest.mark.parametrize("trial_queries", [500, 80])
 def test_approximate_euclidean_search_reaches_its_recall(spark, monkeypatch, trial_queries):
     # A large table has as many centres as trial queries. Were they the same rows, the trial would be too easy.
