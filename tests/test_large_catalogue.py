@@ -32,6 +32,10 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(cosine, "postings", lambda *_: pytest.fail("a sketch is stored for each weight"))
 
 
+def test_many_title_searches(spark, catalogue):
+    assert_matches_sql(recommend.recommend_from_title(spark, catalogue), sql.SEARCH_ANSWERS_SQL, catalogue)
+
+
 def test_every_movie_by_tags_and_genres(spark, catalogue):
     assert_matches_sql(recommend.recommend_hybrid(spark, catalogue), sql.SIMILAR_BY_BOTH_SQL, catalogue)
 
