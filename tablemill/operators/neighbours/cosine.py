@@ -36,7 +36,8 @@ from tablemill.operators.neighbours.sketches import find_candidates, postings
 from tablemill.operators.neighbours.sparse_tile import offer_most_similar
 from tablemill.operators.neighbours.tiles import Sized, TileSearch, result_schema
 from tablemill.operators.ordering import row_index, top_k_per_group
-from tablemill.operators.relational import lookup, with_columns_once
+from tablemill.operators.relational import MAX_BROADCAST_ROWS, lookup, with_columns_once
+from tablemill.operators.skew import KeySet, hot_keys, key_hash
 from tablemill.workspace import materialize, measure, run_together
 
 TILE_ENTRIES = 1_500_000
@@ -80,9 +81,7 @@ class CosineIndex:
             lambda: items.select("id").orderBy("id").limit(k + 1).collect(),
         )
         # Of equal vectors, only the lowest ids can ever be returned. One of the results may be the query.
-        entries = replace(vectors, rows=top_k_per_group(vectors.rows, ["key"], ["id"], k + 1, "copy"))
-        if entries.size > tile_entries:
-            entries = Sized.of(entries.rows)
+        entries = _lowest_copies(vectors, k + 1, tile_entries)
         return cls(vectors.rows, entries, [row.id for row in lowest], _tile_search(vectors.rows, k + 1, tile_entries))
 
     def most_similar(self, queries: DataFrame, recall: float = 1.0) -> DataFrame:
@@ -103,8 +102,7 @@ class CosineIndex:
         elif self.entries.size <= self.search.capacity:
             found = self._search_everywhere(Sized(asked, seen["count"], self.entries.size))
         else:
-            count, size = wanted.selectExpr("count(key)", "coalesce(sum(size), 0)").first()
-            found = self._search_exactly(Sized(asked, count, size))
+            found = self._search_exactly(self._vectors_of(wanted))
 
         unrelated = """transform(array_except(lowest_ids, found.id),
             other -> named_struct('rank', 0D, 'id', other, 'cost', 0D))"""
@@ -119,6 +117,16 @@ class CosineIndex:
             )
         )
 
+    def _vectors_of(self, wanted: DataFrame) -> Sized:
+        """A vector for each distinct ``(key, size)``, picked where it is stored if the keys' hashes can be broadcast.
+
+        Should two keys share a hash, one more vector is searched, and its result joins no query.
+        """
+        hashes = Sized.of(wanted.where("key IS NOT NULL").select(key_hash(["key"]), "size"))
+        distinct = self.entries.rows.where("copy = 1").drop("id", "copy")
+        picked, _ = KeySet(hashes.rows.drop("size"), hashes.count).split(distinct, ["key"])
+        return replace(hashes, rows=picked)
+
     def _search_exactly(self, probes: Sized) -> DataFrame:
         if self.search.needs_no_regions(self.entries, probes):
             return self._search_everywhere(probes)
@@ -285,6 +293,28 @@ def _unit_vectors(features: DataFrame) -> DataFrame:
     )
 
 
+def _lowest_copies(vectors: Sized, count: int, tile_entries: int) -> Sized:
+    """Of equal vectors the ``count`` with the lowest ids, numbered from 1 as ``copy``.
+
+    In a large catalogue, only the vectors that have an equal are shuffled and stored again, unless they are too many
+    to be picked out by a broadcast.
+    """
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return top_k_per_group(rows, ["key"], ["id"], count, "copy")
+
+    if vectors.size <= tile_entries:
+        return replace(vectors, rows=numbered(vectors.rows))
+    repeated = hot_keys(vectors.rows, ["key"], 1)
+    if repeated is None:
+        return replace(vectors, rows=vectors.rows.withColumn("copy", F.lit(1)))
+    if repeated.size > MAX_BROADCAST_ROWS:
+        return Sized.of(numbered(vectors.rows))
+    copies, singles = repeated.split(vectors.rows, ["key"])
+    kept = singles.withColumn("copy", F.lit(1)).unionByName(materialize(numbered(copies)))
+    return Sized(kept, *kept.selectExpr("count(*)", "sum(size)").first())
+
+
 def _rarest_first(entries: DataFrame) -> DataFrame:
     """Replace the features by their positions in order of frequency, and sort each vector by them."""
     postings = entries.selectExpr("space", "id", "key", "copy", "inline(arrays_zip(features, weights))")

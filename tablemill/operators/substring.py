@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import column, quoted
 from tablemill.operators.relational import lookup
 from tablemill.sources.tables import from_rows, save_table
-from tablemill.workspace import measure
+from tablemill.workspace import materialize, measure
 
 # A needle's fragments have the greatest of these widths that fits in it, so a text needs few sets of them.
 FRAGMENT_WIDTHS = (1, 2, 4, 8, 16, 32)
@@ -21,6 +21,8 @@ FRAGMENT_CHOICES = 5
 MAX_BROADCAST_BYTES = 16 << 20
 # Up to this many anchors are handed to the scan of stored fragments, which then skips the pages without them.
 MAX_PUSHED_ANCHORS = 2_000
+# A text up to this long is cheap to copy for each anchor that it has.
+SHORT_TEXT_BYTES = 256
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -63,9 +65,7 @@ def find_substrings(
         candidates = fragments.join(F.broadcast(anchors), "_fragment")
     else:
         shared = lookup(choices, choices.groupBy("_fragment").count(), "_fragment")
-        narrow = fragments.select(column(key), "_start", "_fragment")
-        # Spark takes the fragments to be no larger than their texts, and left to itself might broadcast them.
-        candidates = lookup(narrow, _least_shared(shared).hint("merge"), "_fragment", "inner")
+        candidates = _meet_by_shuffle(encoded, key, fragments, materialize(_least_shared(shared)))
     if "_bytes" not in candidates.columns:
         candidates = lookup(candidates, encoded, key, "inner")
     # Only a needle's first occurrence in a text counts, so the matches need no further shuffle to be distinct.
@@ -74,6 +74,26 @@ def find_substrings(
     return candidates.where(at_first_occurrence).select(*map(quoted, texts.columns), "needle")
 
 
+def _meet_by_shuffle(encoded: DataFrame, key: str, fragments: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The candidates with their texts, for needles that are too many to broadcast.
+
+    Candidates grow with the product of texts and needles, so a short text goes to its anchors and is tested there.
+    A long one would be costly to copy, and has its candidates brought to it.
+    """
+    distinct, seen = measure(anchors.select("_fragment").distinct(), count="count(*)")
+    narrow = fragments.select(column(key), "_start", "_fragment")
+    hits = materialize(lookup(narrow, distinct, "_fragment", "semi", seen["count"]))
+
+    def with_needles(rows: DataFrame) -> DataFrame:
+        # Spark takes the fragments to be no larger than their texts, and left to itself might broadcast them.
+        return lookup(rows, anchors.hint("merge"), "_fragment", "inner")
+
+    is_short = F.length("_bytes") <= SHORT_TEXT_BYTES
+    short, long = (encoded.where(kind).hint("merge") for kind in (is_short, ~is_short))
+    brought = with_needles(lookup(hits, long.select(column(key)), key, "semi"))
+    return with_needles(lookup(hits, short, key, "inner")).unionByName(lookup(brought, long, key, "inner"))
+
+
 def _anchor_choices(needles: DataFrame) -> DataFrame:
     offset = f"int((octet_length(needle) - width) * choice div {FRAGMENT_CHOICES - 1})"
     offsets = f"array_distinct(transform(sequence(0L, {FRAGMENT_CHOICES - 1}), choice -> {offset}))"
