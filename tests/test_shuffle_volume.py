@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from tablemill.operators import relational
 from tablemill.operators.neighbours import cosine
 from tablemill.operators.neighbours.cosine import CosineIndex
 from tablemill.operators.substring import find_substrings, store_fragments
+from tablemill.sources.tables import from_rows
 from tests.compare import assert_rows
 
 VECTORS, WIDTH = 300, 200
@@ -67,3 +69,29 @@ def test_copies_are_numbered_alike_when_they_are_too_many_to_broadcast(spark, mo
     monkeypatch.setattr(cosine, "MAX_BROADCAST_ROWS", 0)
     numbers = wide_index(spark, 10).entries.rows.select("id", "copy")
     assert_rows(numbers, [(0, 1), (1, 2), (2, 3), *((item, 1) for item in range(10, VECTORS))])
+
+
+@pytest.fixture
+def pick(spark, shuffled, monkeypatch):
+    """A function that gives the number of vectors that some ids are searched with, and the bytes shuffled for them."""
+    keys = []
+
+    def record(index, probes):
+        keys.extend(row.key for row in probes.rows.collect())
+        return from_rows(spark, [], index.search.schema)
+
+    def run(ids: list[int], copies: int) -> tuple[int, int]:
+        index = wide_index(spark, copies)
+        shuffled()
+        index.most_similar(from_rows(spark, [("a", item) for item in ids], "space string, id bigint"))
+        return len(keys), shuffled()
+
+    monkeypatch.setattr(CosineIndex, "_search_exactly", record)
+    return run
+
+
+def test_asking_for_every_item_picks_its_vectors_without_a_shuffle_or_broadcast(pick, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 1)
+    searched, size = pick(list(range(VECTORS)), copies=10)
+    assert searched == VECTORS - 9
+    assert size < WEIGHT_BYTES / 2
