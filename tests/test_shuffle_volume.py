@@ -95,3 +95,9 @@ def test_asking_for_every_item_picks_its_vectors_without_a_shuffle_or_broadcast(
     searched, size = pick(list(range(VECTORS)), copies=10)
     assert searched == VECTORS - 9
     assert size < WEIGHT_BYTES / 2
+
+
+def test_asking_for_some_ids_picks_their_vectors_without_shuffling_the_catalogue(pick):
+    searched, size = pick([*range(0, VECTORS, 3), 10**9], copies=10)
+    assert searched == VECTORS // 3 - 3
+    assert size < WEIGHT_BYTES / 2
