@@ -97,6 +97,13 @@ def test_asking_for_every_item_picks_its_vectors_without_a_shuffle_or_broadcast(
     assert size < WEIGHT_BYTES / 2
 
 
+def test_items_without_features_do_not_make_the_vectors_of_all_others_shuffle(pick, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 1)
+    searched, size = pick(list(range(VECTORS + 50)), copies=1)
+    assert searched == VECTORS
+    assert size < WEIGHT_BYTES / 2
+
+
 def test_asking_for_some_ids_picks_their_vectors_without_shuffling_the_catalogue(pick):
     searched, size = pick([*range(0, VECTORS, 3), 10**9], copies=10)
     assert searched == VECTORS // 3 - 3
