@@ -92,16 +92,19 @@ def term_counts(tags: DataFrame, key: str, stop_words: Sequence[str], block_rows
     """Count, as ``(key, feature, count)``, the words and adjacent word pairs in each item's joined tags.
 
     Stop words are removed before pairs are formed. The text of an item with very many tags is never built
-    whole: it is read in blocks, and a pair that spans two blocks comes from their ends.
+    whole: it is read in blocks, and a pair that spans two blocks comes from their ends. Only the terms of such
+    items are shuffled. All others are counted where their text is joined.
     """
     tokens = F.regexp_extract_all("tag_text", F.lit(TOKEN_PATTERN), 0)
     words = F.filter(tokens, lambda token: ~token.isin(*expand_stop_words(stop_words))) if stop_words else tokens
     worded = with_columns_once(_joined_blocks(tags, key, block_rows), words=words).where("size(words) > 0")
     pairs = "transform(slice(words, 2, size(words) - 1), (word, position) -> words[position] || ' ' || word)"
-    within = worded.selectExpr(quoted(key), f"explode(concat(words, {pairs})) AS feature")
+    within = worded.selectExpr(quoted(key), "_block", f"explode(concat(words, {pairs})) AS feature")
     ends = worded.where("_block > 0").selectExpr("*", "words[0] AS head", "element_at(words, -1) AS tail")
     across = ends.selectExpr(quoted(key), f"lag(tail) OVER (PARTITION BY {quoted(key)} ORDER BY _block) || ' ' || head")
-    return within.union(across).where("feature IS NOT NULL").groupBy(column(key), "feature").count()
+    whole = within.where("_block = 0").groupBy(column(key), "_block", "feature").count().drop("_block")
+    cut = within.where("_block > 0").drop("_block").union(across).where("feature IS NOT NULL")
+    return whole.union(cut.groupBy(column(key), "feature").count())
 
 
 def learn_vocabulary(terms: DataFrame, item_count: int, size: int) -> DataFrame:

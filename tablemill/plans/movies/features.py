@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablemill.operators import features
 from tablemill.operators.relational import lookup
 from tablemill.sources.tables import from_rows, read_table, read_tables, save_table
-from tablemill.workspace import materialize, new_folder, run_together
+from tablemill.workspace import materialize, measure, new_folder, run_together
 
 VOCABULARY_SIZE = 2000
 
@@ -97,8 +97,13 @@ def hybrid_features(
 
 
 def known_tags(movies: DataFrame, tags: DataFrame) -> DataFrame:
-    """The distinct cleaned tags of the movies in the catalogue."""
-    return lookup(features.distinct_tags(tags, "movie_id"), movies.select("movie_id"), "movie_id", "inner")
+    """The distinct cleaned tags of the movies in the catalogue.
+
+    Only ids are joined to the catalogue. The unknown ones are usually few enough to be dropped by a broadcast.
+    """
+    tagged = tags.select("movie_id").distinct()
+    unknown, seen = measure(tagged.join(movies, "movie_id", "left_anti"), count="count(*)")
+    return lookup(features.distinct_tags(tags, "movie_id"), unknown, "movie_id", "anti", seen["count"])
 
 
 def genre_weights(movies: DataFrame) -> DataFrame:

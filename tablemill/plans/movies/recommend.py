@@ -200,7 +200,9 @@ def similar_movies_approximate(
 def _in_spaces(weights: DataFrame, modes: Sequence[str]) -> DataFrame:
     """Each blended weight once for every mode that compares its block."""
     spaces = F.array(*[F.when(F.col("block").isin(MODE_BLOCKS[mode]), mode) for mode in modes])
-    features = weights.withColumn("space", F.explode(spaces)).where("space IS NOT NULL")
+    # Spark prunes a block that no mode compares, and tag weights alone are already partitioned by movie.
+    compared = weights.where(F.col("block").isin([block for mode in modes for block in MODE_BLOCKS[mode]]))
+    features = compared.withColumn("space", F.explode(spaces)).where("space IS NOT NULL")
     return features.selectExpr("space", "movie_id AS id", "block || ':' || feature AS feature", "weight")
 
 

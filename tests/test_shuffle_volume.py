@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 
 from tablemill.operators import relational
+from tablemill.operators.features import term_counts
 from tablemill.operators.neighbours import cosine
 from tablemill.operators.neighbours.cosine import CosineIndex
 from tablemill.operators.substring import find_substrings, store_fragments
+from tablemill.plans.movies.features import known_tags, tag_weights
+from tablemill.plans.movies.recommend import Recommender
 from tablemill.sources.tables import from_rows
 from tests.compare import assert_rows
 
@@ -57,6 +60,32 @@ def test_needles_that_share_their_anchors_shuffle_no_candidate_pairs(spark, shuf
     assert shuffled() < 400 * len(expected)
 
 
+def test_one_item_with_very_many_tags_does_not_make_the_terms_of_all_others_shuffle(spark, shuffled):
+    words = "array_join(transform(sequence(1, 100), word -> left(md5(id || ' ' || word), 16)), ' ')"
+    tags = spark.range(300).selectExpr("greatest(id, 5) AS item", f"{words} AS tag", "id AS first_seen")
+    terms = term_counts(tags, "item", (), block_rows=2).collect()
+    assert len(terms) == 2 * 300 * 100 - 295
+    assert shuffled() < 2 * 300 * 100 * 17
+
+
+def test_dropping_the_tags_of_unknown_movies_does_not_shuffle_the_others_again(spark, shuffled):
+    word = "sha2(string(id), 512) AS tag"
+    tags = spark.range(5000).selectExpr("id AS row_no", "nullif(id % 100, 0) AS movie_id", word)
+    known = known_tags(spark.range(90).toDF("movie_id"), tags).collect()
+    assert sorted(row.first_seen for row in known) == [row for row in range(5000) if 0 < row % 100 < 90]
+    assert shuffled() < 1.6 * 5000 * 128
+
+
+def test_tag_weights_become_vectors_without_another_shuffle(spark, shuffled):
+    movies = spark.range(VECTORS).selectExpr("id AS movie_id", "'Film' AS title", "'Drama' AS genres")
+    word = "md5(string(pmod(xxhash64(id), 1000))) AS tag"
+    tags = spark.range(10 * VECTORS).selectExpr("id AS row_no", f"id % {VECTORS} AS movie_id", word)
+    tag_weights(movies, tags).collect()
+    for_weights = shuffled()
+    assert Recommender.build(movies, tags, None, 2, ["tags"]).index.entries.count == VECTORS
+    assert shuffled() < 1.05 * for_weights
+
+
 @pytest.mark.parametrize("copies", [1, 10])
 def test_numbering_copies_shuffles_no_vector_without_an_equal(spark, shuffled, copies):
     numbers = wide_index(spark, copies).entries.rows.select("id", "copy")
