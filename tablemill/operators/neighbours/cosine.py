@@ -120,14 +120,19 @@ class CosineIndex:
     def _vectors_of(self, wanted: DataFrame) -> Sized:
         """A vector for each distinct ``(key, size)``, picked where it is stored if the keys' hashes can be broadcast.
 
-        Should two keys share a hash, one more vector is searched, and its result joins no query. If all vectors are
-        wanted, there is no join at any size.
+        Should two keys share a hash, one more vector is searched, and its result joins no query. If most vectors are
+        wanted, the hashes of the others are sent instead. If all are, there is no join at any size.
         """
         hashes = Sized.of(wanted.where("key IS NOT NULL").select(key_hash(["key"]), "size"))
         distinct = self.entries.rows.where("copy = 1").drop("id", "copy")
-        if hashes.count == distinct.count():
-            return replace(hashes, rows=distinct)
-        picked, _ = KeySet(hashes.rows.drop("size"), hashes.count).split(distinct, ["key"])
+        chosen, spare = hashes.rows.drop("size"), distinct.count() - hashes.count
+        if spare == 0:
+            picked = distinct
+        elif spare < hashes.count:
+            unwanted = materialize(distinct.select(key_hash(["key"])).subtract(chosen))
+            _, picked = KeySet(unwanted, spare).split(distinct, ["key"])
+        else:
+            picked, _ = KeySet(chosen, hashes.count).split(distinct, ["key"])
         return replace(hashes, rows=picked)
 
     def _search_exactly(self, probes: Sized) -> DataFrame:

@@ -108,6 +108,13 @@ def serve_ids(requests: DataFrame, recommender: Recommender, mode: str, output_d
     return answers.drop("search_mode")
 
 
+def last_rated(ratings: DataFrame) -> DataFrame:
+    """Rows ``(user_id, movie_id)`` with the movie that each user rated last, the lowest of equally late ones."""
+    # A null time sorts first, and inverting the bits of ids reverses their order without overflow.
+    last = "~max(struct(rated_at, ~movie_id AS inverted)).inverted AS movie_id"
+    return ratings.dropna(subset=["user_id", "movie_id"]).groupBy("user_id").agg(F.expr(last))
+
+
 def recommend_for_ids(
     spark: SparkSession,
     data_dir: str,
@@ -121,8 +128,6 @@ def recommend_for_ids(
     A rating without a time is the earliest, and of equally late ones the lowest movie id counts.
     """
     recommender = Recommender.from_folder(spark, data_dir, n, [mode], stop_words)
-    rated = read_table(spark, data_dir, "ratings").dropna(subset=["user_id", "movie_id"])
-    last = "min_by(movie_id, struct(rated_at IS NULL, -unix_micros(rated_at), movie_id)) AS movie_id"
-    requests = rated.groupBy("user_id").agg(F.expr(last))
+    requests = last_rated(read_table(spark, data_dir, "ratings"))
     answers = serve_ids(requests, recommender, mode, output_dir or new_folder(spark, "requests"))
     return answers.select("user_id", "place", "movie_id", "recommended_id", "title", "similarity", "weighted_rating")

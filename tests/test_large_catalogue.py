@@ -46,3 +46,10 @@ def test_every_movie_by_tags(spark, catalogue):
 
 def test_many_requests_by_id(spark, catalogue):
     assert_matches_sql(requests.recommend_for_ids(spark, catalogue), sql.SIMILAR_TO_LAST_RATED_SQL, catalogue)
+
+
+def test_requests_for_most_but_not_all_movies(spark, catalogue):
+    recommender = recommend.Recommender.from_folder(spark, catalogue, recommend.PER_MOVIE, ["hybrid"])
+    wanted = recommender.movies.where("movie_id % 7 > 0").selectExpr("'hybrid' AS search_mode", "movie_id")
+    expected = f"SELECT * FROM ({sql.SIMILAR_BY_BOTH_SQL}) WHERE movie_id % 7 > 0"
+    assert_matches_sql(recommender.recommend(wanted).drop("search_mode"), expected, catalogue)

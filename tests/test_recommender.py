@@ -15,7 +15,7 @@ from tablemill.plans.movies.recommend import (
     recommend_tags,
     similar_movies_approximate,
 )
-from tablemill.plans.movies.requests import serve_ids, settle_choices
+from tablemill.plans.movies.requests import last_rated, serve_ids, settle_choices
 from tablemill.sources.schemas import SCHEMAS
 from tablemill.sources.tables import from_rows, read_tables
 from tests.compare import assert_rows
@@ -119,3 +119,12 @@ def test_the_full_english_list_removes_words_that_the_short_one_keeps(spark, tmp
     folder = write_tables(tmp_path, movies=[(1, "a"), (2, "b")], movie_tags=[(1, 1, 1, "very"), (2, 1, 2, "very")])
     assert_rows(recommend_tags(spark, folder).select("similarity"), [(1.0,), (1.0,)])
     assert_rows(recommend_tags(spark, folder, stop_words=(ALL_ENGLISH,)).select("similarity"), [(0.0,), (0.0,)])
+
+
+def test_the_last_rated_movie_is_the_lowest_of_the_latest_and_no_time_is_earliest(spark):
+    lowest, highest = -(1 << 63), (1 << 63) - 1
+    rows = [(1, 3, None), (1, 9, -5), (2, highest, 7), (2, lowest, 7), (2, 0, 6), (3, 8, None), (3, 4, None)]
+    rows += [(3, None, 9), (None, 1, 9), (4, highest, 2), (4, highest, 2), (4, 1, 1)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, second int")
+    found = last_rated(ratings.selectExpr("*", "timestamp_seconds(second) AS rated_at"))
+    assert sorted(map(tuple, found.collect())) == [(1, 9), (2, lowest), (3, 4), (4, highest)]

@@ -137,3 +137,10 @@ def test_asking_for_some_ids_picks_their_vectors_without_shuffling_the_catalogue
     searched, size = pick([*range(0, VECTORS, 3), 10**9], copies=10)
     assert searched == VECTORS // 3 - 3
     assert size < WEIGHT_BYTES / 2
+
+
+def test_asking_for_more_ids_than_can_be_broadcast_leaves_out_the_others_without_a_shuffle(pick, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 50)
+    searched, size = pick([*range(VECTORS - 30), 10**9], copies=10)
+    assert searched == VECTORS - 30 - 9
+    assert size < WEIGHT_BYTES / 2
